@@ -1,0 +1,81 @@
+"""Keyed tables that are split into hash buckets, so that a change rewrites only its buckets."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from firmlake.sizing import estimated_bytes
+from firmlake.sources import filesystem
+from firmlake.sources.tables import finish_swap, measure_write, overwrite_partitions, write_partition
+
+BUCKET = "bucket"
+BUCKET_BYTES = 256 << 20
+MAX_BUCKETS = 4096
+
+
+@dataclass(frozen=True)
+class BucketedTable:
+    """A Parquet folder partitioned by a hash of `key`, which is a column or an expression."""
+
+    spark: SparkSession
+    path: str
+    key: str
+    schema: str
+    buckets: int
+
+    @classmethod
+    def ensure(
+        cls, path: str, key: str, initial: DataFrame, buckets: int | None = None
+    ) -> BucketedTable:
+        """Open the table, first storing `initial` as its rows if it is absent.
+
+        The number of buckets is fixed on creation, by default from the size of `initial`.
+        """
+        spark, schema = initial.sparkSession, initial.schema.toNullable().toDDL()
+        markers = filesystem.names_in(spark, path, "_buckets-*")
+        if markers:
+            finish_swap(spark, path)
+            return cls(spark, path, key, schema, int(markers[0].removeprefix("_buckets-")))
+        buckets = buckets or min(estimated_bytes(initial) // BUCKET_BYTES + 1, MAX_BUCKETS)
+        table = cls(spark, path, key, schema, buckets)
+        table.rewrite(initial, ())
+        filesystem.write_text(spark, f"{path}/_buckets-{buckets}", "")
+        return table
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """All rows, or those of some buckets."""
+        rows = self.spark.read.schema(f"{self.schema}, {BUCKET} INT").parquet(self.path)
+        if buckets is not None:
+            rows = rows.where(F.col(BUCKET).isin(*buckets))
+        return rows.drop(BUCKET)
+
+    def merge(self, changes: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> list[int]:
+        """Store `reduce` of the changes and the rows they may meet; returns the touched buckets."""
+        touched = [0]
+        if self.buckets > 1:
+            touched = changes.agg(F.collect_set(self._bucket())).first()[0]
+        if touched:
+            self.rewrite(reduce(changes.unionByName(self.read(touched))), touched)
+        return touched
+
+    def rewrite(self, rows: DataFrame, buckets: Collection[int]) -> None:
+        """Make `rows` the content of their buckets; those of `buckets` that get none are emptied."""
+        placed = rows.withColumn(BUCKET, self._bucket())
+        if self.buckets > 1:
+            placed = placed.hint("rebalance", BUCKET)
+        _, measured = measure_write(
+            placed,
+            lambda observed: overwrite_partitions(observed, self.path, BUCKET),
+            filled=F.collect_set(BUCKET),
+        )
+        for bucket in set(buckets) - set(measured["filled"]):
+            write_partition(rows.limit(0), self.path, BUCKET, bucket)
+
+    def _bucket(self) -> Column:
+        if self.buckets == 1:
+            return F.lit(0)
+        return F.expr(f"CAST(pmod(xxhash64({self.key}), {self.buckets}) AS INT)")
