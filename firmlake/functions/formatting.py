@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CURRENCY = "R$ "
-REPORT_TIME_FORMAT = "dd/MM/yyyy HH:mm"
 
 
 def format_metric(number: str, places: int = 0, grouped: bool = True, prefix: str = "") -> Column:
@@ -19,5 +18,6 @@ def format_brl(amount: str) -> Column:
 
 
 def format_report_time(moment: str) -> Column:
-    """A timestamp as '01/03/2026 09:05'."""
-    return F.date_format(F.expr(moment), REPORT_TIME_FORMAT)
+    """A zoneless timestamp as '01/03/2026 09:05'; `date_format` would apply the session zone."""
+    parts = [F.expr(f"{part}({moment})") for part in ("day", "month", "year", "hour", "minute")]
+    return F.when(parts[0].isNotNull(), F.format_string("%02d/%02d/%04d %02d:%02d", *parts))

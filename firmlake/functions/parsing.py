@@ -96,4 +96,4 @@ def _code(text: str) -> str:
     # The cast rounds its last place; breaking a long run of nines stops that from carrying.
     no_carry = f"replace({text}, '{'9' * 12}', '{'9' * 11}8')"
     return rf"""CASE WHEN {text} RLIKE r'^\d{{1,9}}\z' THEN try_cast({text} AS INT)
-                     ELSE try_cast({_decimal(no_carry, "DECIMAL(38,28)")} AS INT) END"""
+                     ELSE try_cast({_decimal(no_carry, "DECIMAL(38,28)")} DIV 1 AS INT) END"""

@@ -39,3 +39,9 @@ WHERE NOT EXISTS (
            OR r.requested_at = c.requested_at AND r.request_id > c.request_id))
 QUALIFY row_number() OVER (PARTITION BY email ORDER BY requested_at, request_id) = 1
 """
+
+STREAM_REQUEST_ACTIVITY = f"""{REQUESTS}
+SELECT date_trunc('hour', requested_at) AS hora, kind, count(*) AS qtd,
+       count(*) - count(id) AS sem_conta
+FROM requests LEFT JOIN holders USING (email) GROUP BY ALL
+"""

@@ -53,3 +53,9 @@ def messy_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_empty_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_dir", "messy_dir", "empty_dir"])
+def data_dir(request) -> str:
+    """Each set of tables in turn."""
+    return request.getfixturevalue(request.param)
