@@ -64,14 +64,14 @@ def merge_month(current: DataFrame, month: str, target: str) -> tuple[Written, d
 
 def audit_join(raw_companies: DataFrame, raw_establishments: DataFrame, root: str) -> DataFrame:
     """Write the rows of both tables that gold loses under `root`, and sum up the join's coverage."""
-    per_key = stage(audits.rows_per_key(raw_companies, raw_establishments)).frame
+    classified = stage(audits.classify_keys(raw_companies, raw_establishments)).frame
 
-    def set_aside(raw: DataFrame, table: str) -> None:
-        write_replace(audits.unmatched_rows(raw, per_key), f"{root}/unmatched_{table}")
+    def set_aside(raw: DataFrame, situation: str, table: str) -> None:
+        write_replace(audits.unmatched_rows(raw, classified, situation), f"{root}/{table}")
 
     run_together(
         raw_companies.sparkSession,
-        lambda: set_aside(raw_companies, "companies"),
-        lambda: set_aside(raw_establishments, "establishments"),
+        lambda: set_aside(raw_companies, "company_only", "unmatched_companies"),
+        lambda: set_aside(raw_establishments, "establishment_only", "unmatched_establishments"),
     )
-    return audits.join_coverage(per_key)
+    return audits.join_coverage(classified)

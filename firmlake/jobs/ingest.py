@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from firmlake import schemas
 from firmlake.errors import MissingInput
 from firmlake.operators import cleaning
+from firmlake.operators.joins import lookup_join
+from firmlake.operators.ordering import number_rows
 from firmlake.sources.archives import (
     check_archives,
     open_bundles,
@@ -27,8 +29,9 @@ from firmlake.sources.downloads import (
     Folder,
     archive_pattern,
 )
+from firmlake.sources.landed import landed_path
 from firmlake.sources.tables import Written, write_replace
-from firmlake.workspace import run_together
+from firmlake.workspace import run_together, stage
 
 log = logging.getLogger(__name__)
 
@@ -89,6 +92,34 @@ def land_records(spark: SparkSession, snapshot: str | Folder, table: str, target
     return archives.publish(archives.records(schemas.LAYOUTS[table]).drop("inner_path"), target)
 
 
+def land_snapshot(
+    spark: SparkSession, snapshot: str | Folder, data_dir: str, as_prior: bool = False
+) -> dict[str, Written]:
+    """Land a month's archives as the `raw_` tables that the ready-made queries read.
+
+    With `as_prior`, only the companies are landed, as `raw_companies_prior`. A table without a
+    sound archive stays as it was; the others are returned by name.
+    """
+    names = {role: f"raw_{role}" for role in schemas.LAYOUTS}
+    if as_prior:
+        names = {"companies": "raw_companies_prior"}
+    archives = check_archives(Folder.at(spark, snapshot).archives(*names))
+    archives.log_failures()
+    for role in names.keys() - archives.sound_roles:
+        log.warning("there is no sound archive for %s", names.pop(role))
+    shards = _shard_numbers(archives.manifest.frame)
+
+    def land(role: str) -> Written:
+        fields = schemas.LAYOUTS[role]
+        records = archives.records(fields, role)
+        if role in SHARD_WORDS:
+            records = lookup_join(records, shards, "file_path")
+            fields = (*fields, "shard", "record_no")
+        return write_replace(records.select(*fields), landed_path(data_dir, names[role]))
+
+    return dict(zip(names.values(), run_together(spark, *[partial(land, role) for role in names])))
+
+
 def land_bundled_companies(spark: SparkSession, folder: str | Folder, target: str) -> Written:
     """Replace `target` by the untouched company records of every bundle in a folder."""
     bundles = Folder.at(spark, folder).matching(archive_pattern())
@@ -131,3 +162,10 @@ def inspect_download(
             "records AS registros",
         )
     )
+
+
+def _shard_numbers(manifest: DataFrame) -> DataFrame:
+    """Number each table's archives from 0. Shorter names go first, so shard 9 precedes shard 10."""
+    files = manifest.select("role", "file_path")
+    numbered = number_rows(files, ["role"], [F.length("file_path"), F.lower("file_path"), "file_path"])
+    return stage(numbered.selectExpr("file_path", "int(posicao - 1) AS shard")).frame

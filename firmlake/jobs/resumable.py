@@ -92,3 +92,16 @@ class ResumableLoad:
         entries = archives.manifest.frame.select("file_path", "error")
         write_partition(entries, self._ledger_path, "batch", batch)
         archives.log_failures()
+
+
+def continue_company_load(
+    spark: SparkSession,
+    snapshot: str | Folder,
+    target: str,
+    start_over: bool = False,
+    stop_after: int | None = None,
+) -> DataFrame:
+    """Append the company archives that `target` does not have yet, and return its ledger."""
+    load = ResumableLoad(spark, target)
+    load.run(snapshot, start_over=start_over, stop_after=stop_after)
+    return load.ledger()

@@ -4,9 +4,9 @@ Both models read a company as a bag of tokens and are fitted from one pass of ag
 that end in 0 or 1 are held out, so every run also measures the model against a plain guess.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -17,25 +17,29 @@ from firmlake.operators.companies import latest_companies
 from firmlake.operators.gold import KEY
 from firmlake.schemas import COMPANY_VALUES
 
-VOCABULARY = 1000
 LEARNED_FROM = (*COMPANY_VALUES, "porte", "qualificacao_responsavel")
 
+# Tokens are hashed into this many features. The regression's cost grows with their square.
+NATURE_FEATURES, CAPITAL_FEATURES = 4096, 1024
+# The ridge penalty, as the number of companies that a token needs to get half its weight.
+RIDGE_COMPANIES = 10
+
 
 def nature_examples(raw_companies: DataFrame, natures: DataFrame) -> DataFrame:
-    """Each company with its `tokens`, its nature, and its `papel`: missing, test or train."""
+    """Each company with its `papel`: 'missing' if its nature is unlisted, else test or train."""
     listed = listings(natures, "natureza_juridica", "listed")
     companies = latest_companies(raw_companies, LEARNED_FROM)
-    magnitude = "if(capital_social > 0, floor(2 * log10(capital_social)), NULL)"
     return join_code_list(companies, listed, "natureza_juridica", "left").selectExpr(
-        KEY, _role("listed IS NULL"), "natureza_juridica", _tokens(capital=magnitude)
+        KEY, _role("listed IS NULL"), *LEARNED_FROM
     )
 
 
 def fit_nature_model(training: DataFrame) -> PipelineModel:
-    """Naive Bayes over the tokens."""
+    """Naive Bayes over name, size class, role and the magnitude of the capital."""
     codes = StringIndexer(inputCol="natureza_juridica", outputCol="label").fit(training)
+    magnitude = "if(capital_social > 0, floor(2 * log10(capital_social)), NULL)"
     stages = [
-        _vectorizer(),
+        *_featurizer(NATURE_FEATURES, capital=magnitude),
         NaiveBayes(smoothing=0.1),
         IndexToString(inputCol="prediction", outputCol="code", labels=codes.labels),
     ]
@@ -59,17 +63,19 @@ def predict_natures(model: PipelineModel | None, examples: DataFrame) -> DataFra
 
 
 def capital_examples(raw_companies: DataFrame) -> DataFrame:
-    """Each company with its `tokens`, its capital, and its `papel`: missing, test or train."""
-    return latest_companies(raw_companies, LEARNED_FROM).selectExpr(
-        KEY, _role("capital_social <= 0"), "capital_social", _tokens(nature="natureza_juridica")
-    )
+    """Each company with its `papel`: 'missing' without positive capital, else test or train."""
+    companies = latest_companies(raw_companies, LEARNED_FROM)
+    return companies.selectExpr(KEY, _role("capital_social <= 0"), *LEARNED_FROM)
 
 
 def fit_capital_model(training: DataFrame) -> PipelineModel:
-    """Ridge regression of the logarithm of capital on the tokens."""
-    regression = LinearRegression(solver="normal", regParam=0.003, standardization=False)
-    labelled = training.selectExpr("tokens", "ln(capital_social) AS label")
-    return Pipeline(stages=[_vectorizer(), regression]).fit(labelled)
+    """Ridge regression of the logarithm of capital on name, size class, role and nature."""
+    penalty = RIDGE_COMPANIES / training.count()
+    stages = [
+        *_featurizer(CAPITAL_FEATURES, nature="natureza_juridica"),
+        LinearRegression(solver="normal", regParam=penalty, standardization=False),
+    ]
+    return Pipeline(stages=stages).fit(training.selectExpr("*", "ln(capital_social) AS label"))
 
 
 def predict_capital(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
@@ -89,18 +95,18 @@ def _role(missing: str) -> str:
                     ELSE 'train' END AS papel"""
 
 
-def _tokens(**extra: str) -> str:
-    """The words of the name, and one token for each other trait, also where that is null."""
-    words = r"split(coalesce(razao_social, ''), r'\s+')"
+def _featurizer(features: int, **extra: str) -> list[Transformer]:
+    """Stages that hash the name's words and one token per other trait, null ones included."""
+    name = "coalesce(razao_social, '')"
     traits = {
-        "suffix": f"element_at({words}, -1)",
+        "suffix": f"substring_index({name}, ' ', -1)",
         "size": "porte",
         "role": "qualificacao_responsavel",
         **extra,
     }
-    named = [f"concat_ws('', '{name}=', CAST({value} AS STRING))" for name, value in traits.items()]
-    return f"concat({words}, array({', '.join(named)})) AS tokens"
-
-
-def _vectorizer() -> CountVectorizer:
-    return CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY, binary=True)
+    named = [f"concat_ws('', '{trait}=', string({value}))" for trait, value in traits.items()]
+    tokens = f"concat(split({name}, ' '), array({', '.join(named)}))"
+    return [
+        SQLTransformer(statement=f"SELECT *, {tokens} AS tokens FROM __THIS__"),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=features, binary=True),
+    ]

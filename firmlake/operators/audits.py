@@ -12,15 +12,12 @@ from firmlake.operators.codes import join_code_list, listings, usable_labels
 from firmlake.operators.gold import KEY
 from firmlake.operators.joins import lookup_join
 
+# The length of a company key, and the `matriz_filial` code of a head office.
 KEY_LENGTH = 8
+HEAD_OFFICE = 1
 
-# The classes of key in a coverage audit, as conditions on the rows that each table has for it.
-COVERAGE_CLASSES = {
-    "matched": "chave IS NOT NULL AND companies > 0 AND establishments > 0",
-    "company_only": "chave IS NOT NULL AND establishments = 0",
-    "establishment_only": "chave IS NOT NULL AND companies = 0",
-    "null_key": "chave IS NULL",
-}
+COVERAGE_CLASSES = ("matched", "company_only", "establishment_only", "null_key")
+COVERAGE_FIGURES = ("chaves", "linhas_empresas", "linhas_estabelecimentos", "linhas_gold")
 
 
 def company_rules() -> dict[str, Column]:
@@ -33,42 +30,76 @@ def company_rules() -> dict[str, Column]:
     }
 
 
-def rows_per_key(raw_companies: DataFrame, raw_establishments: DataFrame) -> DataFrame:
-    """Per cleaned key `chave`, the null one included, its `companies` and `establishments` rows."""
+def classify_keys(raw_companies: DataFrame, raw_establishments: DataFrame) -> DataFrame:
+    """The `situacao` and figures of each unmatched key `chave`; matched keys share one row."""
     key = fn.normalize_key(KEY).alias("chave")
     keys = raw_companies.select(key, F.expr("true AS is_company")).union(
         raw_establishments.select(key, F.expr("false"))
     )
-    return keys.groupBy("chave").agg(
-        F.expr("count_if(is_company) AS companies"),
-        F.expr("count_if(NOT is_company) AS establishments"),
+    situation = """CASE WHEN chave IS NULL THEN 'null_key' WHEN branches = 0 THEN 'company_only'
+                        WHEN companies = 0 THEN 'establishment_only' ELSE 'matched' END"""
+    return (
+        keys.groupBy("chave")
+        .agg(
+            F.expr("count_if(is_company) AS companies"),
+            F.expr("count_if(NOT is_company) AS branches"),
+        )
+        .selectExpr("*", f"{situation} AS situacao")
+        .groupBy("situacao", F.expr("if(situacao = 'matched', NULL, chave) AS chave"))
+        .agg(
+            F.expr("count(chave) AS chaves"),
+            F.expr("sum(companies) AS linhas_empresas"),
+            F.expr("sum(branches) AS linhas_estabelecimentos"),
+            F.expr("sum(if(situacao = 'matched', companies * branches, 0)) AS linhas_gold"),
+        )
     )
 
 
-def join_coverage(per_key: DataFrame) -> DataFrame:
-    """Keys, rows of each table and gold rows for each class of key."""
-    figures = {
-        "chaves": "if(chave IS NULL, 0, 1)",
-        "linhas_empresas": "companies",
-        "linhas_estabelecimentos": "establishments",
-        "linhas_gold": "if(chave IS NULL, 0, companies * establishments)",
-    }
+def join_coverage(classified: DataFrame) -> DataFrame:
+    """Keys, rows of each table and gold rows for each of the four classes of key."""
     rows = {
         name: [
-            f"coalesce(sum({figure}) FILTER (WHERE {condition}), 0) AS {column}"
-            for column, figure in figures.items()
+            f"coalesce(sum({figure}) FILTER (WHERE situacao = '{name}'), 0) AS {figure}"
+            for figure in COVERAGE_FIGURES
         ]
-        for name, condition in COVERAGE_CLASSES.items()
+        for name in COVERAGE_CLASSES
     }
-    return _fixed_rows(per_key, "situacao", rows)
+    return _fixed_rows(classified, "situacao", rows)
+
+
+def unmatched_rows(raw: DataFrame, classified: DataFrame, situation: str) -> DataFrame:
+    """The landed rows, untouched, that have no key or whose key is in the given class."""
+    lonely = classified.where(F.col("situacao") == situation).select("chave")
+    keyed = raw.withColumn("chave", fn.normalize_key(KEY))
+    unmatched = lookup_join(keyed, lonely, "chave", "left_semi").drop("chave")
+    return unmatched.unionByName(raw.where(f"{KEY} IS NULL"))
+
 
+def branch_problems(raw_establishments: DataFrame) -> DataFrame:
+    """Companies that list a branch number more than once, or have not exactly one head office.
 
-def unmatched_rows(raw: DataFrame, per_key: DataFrame) -> DataFrame:
-    """The landed rows, untouched, that have no partner in the other table."""
-    # A struct is never null, so the rows without a key are found by the same join.
-    lonely = per_key.where(f"NOT ({COVERAGE_CLASSES['matched']})").selectExpr("struct(chave) AS _key")
-    keyed = raw.withColumn("_key", F.struct(fn.normalize_key(KEY).alias("chave")))
-    return lookup_join(keyed, lonely, "_key", "left_semi").drop("_key")
+    `linhas` counts a company's rows, `unidades` its distinct branch numbers, and `matrizes` those
+    of them that are marked as head office. Rows without a branch number count as one unit.
+    """
+    units = (
+        raw_establishments.groupBy(
+            fn.normalize_key(KEY).alias(KEY), fn.normalize_key("cnpj_ordem").alias("branch")
+        )
+        .agg(
+            F.expr("count(*) AS listed"),
+            F.bool_or(fn.parse_code("matriz_filial") == HEAD_OFFICE).alias("head"),
+        )
+        .where(f"{KEY} IS NOT NULL")
+    )
+    return (
+        units.groupBy(KEY)
+        .agg(
+            F.expr("sum(listed) AS linhas"),
+            F.expr("count(*) AS unidades"),
+            F.expr("count_if(head) AS matrizes"),
+        )
+        .where("linhas > unidades OR matrizes != 1")
+    )
 
 
 def code_problems(facts: DataFrame, field: str, codes: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ from firmlake.operators.cleaning import positive_capital
 from firmlake.operators.codes import distinct_labels, enrich_city, enrich_sector
 from firmlake.operators.gold import KEY, join_establishments, weighted_gold
 from firmlake.operators.ordering import number_rows, top_k
+from firmlake.sizing import fits_broadcast
+from firmlake.workspace import stage
 
 # The filter choices that mean "no filter".
 ALL_SECTORS, ALL_CITIES = "Todos", "Todas"
@@ -64,11 +66,14 @@ class Market:
 
     def rows(self, labels_match: Column | None = None) -> DataFrame:
         """Board rows. A condition on the labels is applied before the large join."""
+        companies = self.funded_companies()
         if labels_match is None:
-            gold = join_establishments(self.funded_companies(), self.establishments)
-            return project_board(self.labelled(gold))
+            return project_board(self.labelled(join_establishments(companies, self.establishments)))
         chosen = self.labelled(self.establishments).where(labels_match)
-        return project_board(join_establishments(self.funded_companies(), chosen))
+        if not fits_broadcast(companies):
+            # Once its size is known, a narrow segment can be broadcast in the companies' place.
+            chosen = stage(chosen.select(KEY, "data_abertura", "setor", "cidade")).frame
+        return project_board(join_establishments(companies, chosen))
 
     def weighted(self) -> DataFrame:
         """Board rows in the weighted form."""

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.sizing import fits_broadcast, shuffle_width
+from firmlake.sizing import fits_broadcast, fits_hash_tables, shuffle_width
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 5
@@ -38,7 +38,8 @@ def lookup_join(
         return facts.join(lookup, keys, how)
     if how in ("inner", "left_semi"):
         facts = facts.dropna(subset=keys)
-    return _salted_join(facts, lookup.dropna(subset=keys), keys, how, hot_keys(facts, keys), set())
+    lookup = _hashed_if_it_fits(lookup.dropna(subset=keys))
+    return _salted_join(facts, lookup, keys, how, hot_keys(facts, keys), set())
 
 
 def pair_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -48,8 +49,10 @@ def pair_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     if fits_broadcast(left):
         return F.broadcast(left).join(right, key)
     left, right = left.dropna(subset=key), right.dropna(subset=key)
-    hot_left = hot_keys(left, [key])
-    return _salted_join(left, right, [key], "inner", hot_left, hot_keys(right, [key]) - hot_left)
+    hot_left, hot_right = hot_keys(left, [key]), hot_keys(right, [key])
+    if not hot_right:
+        right = _hashed_if_it_fits(right)
+    return _salted_join(left, right, [key], "inner", hot_left, hot_right - hot_left)
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> set[int]:
@@ -62,6 +65,11 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> set[int]:
     return {key for key, count in frequent if count >= least}
 
 
+def _hashed_if_it_fits(side: DataFrame) -> DataFrame:
+    """A hash join saves sorting both sides, but unlike a merge join it cannot spill."""
+    return side.hint("shuffle_hash") if fits_hash_tables(side) else side
+
+
 def _salted_join(
     left: DataFrame,
     right: DataFrame,

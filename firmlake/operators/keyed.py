@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.joins import lookup_join
-from firmlake.operators.ordering import SLICE, sliced_totals
-from firmlake.sizing import shuffle_width
+from firmlake.operators.ordering import Slices, number_rows
 
 
 def lookup_by_key(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -51,10 +50,8 @@ def assign_ids(incoming: DataFrame, key: str, after: int) -> DataFrame:
 
     Ids follow from the keys, so a retried task hands out the same ones.
     """
-    slices = 4 * shuffle_width(incoming.sparkSession)
-    sliced = incoming.selectExpr("*", f"pmod(xxhash64({key}), {slices}) AS {SLICE}", "1 AS _one")
-    numbered = sliced_totals(sliced, [], [key], ["_one"])
-    return numbered.selectExpr(f"{after:d}L + _one_running AS id", *incoming.columns)
+    numbered = number_rows(Slices.by_hash(incoming, key), [], [key])
+    return numbered.selectExpr(f"{after:d}L + posicao AS id", *incoming.columns)
 
 
 def flag_constraints(df: DataFrame, broken_if: Mapping[str, Column]) -> DataFrame:

@@ -5,17 +5,23 @@ first cut into ordered slices of even size. Windows run inside a slice, and a sm
 one row per slice carries over what came before.
 """
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from firmlake.sizing import shuffle_width
 from firmlake.workspace import stage
 
 SLICE = "_slice"
 
 
-def top_k(df: DataFrame, k: int, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
+def top_k(
+    df: DataFrame, k: int, order: Sequence[Column | str], by: Sequence[str] = ()
+) -> DataFrame:
     """The first `k` rows, overall or per group, with their place as `posicao`.
 
     In both forms Spark keeps only `k` rows per group in each task before it shuffles.
@@ -26,77 +32,103 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column | str], by: Sequence[str
     return df.orderBy(*order).limit(k).withColumn("posicao", place)
 
 
-def ordered_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add `_slice`, a number that never falls along `order` and cuts the rows evenly.
+@dataclass(frozen=True)
+class Slices:
+    """Rows with `_slice`, a number below `count` that never falls along their order."""
 
-    The result is staged, because range boundaries are sampled and must be drawn only once.
-    """
-    return stage(df.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())).frame
+    rows: DataFrame
+    count: int
+
+    @classmethod
+    def by_range(cls, df: DataFrame, order: Sequence[Column | str]) -> Slices:
+        """Even slices of any order. They are staged, as their sampled bounds must not change."""
+        sliced = df.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
+        staged = stage(sliced, last=F.max(SLICE))
+        return cls(staged.frame, (staged.metrics["last"] or 0) + 1)
+
+    @classmethod
+    def by_hash(cls, df: DataFrame, key: str) -> Slices:
+        """Even slices of rows with a unique key, for when any fixed order will do."""
+        count = shuffle_width(df.sparkSession)
+        return cls(df.selectExpr("*", f"int(pmod(xxhash64({key}), {count})) AS {SLICE}"), count)
+
+    def one_per_task(self) -> DataFrame:
+        return self.rows.repartitionById(self.count, SLICE)
 
 
 def running_totals(
-    df: DataFrame, by: Sequence[str], order: Sequence[Column | str], columns: Sequence[str]
+    df: DataFrame | Slices, by: Sequence[str], order: Sequence[Column | str], columns: Sequence[str]
 ) -> DataFrame:
     """Add, for each column, `<column>_running` up to this row and `<column>_group` in all.
 
     `order` should tell the rows of a group apart; equal rows are summed in no set order.
     """
-    return sliced_totals(ordered_slices(df, [*by, *order]), by, order, columns)
-
-
-def sliced_totals(
-    sliced: DataFrame, by: Sequence[str], order: Sequence[Column | str], columns: Sequence[str]
-) -> DataFrame:
-    """`running_totals` for rows that already have a `_slice` which agrees with `order`."""
+    slices = df if isinstance(df, Slices) else Slices.by_range(df, [*by, *order])
     # A struct is never null, so a null group finds its offsets like any other.
-    sliced = sliced.withColumn("_group", F.struct(*by) if by else F.lit(0))
+    group_key = F.struct(*by) if by else F.lit(0)
     group = Window.partitionBy("_group")
-    earlier = group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        sliced.groupBy("_group", SLICE)
-        .agg(*[F.sum(column).alias(column) for column in columns])
+        slices.rows.groupBy(group_key.alias("_group"), SLICE)
+        .agg(*[F.sum(name).alias(name) for name in columns])
         .select(
             "_group",
             SLICE,
-            *[F.sum(column).over(earlier).alias(f"{column}_running") for column in columns],
-            *[F.sum(column).over(group).alias(f"{column}_group") for column in columns],
+            *[F.sum(name).over(_before(group, [SLICE])).alias(f"_{name}") for name in columns],
+            *[F.sum(name).over(group).alias(f"{name}_group") for name in columns],
         )
     )
-    so_far = (
-        Window.partitionBy("_group", SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    )
+    earlier = _before(Window.partitionBy(SLICE, *by), order)
+    in_slice = {f"{name}_running": F.sum(name).over(earlier) for name in columns}
     running = {
-        f"{column}_running": F.zeroifnull(f"{column}_running") + F.sum(column).over(so_far)
-        for column in columns
+        f"{name}_running": F.expr(f"zeroifnull(_{name}) + zeroifnull({name}_running) + {name}")
+        for name in columns
     }
-    return sliced.join(offsets, ["_group", SLICE]).withColumns(running).drop("_group", SLICE)
+    # Without groups there is one offset per slice. With them, the hint keeps Spark from
+    # broadcasting the rows to the few tasks that hold the offsets.
+    offsets = offsets.hint("shuffle_hash") if by else F.broadcast(offsets)
+    return (
+        slices.one_per_task()
+        .withColumns({"_group": group_key, **in_slice})
+        .join(offsets, ["_group", SLICE])
+        .withColumns(running)
+        .drop("_group", SLICE, *[f"_{name}" for name in columns])
+    )
 
 
-def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def number_rows(
+    df: DataFrame | Slices, by: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
     """Add `posicao`, the row's place from 1 within its group."""
-    counted = running_totals(df.withColumn("_one", F.lit(1)), by, order, ["_one"])
+    slices = df if isinstance(df, Slices) else Slices.by_range(df, [*by, *order])
+    ones = replace(slices, rows=slices.rows.withColumn("_one", F.lit(1)))
+    counted = running_totals(ones, by, order, ["_one"])
     return counted.withColumnRenamed("_one_running", "posicao").drop("_one", "_one_group")
 
 
-def carry_forward(df: DataFrame, key: str, order: Sequence[str], value: str, into: str) -> DataFrame:
+def carry_forward(
+    df: DataFrame, key: str, order: Sequence[str], value: str, into: str
+) -> DataFrame:
     """Add `into`: the last non-null `value` among the earlier rows of the same key."""
-    sliced = ordered_slices(df, [key, *order])
+    slices = Slices.by_range(df, [key, *order])
     # Only the last key of a slice can go on in a later one, so one row per slice is enough.
     last_set = F.max_by(
         F.struct(F.col(key).alias("key"), F.col(value).alias("value")),
         F.when(F.col(value).isNotNull(), F.struct(key, *order)),
     )
-    earlier_slices = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     handed_over = (
-        sliced.groupBy(SLICE)
+        slices.rows.groupBy(SLICE)
         .agg(last_set.alias("_last"))
-        .withColumn("_last", F.last("_last", ignorenulls=True).over(earlier_slices))
-    )
-    earlier_rows = (
-        Window.partitionBy(SLICE, key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        .withColumn("_last", F.last("_last", True).over(_before(Window.partitionBy(), [SLICE])))
     )
-    carried = F.coalesce(
-        F.last(value, ignorenulls=True).over(earlier_rows),
-        F.when(F.col("_last.key").eqNullSafe(F.col(key)), F.col("_last.value")),
+    in_slice = F.last(value, True).over(_before(Window.partitionBy(SLICE, key), order))
+    return (
+        slices.one_per_task()
+        .withColumn(into, in_slice)
+        .join(F.broadcast(handed_over), SLICE)
+        .withColumn(into, F.expr(f"coalesce({into}, if(_last.key <=> {key}, _last.value, NULL))"))
+        .drop(SLICE, "_last")
     )
-    return sliced.join(F.broadcast(handed_over), SLICE).withColumn(into, carried).drop(SLICE, "_last")
+
+
+def _before(window: WindowSpec, order: Sequence[Column | str]) -> WindowSpec:
+    return window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

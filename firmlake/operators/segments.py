@@ -15,6 +15,9 @@ from firmlake.operators.gold import KEY, company_weights
 from firmlake.operators.ordering import top_k
 from firmlake.workspace import stage
 
+# The registry's status code for an establishment that is in business.
+ACTIVE_STATUS = 2
+
 
 def kpi_cube(weighted: DataFrame) -> DataFrame:
     """The headline figures and distinct companies of every segment that has rows."""
@@ -76,6 +79,17 @@ def forecast_openings(weighted: DataFrame, first_year: int, last_year: int) -> D
     )
 
 
+def cohort_survival(weighted: DataFrame) -> DataFrame:
+    """Per opening year, the rows and those of them whose `situacao_cadastral` is still active."""
+    active = F.when(fn.parse_code("situacao_cadastral") == ACTIVE_STATUS, F.col("qtd")).otherwise(0)
+    return (
+        weighted.groupBy(fn.opening_year("data_abertura").alias("ano"))
+        .agg(F.sum("qtd").alias("qtd"), F.sum(active).alias("ativos"))
+        .where("ano IS NOT NULL")
+        .selectExpr("*", "ativos / qtd AS fatia_ativa")
+    )
+
+
 def specialisation(weighted: DataFrame) -> DataFrame:
     """Each sector's share of each city, and the ratio of that to its share of the market."""
     labelled = weighted.where("setor IS NOT NULL AND cidade IS NOT NULL")

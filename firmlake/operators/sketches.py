@@ -18,18 +18,23 @@ def companies_per_segment(weighted: DataFrame) -> DataFrame:
     """Exact rows and estimated distinct companies of the market, each sector and each city."""
     # The key is hashed because the sketch ignores the empty string, which is a key.
     sketch = f"hll_sketch_agg(xxhash64({KEY}), {DISTINCT_SKETCH_BITS})"
-    segments = f"stack(3, 'all', '{ALL_SECTORS}', 'sector', setor, 'city', cidade)"
-    counted = (
-        weighted.selectExpr(KEY, "qtd", f"{segments} AS (nivel, rotulo)")
-        .where("rotulo IS NOT NULL")
-        .groupBy("nivel", "rotulo")
-        .agg(F.expr("sum(qtd) AS qtd"), F.expr(f"hll_sketch_estimate({sketch}) AS empresas"))
+    segments = (
+        weighted.selectExpr(KEY, "qtd", "stack(2, 'sector', setor, 'city', cidade) AS (kind, label)")
+        .groupBy("kind", "label")
+        .agg(F.expr("sum(qtd) AS qtd"), F.expr(f"{sketch} AS sketch"))
+        # A weightless row keeps the market's own row in the result when there is no input.
+        .union(weighted.sparkSession.sql("VALUES ('sector', NULL, 0L, NULL)"))
     )
-    empty_market = weighted.sparkSession.sql(f"VALUES ('all', '{ALL_SECTORS}', 0L, 0L)")
+    # The market is the union of all sectors, the unlabelled one included.
+    market = f"if(kind = 'sector', '{ALL_SECTORS}', NULL)"
     return (
-        counted.union(empty_market)
+        segments.selectExpr("*", f"stack(2, kind, label, 'all', {market}) AS (nivel, rotulo)")
+        .where("rotulo IS NOT NULL")
         .groupBy("nivel", "rotulo")
-        .agg(F.expr("sum(qtd) AS qtd"), F.expr("sum(empresas) AS empresas"))
+        .agg(
+            F.expr("sum(qtd) AS qtd"),
+            F.expr("hll_sketch_estimate(hll_union_agg(sketch, true)) AS empresas"),
+        )
     )
 
 

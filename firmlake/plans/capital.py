@@ -13,6 +13,21 @@ REPORT_TIME = datetime(2026, 3, 1, 9, 5)
 NATURE_AND_CAPITAL = ("natureza_juridica", "capital_social")
 
 
+def capital_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count, sum, largest and mean of all positive share capital."""
+    return capital.capital_summary(Landed(spark, data_dir).companies())
+
+
+def mean_capital_by_nature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies, total and mean capital for every legal nature."""
+    return capital.mean_capital_by_nature(Landed(spark, data_dir).nature_pairs())
+
+
+def count_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of companies with a listed legal nature in each capital band."""
+    return capital.count_by_band(Landed(spark, data_dir).nature_pairs())
+
+
 def top_natures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten legal natures with the highest mean share capital."""
     return capital.top_natures(Landed(spark, data_dir).nature_pairs())

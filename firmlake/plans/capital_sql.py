@@ -19,6 +19,20 @@ numbered AS (
            count(*) OVER (PARTITION BY natureza) AS n
     FROM pairs WHERE natureza IS NOT NULL)"""
 
+_SUMMARY = """
+    SELECT count(*) AS total, sum(capital_social) AS soma, max(capital_social) AS maximo,
+           avg(capital_social) AS media
+    FROM companies WHERE capital_social > 0"""
+
+CAPITAL_SUMMARY = f"{CLEANED} {_SUMMARY}"
+
+MEAN_CAPITAL_BY_NATURE = f"""{CLEANED}
+SELECT natureza, count(*) AS qtd, sum(capital_social) AS capital_total, avg(capital_social) AS media
+FROM pairs WHERE natureza IS NOT NULL GROUP BY natureza
+"""
+
+COUNT_BY_BAND = f"{CLEANED} {_BANDS}"
+
 TOP_NATURES = f"{CLEANED} {_RANKED_NATURES}"
 
 CAPITAL_PROFILE = f"""{CLEANED}
@@ -27,10 +41,7 @@ UNION ALL SELECT 'bands', *, NULL FROM ({_BANDS})
 """
 
 EXECUTIVE_REPORT = f"""{CLEANED},
-summary AS (
-    SELECT count(*) AS total, sum(capital_social) AS soma, max(capital_social) AS maximo,
-           avg(capital_social) AS media, (soma * 100)::HUGEINT AS cents
-    FROM companies WHERE capital_social > 0)
+summary AS (SELECT *, (soma * 100)::HUGEINT AS cents FROM ({_SUMMARY}))
 SELECT * EXCLUDE (cents), translate({money("cents")}, ',.', '.,') AS soma_texto,
        translate({money(half_even("cents", "total"))}, ',.', '.,') AS media_texto,
        '01/03/2026 09:05' AS gerado_em

@@ -49,8 +49,8 @@ class Landed:
     def prior_companies(self, values: Sequence[str] = COMPANY_VALUES) -> DataFrame:
         return latest_companies(self.raw("raw_companies_prior"), values)
 
-    def establishments(self) -> DataFrame:
-        return clean_establishments(self.raw("raw_establishments"))
+    def establishments(self, *extra: str) -> DataFrame:
+        return clean_establishments(self.raw("raw_establishments"), *extra)
 
     def codes(self, name: str) -> DataFrame:
         return clean_codes(self.raw(f"raw_{name}"))
@@ -58,10 +58,10 @@ class Landed:
     def gold(self) -> DataFrame:
         return join_establishments(self.companies(), self.establishments())
 
-    def market(self) -> Market:
-        return Market(
-            self.companies(), self.establishments(), self.codes("sectors"), self.codes("cities")
-        )
+    def market(self, *extra: str) -> Market:
+        """The board's inputs, with the untouched establishment fields `extra`."""
+        branches = self.establishments(*extra)
+        return Market(self.companies(), branches, self.codes("sectors"), self.codes("cities"))
 
     def nature_pairs(self) -> DataFrame:
         return nature_pairs(self.companies(), self.codes("natures"))

@@ -10,13 +10,37 @@ from firmlake.jobs.resumable import ResumableLoad
 from firmlake.operators.audits import infer_field_types
 from firmlake.operators.cleaning import union_shards
 from firmlake.plans.inputs import MONTH, Landed, empty_if_missing
-from firmlake.sources.tables import no_rows
+from firmlake.sources import downloads
+from firmlake.sources.archives import check_archives
+from firmlake.sources.tables import load_counts, no_rows
 from firmlake.workspace import new_folder
 
 UNPACKED = "unpacked"
 RANKED_NATURES = "natureza STRING, posicao INT, qtd BIGINT, capital_total DECIMAL(38,2), media DOUBLE"
 
 
+def discover_archives(spark: SparkSession, data_dir: str, month: str = MONTH) -> DataFrame:
+    """The company archives of a month's folder with their sizes, found without opening any."""
+    return downloads.discover_archives(spark, Landed(spark, data_dir).snapshot(month))
+
+
+def head_sample(
+    spark: SparkSession, data_dir: str, month: str = MONTH, records: int = ingest.SAMPLE_RECORDS
+) -> DataFrame:
+    """The first records of every sound company archive as text, for a look at a new delivery."""
+    archives = check_archives(Landed(spark, data_dir).snapshot(month).archives("companies"))
+    return archives.records(schemas.COMPANY_FIELDS, max_records=records).drop("inner_path")
+
+
+def land_snapshot(
+    spark: SparkSession, data_dir: str, output: str | None = None, month: str = MONTH
+) -> DataFrame:
+    """Land a month's archives as a new folder of `raw_` tables, and count the rows of each."""
+    snapshot = Landed(spark, data_dir).snapshot(month)
+    landed = ingest.land_snapshot(spark, snapshot, output or new_folder(spark, "landed"))
+    return load_counts(spark, {name: table.frame for name, table in landed.items()})
+
+
 def ingest_companies(
     spark: SparkSession, data_dir: str, output: str | None = None, month: str = MONTH
 ) -> DataFrame:

@@ -44,6 +44,11 @@ def board_openings_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return board.openings_by_year(Landed(spark, data_dir).market().weighted())
 
 
+def capital_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share capital of every city, of which the board shows only the largest ten."""
+    return board.capital_by_city(Landed(spark, data_dir).market().weighted())
+
+
 def board_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten cities with the most share capital, and each one's slice of the ten."""
     return board.top_cities(Landed(spark, data_dir).market().weighted())
@@ -90,6 +95,12 @@ def forecast_sector_openings(
     return segments.forecast_openings(weighted, first_year, last_year)
 
 
+def opening_cohort_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each year's openings on the board's history line are still active."""
+    market = Landed(spark, data_dir).market("situacao_cadastral")
+    return segments.cohort_survival(market.weighted())
+
+
 def top_cities_per_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten leading cities by share capital, for every sector at once."""
     weighted = Landed(spark, data_dir).market().weighted()

@@ -1,6 +1,6 @@
 """The market queries in DuckDB SQL."""
 
-from firmlake.plans.inputs_sql import CLEANED, code, half_even, money
+from firmlake.plans.inputs_sql import CLEANED, code, day, half_even, money
 
 _SHOWN = "razao_social, capital_social, data_abertura, setor, cidade"
 _LARGEST_FIRST = "capital_social DESC, razao_social, data_abertura, setor, cidade"
@@ -59,6 +59,10 @@ BOARD_OPENINGS_BY_YEAR = f"""{CLEANED}
 SELECT ano, count(*) AS qtd FROM board WHERE ano IS NOT NULL GROUP BY ano
 """
 
+CAPITAL_BY_CITY = f"""{CLEANED}
+SELECT cidade, sum(capital_social) AS capital_total FROM board WHERE cidade IS NOT NULL GROUP BY ALL
+"""
+
 BOARD_TOP_CITIES = f"""{CLEANED},
 ranked AS (
     SELECT (row_number() OVER (ORDER BY sum(capital_social) DESC, cidade))::INT AS posicao,
@@ -112,6 +116,16 @@ SELECT setor, sum(openings)::BIGINT AS qtd, round(regr_slope(openings, ano), 6)
 FROM yearly GROUP BY setor
 """
 
+OPENING_COHORT_SURVIVAL = f"""{CLEANED}
+SELECT year({day("e.data_abertura")})::INT AS ano, count(*) AS qtd,
+       count(*) FILTER ({code("situacao_cadastral")} = 2) AS ativos, ativos / qtd AS fatia_ativa
+FROM raw_establishments e
+JOIN companies c ON c.cnpj_basico = ltrim(e.cnpj_basico, '0') AND capital_social > 0
+LEFT JOIN sectors ON sectors.codigo = coalesce({code("cnae_fiscal")}, 0)
+LEFT JOIN cities ON cities.codigo = coalesce({code("cod_municipio")}, 0)
+WHERE ano IS NOT NULL GROUP BY ano
+"""
+
 TOP_CITIES_PER_SECTOR = f"""{CLEANED},
 totals AS (
     SELECT setor, cidade, sum(capital_social) AS capital_total FROM board

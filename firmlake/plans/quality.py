@@ -39,6 +39,11 @@ def join_coverage_audit(spark: SparkSession, data_dir: str, output: str | None =
     return audit_join(landed.raw("raw_companies"), landed.raw("raw_establishments"), root)
 
 
+def branch_listing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The companies whose branches are listed twice, inflating gold, or lack one head office."""
+    return audits.branch_problems(Landed(spark, data_dir).raw("raw_establishments"))
+
+
 def unknown_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes in use that their list lacks, lists twice or leaves without a label."""
     landed = Landed(spark, data_dir)

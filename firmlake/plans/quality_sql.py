@@ -30,6 +30,15 @@ FROM (SELECT unnest(['matched', 'company_only', 'establishment_only', 'null_key'
 LEFT JOIN classed USING (situacao) GROUP BY situacao
 """
 
+BRANCH_LISTING_AUDIT = f"""
+SELECT cnpj_basico, count(*) AS linhas, count(DISTINCT branch) AS unidades,
+       count(DISTINCT branch) FILTER (head) AS matrizes
+FROM (SELECT ltrim(cnpj_basico, '0') AS cnpj_basico, [ltrim(cnpj_ordem, '0')] AS branch,
+             {code("matriz_filial")} = 1 AS head
+      FROM raw_establishments WHERE cnpj_basico IS NOT NULL)
+GROUP BY cnpj_basico HAVING linhas > unidades OR matrizes != 1
+"""
+
 UNKNOWN_CODE_AUDIT = f"""{CLEANED},
 used AS (
     SELECT campo, codigo, count(*) AS qtd

@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Per task, measured as compressed Parquet; in memory this is several times as much.
+HASH_TABLE_BYTES = 16 << 20
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's estimate of the size of `df`, from file sizes. No job runs."""
@@ -15,9 +18,12 @@ def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
     return estimated_bytes(df) <= limit
 
 
+def fits_hash_tables(df: DataFrame) -> bool:
+    """Whether each task of a shuffle could hold its even share of `df` in memory."""
+    return estimated_bytes(df) <= HASH_TABLE_BYTES * shuffle_width(df.sparkSession)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that a large shuffle is spread over."""
-    partitions = spark.conf.get(
-        "spark.sql.adaptive.coalescePartitions.initialPartitionNum", None
-    ) or spark.conf.get("spark.sql.shuffle.partitions")
-    return max(int(partitions), spark.sparkContext.defaultParallelism)
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

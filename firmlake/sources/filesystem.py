@@ -14,6 +14,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = hadoop_path(spark, path)
+    return system.isFile(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme, as Spark reports it."""
     system, location = hadoop_path(spark, path)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from firmlake import schemas
+from firmlake.sources import filesystem
+from firmlake.sources.tables import EDITION
 
 LANDED_SCHEMAS = {
     "raw_companies": schemas.RAW_COMPANIES,
@@ -20,19 +22,24 @@ LANDED_SCHEMAS = {
 BATCH_BYTES_PER_CORE = 512 << 20
 
 
+def landed_path(data_dir: str, table: str) -> str:
+    return f"{data_dir}/{table}.parquet"
+
+
 def read_landed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A landed table with its declared schema."""
-    return spark.read.schema(LANDED_SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    reader = spark.read.schema(LANDED_SCHEMAS[table])
+    return reader.parquet(landed_path(data_dir, table)).drop(EDITION)
 
 
 def stream_landed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A landed table as a stream of its files, with its declared schema."""
-    # The file stream takes a plain path for a folder; as a pattern it matches a single file too.
-    return (
-        spark.readStream.schema(LANDED_SCHEMAS[table])
-        .option("maxBytesPerTrigger", batch_bytes(spark))
-        .parquet(f"{data_dir}/{{{table}.parquet}}")
-    )
+    path = landed_path(data_dir, table)
+    if filesystem.is_file(spark, path):
+        # The file stream takes any plain path for a folder, but a pattern may match one file.
+        path = f"{data_dir}/{{{table}.parquet}}"
+    reader = spark.readStream.schema(LANDED_SCHEMAS[table])
+    return reader.option("maxBytesPerTrigger", batch_bytes(spark)).parquet(path).drop(EDITION)
 
 
 def batch_bytes(spark: SparkSession) -> int:

@@ -150,13 +150,13 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).selectExpr(f"inline(CAST(array() AS ARRAY<STRUCT<{schema}>>))").limit(0)
 
 
-def load_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+def load_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per named table: `tabela` and its row count `qtd`."""
     counts = [
         df.select(F.lit(name).alias("tabela"), F.expr("count(*) AS qtd"))
         for name, df in tables.items()
     ]
-    return reduce(DataFrame.unionByName, counts)
+    return reduce(DataFrame.unionByName, counts, no_rows(spark, "tabela STRING, qtd BIGINT"))
 
 
 def _current(target: str) -> str:

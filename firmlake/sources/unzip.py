@@ -104,7 +104,7 @@ def open_text(source: dict, stack: ExitStack, zipped: bool) -> BinaryIO:
 
 def split_records(stream: BinaryIO) -> Iterator[str]:
     """The non-empty records of Latin-1 CSV; a line break inside quotes ends none."""
-    lines = io.TextIOWrapper(stream, encoding="latin-1", newline="\n")
+    lines = io.TextIOWrapper(io.BufferedReader(stream, CHUNK_BYTES), "latin-1", newline="\n")
     for record in lines:
         if record.count('"') % 2 and ENDS_INSIDE_QUOTES.match(record):
             for line in lines:

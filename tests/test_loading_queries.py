@@ -4,6 +4,7 @@ import re
 from collections import defaultdict
 
 from firmlake.plans import loading, streams
+from firmlake.sources.landed import read_landed
 from tests import by_hand
 from tests.by_hand import Download
 from tests.support import assert_same_rows
@@ -148,3 +149,21 @@ def test_infer_csv_types(spark, data_dir):
             kind, read = "text", str
         expected.append((field, kind, len(values), len(set(map(read, values)))))
     assert_same_rows(loading.infer_csv_types(spark, data_dir), expected)
+
+
+def test_head_sample(spark, data_dir):
+    expected = [row for row in Download(data_dir).landed("companies") if row[1] <= 7]
+    assert_same_rows(loading.head_sample(spark, data_dir, records=7), expected)
+
+
+def test_land_snapshot(spark, data_dir):
+    counts = {table: len(Download(data_dir).records(table)) for table in Download.WIDTHS}
+    expected = [(f"raw_{table}", count) for table, count in counts.items() if count]
+    assert_same_rows(loading.land_snapshot(spark, data_dir), expected)
+
+
+def test_landed_tables_feed_the_other_queries(spark, messy_dir, tmp_path):
+    loading.land_snapshot(spark, messy_dir, str(tmp_path))
+    companies = read_landed(spark, str(tmp_path), "raw_companies")
+    assert companies.select("shard", "record_no").distinct().count() == companies.count()
+    assert_same_rows(streams.stream_gold_append(spark, str(tmp_path)), Download(messy_dir).gold())

@@ -58,7 +58,7 @@ def test_a_swap_that_was_cut_off_is_completed(spark, tmp_path):
 
 
 def test_load_counts(spark):
-    counted = tables.load_counts({"some": spark.range(3), "none": spark.range(0)})
+    counted = tables.load_counts(spark, {"some": spark.range(3), "none": spark.range(0)})
     assert_same_rows(counted, [("some", 3), ("none", 0)])
 
 
