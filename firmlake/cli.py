@@ -72,9 +72,8 @@ def _parser() -> argparse.ArgumentParser:
         for command in commands:
             description = inspect.getdoc(command)
             headline = description.splitlines()[0].replace("%", "%%")
-            _add_arguments(
-                choices.add_parser(command.__name__, help=headline, description=description), command
-            )
+            choice = choices.add_parser(command.__name__, help=headline, description=description)
+            _add_arguments(choice, command)
     return parser
 
 
@@ -86,7 +85,8 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
             parser.add_argument(parameter.name, **kind)
         else:
             flag = f"--{parameter.name.replace('_', '-')}"
-            parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **kind)
+            hint = "default: %(default)s" if parameter.default else None
+            parser.add_argument(flag, default=parameter.default, help=hint, **kind)
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     parser.add_argument("--csv", metavar="FOLDER", help="export the whole result to FOLDER/NAME")
     parser.set_defaults(command=command)

@@ -63,7 +63,7 @@ def merge_month(current: DataFrame, month: str, target: str) -> tuple[Written, d
 
 
 def audit_join(raw_companies: DataFrame, raw_establishments: DataFrame, root: str) -> DataFrame:
-    """Write the rows of both tables that gold loses under `root`, and sum up the join's coverage."""
+    """Write the rows that gold loses under `root`, and sum up the join's coverage."""
     classified = stage(audits.classify_keys(raw_companies, raw_establishments)).frame
 
     def set_aside(raw: DataFrame, situation: str, table: str) -> None:

@@ -55,7 +55,11 @@ def ingest_companies(
 
 
 def ingest_company_sample(
-    spark: SparkSession, bundle: str | Files, inner_path: str, target: str, records: int = SAMPLE_RECORDS
+    spark: SparkSession,
+    bundle: str | Files,
+    inner_path: str,
+    target: str,
+    records: int = SAMPLE_RECORDS,
 ) -> Written:
     """Replace `target` by the first records of one company archive inside a bundle."""
     head = read_nested_zip_csv(Files.at(spark, bundle), inner_path, schemas.COMPANY_FIELDS, records)
@@ -145,9 +149,8 @@ def inspect_download(
     write_replace(archives.failures(), failures_target)
 
     files = snapshot.listing.select("file_path", "size", snapshot.role().alias("role"))
-    expected = spark.range(1, numPartitions=1).select(
-        F.explode(F.lit([snapshot.prefix + name for name in CODE_ARCHIVES.values()])).alias("file_path")
-    )
+    code_paths = [snapshot.prefix + name for name in CODE_ARCHIVES.values()]
+    expected = spark.tvf.explode(F.lit(code_paths)).toDF("file_path")
     checked = archives.manifest.frame.select("file_path", "records", "error")
     return (
         files.join(expected, "file_path", "full")
@@ -166,6 +169,6 @@ def inspect_download(
 
 def _shard_numbers(manifest: DataFrame) -> DataFrame:
     """Number each table's archives from 0. Shorter names go first, so shard 9 precedes shard 10."""
-    files = manifest.select("role", "file_path")
-    numbered = number_rows(files, ["role"], [F.length("file_path"), F.lower("file_path"), "file_path"])
+    order = [F.length("file_path"), F.lower("file_path"), "file_path"]
+    numbered = number_rows(manifest.select("role", "file_path"), ["role"], order)
     return stage(numbered.selectExpr("file_path", "int(posicao - 1) AS shard")).frame

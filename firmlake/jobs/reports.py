@@ -54,7 +54,10 @@ def report_from_download(
 
 def _charts(companies: DataFrame, natures: DataFrame) -> dict[str, DataFrame]:
     pairs = capital.nature_pairs(companies, natures)
-    return {"top_natures": capital.top_natures(pairs), "capital_bands": capital.count_by_band(pairs)}
+    return {
+        "top_natures": capital.top_natures(pairs),
+        "capital_bands": capital.count_by_band(pairs),
+    }
 
 
 def _export(results: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:

@@ -16,7 +16,7 @@ from firmlake.operators.cleaning import clean_companies
 from firmlake.sources import filesystem
 from firmlake.sources.archives import check_archives
 from firmlake.sources.downloads import Files, Folder
-from firmlake.sources.tables import read_partitions, write_partition
+from firmlake.sources.tables import current_edition, read_partitions, write_partition
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +55,8 @@ class ResumableLoad:
             upcoming = pending.select("file_path").orderBy("file_path").limit(size)
             found, last = upcoming.selectExpr("count(*)", "max(file_path)").first()
             if found:
-                self._load(replace(archives, frame=pending.where(F.col("file_path") <= last)), batch)
+                chosen = pending.where(F.col("file_path") <= last)
+                self._load(replace(archives, frame=chosen), batch)
                 batch, handled = batch + 1, handled + found
             if found < size:
                 break
@@ -65,17 +66,21 @@ class ResumableLoad:
     def rows(self) -> DataFrame:
         """The companies of the finished batches, each with the `file_path` of its archive."""
         schema = f"file_path STRING, {schemas.COMPANIES}, batch INT"
-        stored = read_partitions(self.spark, self.target, schema)
+        stored = read_partitions(self.spark, self._rows_path, schema)
         return stored.where(f"batch < {self._finished_batches()}").drop("batch")
 
     def ledger(self) -> DataFrame:
         """Every archive that has been handled, with its `batch` and, if it failed, its `error`."""
         return read_partitions(self.spark, self._ledger_path, LEDGER)
 
+    @property
+    def _rows_path(self) -> str:
+        return current_edition(self.target)
+
     @property
     def _ledger_path(self) -> str:
         # Inside the table, so that replacing the one also empties the other.
-        return f"{self.target}/_load/ledger"
+        return f"{self._rows_path}/_load/ledger"
 
     def _finished_batches(self) -> int:
         return len(filesystem.names_in(self.spark, self._ledger_path, "batch=*"))
@@ -85,10 +90,10 @@ class ResumableLoad:
         records = archives.records(schemas.COMPANY_FIELDS)
         companies = clean_companies(records, "file_path", strip_key=False)
         if batch:
-            write_partition(companies, self.target, "batch", batch)
+            write_partition(companies, self._rows_path, "batch", batch)
         else:
             first = companies.withColumn("batch", F.lit(0)).write.partitionBy("batch")
-            first.option("partitionOverwriteMode", "static").mode("overwrite").parquet(self.target)
+            first.option("partitionOverwriteMode", "static").parquet(self._rows_path, "overwrite")
         entries = archives.manifest.frame.select("file_path", "error")
         write_partition(entries, self._ledger_path, "batch", batch)
         archives.log_failures()

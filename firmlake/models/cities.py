@@ -28,41 +28,39 @@ class CityGroups:
 
 def cluster_cities(establishments: DataFrame, k: int = GROUPS, seed: int = 0) -> CityGroups:
     """Sort cities into `k` groups, or into as many as there are distinct profiles."""
-    counts = stage(
-        establishments.where("cod_municipio > 0 AND cnae_fiscal > 0")
-        .groupBy("cod_municipio", F.expr(f"CAST(cnae_fiscal DIV {DIVISION_WIDTH} AS INT) AS divisao"))
-        .count(),
-        # A 32-bit code allows some twenty thousand divisions; the real list has under a hundred.
-        divisions=F.collect_set("divisao"),
-    )
+    spark = establishments.sparkSession
+    division = F.expr(f"int(cnae_fiscal DIV {DIVISION_WIDTH}) AS divisao")
+    usable = establishments.where("cod_municipio > 0 AND cnae_fiscal > 0")
+    # A 32-bit code allows some twenty thousand divisions; the real list has under a hundred.
+    counts = stage(usable.groupBy("cod_municipio", division).count(), seen=F.collect_set("divisao"))
     if not counts.rows:
-        spark = establishments.sparkSession
         return CityGroups(
             no_rows(spark, "cod_municipio INT, qtd BIGINT, grupo INT, distancia DOUBLE"),
             no_rows(spark, "grupo INT, divisao INT, fatia DOUBLE"),
         )
-    divisions = f"array({', '.join(map(str, sorted(counts.metrics['divisions'])))})"
-    cities = stage(
-        counts.frame.groupBy("cod_municipio")
-        .agg(
-            F.expr("sum(count) AS qtd"),
-            F.expr("map_from_entries(collect_list(struct(divisao, count))) AS mix"),
-        )
-        .selectExpr(
-            "cod_municipio", "qtd", f"transform({divisions}, d -> coalesce(mix[d], 0) / qtd) AS profile"
-        )
-    ).frame.withColumn("features", array_to_vector("profile"))
+    divisions = f"array({', '.join(map(str, sorted(counts.metrics['seen'])))})"
+    cities = _profiles(counts.frame, divisions)
 
     fitted = KMeans(k=k, seed=seed, tol=0, maxIter=MAX_STEPS).fit(cities)
     grouped, means = _settle(cities, np.array(fitted.clusterCenters()), k)
+    distance = _distance(f"{_literal(means)}[grupo]")
+    shares = f"explode(map_from_arrays({divisions}, mean)) AS (divisao, fatia)"
+    by_group = spark.sql(f"SELECT posexplode({_literal(means)}) AS (grupo, mean)")
     return CityGroups(
-        grouped.selectExpr(
-            "cod_municipio", "qtd", "grupo", f"{_distance(f'{_literal(means)}[grupo]')} AS distancia"
-        ),
-        cities.sparkSession.sql(f"SELECT posexplode({_literal(means)}) AS (grupo, mean)").selectExpr(
-            "grupo", f"explode(map_from_arrays({divisions}, mean)) AS (divisao, fatia)"
-        ),
+        grouped.selectExpr("cod_municipio", "qtd", "grupo", f"{distance} AS distancia"),
+        by_group.selectExpr("grupo", shares),
+    )
+
+
+def _profiles(counts: DataFrame, divisions: str) -> DataFrame:
+    """Each city's share of rows per division, as the array `profile` and the vector `features`."""
+    mixes = counts.groupBy("cod_municipio").agg(
+        F.expr("sum(count) AS qtd"),
+        F.expr("map_from_entries(collect_list(struct(divisao, count))) AS mix"),
     )
+    shares = f"transform({divisions}, d -> coalesce(mix[d], 0) / qtd) AS profile"
+    profiles = stage(mixes.selectExpr("cod_municipio", "qtd", shares)).frame
+    return profiles.withColumn("features", array_to_vector(F.col("profile")))
 
 
 def _settle(cities: DataFrame, centres: np.ndarray, k: int) -> tuple[DataFrame, np.ndarray]:
@@ -71,9 +69,7 @@ def _settle(cities: DataFrame, centres: np.ndarray, k: int) -> tuple[DataFrame,
     K-means can leave a group empty. The city farthest from its centre then starts a new one.
     """
     for _ in range(MAX_STEPS):
-        grouped = cities.selectExpr(
-            "*", f"transform({_literal(centres)}, centre -> {_distance('centre')}) AS distances"
-        ).selectExpr("*", "CAST(array_position(distances, array_min(distances)) - 1 AS INT) AS grupo")
+        grouped = _nearest(cities, centres)
         groups = (
             grouped.groupBy("grupo")
             .agg(
@@ -95,8 +91,15 @@ def _settle(cities: DataFrame, centres: np.ndarray, k: int) -> tuple[DataFrame,
     return grouped, means
 
 
+def _nearest(cities: DataFrame, centres: np.ndarray) -> DataFrame:
+    distances = f"transform({_literal(centres)}, centre -> {_distance('centre')})"
+    nearest = "int(array_position(distances, array_min(distances)) - 1)"
+    return cities.withColumn("distances", F.expr(distances)).withColumn("grupo", F.expr(nearest))
+
+
 def _distance(centre: str) -> str:
-    return f"aggregate(zip_with(profile, {centre}, (a, b) -> (a - b) * (a - b)), 0D, (s, d) -> s + d)"
+    squares = f"zip_with(profile, {centre}, (a, b) -> (a - b) * (a - b))"
+    return f"aggregate({squares}, 0D, (total, square) -> total + square)"
 
 
 def _literal(vectors: np.ndarray) -> str:

@@ -85,7 +85,7 @@ def replay(accounts: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def net_changes(outcomes: DataFrame) -> DataFrame:
-    """Per e-mail that a `replay` changed, its last change: 'created' with a profile, or 'erased'."""
+    """The last change that a `replay` made to each e-mail: 'created' or 'erased'."""
     last = f"max_by(struct(resultado, nome_completo, hashed_password), {MOMENT}) AS last"
     changes = outcomes.where("resultado IN ('created', 'erased')")
     return changes.groupBy("email").agg(F.expr(last)).select("email", "last.*")

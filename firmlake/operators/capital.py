@@ -78,11 +78,9 @@ def top_natures(pairs: DataFrame, k: int = TOP_NATURES) -> DataFrame:
 
 def count_by_band(pairs: DataFrame) -> DataFrame:
     """`ordem`, `faixa_capital` and `qtd` of all four bands, empty ones included."""
-    bands = [
-        F.struct(F.lit(place).alias("ordem"), F.lit(label).alias("faixa_capital"), count.alias("qtd"))
-        for place, (label, count) in enumerate(zip(BAND_LABELS, map(F.col, BAND_COLUMNS)), 1)
-    ]
-    return _band_counts(pairs).select(F.inline(F.array(*bands)))
+    bands = F.map_from_arrays(F.lit(list(BAND_LABELS)), F.array(*BAND_COLUMNS))
+    listed = _band_counts(pairs).select(F.posexplode(bands))
+    return listed.selectExpr("pos + 1 AS ordem", "key AS faixa_capital", "value AS qtd")
 
 
 def band_matrix(pairs: DataFrame) -> DataFrame:

@@ -17,7 +17,9 @@ POSITION = ("shard", "record_no")
 ABSENT, NO_CAPITAL = "Ausente", "Sem capital"
 
 
-def keep_last(df: DataFrame, order: Sequence[str], values: Sequence[str], *also: Column) -> DataFrame:
+def keep_last(
+    df: DataFrame, order: Sequence[str], values: Sequence[str], *also: Column
+) -> DataFrame:
     """Per non-null key, the `values` of its last row by `order`, and the aggregates `also`.
 
     An aggregate rather than a window, so a key's repeats collapse before the shuffle.

@@ -62,7 +62,7 @@ def connected_components(pairs: DataFrame, finish_links: int = FINISH_LINKS) ->
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
-    return links.where("a != b").selectExpr("least(a, b)", "greatest(a, b)").toDF("a", "b").distinct()
+    return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:

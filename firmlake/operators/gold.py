@@ -40,4 +40,4 @@ def weighted_gold(companies: DataFrame, establishments: DataFrame) -> DataFrame:
 
 def with_unit_weights(rows: DataFrame) -> DataFrame:
     """Plain gold or board rows in the weighted form: each stands for itself."""
-    return rows.selectExpr("*", "1L AS qtd", "CAST(capital_social AS DECIMAL(38,2)) AS capital_total")
+    return rows.selectExpr("*", "1L AS qtd", "capital_social::DECIMAL(38,2) AS capital_total")

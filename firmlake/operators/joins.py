@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.operators.frequent import frequent_values
 from firmlake.sizing import fits_broadcast, fits_hash_tables, shuffle_width
 
 SAMPLE_FRACTION = 0.01
@@ -58,11 +59,9 @@ def pair_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> set[int]:
     """Hashes of the keys that would each fill a good part of a shuffle task."""
     sample = df.select(*keys).sample(SAMPLE_FRACTION, seed=0)
-    rows, frequent = sample.selectExpr(
-        "count(*)", f"approx_top_k({_key_hash(keys)}, {MAX_HOT_KEYS}, {MAX_HOT_KEYS})"
-    ).first()
-    least = max(MIN_SAMPLED_ROWS, rows / (4 * shuffle_width(df.sparkSession)))
-    return {key for key, count in frequent if count >= least}
+    least = f"greatest({MIN_SAMPLED_ROWS}, total / {4 * shuffle_width(df.sparkSession)})"
+    frequent = frequent_values(sample, _key_hash(keys), MAX_HOT_KEYS, counters=4 * MAX_HOT_KEYS)
+    return {row.value for row in frequent.where(f"count >= {least}").take(MAX_HOT_KEYS)}
 
 
 def _hashed_if_it_fits(side: DataFrame) -> DataFrame:

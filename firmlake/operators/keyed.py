@@ -62,7 +62,9 @@ def flag_constraints(df: DataFrame, broken_if: Mapping[str, Column]) -> DataFram
     )
 
 
-def check_constraints(df: DataFrame, broken_if: Mapping[str, Column]) -> tuple[DataFrame, DataFrame]:
+def check_constraints(
+    df: DataFrame, broken_if: Mapping[str, Column]
+) -> tuple[DataFrame, DataFrame]:
     """Split rows into the valid ones and the rejected ones with their `motivos`."""
     flagged = flag_constraints(df, broken_if)
     return flagged.where("valido").select(*df.columns), flagged.where("NOT valido").drop("valido")

@@ -47,7 +47,7 @@ def _first_rows(
         if len(probed) < PROBE_ROWS:
             break
         cut = F.struct(*map(F.lit, probed[-1].place)).cast(sample.schema[0].dataType)
-        shortlist = stage(companies.where(place <= cut))
+        shortlist = stage(companies.where(place <= cut).hint("rebalance"))
         leading = stage(take(replace(market, companies=shortlist.frame).rows(), k))
         shortlist.discard()
         if leading.rows == k:

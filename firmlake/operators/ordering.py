@@ -13,10 +13,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from firmlake.sizing import shuffle_width
+from firmlake.sizing import estimated_bytes, shuffle_width
 from firmlake.workspace import stage
 
 SLICE = "_slice"
+SLICE_BYTES = 1 << 20
 
 
 def top_k(
@@ -49,7 +50,7 @@ class Slices:
     @classmethod
     def by_hash(cls, df: DataFrame, key: str) -> Slices:
         """Even slices of rows with a unique key, for when any fixed order will do."""
-        count = shuffle_width(df.sparkSession)
+        count = min(estimated_bytes(df) // SLICE_BYTES + 1, shuffle_width(df.sparkSession))
         return cls(df.selectExpr("*", f"int(pmod(xxhash64({key}), {count})) AS {SLICE}"), count)
 
     def one_per_task(self) -> DataFrame:

@@ -27,9 +27,9 @@ def kpi_cube(weighted: DataFrame) -> DataFrame:
         F.expr(f"count(DISTINCT {KEY}) AS empresas"),
         *board.summed_weights(),
     )
-    selectable = cube.where("(any_sector OR setor IS NOT NULL) AND (any_city OR cidade IS NOT NULL)")
+    offered = cube.where("(any_sector OR setor IS NOT NULL) AND (any_city OR cidade IS NOT NULL)")
     return board.with_mean(
-        selectable.selectExpr(
+        offered.selectExpr(
             """CASE WHEN any_sector AND any_city THEN 'all' WHEN any_city THEN 'sector'
                     WHEN any_sector THEN 'city' ELSE 'both' END AS nivel""",
             f"coalesce(setor, '{ALL_SECTORS}') AS setor",

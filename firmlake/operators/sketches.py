@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.board import ALL_SECTORS
+from firmlake.operators.frequent import frequent_values
 from firmlake.operators.gold import KEY
 
 # 2^14 registers: a standard error of 0.8%, and small sets are counted all but exactly.
@@ -19,7 +20,7 @@ def companies_per_segment(weighted: DataFrame) -> DataFrame:
     # The key is hashed because the sketch ignores the empty string, which is a key.
     sketch = f"hll_sketch_agg(xxhash64({KEY}), {DISTINCT_SKETCH_BITS})"
     segments = (
-        weighted.selectExpr(KEY, "qtd", "stack(2, 'sector', setor, 'city', cidade) AS (kind, label)")
+        weighted.selectExpr("*", "stack(2, 'sector', setor, 'city', cidade) AS (kind, label)")
         .groupBy("kind", "label")
         .agg(F.expr("sum(qtd) AS qtd"), F.expr(f"{sketch} AS sketch"))
         # A weightless row keeps the market's own row in the result when there is no input.
@@ -62,10 +63,5 @@ def heavy_keys(df: DataFrame, key: str = KEY, share: float = HEAVY_SHARE) -> Dat
     A frequent-items sketch with 16 / `share` counters is off by less than a quarter of `share`,
     so a cut at three quarters separates the two.
     """
-    sketch = f"approx_top_k({key}, {round(2 / share)}, {round(16 / share)})"
-    return (
-        df.where(f"{key} IS NOT NULL")
-        .selectExpr("count(*) AS total", f"{sketch} AS frequent")
-        .selectExpr(f"inline(frequent) AS ({key}, qtd_estimada)", "total")
-        .where(f"qtd_estimada >= {0.75 * share} * total")
-    )
+    frequent = frequent_values(df, key, top=round(2 / share), counters=round(16 / share))
+    return frequent.where(f"count >= {0.75 * share} * total").toDF(key, "qtd_estimada", "total")

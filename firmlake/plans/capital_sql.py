@@ -88,7 +88,8 @@ FROM numbered GROUP BY natureza, n
 COMPANY_CAPITAL_RANK = f"""{CLEANED}
 SELECT cnpj_basico, natureza_juridica, capital_social,
        rank() OVER (ORDER BY capital_social DESC) AS posicao,
-       rank() OVER (PARTITION BY natureza_juridica ORDER BY capital_social DESC) AS posicao_natureza,
+       rank() OVER (PARTITION BY natureza_juridica ORDER BY capital_social DESC)
+           AS posicao_natureza,
        sum(capital_social) OVER (ORDER BY capital_social DESC) / sum(capital_social) OVER ()
            AS fatia_acumulada
 FROM latest WHERE capital_social > 0

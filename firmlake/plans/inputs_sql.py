@@ -24,7 +24,8 @@ def day(text: str) -> str:
 
 def band(capital: str) -> str:
     """The label of a positive amount's band."""
-    return f"""CASE WHEN {capital} <= 10000 THEN 'Até 10k' WHEN {capital} <= 100000 THEN '10k - 100k'
+    return f"""CASE WHEN {capital} <= 10000 THEN 'Até 10k'
+                    WHEN {capital} <= 100000 THEN '10k - 100k'
                     WHEN {capital} <= 1000000 THEN '100k - 1M' ELSE 'Acima de 1M' END"""
 
 

@@ -16,7 +16,7 @@ from firmlake.sources.tables import load_counts, no_rows
 from firmlake.workspace import new_folder
 
 UNPACKED = "unpacked"
-RANKED_NATURES = "natureza STRING, posicao INT, qtd BIGINT, capital_total DECIMAL(38,2), media DOUBLE"
+RANKING = "natureza STRING, posicao INT, qtd BIGINT, capital_total DECIMAL(38,2), media DOUBLE"
 
 
 def discover_archives(spark: SparkSession, data_dir: str, month: str = MONTH) -> DataFrame:
@@ -156,7 +156,7 @@ def report_from_snapshot(
     download = Landed(spark, data_dir).download()
     root = output or new_folder(spark, "report")
     return empty_if_missing(
-        spark, RANKED_NATURES, lambda: reports.report_from_download(spark, download, month, root)
+        spark, RANKING, lambda: reports.report_from_download(spark, download, month, root)
     )
 
 

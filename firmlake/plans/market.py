@@ -31,7 +31,7 @@ def market_board(
 def board_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board's sorted sector and city choices."""
     landed = Landed(spark, data_dir)
-    return serving.FilterOptions(lambda: (landed.raw("raw_sectors"), landed.raw("raw_cities"))).get()
+    return serving.FilterOptions(lambda: (landed.codes("sectors"), landed.codes("cities"))).get()
 
 
 def board_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,8 @@ GROUP BY u.campo, u.codigo, qtd HAVING problema IS NOT NULL
 """
 
 _FIELD_VALUES = " UNION ALL ".join(
-    f"SELECT '{field}' AS campo, shard, {field} AS text, {parse(field)} IS NULL AS lost FROM {table}"
+    f"SELECT '{field}' AS campo, shard, {field} AS text, {parse(field)} IS NULL AS lost "
+    f"FROM {table}"
     for table, field, parse in (
         ("raw_companies", "capital_social", amount),
         ("raw_companies", "natureza_juridica", code),

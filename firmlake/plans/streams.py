@@ -67,7 +67,9 @@ def stream_company_upsert(
     return _catch_up(spark, job, companies.UPSERTED_COMPANIES, output)
 
 
-def stream_account_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_account_state(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep the accounts right while sign-ups and erasures arrive late, twice or out of order."""
     requests = stream_landed(spark, data_dir, "account_requests")
     job = partial(accounts.keep_accounts, requests, Landed(spark, data_dir).raw("accounts"))

@@ -9,7 +9,12 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python call site of every column triples the time it takes to build a plan.
+    # The streams that drop repeated records keep every record's id, too much for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording the Python call site of every column slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -27,3 +32,8 @@ def build_session(
 def runs_locally(spark: SparkSession) -> bool:
     """Whether every task of the session runs on this machine."""
     return spark.sparkContext.master.startswith("local")
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether every task of the session runs inside the session's JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -72,11 +72,11 @@ class Archives:
         if not self.failed:
             return
         log.warning("%d of %d archives are damaged and give no rows", self.failed, self.found)
-        for path, inner_path, error in self.failures().coalesce(1).take(LOGGED_FAILURES):
+        for path, inner_path, error in self.failures().orderBy("file_path").take(LOGGED_FAILURES):
             log.warning("%s: %s", f"{path}!{inner_path}" if inner_path else path, error)
 
     def report_failures(self, table: str) -> None:
-        """Log the damaged archives and keep their full list beside the table they were meant for."""
+        """Log the damaged archives and keep their full list beside their target `table`."""
         write_replace(self.failures(), failures_of(table))
         self.log_failures()
 

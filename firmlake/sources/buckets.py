@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from firmlake.sizing import estimated_bytes
 from firmlake.sources import filesystem
-from firmlake.sources.tables import finish_swap, measure_write, overwrite_partitions, write_partition
+from firmlake.sources.tables import (
+    finish_swap,
+    measure_write,
+    overwrite_partitions,
+    write_partition,
+)
 
 BUCKET = "bucket"
 BUCKET_BYTES = 256 << 20
@@ -63,7 +68,7 @@ class BucketedTable:
         return touched
 
     def rewrite(self, rows: DataFrame, buckets: Collection[int]) -> None:
-        """Make `rows` the content of their buckets; those of `buckets` that get none are emptied."""
+        """Make `rows` the content of their buckets, and empty the other ones of `buckets`."""
         placed = rows.withColumn(BUCKET, self._bucket())
         if self.buckets > 1:
             placed = placed.hint("rebalance", BUCKET)

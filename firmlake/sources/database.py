@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from firmlake.errors import IncompleteLoad
-from firmlake.session import runs_locally
+from firmlake.session import runs_in_one_process
 from firmlake.sources.catalog import checked_name
 
 log = logging.getLogger(__name__)
@@ -43,7 +43,7 @@ class Database:
         if "url" in settings:
             connections = int(settings.pop("connections", cls.connections))
             return cls(settings.pop("url"), settings, connections)
-        if not runs_locally(spark):
+        if not runs_in_one_process(spark):
             raise RuntimeError(f"set {SETTING_PREFIX}url to a database that executors can reach")
         # Without this, the embedded engine writes a log file into the working directory.
         spark._jvm.System.setProperty(

@@ -24,8 +24,9 @@ SHARD_WORDS = {"companies": "EMPRE", "establishments": "ESTABELE"}
 CODE_ARCHIVES = {"sectors": "Cnaes.zip", "cities": "Municipios.zip", "natures": "Naturezas.zip"}
 
 CSV_PATTERN = r"(?is)\.csv(?!.)"
-BYTES_PER_TASK = 32 << 20
-MAX_TASKS = 100_000
+BYTES_PER_TASK = 64 << 20
+# Spark gives a source of unknown size an estimate of exabytes.
+LARGEST_CREDIBLE_BYTES = 1 << 50
 
 
 @dataclass(frozen=True)
@@ -160,4 +161,5 @@ def listing_of_scan(scan: DataFrame, root: str) -> DataFrame:
 
 def _tasks_for(files: DataFrame) -> int:
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return max(cores, min(estimated_bytes(files) // BYTES_PER_TASK, MAX_TASKS))
+    size = estimated_bytes(files)
+    return cores if size > LARGEST_CREDIBLE_BYTES else max(cores, size // BYTES_PER_TASK)

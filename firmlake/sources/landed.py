@@ -39,9 +39,13 @@ def stream_landed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
         # The file stream takes any plain path for a folder, but a pattern may match one file.
         path = f"{data_dir}/{{{table}.parquet}}"
     reader = spark.readStream.schema(LANDED_SCHEMAS[table])
-    return reader.option("maxBytesPerTrigger", batch_bytes(spark)).parquet(path).drop(EDITION)
+    return reader.options(**file_stream_options(spark)).parquet(path).drop(EDITION)
 
 
-def batch_bytes(spark: SparkSession) -> int:
-    """How much input one micro-batch takes on this cluster."""
-    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+def file_stream_options(spark: SparkSession) -> dict[str, str]:
+    """Options for a stream of files: batches sized to the cluster, and no file too late."""
+    return {
+        "maxBytesPerTrigger": str(BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism),
+        # By default Spark ignores a file that is dated a week before the newest one.
+        "maxFileAge": "36500d",
+    }

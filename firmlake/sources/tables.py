@@ -89,7 +89,7 @@ def write_replace(
 
 def write_append(df: DataFrame, target: str) -> int:
     """Add rows to the table `target` and return their number."""
-    path = _current(target)
+    path = current_edition(target)
     rows, _ = measure_write(df, lambda observed: observed.write.mode("append").parquet(path))
     log.info("appended %d rows to %s", rows, target)
     return rows
@@ -98,7 +98,7 @@ def write_append(df: DataFrame, target: str) -> int:
 def read_table(spark: SparkSession, target: str, schema: str | None = None) -> DataFrame:
     """The rows of the table `target`."""
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(_current(target))
+    return reader.parquet(current_edition(target))
 
 
 def read_partitions(spark: SparkSession, target: str, schema: str) -> DataFrame:
@@ -112,13 +112,13 @@ def read_partitions(spark: SparkSession, target: str, schema: str) -> DataFrame:
 def table_exists(spark: SparkSession, target: str) -> bool:
     """Whether the table has been written. For its writer, as it completes a cut-off swap."""
     finish_swap(spark, target)
-    return filesystem.exists(spark, _current(target))
+    return filesystem.exists(spark, current_edition(target))
 
 
 def ensure_table(spark: SparkSession, target: str, schema: str) -> DataFrame:
     """The rows of the table `target`, which is created empty if it is absent."""
     if not table_exists(spark, target):
-        no_rows(spark, schema).write.parquet(_current(target))
+        no_rows(spark, schema).write.parquet(current_edition(target))
     return read_table(spark, target, schema)
 
 
@@ -159,5 +159,6 @@ def load_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFra
     return reduce(DataFrame.unionByName, counts, no_rows(spark, "tabela STRING, qtd BIGINT"))
 
 
-def _current(target: str) -> str:
+def current_edition(target: str) -> str:
+    """The folder that holds the files of the table `target`."""
     return f"{target}/{EDITION}={CURRENT}"

@@ -57,10 +57,11 @@ def keep_hourly_requests(
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Counted first, the busiest address has only a few rows per hour left to join.
         counted = batch.groupBy("hora", "kind", "email").count().join(known, "email", "left")
-        figures = counted.selectExpr("hora", "kind", "count AS qtd", "if(known, 0, count) AS sem_conta")
+        figures = counted.selectExpr("*", "count AS qtd", "if(known, 0, count) AS sem_conta")
         add_to_totals(add_up(figures), batch_id, target, add_up)
 
-    hourly = requests.select("request_id", "kind", "email", fn.clock_hour("requested_at").alias("hora"))
+    hour = fn.clock_hour("requested_at").alias("hora")
+    hourly = requests.select("request_id", "kind", "email", hour)
     return start(drop_copies(hourly, ["request_id"]), handle, checkpoint, every)
 
 
@@ -78,7 +79,9 @@ def _request_events(requests: DataFrame) -> DataFrame:
     """The requests that can change an account; an erasure has a null `signup`."""
     signup = "struct(email, nome_completo, hashed_password, true AS is_active)"
     return requests.where(f"{VALID_SIGNUP} OR kind = 'erase' AND email IS NOT NULL").selectExpr(
-        f"{EMAIL_DIGEST} AS digest", *REQUEST_ORDER, f"if(kind = 'signup', {signup}, NULL) AS signup"
+        f"{EMAIL_DIGEST} AS digest",
+        *REQUEST_ORDER,
+        f"if(kind = 'signup', {signup}, NULL) AS signup",
     )
 
 
@@ -87,7 +90,8 @@ def _compact(events: DataFrame) -> DataFrame:
 
     Refused sign-ups stay too, since a late erasure may yet fall just before one of them.
     """
-    erased = events.where("signup IS NULL").groupBy("digest").agg(F.expr(f"max({MOMENT}) AS erased"))
+    erasures = events.where("signup IS NULL")
+    erased = erasures.groupBy("digest").agg(F.expr(f"max({MOMENT}) AS erased"))
     return (
         lookup_join(events, erased, "digest", "left")
         .where(f"erased IS NULL OR {MOMENT} >= erased")

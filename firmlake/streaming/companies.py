@@ -12,7 +12,7 @@ from firmlake.sources import filesystem
 from firmlake.sources.archives import check_archives, failures_of
 from firmlake.sources.buckets import BucketedTable
 from firmlake.sources.downloads import Folder, listing_of_scan
-from firmlake.sources.landed import batch_bytes
+from firmlake.sources.landed import file_stream_options
 from firmlake.sources.tables import write_partition
 from firmlake.streaming.batches import BATCH, start
 
@@ -26,8 +26,7 @@ def watch_folder(spark: SparkSession, path: str) -> DataFrame:
     scan = (
         spark.readStream.format("binaryFile")
         .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
-        # By default Spark forgets files that are a week older than the newest.
-        .options(recursiveFileLookup=True, maxFileAge="36500d", maxBytesPerTrigger=batch_bytes(spark))
+        .options(recursiveFileLookup=True, **file_stream_options(spark))
         .load(root)
     )
     return listing_of_scan(scan, root)
@@ -43,7 +42,8 @@ def load_arriving_archives(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         archives = check_archives(Folder.from_table(batch).subfolder(month).archives("companies"))
-        companies = clean_companies(archives.records(schemas.COMPANY_FIELDS), "file_path", "record_no")
+        records = archives.records(schemas.COMPANY_FIELDS)
+        companies = clean_companies(records, "file_path", "record_no")
         write_partition(companies, target, BATCH, batch_id, keep_if_empty=True)
         if archives.failed:
             write_partition(archives.failures(), failures_of(target), BATCH, batch_id)

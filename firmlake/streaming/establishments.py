@@ -31,7 +31,11 @@ def orphans_of(gold: str) -> str:
 
 
 def append_to_gold(
-    raw_stream: DataFrame, companies: DataFrame, target: str, checkpoint: str, every: str | None = None
+    raw_stream: DataFrame,
+    companies: DataFrame,
+    target: str,
+    checkpoint: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append each arriving establishment to gold, and set aside those without a company."""
 
@@ -64,7 +68,7 @@ def keep_city_figures(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = enrich_city(weighted_gold(positive_capital(companies), batch), cities)
-        named = rows.where("cidade IS NOT NULL").withColumnRenamed("data_abertura", "ultima_abertura")
+        named = rows.where("cidade IS NOT NULL").selectExpr("*", "data_abertura AS ultima_abertura")
         add_to_totals(add_up(named), batch_id, target, add_up)
 
     return start(clean_establishments(raw_stream).drop("cnae_fiscal"), handle, checkpoint, every)

@@ -93,7 +93,9 @@ class Download:
             return None
         if "EMPRE" in file_name.upper():
             return "companies"
-        return "establishments" if "ESTABELE" in file_name.upper() else self.CODE_LISTS.get(file_name)
+        if "ESTABELE" in file_name.upper():
+            return "establishments"
+        return self.CODE_LISTS.get(file_name)
 
     def landed(self, role: str) -> list[tuple]:
         """File path, record number and fields of every record for a table."""

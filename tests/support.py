@@ -52,7 +52,9 @@ def run_duckdb(folder, sql: str) -> tuple[list[str], list[tuple]]:
 
 def assert_same_rows(actual, expected) -> None:
     """The same rows in any order; doubles may differ in their last digits."""
-    actual = sorted(map(tuple, actual.collect() if hasattr(actual, "collect") else actual), key=_key)
+    if hasattr(actual, "collect"):
+        actual = actual.collect()
+    actual = sorted(map(tuple, actual), key=_key)
     expected = sorted(map(tuple, expected), key=_key)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"

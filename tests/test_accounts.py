@@ -70,10 +70,11 @@ def test_erased_accounts_are_in_no_file(spark, sample_dir, tmp_path):
 
 def test_an_erased_id_is_not_given_out_again(spark, tmp_path):
     target, rejected = str(tmp_path / "accounts"), str(tmp_path / "rejected")
-    assert jobs.register(requests(spark, ("signup", "a@example.com")), target, rejected).accepted == 1
-    erasures = requests(spark, ("erase", "a@example.com"), ("erase", "b@example.com"), ("erase", None))
+    signup = requests(spark, ("signup", "a@example.com"))
+    erasures = requests(spark, *[("erase", email) for email in ("a@example.com", "unknown", None)])
+    assert jobs.register(signup, target, rejected).accepted == 1
     assert (jobs.erase(erasures, target), jobs.erase(erasures, target)) == (1, 0)
-    jobs.register(requests(spark, ("signup", "a@example.com")), target, rejected)
+    jobs.register(signup, target, rejected)
     assert_same_rows(read_table(spark, target).select("id"), [(2,)])
 
 
@@ -99,7 +100,11 @@ def test_keyed_operations(spark):
     assert_same_rows(keyed.lookup_by_key(batch, table, "name"), [("a", 1)])
     assert keyed.erase_by_key(batch, table, "name").count() == 4
 
-    rules = {"unnamed": F.isnull("name"), "late": F.col("arrival") > 3, "long": F.length("name") > 1}
+    rules = {
+        "unnamed": F.isnull("name"),
+        "late": F.col("arrival") > 3,
+        "long": F.length("name") > 1,
+    }
     valid, broken = keyed.check_constraints(batch, rules)
     assert valid.count() == 3
     assert_same_rows(broken, [("A", 4, "late"), (None, 5, "unnamed,late")])

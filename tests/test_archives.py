@@ -95,7 +95,7 @@ def test_a_real_folder_reads_like_a_table_of_its_files(spark, messy_dir, tmp_pat
 
 
 def test_discovery_ignores_case_subfolders_and_unfinished_downloads(spark, tmp_path):
-    names = ["Empresas0.zip", "x_EMPRE.ZIP", "Empresas1.zip.part", "old/Empresas2.zip", "Socios.zip"]
+    names = ["Empresas0.zip", "x_EMPRE.ZIP", "Empresas1.zip.part", "old/Empresas2.zip", "Cnaes.zip"]
     found = discover_archives(spark, write_files(tmp_path, dict.fromkeys(names, b"12")))
     assert_same_rows(found, [("Empresas0.zip", 2), ("x_EMPRE.ZIP", 2)])
 
@@ -128,7 +128,13 @@ def test_a_type_must_hold_every_value(spark):
     records = spark.createDataFrame(rows, "a STRING, b STRING, c STRING, d STRING, e STRING")
     assert_same_rows(
         infer_field_types(records, records.columns),
-        [(0, "integer", 2, 1), (1, "number", 2, 1), (2, "number", 2, 2), (3, "text", 2, 1), (4, "text", 0, 0)],
+        [
+            (0, "integer", 2, 1),
+            (1, "number", 2, 1),
+            (2, "number", 2, 2),
+            (3, "text", 2, 1),
+            (4, "text", 0, 0),
+        ],
     )
 
 

@@ -67,7 +67,8 @@ def panel(rows, name: str, *columns: str) -> list[tuple]:
 
 def test_the_whole_market(spark, lake):
     rows = serve_lake_board(spark, lake, "Todos", "Todas").collect()
-    assert panel(rows, "kpis", "qtd", "capital", "valor") == [(7, Decimal("11120500.51"), 1588642.93)]
+    headline = panel(rows, "kpis", "qtd", "capital", "valor")
+    assert headline == [(7, Decimal("11120500.51"), 1588642.93)]
     assert panel(rows, "years", "ano", "qtd") == [(1966, 1), (2020, 2), (2021, 2)]
     assert panel(rows, "cities", "cidade", "capital") == [
         ("SAO PAULO", 5_010_000),
@@ -101,7 +102,7 @@ def test_land_then_query_and_export(spark, snapshot, tmp_path, capsys):
     with next(tmp_path.glob("count_by_band/*.csv")).open(encoding="utf-8") as exported:
         assert [row["qtd"] for row in csv.DictReader(exported)] == ["2", "2", "1", "1"]
 
-    assert cli.main(["query", "executive_report", landed, "--generated-at", "2026-04-02 10:00"]) == 0
+    assert cli.main(["query", "executive_report", landed, "--generated-at=2026-04-02 10:00"]) == 0
     assert "R$ 6.123.000,51|R$ 874.714,36|02/04/2026 10:00" in capsys.readouterr().out
 
     assert cli.main(["job", "land_snapshot", snapshot, landed, "--as-prior"]) == 0

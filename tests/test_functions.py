@@ -92,7 +92,8 @@ def test_an_edge_belongs_to_the_lower_band(spark):
 
 
 def test_the_displayed_mean_is_rounded_once_and_half_to_even(spark):
-    cases = [(25, 2), (27, 2), (10**8 + 1, 2 * 10**8), (3 * 10**8 - 1, 2 * 10**8), (10**26 + 1, 10**9)]
+    cases = [(25, 2), (27, 2), (10**8 + 1, 2 * 10**8), (3 * 10**8 - 1, 2 * 10**8)]
+    cases.append((10**26 + 1, 10**9))
     rows = [(Decimal(cents).scaleb(-2), count) for cents, count in cases] + [(None, 0)]
     df = spark.createDataFrame(rows, "total DECIMAL(38,2), n BIGINT")
     expected = [Decimal(round(Fraction(*case))).scaleb(-2) for case in cases] + [None]

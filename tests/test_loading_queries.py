@@ -53,10 +53,10 @@ def test_resume_company_load(spark, data_dir):
 
 
 def test_ingest_company_sample(spark, data_dir):
-    expected = [
-        (int(key) if key and key.isdigit() else None, name, by_hand.code(nature), by_hand.capital(amount))
-        for key, name, nature, _, amount in Download(data_dir).in_bundle("Empresas1.zip", 5)[:20_000]
-    ]
+    head, expected = Download(data_dir).in_bundle("Empresas1.zip", 5)[:20_000], []
+    for key, name, nature, _, amount in head:
+        number = int(key) if key and key.isdigit() else None
+        expected.append((number, name, by_hand.code(nature), by_hand.capital(amount)))
     assert_same_rows(loading.ingest_company_sample(spark, data_dir), expected)
 
 

@@ -39,7 +39,9 @@ def capital_by_role(data_dir: str) -> dict[str, dict]:
 
 
 def assert_covers(predictions, roles) -> None:
-    expected = [(key, role, truth) for role in ("missing", "test") for key, truth in roles[role].items()]
+    expected = [
+        (key, role, truth) for role in ("missing", "test") for key, truth in roles[role].items()
+    ]
     assert_same_rows([row[:3] for row in predictions], expected)
 
 
@@ -50,7 +52,8 @@ def test_natures_beat_the_commonest_code(spark, data_root, tmp_path, size):
     imputed = models.impute_natures(*inputs, str(tmp_path))
     rows = imputed.predictions.collect()
     assert_covers(rows, roles)
-    accuracy = statistics.fmean(row[2] == row.natureza_prevista for row in rows if row.papel == "test")
+    held_out = [row for row in rows if row.papel == "test"]
+    accuracy = statistics.fmean(row.natureza_juridica == row.natureza_prevista for row in held_out)
     commonest = statistics.mode(roles["train"].values())
     baseline = statistics.fmean(code == commonest for code in roles["test"].values())
     assert accuracy >= baseline + 0.1
@@ -103,7 +106,8 @@ def test_one_training_company_or_none(spark, tmp_path, keys, nature, amount):
 def check_clusters(spark, data_dir: str, output: str) -> float:
     """Check the groups and return their spread as a share of that of a single group."""
     usable = "FROM establishments WHERE cod_municipio > 0 AND cnae_fiscal > 0"
-    _, rows = run_duckdb(data_dir, f"{CLEANED} SELECT cod_municipio, cnae_fiscal // 100000 {usable}")
+    activities = f"{CLEANED} SELECT cod_municipio, cnae_fiscal // 100000 {usable}"
+    _, rows = run_duckdb(data_dir, activities)
     counts, divisions = Counter(rows), sorted({division for _, division in rows})
     result = exploration.cluster_cities_by_activity(spark, data_dir, output).collect()
     assert_same_rows([row[:2] for row in result], Counter(city for city, _ in rows).items())

@@ -76,7 +76,8 @@ def test_running_totals_split_a_large_group(spark, as_if_large):
 
 
 def test_a_value_is_carried_over_slices_that_set_none(spark, as_if_large):
-    rows = spark.range(4000).selectExpr("id DIV 3500 AS key", "id", "if(id IN (5, 3000), id, NULL) AS v")
+    rarely_set = "if(id IN (5, 3000), id, NULL) AS v"
+    rows = spark.range(4000).selectExpr("id DIV 3500 AS key", "id", rarely_set)
     carried = ordering.carry_forward(rows, "key", ["id"], "v", into="last")
     expected = [(n, 5 if 5 < n <= 3000 else 3000 if 3000 < n < 3500 else None) for n in range(4000)]
     assert_same_rows(carried.select("id", "last"), expected)

@@ -4,6 +4,7 @@ E-mails and password hashes are made up for the tests.
 """
 
 import json
+import os
 from datetime import datetime
 from pathlib import Path
 
@@ -45,7 +46,7 @@ def arrived_companies(data_dir) -> list[tuple]:
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLE)
-def test_a_stopped_stream_goes_on_without_loss_or_doubles(spark, messy_dir, tmp_path, monkeypatch, name):
+def test_a_stop_loses_and_doubles_nothing(spark, messy_dir, tmp_path, monkeypatch, name):
     query, streamed = getattr(streams, name), STREAMED_TABLE[name]
     data_dir, output = str(tmp_path / "landed"), str(tmp_path / "out")
     for table in LANDED_SCHEMAS.keys() - {streamed}:
@@ -61,6 +62,8 @@ def test_a_stopped_stream_goes_on_without_loss_or_doubles(spark, messy_dir, tmp_
             patched.setattr(module, "start", start_and_stop_after_writing)
         query(spark, data_dir, output)
     write_table(data_dir, streamed, rows[2::3], "third")
+    # The last file to arrive is dated decades before the others.
+    os.utime(f"{data_dir}/{streamed}.parquet/third.parquet", (1e9, 1e9))
 
     if name == "stream_company_archives":
         expected = arrived_companies(messy_dir)
@@ -71,7 +74,8 @@ def test_a_stopped_stream_goes_on_without_loss_or_doubles(spark, messy_dir, tmp_
 
 def test_a_late_erasure_revives_the_sign_up_after_it(spark, tmp_path):
     data_dir, output = str(tmp_path / "landed"), tmp_path / "out"
-    write_table(data_dir, "accounts", [{"id": 1, "email": "a@example.com", "hashed_password": "$0"}])
+    account = {"id": 1, "email": "a@example.com", "hashed_password": "$0"}
+    write_table(data_dir, "accounts", [account])
 
     def hash_after(*arriving: tuple[int, str]) -> list[str]:
         rows = [

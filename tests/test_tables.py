@@ -5,8 +5,9 @@ import pytest
 
 from firmlake import workspace
 from firmlake.errors import IncompleteLoad
-from firmlake.sources import catalog, database, tables
+from firmlake.sources import database, tables
 from firmlake.sources.buckets import BucketedTable
+from firmlake.sources.catalog import NamedTables
 from tests.support import assert_same_rows, settings
 
 
@@ -66,7 +67,8 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     table = BucketedTable.ensure(str(tmp_path), "id", spark.range(100), buckets=4)
     before = set(tmp_path.glob("*/*.parquet"))
     (touched,) = table.merge(spark.range(100, 101), lambda rows: rows)
-    assert {path.parent.name for path in before - set(tmp_path.glob("*/*"))} == {f"bucket={touched}"}
+    replaced = before - set(tmp_path.glob("*/*.parquet"))
+    assert {path.parent.name for path in replaced} == {f"bucket={touched}"}
 
     reopened = BucketedTable.ensure(str(tmp_path), "id", spark.range(0))
     assert (reopened.buckets, ids(reopened.read())) == (4, list(range(101)))
@@ -94,17 +96,19 @@ def test_a_cluster_gets_no_local_stand_ins():
 
 
 def test_named_tables_are_replaced_and_values_stay_values(spark, tmp_path):
-    catalog.ensure_database(spark, "named", str(tmp_path / "it's"))
-    for names in (["old"], ["D'OESTE", "other"]):
+    odd = ["D'OESTE", "back\\", "\\' OR true --", "${spark.app.name}", ":name"]
+    for names in (["old"], odd):
+        named = NamedTables.ensure(spark, str(tmp_path / "it's"))
         rows = spark.createDataFrame([(name,) for name in names], "name STRING")
-        assert catalog.store_named_table(rows, "named.places") == len(names)
+        assert named.store("places", rows) == len(names)
     question = "SELECT * FROM places WHERE name = :name"
-    assert ids(catalog.run_sql(spark, question, {"name": "D'OESTE"}, "named")) == ["D'OESTE"]
+    for value in odd:
+        assert ids(named.sql(question, {"name": value})) == [value]
     for value in ("old", "' OR ''='"):
-        assert catalog.run_sql(spark, question, {"name": value}, "named").isEmpty()
+        assert named.sql(question, {"name": value}).isEmpty()
     assert spark.catalog.currentDatabase() == "default"
     with pytest.raises(ValueError):
-        catalog.store_named_table(rows, "places; DROP TABLE places")
+        named.store("places; DROP TABLE places", rows)
 
 
 def test_the_connection_comes_from_the_session(spark):
@@ -136,4 +140,5 @@ def test_rows_that_a_retried_task_doubled_are_loaded_afresh(spark, monkeypatch):
 
     monkeypatch.setattr(database, "write_jdbc", doubling_once)
     database.replace_jdbc_table(spark.range(4), 4, embedded, "retried")
-    assert loads and ids(database.read_jdbc(spark, embedded, "SELECT * FROM retried")) == [0, 1, 2, 3]
+    assert loads
+    assert ids(database.read_jdbc(spark, embedded, "SELECT * FROM retried")) == [0, 1, 2, 3]

@@ -34,14 +34,17 @@ def test_unmatched_rows_are_set_aside(spark, as_if_large, sample_dir, tmp_path):
     quality.join_coverage_audit(spark, sample_dir, str(tmp_path))
     for table, other in (("companies", "establishments"), ("establishments", "companies")):
         same_key = "ltrim(a.cnpj_basico, '0') = ltrim(b.cnpj_basico, '0')"
-        _, expected = run_duckdb(sample_dir, f"FROM raw_{table} a ANTI JOIN raw_{other} b ON {same_key}")
+        unmatched = f"FROM raw_{table} a ANTI JOIN raw_{other} b ON {same_key}"
+        _, expected = run_duckdb(sample_dir, unmatched)
         assert_same_rows(read_table(spark, str(tmp_path / f"unmatched_{table}")), expected)
 
 
 def test_merging_months(spark, tmp_path):
     def merge(month: str, **names: str | None):
         rows = spark.createDataFrame(names.items(), "cnpj_basico STRING, razao_social STRING")
-        current = rows.selectExpr("*", "1 AS natureza_juridica", "1::DECIMAL(18,2) AS capital_social")
+        current = rows.selectExpr(
+            "*", "1 AS natureza_juridica", "CAST(1 AS DECIMAL(18,2)) AS capital_social"
+        )
         written, counts = companies.merge_month(current, month, str(tmp_path))
         state = {row[0]: (row[1], row.presente, row.alterado_em) for row in written.frame.collect()}
         return state, tuple(counts[action] for action in ("inserted", "updated", "missing"))
@@ -65,7 +68,7 @@ def test_applying_the_same_changes_again_changes_nothing(spark, messy_dir, tmp_p
     assert_same_rows(warehouse.refresh_gold_incremental(spark, messy_dir, str(tmp_path)), once)
 
 
-def test_gold_reaches_the_database_unchanged_and_outlives_an_empty_load(spark, messy_dir, empty_dir):
+def test_the_database_gets_gold_unchanged_and_keeps_it_over_none(spark, messy_dir, empty_dir):
     database, rows = Database.from_settings(spark), Landed(spark, messy_dir).gold()
     gold.publish_to_database(rows, database, "kept")
     assert warehouse.publish_gold_database(spark, empty_dir, "kept").isEmpty()
