@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from firmlake import functions as fn
 from firmlake.operators.cleaning import positive_capital
-from firmlake.operators.codes import distinct_labels, enrich_city, enrich_sector
+from firmlake.operators.codes import distinct_labels, enrich_city, enrich_sector, may_carry_label
 from firmlake.operators.gold import KEY, join_establishments, weighted_gold
-from firmlake.operators.ordering import number_rows, top_k
+from firmlake.operators.ordering import number_rows, take_first, top_k
 from firmlake.sizing import fits_broadcast
 from firmlake.workspace import stage
 
@@ -48,6 +48,14 @@ class Segment:
             condition &= F.col("cidade") == self.city
         return condition
 
+    def narrow(self, gold: DataFrame, sectors: DataFrame, cities: DataFrame) -> DataFrame:
+        """Gold without rows that cannot be in the segment, by a filter that reaches the files."""
+        if self.sector not in (None, ALL_SECTORS):
+            gold = gold.where(may_carry_label(sectors, "cnae_fiscal", self.sector))
+        if self.city not in (None, ALL_CITIES):
+            gold = gold.where(may_carry_label(cities, "cod_municipio", self.city))
+        return gold
+
 
 @dataclass(frozen=True)
 class Market:
@@ -75,9 +83,10 @@ class Market:
             chosen = stage(chosen.select(KEY, "data_abertura", "setor", "cidade")).frame
         return project_board(join_establishments(companies, chosen))
 
-    def weighted(self) -> DataFrame:
-        """Board rows in the weighted form."""
-        return self.labelled(weighted_gold(self.funded_companies(), self.establishments))
+    def weighted(self, *columns: str) -> DataFrame:
+        """Board rows in the weighted form: key, labels, and these columns of the establishment."""
+        branches = self.establishments.select(KEY, "cnae_fiscal", "cod_municipio", *columns)
+        return self.labelled(weighted_gold(self.funded_companies(), branches))
 
 
 def in_any(segments: Iterable[Segment]) -> Column:
@@ -151,9 +160,13 @@ def top_companies(rows: DataFrame, k: int = TOP_COMPANIES, by: Sequence[str] = (
     return leading.select(*by, "posicao", *BOARD_COLUMNS, "ano")
 
 
-def cap_rows(rows: DataFrame, k: int = PREVIEW_ROWS) -> DataFrame:
-    """The first `k` board rows in the order of their columns, whatever the input order."""
-    return rows.select(*BOARD_COLUMNS).orderBy(*map(F.asc_nulls_last, BOARD_COLUMNS)).limit(k)
+def cap_rows(rows: DataFrame, k: int = PREVIEW_ROWS, small: bool = False) -> DataFrame:
+    """The first `k` board rows in the order of their columns, whatever the input order.
+
+    Input that is known to be `small` is ranked in a single step.
+    """
+    shown, order = rows.select(*BOARD_COLUMNS), list(map(F.asc_nulls_last, BOARD_COLUMNS))
+    return shown.orderBy(*order).limit(k) if small else take_first(shown, k, order)
 
 
 def with_amount_texts(rows: DataFrame) -> DataFrame:

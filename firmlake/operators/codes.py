@@ -1,11 +1,13 @@
 """Attach the labels of the code lists. A code listed twice gives two rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from firmlake.operators.joins import lookup_join
 
 # A code list is some kilobytes. One that outgrows this size is joined like any large table.
 CODE_LIST_BYTES = 8 << 20
+MAX_CODES_IN_FILTER = 100
 
 
 def join_code_list(facts: DataFrame, listed: DataFrame, code: str, how: str = "inner") -> DataFrame:
@@ -33,6 +35,13 @@ def distinct_labels(codes: DataFrame) -> DataFrame:
     return codes.select("descricao").distinct()
 
 
+def may_carry_label(codes: DataFrame, code: str, label: str) -> Column:
+    """A test of `code` against the label's codes; always true if these are too many to list."""
+    carrying = codes.where(F.col("descricao") == label).select("codigo")
+    found = [row.codigo for row in carrying.take(MAX_CODES_IN_FILTER + 1)]
+    return F.col(code).isin(found) if len(found) <= MAX_CODES_IN_FILTER else F.lit(True)
+
+
 def join_nature(companies: DataFrame, natures: DataFrame) -> DataFrame:
     """Add `natureza`; companies whose legal nature is not listed drop out."""
     listed = labels(natures, "natureza_juridica", "natureza")

@@ -2,7 +2,7 @@
 
 A side that passes the size check is broadcast. Otherwise a small sample names the hot keys, the
 rows of those keys are scattered over many tasks, and their few partners are copied to each.
-The sample decides only where rows are joined, never which rows.
+The sample is taken when the join is declared. It decides only where rows are joined, never which.
 """
 
 from collections.abc import Sequence
@@ -92,10 +92,10 @@ def _with_salt(
         listed = ", ".join(f"{value}L" for value in sorted(hashes))
         return f"{_key_hash(keys)} IN ({listed})" if hashes else "false"
 
-    # The input partition separates even identical rows, and is the same when a task is retried.
-    salted = df.withColumn(
-        "_salt", F.expr(f"if({among(scattered)}, spark_partition_id() % {salts}, 0)")
-    )
+    # The input partition separates even identical rows, and unlike a random number it gives a
+    # row the same salt when its task is retried.
+    scatter = f"pmod(hash(spark_partition_id(), *), {salts})"
+    salted = df.withColumn("_salt", F.expr(f"if({among(scattered)}, {scatter}, 0)"))
     if not copied:
         return salted
     copies = f"if({among(copied)}, sequence(0, {salts - 1}), array(_salt))"

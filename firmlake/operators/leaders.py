@@ -7,6 +7,7 @@ further down can displace one; if not, the shortlist grows, in the end to every
 
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,8 @@ def largest_rows(market: Market, k: int = TOP_COMPANIES) -> DataFrame:
 def preview_rows(market: Market, k: int = PREVIEW_ROWS) -> DataFrame:
     """`cap_rows` of the whole market."""
     company_order = ("razao_social IS NULL", "coalesce(razao_social, '')", "capital_social")
-    return _first_rows(market, company_order, cap_rows, k)
+    small = fits_broadcast(market.companies) and fits_broadcast(market.establishments)
+    return _first_rows(market, company_order, partial(cap_rows, small=small), k)
 
 
 def _first_rows(

@@ -106,6 +106,21 @@ def number_rows(
     return counted.withColumnRenamed("_one_running", "posicao").drop("_one", "_one_group")
 
 
+def take_first(df: DataFrame, k: int, order: Sequence[Column | str]) -> DataFrame:
+    """The first `k` rows, for a `k` too large to merge every task's best rows in one task.
+
+    Identical rows are counted first, so that they cannot overfill a slice.
+    """
+    counted = df.groupBy(*df.columns).agg(F.expr("count(*) AS _copies"))
+    places_left = f"{k:d} - (_copies_running - _copies)"
+    return (
+        running_totals(counted, [], order, ["_copies"])
+        .where(f"{places_left} > 0")
+        .selectExpr(*df.columns, f"explode(sequence(1, least(_copies, {places_left}))) AS _copy")
+        .drop("_copy")
+    )
+
+
 def carry_forward(
     df: DataFrame, key: str, order: Sequence[str], value: str, into: str
 ) -> DataFrame:

@@ -41,7 +41,7 @@ def board_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def board_openings_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Establishment openings per year over the whole market."""
-    return board.openings_by_year(Landed(spark, data_dir).market().weighted())
+    return board.openings_by_year(Landed(spark, data_dir).market().weighted("data_abertura"))
 
 
 def capital_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,21 +84,21 @@ def segment_kpi_cube(spark: SparkSession, data_dir: str, output: str | None = No
 
 def sector_opening_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sector's openings per year, with running totals and growth."""
-    return segments.opening_trend(Landed(spark, data_dir).market().weighted())
+    return segments.opening_trend(Landed(spark, data_dir).market().weighted("data_abertura"))
 
 
 def forecast_sector_openings(
     spark: SparkSession, data_dir: str, first_year: int = 2016, last_year: int = 2025
 ) -> DataFrame:
     """Each sector's trend in openings over the finished years, carried on to the next one."""
-    weighted = Landed(spark, data_dir).market().weighted()
+    weighted = Landed(spark, data_dir).market().weighted("data_abertura")
     return segments.forecast_openings(weighted, first_year, last_year)
 
 
 def opening_cohort_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each year's openings on the board's history line are still active."""
     market = Landed(spark, data_dir).market("situacao_cadastral")
-    return segments.cohort_survival(market.weighted())
+    return segments.cohort_survival(market.weighted("data_abertura", "situacao_cadastral"))
 
 
 def top_cities_per_sector(spark: SparkSession, data_dir: str) -> DataFrame:

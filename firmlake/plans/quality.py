@@ -67,7 +67,8 @@ def parse_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_city_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the totals of cities that share a name back into their municipality codes."""
     landed = Landed(spark, data_dir)
-    gold = weighted_gold(positive_capital(landed.companies()), landed.establishments())
+    branches = landed.establishments().select("cnpj_basico", "cod_municipio")
+    gold = weighted_gold(positive_capital(landed.companies()), branches)
     return audits.shared_city_names(gold, landed.codes("cities"))
 
 

@@ -40,6 +40,7 @@ BLOCKS = "file_path STRING, inner_path STRING, records_before BIGINT, records AR
 SMALL_TEXT_BYTES = 4 << 20
 TASK_TEXT_BYTES = 256 << 20
 LOGGED_FAILURES = 20
+PARSER_MAX_FIELDS = 20_480
 
 
 @dataclass(frozen=True)
@@ -192,9 +193,10 @@ def _even_out(blocks: DataFrame, total: int | None, largest: int | None) -> Data
 
 def _parse(blocks: DataFrame, fields: Sequence[str]) -> DataFrame:
     records = blocks.selectExpr("*", "posexplode(records) AS (position, record)")
-    parsed = records.withColumn(
-        "fields", F.from_csv("record", text_schema(fields), REGISTRY_DIALECT)
-    )
+    # Surplus fields are ignored anyway, but thousands of them would stop the parser.
+    declared = f"""regexp_extract(record, '^(?:(?:"[^"]*+")*+[^;]*+;?){{{len(fields)}}}', 0)"""
+    text = F.expr(f"if(octet_length(record) < {PARSER_MAX_FIELDS}, record, {declared})")
+    parsed = records.withColumn("fields", F.from_csv(text, text_schema(fields), REGISTRY_DIALECT))
     return parsed.selectExpr(
         "file_path", "inner_path", "records_before + position + 1 AS record_no", "fields.*"
     )

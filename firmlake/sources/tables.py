@@ -7,6 +7,7 @@ table that it replaces. Each table has one writer at a time.
 """
 
 import logging
+import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cached_property, reduce
@@ -66,6 +67,8 @@ def write_partition(
     **metrics: Column,
 ) -> Written:
     """Make `df` the partition `column=value` of `target`. Repeating the call changes nothing."""
+    if not re.fullmatch(r"[\w .()-]+", str(value)):
+        raise ValueError(f"{value!r} cannot name a partition as it is")
     path = f"{target}/{column}={value}"
 
     def save(observed: DataFrame) -> None:

@@ -11,11 +11,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from firmlake.errors import MissingInput
+from firmlake.jobs import ingest
 from firmlake.operators.audits import infer_field_types
 from firmlake.operators.cleaning import project_layout
+from firmlake.plans import loading
 from firmlake.sources import archives, unzip
 from firmlake.sources.csv import export_csv, read_export, read_inferred_csv, read_registry_csv
 from firmlake.sources.downloads import CSV_PATTERN, Files, Folder, discover_archives
+from firmlake.sources.tables import read_table
 from tests import by_hand
 from tests.support import assert_same_rows, registry_csv, write_files, zipped
 
@@ -94,6 +97,24 @@ def test_a_real_folder_reads_like_a_table_of_its_files(spark, messy_dir, tmp_pat
     assert "CRC" in failed["2026-02/Empresas3.zip"]
 
 
+def test_bundles_in_a_real_folder(spark, messy_dir, tmp_path):
+    folder = write_files(tmp_path / "download", by_hand.Download(messy_dir).files)
+    target = str(tmp_path / "companies")
+    landed = ingest.land_bundled_companies(spark, folder, target)
+    assert_same_rows(landed.frame, loading.land_bundled_companies(spark, messy_dir).collect())
+    assert_same_rows(
+        read_table(spark, archives.failures_of(target)).drop("error"),
+        [("2026-02.zip", "2026-02/Empresas2.zip"), ("2026-02_2.zip", None)],
+    )
+
+
+def test_very_long_fields_and_records(spark, tmp_path):
+    records = [("1", '"long"\n' * 400_000, "3"), ("1", "2", *["3"] * 50_000), ("4", "5", "6")]
+    folder = Folder.at(spark, write_files(tmp_path, {"a.csv": registry_csv(records)}))
+    read = archives.read_plain_csv(folder.file("a.csv"), FIELDS).select(*FIELDS)
+    assert_same_rows(read, [record[:3] for record in records])
+
+
 def test_discovery_ignores_case_subfolders_and_unfinished_downloads(spark, tmp_path):
     names = ["Empresas0.zip", "x_EMPRE.ZIP", "Empresas1.zip.part", "old/Empresas2.zip", "Cnaes.zip"]
     found = discover_archives(spark, write_files(tmp_path, dict.fromkeys(names, b"12")))

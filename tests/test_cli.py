@@ -8,6 +8,8 @@ import pytest
 
 from firmlake import cli
 from firmlake.jobs.board import serve_lake_board
+from firmlake.jobs.medallion import Lake
+from firmlake.operators.board import Segment
 from tests.support import assert_same_rows, registry_csv, write_files, zipped
 
 COMPANIES = r'''
@@ -95,6 +97,13 @@ def test_filters_and_the_optional_cap(spark, lake, caplog):
     assert "try other filters" in caplog.text
 
 
+def test_a_chosen_city_reaches_the_scan_of_gold(spark, lake, capsys):
+    tables = Lake(spark, lake)
+    code_lists = tables.silver("sectors"), tables.silver("cities")
+    Segment(city="BOM JESUS").narrow(tables.gold(), *code_lists).explain("formatted")
+    assert "PushedFilters: [In(cod_municipio, [1001,1002])]" in capsys.readouterr().out
+
+
 def test_land_then_query_and_export(spark, snapshot, tmp_path, capsys):
     landed = str(tmp_path / "landed")
     assert cli.main(["job", "land_snapshot", snapshot, landed]) == 0

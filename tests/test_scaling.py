@@ -75,6 +75,11 @@ def test_running_totals_split_a_large_group(spark, as_if_large):
     assert largest_task_share(totals) < 0.4
 
 
+def test_the_cut_may_fall_among_identical_rows(spark, as_if_large):
+    first = ordering.take_first(skewed(spark), 100, ["key"])
+    assert_same_rows(first, [(1,), (2,), (4,), (5,)] + [(7,)] * 96)
+
+
 def test_a_value_is_carried_over_slices_that_set_none(spark, as_if_large):
     rarely_set = "if(id IN (5, 3000), id, NULL) AS v"
     rows = spark.range(4000).selectExpr("id DIV 3500 AS key", "id", rarely_set)
@@ -100,7 +105,8 @@ def test_shortlists_grow_until_the_first_rows_are_exact(spark, as_if_large, bran
     codes = no_rows(spark, "codigo INT, descricao STRING")
     inputs = board.Market(companies, establishments, codes, codes)
     assert_same_rows(leaders.largest_rows(inputs), board.top_companies(inputs.rows()).collect())
-    assert_same_rows(leaders.preview_rows(inputs, 30), board.cap_rows(inputs.rows(), 30).collect())
+    sorted_whole = board.cap_rows(inputs.rows(), 30, small=True)
+    assert_same_rows(leaders.preview_rows(inputs, 30), sorted_whole.collect())
 
 
 def test_companies_are_broadcast_only_behind_the_size_check(spark, as_if_large, sample_dir, capsys):
