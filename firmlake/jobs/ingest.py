@@ -108,9 +108,10 @@ def land_snapshot(
     if as_prior:
         names = {"companies": "raw_companies_prior"}
     archives = check_archives(Folder.at(spark, snapshot).archives(*names))
-    archives.log_failures()
+    archives.report_failures(f"{data_dir}/{'prior' if as_prior else 'landing'}")
     for role in names.keys() - archives.sound_roles:
-        log.warning("there is no sound archive for %s", names.pop(role))
+        log.warning("there is no sound archive for %s", names[role])
+        del names[role]
     shards = _shard_numbers(archives.manifest.frame)
 
     def land(role: str) -> Written:

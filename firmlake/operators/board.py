@@ -26,6 +26,7 @@ from firmlake.workspace import stage
 # The filter choices that mean "no filter".
 ALL_SECTORS, ALL_CITIES = "Todos", "Todas"
 
+# How many cities and companies the board ranks, and how many rows an extract has.
 TOP_CITIES = 10
 TOP_COMPANIES = 20
 PREVIEW_ROWS = 30_000

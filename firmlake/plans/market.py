@@ -1,11 +1,15 @@
 """The market board and the analyses across its sectors and cities."""
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 
 from firmlake.jobs import board as serving
 from firmlake.operators import board, leaders, segments
 from firmlake.operators.board import Segment
 from firmlake.plans.inputs import EXAMPLE_CITY, EXAMPLE_SECTOR, Landed
+from firmlake.sources.filesystem import modified_at
+from firmlake.sources.landed import landed_path
 from firmlake.sources.tables import write_replace
 from firmlake.workspace import new_folder
 
@@ -29,9 +33,9 @@ def market_board(
 
 
 def board_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The board's sorted sector and city choices."""
-    landed = Landed(spark, data_dir)
-    return serving.FilterOptions(lambda: (landed.codes("sectors"), landed.codes("cities"))).get()
+    """The board's sorted sector and city choices, kept for an hour or until a list is reloaded."""
+    lists = [landed_path(data_dir, table) for table in ("raw_sectors", "raw_cities")]
+    return _kept_options(spark, data_dir, *[modified_at(spark, path) for path in lists]).get()
 
 
 def board_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,3 +130,9 @@ def sector_reach_with_secondary(spark: SparkSession, data_dir: str) -> DataFrame
     """Each sector's establishments by main activity, and those the sector filter misses."""
     landed = Landed(spark, data_dir)
     return segments.sector_reach(landed.raw("raw_establishments"), landed.codes("sectors"))
+
+
+@lru_cache(maxsize=8)
+def _kept_options(spark: SparkSession, data_dir: str, *_loaded_at: int) -> serving.FilterOptions:
+    landed = Landed(spark, data_dir)
+    return serving.FilterOptions(lambda: (landed.codes("sectors"), landed.codes("cities")))

@@ -9,7 +9,7 @@ is larger than a task's fair share, parsing and writing it are spread over the w
 import logging
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark import cloudpickle
@@ -39,6 +39,7 @@ BLOCKS = "file_path STRING, inner_path STRING, records_before BIGINT, records AR
 # Text below the first size is parsed where it is inflated; no task should get more than the second.
 SMALL_TEXT_BYTES = 4 << 20
 TASK_TEXT_BYTES = 256 << 20
+
 LOGGED_FAILURES = 20
 PARSER_MAX_FIELDS = 20_480
 
@@ -86,6 +87,8 @@ class Archives:
 
         If no archive is sound, the old table stays.
         """
+        if not self.sound_roles:
+            log.warning("there is no sound archive to load; %s stays as it was", target)
         written, _ = run_together(
             rows.sparkSession,
             partial(write_replace, rows, target, keep_if_empty=not self.sound_roles),
@@ -109,15 +112,13 @@ class Archives:
 
         Columns are `file_path`, `inner_path`, `record_no` and `fields` as untouched text.
         """
-        sources = self.files.frame
-        if role:
-            sources = sources.where(F.col("role") == role)
+        files = self.files.with_role(role) if role else self.files
         if self.failed:
             damaged = self.failures().selectExpr("file_path AS path", "inner_path AS inner")
             same = F.expr("file_path = path AND inner_path <=> inner")
-            sources = sources.join(damaged, same, "left_anti")
+            files = replace(files, frame=files.frame.join(damaged, same, "left_anti"))
         sizes = self.manifest.metrics
-        blocks = _blocks(Files(sources, self.files.tasks), True, max_records)
+        blocks = _blocks(files, zipped=True, max_records=max_records)
         return _parse(_even_out(blocks, sizes["text_bytes"], sizes["largest"]), fields)
 
 
@@ -138,7 +139,7 @@ def check_archives(files: Files, count_records: bool = False) -> Archives:
 def open_bundles(bundles: Files, pattern: str) -> Files:
     """The archives inside ZIPs of ZIPs whose full member name matches a regular expression."""
     members = partial(unzip.list_members, pattern=pattern)
-    return Files(bundles.spread().mapInArrow(members, bundles.frame.schema), bundles.tasks)
+    return replace(bundles, frame=bundles.spread().mapInArrow(members, bundles.frame.schema))
 
 
 def read_zip_csv(files: Files, fields: Sequence[str], max_records: int | None = None) -> DataFrame:
@@ -165,7 +166,7 @@ def read_archives_tolerant(files: Files, fields: Sequence[str]) -> tuple[DataFra
 def read_plain_csv(files: Files, fields: Sequence[str]) -> DataFrame:
     """The records of unpacked files. Unlike a multi-line CSV scan, this splits large ones."""
     total, largest = files.frame.selectExpr("sum(size)", "max(size)").first()
-    return _parse(_even_out(_blocks(files, False, None), total, largest), fields)
+    return _parse(_even_out(_blocks(files, zipped=False), total, largest), fields)
 
 
 def failures_of(table: str) -> str:
@@ -173,7 +174,7 @@ def failures_of(table: str) -> str:
     return f"{table}_failures"
 
 
-def _blocks(files: Files, zipped: bool, max_records: int | None) -> DataFrame:
+def _blocks(files: Files, zipped: bool, max_records: int | None = None) -> DataFrame:
     schema = StructType.fromDDL(BLOCKS)
     cut = partial(
         unzip.cut_blocks, schema=to_arrow_schema(schema), zipped=zipped, max_records=max_records

@@ -12,6 +12,7 @@ from collections.abc import Collection
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,13 +32,14 @@ LARGEST_CREDIBLE_BYTES = 1 << 50
 
 @dataclass(frozen=True)
 class Files:
-    """Files chosen for reading, and the number of tasks to read them with.
+    """Files chosen from the folder `prefix`, and the number of tasks to read them with.
 
     `frame` has `file_path`, `inner_path`, `role`, `size`, `error`, and `uri` or `content`.
     """
 
     frame: DataFrame
     tasks: int
+    prefix: str = ""
 
     @classmethod
     def at(cls, spark: SparkSession, path: str | Files) -> Files:
@@ -50,6 +52,14 @@ class Files:
         listing = listing_of_scan(spark.read.format("binaryFile").load(path), folder)
         return Folder.from_table(listing).file(name)
 
+    def with_role(self, *roles: str) -> Files:
+        """Only the files for these tables."""
+        if not CODE_ARCHIVES.keys() >= set(roles):
+            return replace(self, frame=self.frame.where(F.col("role").isin(*roles)))
+        # The code lists are small, and a scan can skip to their exact paths.
+        paths = [self.prefix + CODE_ARCHIVES[role] for role in roles]
+        return replace(self, frame=self.frame.where(F.col("file_path").isin(paths)), tasks=1)
+
     def numbered(self, shards: Collection[int]) -> Files:
         """Only the shards whose name ends in one of these numbers, like 'Empresas0.zip'."""
         number = F.regexp_extract("file_path", r"(\d+)\.[^.]*$", 1)
@@ -81,8 +91,8 @@ class Folder:
         root = filesystem.qualified(spark, path)
         scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
         # The scan skips empty files, but an empty download has to be reported as damaged.
-        paths = [(re.sub(r"^(\w+):///", r"\1:/", unquote(uri)),) for uri in scan.inputFiles()]
-        listed = spark.createDataFrame(paths, "path STRING")
+        paths = [re.sub(r"^(\w+):///", r"\1:/", unquote(uri)) for uri in scan.inputFiles()]
+        listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
         sized = listed.join(scan.select("path", "length"), "path", "left").fillna({"length": 0})
         return cls(listing_of_scan(sized, root), _tasks_for(scan), posixpath.basename(root))
 
@@ -114,8 +124,7 @@ class Folder:
 
     def archives(self, *roles: str) -> Files:
         """The archives that feed the given tables."""
-        role = self.role()
-        return self._choose(role.isin(*roles), role, self.tasks)
+        return self._choose(F.lit(True), self.role(), self.tasks).with_role(*roles)
 
     def matching(self, pattern: str) -> Files:
         """The files directly in this folder whose name matches a regular expression."""
@@ -128,7 +137,8 @@ class Folder:
     def _choose(self, condition: Column, role: Column, tasks: int) -> Files:
         chosen = self.listing.where(F.col("file_path").startswith(self.prefix) & condition)
         unset = F.expr("CAST(NULL AS STRING)")
-        return Files(chosen.withColumns({"role": role, "inner_path": unset, "error": unset}), tasks)
+        described = chosen.withColumns({"role": role, "inner_path": unset, "error": unset})
+        return Files(described, tasks, self.prefix)
 
     def _own_name(self) -> Column:
         rest = f"substr(file_path, {len(self.prefix) + 1})"

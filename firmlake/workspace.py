@@ -10,7 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from firmlake.session import runs_locally
-from firmlake.sources.filesystem import hadoop_path
+from firmlake.sources import filesystem
 from firmlake.sources.tables import Written, measure_write
 
 
@@ -34,9 +34,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 class Staged(Written):
     """An intermediate table that `stage` made in a new folder of its own."""
 
+    def exists(self) -> bool:
+        """Whether the table is still there; a cluster may clear its shared folder at times."""
+        return filesystem.exists(self.source.sparkSession, self.path)
+
     def discard(self) -> None:
         """Free the table's space now; nothing may read it afterwards."""
-        system, location = hadoop_path(self.source.sparkSession, self.path)
+        system, location = filesystem.hadoop_path(self.source.sparkSession, self.path)
         system.delete(location, True)
 
 
@@ -48,7 +52,7 @@ def stage(df: DataFrame, **metrics: Column) -> Staged:
     """
     path = new_folder(df.sparkSession, "staged")
     rows, measured = measure_write(df, lambda observed: observed.write.parquet(path), **metrics)
-    system, location = hadoop_path(df.sparkSession, path)
+    system, location = filesystem.hadoop_path(df.sparkSession, path)
     system.deleteOnExit(location)
     return Staged(df, path, rows, measured)
 

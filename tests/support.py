@@ -12,6 +12,12 @@ import pyarrow.parquet as pq
 
 from firmlake.sources.landed import LANDED_SCHEMAS
 
+# Settings under which small inputs take the plans for large ones.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 ARROW_TYPES = {
     "STRING": pa.string(),
     "INT": pa.int32(),

@@ -1,11 +1,12 @@
 """Every query that SQL can state is held to that SQL, as run by DuckDB."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module, util
 
 import pytest
 
 from firmlake.plans.directory import all_queries
-from tests.support import assert_same_rows, run_duckdb
+from tests.support import AS_IF_LARGE, assert_same_rows, run_duckdb, settings
 
 QUERIES = all_queries()
 
@@ -26,16 +27,40 @@ def check(spark, name: str, data_dir: str) -> list[tuple]:
     return expected
 
 
+def check_selected(request, spark, data_dir: str) -> dict[str, Future]:
+    """Check the queries of the tests that use a fixture, several at a time to save waiting."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, spark, name, data_dir) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample_dir):
+    return check_selected(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def on_messy(request, spark, messy_dir):
+    with settings(spark, AS_IF_LARGE):
+        return check_selected(request, spark, messy_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_dir):
+    return check_selected(request, spark, empty_dir)
+
+
 @stated
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert check(spark, name, sample_dir)
+def test_on_the_sample_tables(on_sample, name):
+    assert on_sample[name].result()
 
 
 @stated
-def test_on_messy_rows_with_the_plans_for_large_inputs(spark, as_if_large, messy_dir, name):
-    assert check(spark, name, messy_dir)
+def test_on_messy_rows_with_the_plans_for_large_inputs(on_messy, name):
+    assert on_messy[name].result()
 
 
 @stated
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_on_empty_tables(on_empty, name):
+    on_empty[name].result()

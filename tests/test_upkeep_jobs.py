@@ -9,7 +9,7 @@ from firmlake.plans import market, quality, warehouse
 from firmlake.plans.inputs import Landed
 from firmlake.sources.database import Database, read_jdbc
 from firmlake.sources.tables import read_table
-from tests.support import assert_same_rows, run_duckdb
+from tests.support import assert_same_rows, run_duckdb, write_table
 
 
 def test_quarantine_and_strict_mode(spark, messy_dir, tmp_path):
@@ -95,3 +95,12 @@ def test_filter_options_are_kept_for_an_hour(spark):
     assert labels() == {"old"}
     now = 3600
     assert labels() == {"new"}
+
+
+def test_the_options_query_reuses_its_lists_until_they_are_reloaded(spark, tmp_path):
+    write_table(tmp_path, "raw_sectors", [])
+    data_dir = write_table(tmp_path, "raw_cities", [{"descricao": "OLD"}])
+    first = market.board_filter_options(spark, data_dir)
+    assert market.board_filter_options(spark, data_dir) is first
+    write_table(tmp_path, "raw_cities", [{"descricao": "NEW"}])
+    assert ("cidade", 1, "NEW") in market.board_filter_options(spark, data_dir).collect()
