@@ -93,7 +93,7 @@ class ResumableLoad:
             write_partition(companies, self._rows_path, "batch", batch)
         else:
             first = companies.withColumn("batch", F.lit(0)).write.partitionBy("batch")
-            first.option("partitionOverwriteMode", "static").parquet(self._rows_path, "overwrite")
+            first.option("partitionOverwriteMode", "STATIC").parquet(self._rows_path, "overwrite")
         entries = archives.manifest.frame.select("file_path", "error")
         write_partition(entries, self._ledger_path, "batch", batch)
         archives.log_failures()

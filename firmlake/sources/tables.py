@@ -53,7 +53,7 @@ def measure_write(
 
 def overwrite_partitions(df: DataFrame, target: str, column: str) -> None:
     """Replace the partitions of `target` that `df` has rows for, and leave the others."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC")
     writer.partitionBy(column).parquet(target)
 
 
