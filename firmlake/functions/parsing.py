@@ -12,8 +12,12 @@ WHITE_SPACE = "\t\n\v\f\r\x1c\x1d\x1e\x1f \x85\xa0" + "".join(
 DECIMAL_LITERAL = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 INTEGER_LITERAL = r"^\s*[+-]?\d+\s*\z"
 
-# Dates up to the 28th cannot be impossible, so they skip the slower, checking cast.
-DAY_OF_EVERY_MONTH = r"^[1-9]\d{3}(?:0[1-9]|1[0-2])(?:0[1-9]|1\d|2[0-8])\z"
+# The real days as yyyyMMdd. A cast would reject the others by an exception, which is slow.
+MONTH_AND_DAY = (
+    r"(?:0[1-9]|1[0-2])(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])(?:29|30)|(?:0[13578]|1[02])31"
+)
+LEAP_YEAR = r"\d\d(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00"
+COMPACT_DATE = rf"^(?!0000)(?:\d{{4}}(?:{MONTH_AND_DAY})|(?:{LEAP_YEAR})0229)\z"
 
 
 def normalize_key(text: str) -> Column:
@@ -76,12 +80,8 @@ def strict_int(text: str) -> Column:
 def parse_compact_date(text: str) -> Column:
     """The day named by exactly eight digits as yyyyMMdd, from year 1; otherwise null."""
     number = f"CAST({text} AS INT)"
-    dashed = f"concat_ws('-', substr({text}, 1, 4), substr({text}, 5, 2), substr({text}, 7, 2))"
-    return F.expr(
-        rf"""CASE WHEN {text} RLIKE r'{DAY_OF_EVERY_MONTH}'
-                  THEN make_date({number} DIV 10000, {number} DIV 100 % 100, {number} % 100)
-                  WHEN {text} RLIKE r'^(?!0000)\d{{8}}\z' THEN try_cast({dashed} AS DATE) END"""
-    )
+    day = f"make_date({number} DIV 10000, {number} DIV 100 % 100, {number} % 100)"
+    return F.expr(f"CASE WHEN {text} RLIKE r'{COMPACT_DATE}' THEN {day} END")
 
 
 def _decimal(text: str, decimal_type: str) -> str:

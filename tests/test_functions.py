@@ -61,6 +61,8 @@ def test_dates(spark):
         *(None, "", "0", "00000000", "00000101", "00010101", "15000229", "15821010", "20200229"),
         *("20210229", "20211301", "2020011", "202001011", "2020-1-1", " 20200101", "20200101\n"),
     ]
+    texts += [f"{year:04d}0229" for year in range(10_000)]
+    texts += [f"{year}{day:04d}" for year in (2023, 2024) for day in range(1400)]
     assert apply(spark, fn.parse_compact_date, texts) == list(map(by_hand.day, texts))
 
 
