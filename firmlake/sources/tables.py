@@ -8,6 +8,7 @@ table that it replaces. Each table has one writer at a time.
 
 import logging
 import re
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cached_property, reduce
@@ -21,6 +22,8 @@ from firmlake.sources import filesystem
 log = logging.getLogger(__name__)
 
 EDITION, CURRENT = "edition", "current"
+# How Spark names the hidden folder of a write in progress.
+STAGING = ".spark-staging-"
 
 
 @dataclass(frozen=True)
@@ -91,9 +94,19 @@ def write_replace(
 
 
 def write_append(df: DataFrame, target: str) -> int:
-    """Add rows to the table `target` and return their number."""
-    path = current_edition(target)
-    rows, _ = measure_write(df, lambda observed: observed.write.mode("append").parquet(path))
+    """Add rows to the existing table `target` and return their number.
+
+    They are written to a new folder and moved in, because Spark's own append would also publish
+    whatever the tasks of a killed earlier append had finished.
+    """
+    spark, incoming = df.sparkSession, f"{target}/{STAGING}{uuid.uuid4()}"
+    try:
+        rows, _ = measure_write(df, lambda observed: observed.write.parquet(incoming))
+        for name in filesystem.names_in(spark, incoming, "part-*"):
+            filesystem.move(spark, f"{incoming}/{name}", f"{current_edition(target)}/{name}")
+    finally:
+        system, own_folder = filesystem.hadoop_path(spark, incoming)
+        system.delete(own_folder, True)
     log.info("appended %d rows to %s", rows, target)
     return rows
 
@@ -145,7 +158,7 @@ def finish_swap(spark: SparkSession, target: str) -> None:
 
 def abandoned_writes(spark: SparkSession, target: str) -> list[str]:
     """Folders that killed applications left in a table. Readers do not see them."""
-    return [f"{target}/{name}" for name in filesystem.names_in(spark, target, ".spark-staging-*")]
+    return [f"{target}/{name}" for name in filesystem.names_in(spark, target, f"{STAGING}*")]
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

@@ -142,3 +142,16 @@ def test_rows_that_a_retried_task_doubled_are_loaded_afresh(spark, monkeypatch):
     database.replace_jdbc_table(spark.range(4), 4, embedded, "retried")
     assert loads
     assert ids(database.read_jdbc(spark, embedded, "SELECT * FROM retried")) == [0, 1, 2, 3]
+
+
+def test_an_append_does_not_adopt_the_files_of_a_killed_one(spark, tmp_path):
+    target = str(tmp_path)
+    tables.write_replace(spark.range(1), target)
+    finished_task = f"{tables.current_edition(target)}/_temporary/0/task_1_0001_m_000000"
+    spark.range(1, 2).write.parquet(finished_task)
+    tables.write_append(spark.range(1, 2), target)
+    assert ids(tables.read_table(spark, target)) == [0, 1]
+    with pytest.raises(Exception, match="stopped"):
+        tables.write_append(failing_late(spark), target)
+    assert ids(tables.read_table(spark, target)) == [0, 1]
+    assert not tables.abandoned_writes(spark, target)
