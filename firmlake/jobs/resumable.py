@@ -97,6 +97,7 @@ class ResumableLoad:
         entries = archives.manifest.frame.select("file_path", "error")
         write_partition(entries, self._ledger_path, "batch", batch)
         archives.log_failures()
+        archives.manifest.discard()
 
 
 def continue_company_load(

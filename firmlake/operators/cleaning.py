@@ -71,5 +71,6 @@ def with_placeholder_dates(
     companies: DataFrame, seed: int = 0, start: date = BACKFILL_START, end: date = BACKFILL_END
 ) -> DataFrame:
     """Add a made-up but repeatable `data_abertura`, flagged by `data_simulada`."""
-    day = fn.backfill_date("cnpj_basico", start, end, seed)
-    return companies.withColumns({"data_abertura": day, "data_simulada": F.lit(True)})
+    keyed = companies.withColumn("_key", fn.normalize_key("cnpj_basico"))
+    day = fn.backfill_date("_key", start, end, seed)
+    return keyed.withColumns({"data_abertura": day, "data_simulada": F.lit(True)}).drop("_key")

@@ -95,7 +95,7 @@ def clipped_mean_by_nature(pairs: DataFrame, deviations: float = CLIP_DEVIATIONS
     state = histogram.groupBy("natureza").agg(
         F.expr("sum(qtd) AS pairs"),
         F.expr("0 AS rodadas"),
-        F.expr("sum(qtd * x) / sum(qtd) AS centre"),
+        F.expr("(min(x) + max(x)) / 2 AS centre"),
         F.expr("min(x) AS low"),
         F.expr("max(x) AS high"),
         F.expr("true AS shrinking"),
@@ -116,7 +116,7 @@ def clipped_mean_by_nature(pairs: DataFrame, deviations: float = CLIP_DEVIATIONS
 def _clip_once(histogram: DataFrame, state: DataFrame, deviations: float) -> DataFrame:
     carried = ["natureza", "pairs", "rodadas", "centre"]
     kept = join_code_list(histogram, state.select(*carried, "low", "high"), "natureza")
-    # Moments are taken about the last mean, which keeps the variance free of cancellation.
+    # Moments are taken about a nearby centre, which keeps the variance free of cancellation.
     moments = (
         kept.where("x BETWEEN low AND high")
         .groupBy(*carried)

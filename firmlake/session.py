@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Enough for a task to keep one sketch per sector and city in memory, instead of sorting rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     # The streams that drop repeated records keep every record's id, too much for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

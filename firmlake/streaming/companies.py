@@ -48,6 +48,7 @@ def load_arriving_archives(
         if archives.failed:
             write_partition(archives.failures(), failures_of(target), BATCH, batch_id)
             archives.log_failures()
+        archives.manifest.discard()
 
     return start(files, handle, checkpoint, every)
 

@@ -42,6 +42,7 @@ class Staged(Written):
         """Free the table's space now; nothing may read it afterwards."""
         system, location = filesystem.hadoop_path(self.source.sparkSession, self.path)
         system.delete(location, True)
+        system.cancelDeleteOnExit(location)
 
 
 def stage(df: DataFrame, **metrics: Column) -> Staged:

@@ -13,7 +13,7 @@ import pytest
 
 from firmlake.plans import streams, streams_sql
 from firmlake.sources.archives import failures_of
-from firmlake.sources.landed import LANDED_SCHEMAS
+from firmlake.sources.landed import LANDED_SCHEMAS, stream_landed
 from firmlake.sources.tables import read_partitions
 from firmlake.streaming import accounts, batches, companies, establishments
 from tests import by_hand
@@ -116,3 +116,24 @@ def test_archives_are_picked_up_from_a_real_folder(spark, messy_dir, tmp_path: P
     assert_same_rows(loaded, arrived_companies(messy_dir))
     failed = read_partitions(spark, failures_of(target), "file_path STRING")
     assert ("2026-02/Empresas3.zip",) in failed.collect()
+
+
+def test_a_running_query_takes_files_as_they_come(spark, tmp_path):
+    def arrive(*positions: int) -> str:
+        rows = [{"shard": 0, "record_no": n, "data_abertura": "20200131"} for n in positions]
+        write_table(tmp_path / "outside", "raw_establishments", rows)
+        folder = tmp_path / "raw_establishments.parquet"
+        folder.mkdir(exist_ok=True)
+        (tmp_path / "outside/raw_establishments.parquet").rename(folder / f"{positions[0]}.parquet")
+        return str(tmp_path)
+
+    target, checkpoint = str(tmp_path / "openings"), str(tmp_path / "checkpoint")
+    arriving = stream_landed(spark, arrive(1, 2), "raw_establishments")
+    query = establishments.keep_monthly_openings(arriving, target, checkpoint, every="1 second")
+    try:
+        query.processAllAvailable()
+        arrive(2, 3)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(read_partitions(spark, target, "ano INT, mes INT, qtd BIGINT"), [(2020, 1, 3)])
