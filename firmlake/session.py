@@ -1,6 +1,9 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +23,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scope_lock = threading.Lock()
+_open_scopes: Counter = Counter()
+_values_outside: dict = {}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -31,6 +38,29 @@ def build_session(
     return builder.getOrCreate()
 
 
+@contextmanager
+def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to a block. Where threads overlap, the last to leave restores them."""
+    with _scope_lock:
+        for key, value in settings.items():
+            _values_outside.setdefault((spark, key), spark.conf.get(key, None))
+            _open_scopes[spark, key] += 1
+            spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        with _scope_lock:
+            for key in settings:
+                _open_scopes[spark, key] -= 1
+                if _open_scopes[spark, key]:
+                    continue
+                del _open_scopes[spark, key]
+                if (value := _values_outside.pop((spark, key))) is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
 def runs_locally(spark: SparkSession) -> bool:
     """Whether every task of the session runs on this machine."""
     return spark.sparkContext.master.startswith("local")

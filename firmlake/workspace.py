@@ -9,10 +9,13 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from firmlake.session import runs_locally
+from firmlake.session import runs_locally, scoped_settings
 from firmlake.sources import filesystem
 from firmlake.sources.tables import Written, measure_write
 
+# Without this, shuffle files stay on the executors until a garbage collection happens to find them.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -49,15 +52,23 @@ def stage(df: DataFrame, **metrics: Column) -> Staged:
     """Compute `df` once into the shared folder, where it lasts until the application ends.
 
     This cuts the lineage in a way that survives lost executors, and gives later joins the true
-    size of the data. `metrics` are aggregates to be measured in the same pass.
+    size of the data. The shuffles that led to it are freed, as nothing can need them again.
+    `metrics` are aggregates to be measured in the same pass.
     """
     path = new_folder(df.sparkSession, "staged")
-    rows, measured = measure_write(df, lambda observed: observed.write.parquet(path), **metrics)
+    with scoped_settings(df.sparkSession, FREE_SHUFFLES):
+        rows, measured = measure_write(df, lambda observed: observed.write.parquet(path), **metrics)
     system, location = filesystem.hadoop_path(df.sparkSession, path)
     system.deleteOnExit(location)
     return Staged(df, path, rows, measured)
 
 
+def discard(*tables: Staged) -> None:
+    """Free several intermediate tables that nothing reads any more."""
+    for table in tables:
+        table.discard()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that small ones do not idle the cluster."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
