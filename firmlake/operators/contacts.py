@@ -1,105 +1,41 @@
-"""Groups of companies that are tied together by shared e-mails and telephones.
-
-Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020): every node
-merges into the neighbour with the lowest hash. Each pass removes a fixed share of the nodes in
-expectation, so passes grow with the logarithm of the graph, however long its chains, and each
-is cheaper than the last.
-"""
+"""Groups of companies that are tied together by shared e-mails and telephones."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake import functions as fn
+from firmlake.operators.components import connected_components
 from firmlake.operators.gold import KEY
-from firmlake.operators.joins import lookup_join
-from firmlake.workspace import stage
+from firmlake.workspace import discard, stage
 
-# Once the links have been counted down to this many, one task finishes the contraction.
-FINISH_LINKS = 250_000
 
+def contact_groups(raw_establishments: DataFrame) -> DataFrame:
+    """Each company with its `grupo`, the smallest key linked to it, and that group's `tamanho`.
 
-def contact_groups(raw_establishments: DataFrame, finish_links: int = FINISH_LINKS) -> DataFrame:
-    """Each company with its `grupo`, the smallest key linked to it, and that group's `tamanho`."""
+    Totals are stored before they are joined back, so that Spark can split the rows of a
+    bookkeeper's address or of a giant group over many tasks.
+    """
     email = "nullif(lower(trim(email)), '')"
     area, number = "nullif(trim(ddd_1), '')", "nullif(trim(telefone_1), '')"
     rows = raw_establishments.withColumn(KEY, fn.normalize_key(KEY)).where(f"{KEY} IS NOT NULL")
     # An e-mail has the empty area code, which no telephone has.
     contacts = rows.selectExpr(KEY, f"stack(2, '', {email}, {area}, {number}) AS (area, address)")
-    held = stage(contacts.dropna().distinct()).frame
+    held = stage(contacts.dropna().distinct())
     # Holders are linked to a contact's first holder, never to each other.
-    hubs = (
-        held.groupBy("area", "address")
+    hubs = stage(
+        held.frame.groupBy("area", "address")
         .agg(F.expr(f"min({KEY}) AS hub"), F.expr("count(*) AS holders"))
         .where("holders > 1")
     )
-    links = lookup_join(held, hubs, ["area", "address"]).select(KEY, "hub")
-    members = stage(connected_components(links, finish_links).toDF(KEY, "component")).frame
+    links = held.frame.join(hubs.frame, ["area", "address"]).select(KEY, "hub")
+    members = connected_components(links).frame.toDF(KEY, "component")
+    discard(held, hubs)
     groups = members.groupBy("component").agg(
         F.expr(f"min({KEY}) AS grupo"), F.expr("count(*) AS tamanho")
     )
     return (
         rows.select(KEY)
         .distinct()
-        .join(lookup_join(members, groups, "component"), KEY, "left")
+        .join(members.join(stage(groups).frame, "component"), KEY, "left")
         .selectExpr(KEY, f"coalesce(grupo, {KEY}) AS grupo", "coalesce(tamanho, 1) AS tamanho")
     )
-
-
-def connected_components(pairs: DataFrame, finish_links: int = FINISH_LINKS) -> DataFrame:
-    """`node` and `component`, one of its nodes, for each text node that is linked to another."""
-    links = stage(_distinct_links(pairs.toDF("a", "b")))
-    passes = []
-    while links.rows > finish_links:
-        merged = stage(_lowest_neighbours(links.frame, seed=len(passes))).frame
-        passes.append(merged)
-        contracted = stage(_distinct_links(_rename(_rename(links.frame, "a", merged), "b", merged)))
-        links.discard()
-        links = contracted
-    components = _finish(links.frame)
-    for merged in reversed(passes):
-        components = _rename(merged, "component", stage(components).frame)
-    return components.select("node", "component")
-
-
-def _distinct_links(links: DataFrame) -> DataFrame:
-    return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-
-
-def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    lower = f"if(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b)"
-    return (
-        links.selectExpr("explode(array(a, b)) AS node", f"{lower} AS lower")
-        .groupBy("node")
-        .agg(F.expr(f"min_by(lower, xxhash64({seed}, lower)) AS component"))
-    )
-
-
-def _rename(df: DataFrame, column: str, components: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by their components, where they have one."""
-    renamed = lookup_join(
-        df, components.selectExpr(f"node AS {column}", "component AS _new"), column, "left"
-    )
-    return renamed.withColumn(column, F.coalesce("_new", column)).drop("_new")
-
-
-def _finish(links: DataFrame) -> DataFrame:
-    """Union-find over a counted, small set of links."""
-
-    def union_find(batches):
-        import pyarrow as pa
-
-        parent = {}
-
-        def root(node):
-            while (above := parent.setdefault(node, node)) != node:
-                parent[node] = node = parent[above]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parent[root(b)] = root(a)
-        nodes = list(parent)
-        columns = [pa.array(values, pa.string()) for values in (nodes, list(map(root, nodes)))]
-        yield pa.record_batch(columns, ["node", "component"])
-
-    return links.coalesce(1).mapInArrow(union_find, "node STRING, component STRING")
