@@ -3,14 +3,35 @@
 They give counts and digests in place of texts, so that two runs can be compared cheaply.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlake.llm.chat import ChatTemplate, format_chats, whole_chats
+from firmlake.llm.decontamination import find_contamination
 from firmlake.llm.expressions import sha256_of, split_words
 from firmlake.llm.language_model import score_documents
+from firmlake.llm.main_text import (
+    extract_main_text,
+    label_by_markup,
+    sample_pages,
+    train_page_model,
+)
 from firmlake.llm.near_duplicates import near_duplicate_groups
+from firmlake.llm.packing import pack_documents
+from firmlake.llm.quality import BASE_RULES, assess_quality
+from firmlake.llm.secrets import KNOWN_SHAPES, find_secrets
 from firmlake.llm.substrings import remove_repeated_passages
+from firmlake.llm.tokens import count_tokens
+from firmlake.llm.urls import ALLOW, BLOCK, UrlRule, apply_url_rules, judge_urls, train_url_model
 from firmlake.sources.landed import landed_path
+from firmlake.workspace import stage
+
+URL_RULES = (
+    UrlRule(BLOCK, "net"),
+    UrlRule(ALLOW, "example.net", "/en/"),
+    UrlRule(BLOCK, "example.com", "/de/"),
+    UrlRule(ALLOW, "org", "/fr/"),
+)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -43,3 +64,86 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the lowest id and the size of its group of near copies."""
     return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's credentials of known shapes, and all its spans with the random tokens."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span.kind.isin(*kinds))
+
+    def written(spans: Column | str) -> Column:
+        return F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+
+    known = [shape.kind for shape in KNOWN_SHAPES]
+    return find_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in known),
+        sha256_of(written(of_kinds(*known)), ",").alias("base_sha256"),
+        F.array_join(written("secrets"), ",").alias("spans"),
+    )
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, by a model fitted on pages whose markup names their article."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    labelled = stage(label_by_markup(sample_pages(pages.select("html"))))
+    model = train_page_model(labelled.frame)
+    labelled.discard()
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extract_main_text(pages, model).select("page_id", "url", "text", n_chars)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every token of every document goes in sequences of 512 to 8,192 tokens."""
+    return pack_documents(count_tokens(read_corpus_table(spark, data_dir, "documents")))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat ten words of a benchmark item, and of how many."""
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, items).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        sha256_of(F.col("item_ids"), ",").alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main signals, whether it is short or repetitive, and whether it is kept."""
+    signals = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    judged = assess_quality(read_corpus_table(spark, data_dir, "documents"), report=signals)
+    base_failed = F.greatest(*(rule.rejects(F.col) for rule in BASE_RULES))
+    return judged.select("doc_id", *signals, base_failed.alias("base_failed"), "kept")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page: by `URL_RULES`, or else by trees fitted on what they decide."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    judged = judge_urls(pages, URL_RULES, train_url_model(apply_url_rules(pages, URL_RULES)))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
+def chat_round_trip(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Format conversations, and digest the turns and the masked text read back from the result."""
+    masked = F.filter("segments", lambda segment: segment.loss).text
+    chats = whole_chats(format_chats(turns, template)).withColumns(
+        {
+            "formatted": F.array_join("segments.text", ""),
+            "masked": template.unescape(F.array_join(masked, "")),
+        }
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    return chats.withColumn("turns", template.read_turns(F.col("formatted"))).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        sha256_of(lines, "").alias("turns_sha256"),
+        F.length("masked").cast("long").alias("loss_chars"),
+        F.sha2("masked", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+        "valid",
+        "problem",
+    )

@@ -58,11 +58,11 @@ def with_text(docs: DataFrame, text: Column) -> DataFrame:
 
 
 def hash_sample(df: DataFrame, key: Column, max_rows: int) -> DataFrame:
-    """At most `max_rows` rows, those whose `key` hashes lowest, whatever the partitioning.
+    """At most `max_rows` distinct rows, those whose `key` hashes lowest, in any partitioning.
 
     A hash range that holds about twice as many is cut out first, so what tasks hand on does not
     grow with their number.
     """
     share = (2 * max_rows + 20) / max(df.count(), 1)
     draw = F.shiftrightunsigned(F.xxhash64(key), 11) / (1 << 53)
-    return df.where(draw < share).orderBy(draw).limit(max_rows)
+    return df.where(draw < share).distinct().orderBy(draw).limit(max_rows)

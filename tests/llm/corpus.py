@@ -46,3 +46,16 @@ def with_clashing_columns(df, *names: str):
 
 def sample_documents(folder) -> list[tuple[int, str]]:
     return [(row["doc_id"], row["text"]) for row in read_rows(folder, "documents")]
+
+
+def write_tables(folder, **tables) -> str:
+    for name, df in tables.items():
+        df.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def assert_native(df, shuffles: bool = True) -> None:
+    """No user-defined code in the plan, and without `shuffles` no exchange either."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Pandas|Arrow|UDF", plan)
+    assert shuffles or "Exchange" not in plan
