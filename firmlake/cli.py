@@ -4,15 +4,16 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from firmlake.errors import JobStopped
-from firmlake.jobs import board, gold, ingest, medallion, reports, resumable
+from firmlake.jobs import accounts, board, gold, ingest, medallion, reports, resumable
 from firmlake.plans.directory import all_queries
 from firmlake.session import build_session
+from firmlake.sources import changes
 from firmlake.sources.csv import export_csv
 
 JOBS = (
@@ -29,6 +30,10 @@ JOBS = (
     gold.build_gold,
     medallion.refresh_medallion,
     board.serve_lake_board,
+    board.publish_board_tables,
+    board.serve_stored_board,
+    accounts.audit_accounts,
+    changes.compact,
     reports.report_from_download,
 )
 
@@ -37,7 +42,6 @@ ARGUMENT_KINDS = {
     bool: {"action": "store_true"},
     int: {"type": int},
     int | None: {"type": int},
-    Collection[int] | None: {"type": int, "nargs": "+"},
     datetime: {"type": datetime.fromisoformat},
     datetime | None: {"type": datetime.fromisoformat},
 }

@@ -1,8 +1,8 @@
-"""Conditions under which a job stops before it publishes anything."""
+"""Conditions under which a job stops rather than report a result that is not whole."""
 
 
 class JobStopped(Exception):
-    """A job refused to go on; its target is as it was."""
+    """A job refused to go on. Unless the reason says otherwise, its target is as it was."""
 
 
 class MissingInput(JobStopped):
@@ -15,3 +15,11 @@ class BrokenConstraint(JobStopped):
 
 class IncompleteLoad(JobStopped):
     """A table holds another number of rows than were sent to it."""
+
+
+class NotSettled(JobStopped):
+    """An iteration reached its last step without a stable result."""
+
+
+class IncompleteErasure(JobStopped):
+    """Erased rows are gone from the table, but may be readable in files that a killed run left."""

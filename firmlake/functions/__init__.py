@@ -4,6 +4,7 @@ from firmlake.functions.amounts import capital_band, mean_amount, rounded_mean,
 from firmlake.functions.dates import backfill_date, clock_hour, opening_year
 from firmlake.functions.formatting import CURRENCY, format_brl, format_metric, format_report_time
 from firmlake.functions.parsing import (
+    canonical_number,
     normalize_key,
     normalize_name,
     parse_capital,
@@ -13,7 +14,6 @@ from firmlake.functions.parsing import (
     parse_code_or_null,
     parse_compact_date,
     parse_digits,
-    strict_int,
     strict_int_or_null,
     strip_label,
 )
@@ -21,6 +21,7 @@ from firmlake.functions.parsing import (
 __all__ = [
     "CURRENCY",
     "backfill_date",
+    "canonical_number",
     "capital_band",
     "clock_hour",
     "format_brl",
@@ -38,7 +39,6 @@ __all__ = [
     "parse_compact_date",
     "parse_digits",
     "rounded_mean",
-    "strict_int",
     "strict_int_or_null",
     "strip_label",
     "total_amount",

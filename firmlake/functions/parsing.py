@@ -1,4 +1,4 @@
-"""Read registry text as keys, names, numbers and dates. Only `strict_int` can fail a job."""
+"""Read registry text as keys, names, numbers and dates. No text can fail a job."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -71,10 +71,17 @@ def strict_int_or_null(text: str) -> Column:
     return F.expr(f"CASE WHEN {text} RLIKE r'{INTEGER_LITERAL}' THEN try_cast({text} AS INT) END")
 
 
-def strict_int(text: str) -> Column:
-    """Like `strict_int_or_null`, but text that is no integer fails the query."""
-    failure = f"CASE WHEN {text} IS NOT NULL THEN raise_error('not an integer: ' || {text}) END"
-    return F.coalesce(strict_int_or_null(text), F.expr(failure))
+def canonical_number(text: str) -> Column:
+    """One spelling for all decimal literals of the same value, at any length; else null."""
+    literal = r"r'^\s*(-?)\+?(\d*)\.?(\d*)[eE]?(\S*)'"
+    sign, whole, fraction, power = (f"regexp_extract({text}, {literal}, {n})" for n in range(1, 5))
+    digits = f"trim(LEADING '0' FROM {whole} || {fraction})"
+    shift = f"length({digits}) - length({fraction})"
+    scale = f"string(try_cast(if({power} = '', '0', {power}) AS DECIMAL(37,0)) + {shift})"
+    exponent = f"coalesce({scale}, {power} || '+' || ({shift}))"
+    spelled = f"{sign} || trim(TRAILING '0' FROM {digits}) || 'e' || {exponent}"
+    return F.expr(f"""CASE WHEN {text} NOT RLIKE r'{DECIMAL_LITERAL}' THEN NULL
+                           WHEN {digits} = '' THEN '0' ELSE {spelled} END""")
 
 
 def parse_compact_date(text: str) -> Column:

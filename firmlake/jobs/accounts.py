@@ -3,19 +3,29 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake import schemas
+from firmlake.errors import IncompleteErasure, MissingInput
 from firmlake.operators import accounts
-from firmlake.operators.keyed import assign_ids, erase_by_key
+from firmlake.operators.keyed import assign_ids, erase_by_key, insert_if_absent
 from firmlake.sources import filesystem
-from firmlake.sources.tables import abandoned_writes, ensure_table, write_append, write_replace
-from firmlake.workspace import stage
+from firmlake.sources.tables import (
+    abandoned_writes,
+    current_edition,
+    ensure_table,
+    read_partitions,
+    write_append,
+    write_partition,
+    write_replace,
+)
+from firmlake.workspace import run_together, stage
 
 log = logging.getLogger(__name__)
 
 LAST_ID_MARKER = "_last_id-"
+BATCH = "lote"
 
 
 @dataclass(frozen=True)
@@ -28,33 +38,80 @@ class Registration:
 
 
 def register(requests: DataFrame, target: str, rejected_target: str) -> Registration:
-    """Append the acceptable sign-ups to `target`, and write the others with their reason."""
-    stored = ensure_table(requests.sparkSession, target, schemas.ACCOUNTS)
+    """Append the acceptable sign-ups to `target`, and the others with their reason to the rejects.
+
+    A ledger in the table names every request that was handled, so each is screened once: a replay
+    changes neither table, and cannot bring back an account that has been erased since. A batch
+    that was stopped is screened again against the accounts it began with, and so decides alike.
+    """
+    spark, ledger = requests.sparkSession, f"{target}/_signups"
+    stored = ensure_table(spark, target, schemas.ACCOUNTS)
     _, last_id = _take_stock(stored, target)
-    screened = stage(accounts.screen_signups(stored, requests))
-    rejected = write_replace(accounts.rejections(screened.frame), rejected_target)
-    accepted = screened.rows - rejected.rows
-    if accepted:
-        write_append(_new_accounts(screened.frame.where("motivo IS NULL"), last_id), target)
+    signups = requests.where("kind = 'signup'")
+    if batch := len(filesystem.names_in(spark, ledger, "finished-*")):
+        handled = read_partitions(spark, f"{ledger}/handled", f"request_id BIGINT, {BATCH} INT")
+        signups = erase_by_key(signups, handled.where(f"{BATCH} < {batch}"), "request_id")
+    begun = _numbers_marked(spark, ledger, f"begun-{batch}-")
+    first_id = min(begun, default=last_id + 1)
+    filesystem.write_text(spark, f"{ledger}/begun-{batch}-{first_id}", "")
+
+    screened = stage(
+        accounts.screen_signups(stored.where(f"id < {first_id}"), signups),
+        rejected=F.count("motivo"),
+    )
+    rejected = screened.metrics["rejected"]
+    if screened.rows or begun or not batch:
+        winners, ids = screened.frame.where("motivo IS NULL"), screened.frame.select("request_id")
+        losers = accounts.rejections(screened.frame)
+        if last_id >= first_id:
+            winners, _ = insert_if_absent(stored, winners, "email", ["request_id"])
+        run_together(
+            spark,
+            lambda: write_append(_new_accounts(winners, last_id), target),
+            lambda: write_partition(losers, current_edition(rejected_target), BATCH, batch),
+            lambda: write_partition(ids, f"{ledger}/handled", BATCH, batch),
+        )
+    filesystem.write_text(spark, f"{ledger}/finished-{batch}", "")
     screened.discard()
-    return Registration(accepted, rejected.rows, last_id + 1)
+    return Registration(screened.rows - rejected, rejected, first_id)
 
 
 def erase(requests: DataFrame, target: str) -> int:
     """Delete the accounts that erase requests name from the files of `target`; returns how many.
 
-    The table keeps no old versions, and the job makes no other copy of it.
+    The table keeps no old versions, and the job makes no other copy of it. If a killed run has
+    left one, the job ends with `IncompleteErasure`.
     """
     spark = requests.sparkSession
     stored = ensure_table(spark, target, schemas.ACCOUNTS)
     before, _ = _take_stock(stored, target)
     kept = write_replace(erase_by_key(stored, requests.where("kind = 'erase'"), "email"), target)
+    require_no_leftovers(spark, target)
     log.info("erased %d accounts from %s", before - kept.rows, target)
-    for folder in abandoned_writes(spark, target):
-        log.error("a killed run left %s, which may hold erased accounts; remove it", folder)
     return before - kept.rows
 
 
+def require_no_leftovers(spark: SparkSession, *tables: str) -> None:
+    """Stop if unfinished writes lie in the tables. Being another run's, they are only named."""
+    folders = [folder for table in tables for folder in abandoned_writes(spark, table)]
+    if filled := [folder for folder in folders if filesystem.size(spark, folder)]:
+        raise IncompleteErasure(
+            f"erased accounts may remain in {', '.join(filled)}; remove that and run again"
+        )
+
+
+def audit_accounts(spark: SparkSession, table: str) -> DataFrame:
+    """Check a stored accounts table, which stays unchanged, and log how many break each rule."""
+    if not filesystem.exists(spark, table):
+        raise MissingInput(f"there is no table {table}")
+    reasons, rules = F.split("motivos", ","), accounts.ACCOUNT_RULES
+    breaking = {rule: F.count_if(F.array_contains(reasons, rule)) for rule in rules}
+    audited = stage(accounts.audit(read_partitions(spark, table, schemas.ACCOUNTS)), **breaking)
+    for rule, count in audited.metrics.items():
+        log.log(logging.WARNING if count else logging.INFO, "%s: %d accounts", rule, count)
+    return audited.frame
+
+
 def replay(requests: DataFrame, target: str) -> DataFrame:
     """Apply mixed requests to `target` in time order; returns each request's `resultado`."""
     stored = ensure_table(requests.sparkSession, target, schemas.ACCOUNTS)
@@ -63,6 +120,7 @@ def replay(requests: DataFrame, target: str) -> DataFrame:
     changes = accounts.net_changes(outcomes)
     created = _new_accounts(changes.where("resultado = 'created'"), last_id)
     write_replace(erase_by_key(stored, changes, "email").unionByName(created), target)
+    require_no_leftovers(requests.sparkSession, target)
     return outcomes.select("request_id", "kind", "email", "resultado")
 
 
@@ -75,7 +133,11 @@ def _take_stock(stored: DataFrame, target: str) -> tuple[int, int]:
     """The table's rows and the highest id it ever had, which a marker file keeps past erasures."""
     spark = stored.sparkSession
     rows, highest = stored.selectExpr("count(*)", "greatest(max(id), 0)").first()
-    markers = filesystem.names_in(spark, target, f"{LAST_ID_MARKER}*")
-    last_id = max([highest, *(int(name.removeprefix(LAST_ID_MARKER)) for name in markers)])
+    last_id = max([highest, *_numbers_marked(spark, target, LAST_ID_MARKER)])
     filesystem.write_text(spark, f"{target}/{LAST_ID_MARKER}{last_id}", "")
     return rows, last_id
+
+
+def _numbers_marked(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """The numbers that follow `prefix` in the names of a folder's marker files."""
+    return [int(name[len(prefix) :]) for name in filesystem.names_in(spark, folder, f"{prefix}*")]

@@ -5,6 +5,7 @@ can be given as a path, or as a `Folder` or `Files` over a table of downloaded f
 """
 
 import logging
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +14,13 @@ from pyspark.sql import functions as F
 from firmlake import schemas
 from firmlake.errors import MissingInput
 from firmlake.operators import cleaning
-from firmlake.operators.joins import lookup_join
+from firmlake.operators.joins import split_join
 from firmlake.operators.ordering import number_rows
 from firmlake.sources.archives import (
     check_archives,
     open_bundles,
     read_nested_zip_csv,
-    read_plain_csv,
+    read_registry_csv,
 )
 from firmlake.sources.downloads import (
     CODE_ARCHIVES,
@@ -48,7 +49,8 @@ def ingest_companies(
     archives = check_archives(Folder.at(spark, snapshot).archives("companies"))
     if not archives.found:
         raise MissingInput("the snapshot has no company archive")
-    companies = cleaning.clean_companies(archives.records(schemas.COMPANY_FIELDS), strip_key=False)
+    records = archives.records(schemas.COMPANY_FIELDS_IN_USE)
+    companies = cleaning.clean_companies(records, strip_key=False)
     if backfill:
         companies = cleaning.with_placeholder_dates(companies)
     return archives.publish(companies, target)
@@ -62,7 +64,8 @@ def ingest_company_sample(
     records: int = SAMPLE_RECORDS,
 ) -> Written:
     """Replace `target` by the first records of one company archive inside a bundle."""
-    head = read_nested_zip_csv(Files.at(spark, bundle), inner_path, schemas.COMPANY_FIELDS, records)
+    bundle = Files.at(spark, bundle)
+    head = read_nested_zip_csv(bundle, inner_path, schemas.COMPANY_FIELDS_IN_USE, records)
     return write_replace(cleaning.type_company_sample(head), target)
 
 
@@ -101,12 +104,12 @@ def land_snapshot(
 ) -> dict[str, Written]:
     """Land a month's archives as the `raw_` tables that the ready-made queries read.
 
-    With `as_prior`, only the companies are landed, as `raw_companies_prior`. A table without a
-    sound archive stays as it was; the others are returned by name.
+    With `as_prior`, only companies and establishments are landed, as `_prior` tables. A table
+    without a sound archive stays as it was; the others are returned by name.
     """
     names = {role: f"raw_{role}" for role in schemas.LAYOUTS}
     if as_prior:
-        names = {"companies": "raw_companies_prior"}
+        names = {role: f"raw_{role}_prior" for role in SHARD_WORDS}
     archives = check_archives(Folder.at(spark, snapshot).archives(*names))
     archives.report_failures(f"{data_dir}/{'prior' if as_prior else 'landing'}")
     for role in names.keys() - archives.sound_roles:
@@ -118,7 +121,7 @@ def land_snapshot(
         fields = schemas.LAYOUTS[role]
         records = archives.records(fields, role)
         if role in SHARD_WORDS:
-            records = lookup_join(records, shards, "file_path")
+            records = split_join(records, shards, "file_path")
             fields = (*fields, "shard", "record_no")
         return write_replace(records.select(*fields), landed_path(data_dir, names[role]))
 
@@ -128,14 +131,21 @@ def land_snapshot(
 def land_bundled_companies(spark: SparkSession, folder: str | Folder, target: str) -> Written:
     """Replace `target` by the untouched company records of every bundle in a folder."""
     bundles = Folder.at(spark, folder).matching(archive_pattern())
-    archives = check_archives(open_bundles(bundles, archive_pattern(SHARD_WORDS["companies"])))
-    return archives.publish(archives.records(schemas.COMPANY_FIELDS), target)
+    opened = open_bundles(bundles, archive_pattern(SHARD_WORDS["companies"]))
+    members = stage(opened.frame)
+    archives = check_archives(replace(opened, frame=members.frame))
+    landed = archives.publish(archives.records(schemas.COMPANY_FIELDS), target)
+    members.discard()
+    return landed
 
 
-def read_unpacked_companies(spark: SparkSession, folder: str | Folder) -> DataFrame:
+def read_unpacked_companies(
+    spark: SparkSession, folder: str | Folder, only_used_fields: bool = False
+) -> DataFrame:
     """The company records of the CSV files in a folder, as untouched text with their origin."""
     files = Folder.at(spark, folder).matching(CSV_PATTERN)
-    return read_plain_csv(files, schemas.COMPANY_FIELDS).drop("inner_path")
+    fields = schemas.COMPANY_FIELDS_IN_USE if only_used_fields else schemas.COMPANY_FIELDS
+    return read_registry_csv(files, fields).drop("inner_path")
 
 
 def inspect_download(

@@ -30,7 +30,6 @@ from firmlake.workspace import run_together
 log = logging.getLogger(__name__)
 
 LAYERS = ("bronze", "silver", "gold")
-BOARD_FILTERS = ("cod_municipio", "cnae_fiscal")
 
 # For each table, how silver is made from bronze, and its schema there.
 SILVER = {
@@ -132,5 +131,5 @@ def _write_silver(lake: Lake, snapshot: Folder) -> None:
 
 def _write_gold(lake: Lake, _: Folder) -> None:
     target = lake.path("gold", "gold")
-    publish_gold(lake.silver("companies"), lake.silver("establishments"), target, BOARD_FILTERS)
+    publish_gold(lake.silver("companies"), lake.silver("establishments"), target, clustered=True)
     ensure_table(lake.spark, target, schemas.GOLD)

@@ -7,6 +7,7 @@ never got there is written again under the same number, over whatever it left.
 
 import logging
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,9 @@ from firmlake.sources.tables import current_edition, read_partitions, write_part
 
 log = logging.getLogger(__name__)
 
-ARCHIVES_PER_BATCH = 10_000
+# A stop loses at most one batch, which is about a minute of work for every core.
+BATCH_BYTES_PER_CORE = 64 << 20
+MAX_ARCHIVES_PER_BATCH = 10_000
 LEDGER = "file_path STRING, error STRING, batch INT"
 
 
@@ -37,28 +40,32 @@ class ResumableLoad:
         *,
         start_over: bool = False,
         stop_after: int | None = None,
-        batch_size: int = ARCHIVES_PER_BATCH,
+        batch_bytes: int | None = None,
     ) -> int:
         """Load the archives that the ledger lacks, and return how many were handled.
 
         A new load, or one told to `start_over`, replaces the table. `stop_after` ends the run
-        after that many archives, for instance to fit a maintenance window.
+        after that many archives, for instance to fit a maintenance window. A batch takes archives
+        until it has `batch_bytes`, by default a share for each core.
         """
         archives = Folder.at(self.spark, snapshot).archives("companies")
         batch = 0 if start_over else self._finished_batches()
-        handled = 0
+        cores = self.spark.sparkContext.defaultParallelism
+        handled, batch_bytes = 0, batch_bytes or BATCH_BYTES_PER_CORE * cores
         while handled != stop_after:
             pending = archives.frame
             if batch:
                 pending = pending.join(self.ledger(), "file_path", "left_anti")
-            size = batch_size if stop_after is None else min(batch_size, stop_after - handled)
-            upcoming = pending.select("file_path").orderBy("file_path").limit(size)
-            found, last = upcoming.selectExpr("count(*)", "max(file_path)").first()
-            if found:
-                chosen = pending.where(F.col("file_path") <= last)
+            most = MAX_ARCHIVES_PER_BATCH
+            most = most if stop_after is None else min(most, stop_after - handled)
+            upcoming = pending.select("file_path", "size").orderBy("file_path").take(most)
+            before = accumulate((file.size for file in upcoming), initial=0)
+            taken = [file for file, filled in zip(upcoming, before) if filled < batch_bytes]
+            if taken:
+                chosen = pending.where(F.col("file_path") <= taken[-1].file_path)
                 self._load(replace(archives, frame=chosen), batch)
-                batch, handled = batch + 1, handled + found
-            if found < size:
+                batch, handled = batch + 1, handled + len(taken)
+            if len(taken) == len(upcoming) < most:
                 break
         log.info("handled %d archives for %s", handled, self.target)
         return handled
@@ -87,7 +94,7 @@ class ResumableLoad:
 
     def _load(self, files: Files, batch: int) -> None:
         archives = check_archives(files)
-        records = archives.records(schemas.COMPANY_FIELDS)
+        records = archives.records(schemas.COMPANY_FIELDS_IN_USE)
         companies = clean_companies(records, "file_path", strip_key=False)
         if batch:
             write_partition(companies, self._rows_path, "batch", batch)

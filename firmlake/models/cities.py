@@ -9,6 +9,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.errors import NotSettled
 from firmlake.sources.tables import no_rows
 from firmlake.workspace import stage
 
@@ -87,8 +88,8 @@ def _settle(cities: DataFrame, centres: np.ndarray, k: int) -> tuple[DataFrame,
         elif len(groups) < k and farthest.distance > SETTLED**2:
             centres = np.array([*(group.mean.toArray() for group in groups), farthest.profile])
         else:
-            break
-    return grouped, means
+            return grouped, means
+    raise NotSettled(f"the groups of cities still moved after {MAX_STEPS} further steps")
 
 
 def _nearest(cities: DataFrame, centres: np.ndarray) -> DataFrame:

@@ -4,11 +4,13 @@ E-mails compare exactly. Passwords are never seen: a stored hash is an opaque st
 that is delivered again counts once.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.operators.joins import lookup_join
-from firmlake.operators.keyed import claim_keys
+from firmlake.operators.joins import split_join
+from firmlake.operators.keyed import claim_keys, flag_constraints
 from firmlake.operators.ordering import carry_forward
 
 REQUEST_ORDER = ("requested_at", "request_id")
@@ -18,12 +20,20 @@ MOMENT = "struct(requested_at, request_id)"
 COMPLETE = "email IS NOT NULL AND hashed_password IS NOT NULL"
 VALID_SIGNUP = f"kind = 'signup' AND {COMPLETE}"
 
+# The rules for stored accounts, each as the condition under which it is broken.
+ACCOUNT_RULES = {
+    "email_null": "email IS NULL",
+    "email_repeated": "iguais > 0",
+    "password_null": "hashed_password IS NULL",
+    "name_null": "nome_completo IS NULL",
+}
+
 
 def login_accounts(accounts: DataFrame, requests: DataFrame) -> DataFrame:
     """Each login with the account and hash that its password is to be checked against."""
     logins = requests.where("kind = 'login'").select("request_id", "email").distinct()
     held = one_per_email(accounts, "id", "nome_completo", "hashed_password")
-    return lookup_join(logins, held, "email", "left").selectExpr(
+    return split_join(logins, held, "email", "left").selectExpr(
         "request_id",
         "email",
         "id IS NOT NULL AS encontrado",
@@ -91,6 +101,24 @@ def net_changes(outcomes: DataFrame) -> DataFrame:
     return changes.groupBy("email").agg(F.expr(last)).select("email", "last.*")
 
 
+def audit(accounts: DataFrame) -> DataFrame:
+    """Each account with the `ACCOUNT_RULES` it breaks, and the others that it can be taken for.
+
+    `iguais` counts those with the very same e-mail. `parecidas` counts those whose e-mail differs
+    only in outer spaces or the case of A-Z; that breaks no rule, but a login will not find them.
+    """
+    folded = F.translate(F.trim("email"), ascii_uppercase, ascii_lowercase).alias("folded")
+    exact = accounts.groupBy("email", folded).agg(F.expr("count(*) AS same"))
+    alike = exact.groupBy("folded").agg(F.expr("sum(same) AS alike")).where("alike > 1")
+    shared = split_join(exact, alike, "folded")
+    counted = split_join(accounts, shared, "email", "left").withColumns(
+        {"iguais": F.expr("zeroifnull(same - 1)"), "parecidas": F.expr("zeroifnull(alike - same)")}
+    )
+    rules = {name: F.expr(rule) for name, rule in ACCOUNT_RULES.items()}
+    flagged = flag_constraints(counted, rules)
+    return flagged.select("id", "email", "iguais", "parecidas", "valido", "motivos")
+
+
 def one_per_email(accounts: DataFrame, *values: str) -> DataFrame:
     """Files enforce no uniqueness; should an e-mail be stored twice, its oldest account counts."""
     oldest = F.expr(f"min_by(struct({', '.join(values)}), id) AS oldest")

@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake import functions as fn
-from firmlake.functions.parsing import DECIMAL_LITERAL
 from firmlake.operators.board import Market, summed_weights
 from firmlake.operators.codes import join_code_list, listings, usable_labels
 from firmlake.operators.gold import KEY
-from firmlake.operators.joins import lookup_join
+from firmlake.operators.joins import split_join
 
 # The length of a company key, and the `matriz_filial` code of a head office.
 KEY_LENGTH = 8
@@ -71,7 +70,7 @@ def unmatched_rows(raw: DataFrame, classified: DataFrame, situation: str) -> Dat
     """The landed rows, untouched, that have no key or whose key is in the given class."""
     lonely = classified.where(F.col("situacao") == situation).select("chave")
     keyed = raw.withColumn("chave", fn.normalize_key(KEY))
-    unmatched = lookup_join(keyed, lonely, "chave", "left_semi").drop("chave")
+    unmatched = split_join(keyed, lonely, "chave", "left_semi").drop("chave")
     return unmatched.unionByName(raw.where(f"{KEY} IS NULL"))
 
 
@@ -213,11 +212,12 @@ def infer_field_types(records: DataFrame, fields: Sequence[str]) -> DataFrame:
         .where("text IS NOT NULL")
         .groupBy("campo", "text")
         .count()
+        .withColumn("real", fn.canonical_number("text"))
         .selectExpr(
             "campo",
             "count",
+            "real",
             r"CASE WHEN text RLIKE r'^[+-]?\d+\z' THEN try_cast(text AS BIGINT) END AS whole",
-            f"CASE WHEN text RLIKE r'{DECIMAL_LITERAL}' THEN try_cast(text AS DOUBLE) END AS real",
         )
     )
     typed = values.groupBy("campo").agg(

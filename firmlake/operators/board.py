@@ -19,9 +19,8 @@ from firmlake import functions as fn
 from firmlake.operators.cleaning import positive_capital
 from firmlake.operators.codes import distinct_labels, enrich_city, enrich_sector, may_carry_label
 from firmlake.operators.gold import KEY, join_establishments, weighted_gold
+from firmlake.operators.joins import split_join
 from firmlake.operators.ordering import number_rows, take_first, top_k
-from firmlake.sizing import fits_broadcast
-from firmlake.workspace import stage
 
 # The filter choices that mean "no filter".
 ALL_SECTORS, ALL_CITIES = "Todos", "Todas"
@@ -49,13 +48,14 @@ class Segment:
             condition &= F.col("cidade") == self.city
         return condition
 
-    def narrow(self, gold: DataFrame, sectors: DataFrame, cities: DataFrame) -> DataFrame:
-        """Gold without rows that cannot be in the segment, by a filter that reaches the files."""
+    def by_codes(self, sectors: DataFrame, cities: DataFrame) -> Column:
+        """False for gold rows that cannot be in the segment, by a test that reaches the files."""
+        possible = F.lit(True)
         if self.sector not in (None, ALL_SECTORS):
-            gold = gold.where(may_carry_label(sectors, "cnae_fiscal", self.sector))
+            possible &= may_carry_label(sectors, "cnae_fiscal", self.sector)
         if self.city not in (None, ALL_CITIES):
-            gold = gold.where(may_carry_label(cities, "cod_municipio", self.city))
-        return gold
+            possible &= may_carry_label(cities, "cod_municipio", self.city)
+        return possible
 
 
 @dataclass(frozen=True)
@@ -79,11 +79,29 @@ class Market:
         if labels_match is None:
             return project_board(self.labelled(join_establishments(companies, self.establishments)))
         chosen = self.labelled(self.establishments).where(labels_match)
-        if not fits_broadcast(companies):
-            # Once its size is known, a narrow segment can be broadcast in the companies' place.
-            chosen = stage(chosen.select(KEY, "data_abertura", "setor", "cidade")).frame
         return project_board(join_establishments(companies, chosen))
 
+    def rows_with_origin(self) -> DataFrame:
+        """Board rows with an `origin` that tells even identical ones apart.
+
+        It comes from where their records lie, so all four tables must be read from Parquet files.
+        """
+        place = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("place")
+        sectors, cities = (
+            codes.withColumn("descricao", F.struct("descricao", place))
+            for codes in (self.sectors, self.cities)
+        )
+        companies = self.funded_companies().withColumn("company", place)
+        paired = split_join(self.establishments.withColumn("branch", place), companies, KEY)
+        labelled = enrich_city(enrich_sector(paired, sectors), cities).withColumns(
+            {
+                "origin": F.struct("company", "branch", "setor", "cidade"),
+                "setor": F.col("setor.descricao"),
+                "cidade": F.col("cidade.descricao"),
+            }
+        )
+        return project_board(labelled, "origin")
+
     def weighted(self, *columns: str) -> DataFrame:
         """Board rows in the weighted form: key, labels, and these columns of the establishment."""
         branches = self.establishments.select(KEY, "cnae_fiscal", "cod_municipio", *columns)
@@ -100,14 +118,9 @@ def label_gold(gold: DataFrame, sectors: DataFrame, cities: DataFrame) -> DataFr
     return project_board(enrich_city(enrich_sector(positive_capital(gold), sectors), cities))
 
 
-def project_board(df: DataFrame) -> DataFrame:
-    """The key, the five columns that the board shows, and the opening year."""
-    return df.select(KEY, *BOARD_COLUMNS, fn.opening_year("data_abertura").alias("ano"))
-
-
-def filter_segment(df: DataFrame, sector: str | None = None, city: str | None = None) -> DataFrame:
-    """The rows with exactly these labels; None, 'Todos' and 'Todas' mean no filter."""
-    return df.where(Segment(sector, city).condition())
+def project_board(df: DataFrame, *extra: str) -> DataFrame:
+    """The key, the five columns that the board shows, the opening year, and `extra`."""
+    return df.select(KEY, *BOARD_COLUMNS, fn.opening_year("data_abertura").alias("ano"), *extra)
 
 
 def summed_weights() -> list[Column]:
@@ -161,13 +174,9 @@ def top_companies(rows: DataFrame, k: int = TOP_COMPANIES, by: Sequence[str] = (
     return leading.select(*by, "posicao", *BOARD_COLUMNS, "ano")
 
 
-def cap_rows(rows: DataFrame, k: int = PREVIEW_ROWS, small: bool = False) -> DataFrame:
-    """The first `k` board rows in the order of their columns, whatever the input order.
-
-    Input that is known to be `small` is ranked in a single step.
-    """
-    shown, order = rows.select(*BOARD_COLUMNS), list(map(F.asc_nulls_last, BOARD_COLUMNS))
-    return shown.orderBy(*order).limit(k) if small else take_first(shown, k, order)
+def cap_rows(rows: DataFrame, k: int = PREVIEW_ROWS) -> DataFrame:
+    """The first `k` board rows in the order of their columns, whatever the input order."""
+    return take_first(rows.select(*BOARD_COLUMNS), k, list(map(F.asc_nulls_last, BOARD_COLUMNS)))
 
 
 def with_amount_texts(rows: DataFrame) -> DataFrame:

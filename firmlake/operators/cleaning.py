@@ -1,6 +1,5 @@
 """From landed text to typed rows. Cleaning never drops a row."""
 
-from collections.abc import Mapping
 from datetime import date
 from functools import reduce
 
@@ -11,12 +10,6 @@ from firmlake import functions as fn
 from firmlake.functions.dates import BACKFILL_END, BACKFILL_START
 
 
-def project_layout(df: DataFrame, names: Mapping[int, str]) -> DataFrame:
-    """Pick columns by their position from 0 and name them."""
-    columns = df.columns
-    return df.select(*[df[columns[position]].alias(name) for position, name in names.items()])
-
-
 def union_shards(*shards: DataFrame) -> DataFrame:
     """All rows of all shards, repeats included, with columns matched by name."""
     return reduce(DataFrame.unionByName, shards)

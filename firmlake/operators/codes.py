@@ -3,16 +3,24 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.operators.joins import lookup_join
+from firmlake.operators.joins import split_join
+from firmlake.sizing import estimated_bytes
 
 # A code list is some kilobytes. One that outgrows this size is joined like any large table.
 CODE_LIST_BYTES = 8 << 20
 MAX_CODES_IN_FILTER = 100
 
 
+def is_short_list(listed: DataFrame) -> bool:
+    """Whether a code list, which does not grow with the companies, is small enough to broadcast."""
+    return estimated_bytes(listed) <= CODE_LIST_BYTES
+
+
 def join_code_list(facts: DataFrame, listed: DataFrame, code: str, how: str = "inner") -> DataFrame:
     """Join facts to a code list, or to something derived from one, on the column `code`."""
-    return lookup_join(facts, listed, code, how, CODE_LIST_BYTES)
+    if is_short_list(listed):
+        return facts.join(F.broadcast(listed), code, how)
+    return split_join(facts, listed, code, how)
 
 
 def labels(codes: DataFrame, code: str, label: str) -> DataFrame:

@@ -13,9 +13,9 @@ from firmlake import functions as fn
 from firmlake.operators.cleaning import positive_capital
 from firmlake.operators.codes import join_code_list
 from firmlake.operators.gold import KEY
-from firmlake.operators.joins import lookup_join
+from firmlake.operators.joins import split_join
 from firmlake.operators.ordering import running_totals
-from firmlake.workspace import run_together, stage
+from firmlake.workspace import discard, run_together, stage
 
 PERCENTILES = (25, 50, 75, 99)
 CLIP_DEVIATIONS = 3
@@ -78,9 +78,9 @@ def rank_companies(companies: DataFrame) -> DataFrame:
         )
 
     places = stage(
-        lookup_join(*run_together(companies.sparkSession, within_nature, overall), "capital_social")
+        split_join(*run_together(companies.sparkSession, within_nature, overall), "capital_social")
     )
-    return lookup_join(funded, places.frame, level).select(
+    return split_join(funded, places.frame, level).select(
         KEY, *level, "posicao", "posicao_natureza", "fatia_acumulada"
     )
 
@@ -91,8 +91,8 @@ def clipped_mean_by_nature(pairs: DataFrame, deviations: float = CLIP_DEVIATIONS
     What a label keeps is always an interval, so the state is one row per label. Each pass
     aggregates the histogram of the labels that are still losing amounts.
     """
-    histogram = stage(_histogram(pairs).selectExpr("*", "log10(capital_social) AS x")).frame
-    state = histogram.groupBy("natureza").agg(
+    histogram, earlier = stage(_histogram(pairs).selectExpr("*", "log10(capital_social) AS x")), []
+    state = histogram.frame.groupBy("natureza").agg(
         F.expr("sum(qtd) AS pairs"),
         F.expr("0 AS rodadas"),
         F.expr("(min(x) + max(x)) / 2 AS centre"),
@@ -101,13 +101,15 @@ def clipped_mean_by_nature(pairs: DataFrame, deviations: float = CLIP_DEVIATIONS
         F.expr("true AS shrinking"),
     )
     while True:
-        clipped = _clip_once(histogram, state.where("shrinking"), deviations)
+        clipped = _clip_once(histogram.frame, state.where("shrinking"), deviations)
         staged = stage(
             clipped.unionByName(state.where("NOT shrinking"), allowMissingColumns=True),
             shrinking=F.expr("count_if(shrinking)"),
         )
-        state = staged.frame
+        discard(*earlier)
+        state, earlier = staged.frame, [staged]
         if not staged.metrics["shrinking"]:
+            histogram.discard()
             return state.selectExpr(
                 "natureza", "pairs AS qtd", "mantidas", "rodadas", "media", "maximo"
             )

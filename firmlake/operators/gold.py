@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake import functions as fn
-from firmlake.operators.joins import lookup_join, pair_join
+from firmlake.operators.joins import split_join
 
 KEY = "cnpj_basico"
 COMPANY_SIDE = (KEY, "razao_social", "capital_social")
@@ -15,7 +15,7 @@ COMPANY_SIDE = (KEY, "razao_social", "capital_social")
 
 def join_establishments(companies: DataFrame, establishments: DataFrame) -> DataFrame:
     """Key, name and capital of the company, then the other columns of the establishment."""
-    paired = pair_join(establishments, companies.select(*COMPANY_SIDE), KEY)
+    paired = split_join(establishments, companies.select(*COMPANY_SIDE), KEY)
     return paired.select(*COMPANY_SIDE, *[name for name in establishments.columns if name != KEY])
 
 
@@ -35,7 +35,7 @@ def weighted_gold(companies: DataFrame, establishments: DataFrame) -> DataFrame:
     sum of its rows and not their product.
     """
     weights = company_weights(companies).drop("capital_maximo")
-    return lookup_join(establishments, weights, KEY)
+    return split_join(establishments, weights, KEY)
 
 
 def with_unit_weights(rows: DataFrame) -> DataFrame:

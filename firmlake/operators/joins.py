@@ -1,107 +1,36 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows.
+"""Equi-joins of growing tables that stay balanced when one key holds a large share of the rows.
 
-A side that passes the size check is broadcast. Otherwise a small sample names the hot keys, the
-rows of those keys are scattered over many tasks, and their few partners are copied to each.
-The sample is taken when the join is declared. It decides only where rows are joined, never which.
+Adaptive execution measures both sides as it shuffles them, and splits an oversized partition of
+either over many tasks, so hot keys cost no pass of their own. It can do so only for a merge join
+that reads straight from two shuffles, and whose partitioning nothing later relies on. These joins
+always have that shape.
+
+Size estimates, which compression can put off by any factor, never cause a broadcast here. A side is
+broadcast only if the caller has measured it, as `workspace.measured` does.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.operators.frequent import frequent_values
-from firmlake.sizing import fits_broadcast, fits_hash_tables, shuffle_width
-
-SAMPLE_FRACTION = 0.01
-MIN_SAMPLED_ROWS = 5
-MAX_HOT_KEYS = 1000
-MAX_SALTS = 8192
 
-
-def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: str | Sequence[str],
-    how: str = "inner",
-    broadcast_bytes: int | None = None,
+def split_join(
+    left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join `facts`, which may be skewed, to a `lookup` with few rows per key.
+    """Join on equal `keys`; `how` is 'inner', 'left', 'left_semi' or 'left_anti'.
 
-    `how` is 'inner', 'left', 'left_semi' or 'left_anti'.
+    An inner join is split on both sides, and the others on the left.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type: {how}")
     keys = [keys] if isinstance(keys, str) else list(keys)
-    if fits_broadcast(lookup, broadcast_bytes):
-        return facts.join(F.broadcast(lookup), keys, how)
-    if fits_broadcast(facts):
-        return facts.join(lookup, keys, how)
-    if how in ("inner", "left_semi"):
-        facts = facts.dropna(subset=keys)
-    lookup = _hashed_if_it_fits(lookup.dropna(subset=keys))
-    return _salted_join(facts, lookup, keys, how, hot_keys(facts, keys), set())
-
-
-def pair_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Inner join of two large tables, either of which may be skewed."""
-    if fits_broadcast(right):
-        return left.join(F.broadcast(right), key)
-    if fits_broadcast(left):
-        return F.broadcast(left).join(right, key)
-    left, right = left.dropna(subset=key), right.dropna(subset=key)
-    hot_left, hot_right = hot_keys(left, [key]), hot_keys(right, [key])
-    if not hot_right:
-        right = _hashed_if_it_fits(right)
-    return _salted_join(left, right, [key], "inner", hot_left, hot_right - hot_left)
-
-
-def hot_keys(df: DataFrame, keys: Sequence[str]) -> set[int]:
-    """Hashes of the keys that would each fill a good part of a shuffle task."""
-    sample = df.select(*keys).sample(SAMPLE_FRACTION, seed=0)
-    least = f"greatest({MIN_SAMPLED_ROWS}, total / {4 * shuffle_width(df.sparkSession)})"
-    frequent = frequent_values(sample, _key_hash(keys), MAX_HOT_KEYS, counters=4 * MAX_HOT_KEYS)
-    return {row.value for row in frequent.where(f"count >= {least}").take(MAX_HOT_KEYS)}
-
-
-def _hashed_if_it_fits(side: DataFrame) -> DataFrame:
-    """A hash join saves sorting both sides, but unlike a merge join it cannot spill."""
-    return side.hint("shuffle_hash") if fits_hash_tables(side) else side
-
-
-def _salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: list[str],
-    how: str,
-    hot_left: set[int],
-    hot_right: set[int],
-) -> DataFrame:
-    if not hot_left and not hot_right:
-        return left.join(right, keys, how)
-    salts = min(8 * shuffle_width(left.sparkSession), MAX_SALTS)
-    left = _with_salt(left, keys, salts, scattered=hot_left, copied=hot_right)
-    right = _with_salt(right, keys, salts, scattered=hot_right, copied=hot_left)
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
-
-
-def _with_salt(
-    df: DataFrame, keys: list[str], salts: int, scattered: set[int], copied: set[int]
-) -> DataFrame:
-    def among(hashes: set[int]) -> str:
-        listed = ", ".join(f"{value}L" for value in sorted(hashes))
-        return f"{_key_hash(keys)} IN ({listed})" if hashes else "false"
-
-    # The input partition separates even identical rows, and unlike a random number it gives a
-    # row the same salt when its task is retried.
-    scatter = f"pmod(hash(spark_partition_id(), *), {salts})"
-    salted = df.withColumn("_salt", F.expr(f"if({among(scattered)}, {scatter}, 0)"))
-    if not copied:
-        return salted
-    copies = f"if({among(copied)}, sequence(0, {salts - 1}), array(_salt))"
-    return salted.withColumn("_salt", F.expr(f"explode({copies})"))
+    right = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})
+    equal = [_reshuffled(key) == _reshuffled(f"_right_{key}") for key in keys]
+    joined = left.hint("merge").join(right, equal, how).drop(*[f"_right_{key}" for key in keys])
+    return joined.select(*keys, *[name for name in joined.columns if name not in keys])
 
 
-def _key_hash(keys: Sequence[str]) -> str:
-    as_text = ", ".join(f"CAST({key} AS STRING)" for key in keys)
-    return f"xxhash64({as_text})"
+def _reshuffled(key: str) -> Column:
+    """The key itself, in a form that no aggregate before or after the join is partitioned by."""
+    return F.greatest(key, key)

@@ -5,18 +5,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.operators.joins import lookup_join
+from firmlake.operators.joins import split_join
 from firmlake.operators.ordering import Slices, number_rows
 
 
 def lookup_by_key(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows of `table` whose key occurs in `wanted`, compared exactly."""
-    return lookup_join(table, _keys(wanted, key), key, "left_semi").select(*table.columns)
+    """The rows of `table` whose key is among the distinct keys `wanted`, compared exactly."""
+    return split_join(table, wanted.select(key), key, "left_semi").select(*table.columns)
 
 
 def erase_by_key(table: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
     """The rows of `table` whose key does not occur in `unwanted`. Unknown keys are no error."""
-    return lookup_join(table, _keys(unwanted, key), key, "left_anti").select(*table.columns)
+    keys = unwanted.select(key).distinct()
+    return split_join(table, keys, key, "left_anti").select(*table.columns)
 
 
 def claim_keys(table: DataFrame, incoming: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -32,7 +33,7 @@ def claim_keys(table: DataFrame, incoming: DataFrame, key: str, order: Sequence[
         F.expr("bool_or(winner IS NULL) AS taken"), F.expr("min(winner) AS first")
     )
     contested = holders.where("first IS NOT NULL").withColumnRenamed("first", "winner")
-    return lookup_join(incoming, contested, key, "left")
+    return split_join(incoming, contested, key, "left")
 
 
 def insert_if_absent(
@@ -68,7 +69,3 @@ def check_constraints(
     """Split rows into the valid ones and the rejected ones with their `motivos`."""
     flagged = flag_constraints(df, broken_if)
     return flagged.where("valido").select(*df.columns), flagged.where("NOT valido").drop("valido")
-
-
-def _keys(df: DataFrame, key: str) -> DataFrame:
-    return df.select(key).distinct()

@@ -7,14 +7,12 @@ further down can displace one; if not, the shortlist grows, in the end to every
 
 from collections.abc import Callable
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.board import PREVIEW_ROWS, TOP_COMPANIES, Market, cap_rows, top_companies
-from firmlake.sizing import fits_broadcast
-from firmlake.workspace import stage
+from firmlake.workspace import measured, stage
 
 PROBE_ROWS = 64
 GROWTH = 32
@@ -29,8 +27,7 @@ def largest_rows(market: Market, k: int = TOP_COMPANIES) -> DataFrame:
 def preview_rows(market: Market, k: int = PREVIEW_ROWS) -> DataFrame:
     """`cap_rows` of the whole market."""
     company_order = ("razao_social IS NULL", "coalesce(razao_social, '')", "capital_social")
-    small = fits_broadcast(market.companies) and fits_broadcast(market.establishments)
-    return _first_rows(market, company_order, partial(cap_rows, small=small), k)
+    return _first_rows(market, company_order, cap_rows, k)
 
 
 def _first_rows(
@@ -42,17 +39,17 @@ def _first_rows(
     companies = market.funded_companies()
     place = F.struct(*map(F.expr, company_order))
     wanted = max(4 * k, PROBE_ROWS)
-    while not fits_broadcast(companies):
+    while True:
         # The last of the probed rows lies about `wanted` places down the list of companies.
         sample = companies.select(place.alias("place")).sample(PROBE_ROWS / wanted, seed=0)
         probed = sample.orderBy("place").take(PROBE_ROWS)
-        if len(probed) < PROBE_ROWS:
-            break
-        cut = F.struct(*map(F.lit, probed[-1].place)).cast(sample.schema[0].dataType)
-        shortlist = stage(companies.where(place <= cut).hint("rebalance"))
-        leading = stage(take(replace(market, companies=shortlist.frame).rows(), k))
-        shortlist.discard()
-        if leading.rows == k:
+        listed = F.lit(True)
+        if more_remain := len(probed) == PROBE_ROWS:
+            cut = F.struct(*map(F.lit, probed[-1].place))
+            listed = place <= cut.cast(sample.schema[0].dataType)
+        with measured(companies.where(listed)) as shortlist:
+            leading = stage(take(replace(market, companies=shortlist).rows(), k))
+        if leading.rows == k or not more_remain:
             return leading.frame
+        leading.discard()
         wanted *= GROWTH
-    return take(market.rows(), k)

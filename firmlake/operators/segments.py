@@ -4,13 +4,15 @@ Rows are summed per label first. Windows then run over labels or years, whose nu
 lists and the calendar bound, and never over establishments.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlake import functions as fn
 from firmlake.operators import board
 from firmlake.operators.board import ALL_CITIES, ALL_SECTORS, Market
-from firmlake.operators.codes import join_code_list, usable_labels
+from firmlake.operators.codes import distinct_labels, join_code_list, usable_labels
 from firmlake.operators.gold import KEY, company_weights
 from firmlake.operators.ordering import top_k
 from firmlake.workspace import stage
@@ -19,15 +21,27 @@ from firmlake.workspace import stage
 ACTIVE_STATUS = 2
 
 
-def kpi_cube(weighted: DataFrame) -> DataFrame:
-    """The headline figures and distinct companies of every segment that has rows."""
-    cube = weighted.cube("setor", "cidade").agg(
+def kpi_cube(market: Market) -> DataFrame:
+    """The headline figures and distinct companies of every segment that has rows.
+
+    Labels travel as 64-bit hashes, and branches are summed per company before the cube.
+    """
+    label_id = F.when(F.col("descricao").isNotNull(), F.xxhash64("descricao"))
+    lists = {"setor": market.sectors, "cidade": market.cities}
+    sectors, cities = (codes.withColumn("descricao", label_id) for codes in lists.values())
+    weighted = replace(market, sectors=sectors, cities=cities).weighted()
+    reduced = weighted.groupBy(KEY, *lists).agg(*board.summed_weights())
+    cube = reduced.cube(*lists).agg(
         F.expr("grouping(setor) = 1 AS any_sector"),
         F.expr("grouping(cidade) = 1 AS any_city"),
         F.expr(f"count(DISTINCT {KEY}) AS empresas"),
         *board.summed_weights(),
     )
     offered = cube.where("(any_sector OR setor IS NOT NULL) AND (any_city OR cidade IS NOT NULL)")
+    for label, codes in lists.items():
+        names = distinct_labels(codes).withColumn(label, label_id)
+        named = join_code_list(offered, names, label, "left")
+        offered = named.drop(label).withColumnRenamed("descricao", label)
     return board.with_mean(
         offered.selectExpr(
             """CASE WHEN any_sector AND any_city THEN 'all' WHEN any_city THEN 'sector'

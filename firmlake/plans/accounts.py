@@ -6,6 +6,7 @@ from firmlake import schemas
 from firmlake.jobs import accounts
 from firmlake.operators.accounts import login_accounts, rejections, screen_signups
 from firmlake.plans.inputs import Landed
+from firmlake.sources.landed import landed_path
 from firmlake.sources.tables import read_table, table_exists, write_replace
 from firmlake.workspace import new_folder
 
@@ -44,6 +45,11 @@ def signup_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejections(screen_signups(landed.raw("accounts"), landed.raw("account_requests")))
 
 
+def audit_stored_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag accounts with a repeated e-mail or a missing field, and count look-alike addresses."""
+    return accounts.audit_accounts(spark, landed_path(data_dir, "accounts"))
+
+
 def _requests_and_table(
     spark: SparkSession, data_dir: str, output: str | None
 ) -> tuple[DataFrame, str]:

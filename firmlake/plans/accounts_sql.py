@@ -47,3 +47,21 @@ SELECT request_id, kind, email,
             ELSE 'ignored' END AS resultado
 FROM met
 """
+
+AUDIT_STORED_ACCOUNTS = """
+WITH counted AS (
+    SELECT *, translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                                          'abcdefghijklmnopqrstuvwxyz') AS folded,
+           count(email) OVER (PARTITION BY email) AS same
+    FROM accounts),
+flagged AS (
+    SELECT *, concat_ws(',', if(email IS NULL, 'email_null', NULL),
+                        if(same > 1, 'email_repeated', NULL),
+                        if(hashed_password IS NULL, 'password_null', NULL),
+                        if(nome_completo IS NULL, 'name_null', NULL)) AS broken
+    FROM counted)
+SELECT id, email, greatest(same - 1, 0) AS iguais,
+       count(email) OVER (PARTITION BY folded) - same AS parecidas,
+       broken = '' AS valido, nullif(broken, '') AS motivos
+FROM flagged
+"""

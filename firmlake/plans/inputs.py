@@ -34,6 +34,10 @@ class Landed:
     def raw(self, table: str) -> DataFrame:
         return read_landed(self._spark, self._data_dir, table)
 
+    def both_months(self, table: str) -> tuple[DataFrame, DataFrame]:
+        """The prior and the current raw 'companies' or 'establishments'."""
+        return self.raw(f"raw_{table}_prior"), self.raw(f"raw_{table}")
+
     def download(self) -> Folder:
         return Folder.from_table(self.raw("snapshot_files"))
 

@@ -22,6 +22,11 @@ def day(text: str) -> str:
                     THEN CAST(try_strptime({text}, '%Y%m%d') AS DATE) END"""
 
 
+def name(text: str) -> str:
+    """Text trimmed and upper-cased."""
+    return f"upper(regexp_replace({text}, '^{BLANK}|{BLANK}$', '', 'g'))"
+
+
 def band(capital: str) -> str:
     """The label of a positive amount's band."""
     return f"""CASE WHEN {capital} <= 10000 THEN 'Até 10k'
@@ -44,7 +49,7 @@ def half_even(cents: str, count: str) -> str:
 def _companies(table: str) -> str:
     return f"""
     SELECT ltrim(cnpj_basico, '0') AS cnpj_basico,
-           upper(regexp_replace(razao_social, '^{BLANK}|{BLANK}$', '', 'g')) AS razao_social,
+           {name("razao_social")} AS razao_social,
            coalesce({code("natureza_juridica")}, 0) AS natureza_juridica,
            coalesce({amount("capital_social")}, 0) AS capital_social, shard, record_no
     FROM {table}"""
@@ -56,16 +61,37 @@ def _latest(table: str) -> str:
     QUALIFY row_number() OVER (PARTITION BY cnpj_basico ORDER BY shard DESC, record_no DESC) = 1"""
 
 
+def _establishments(table: str) -> str:
+    return f"""
+    SELECT ltrim(cnpj_basico, '0') AS cnpj_basico, {day("data_abertura")} AS data_abertura,
+           coalesce({code("cnae_fiscal")}, 0) AS cnae_fiscal,
+           coalesce({code("cod_municipio")}, 0) AS cod_municipio
+    FROM {table}"""
+
+
+def latest_branches(table: str) -> str:
+    """The last record of each establishment, with its status and place."""
+    return f"""
+    SELECT ltrim(t.cnpj_basico, '0') AS cnpj_basico, ltrim(t.cnpj_ordem, '0') AS cnpj_ordem,
+           coalesce({code("situacao_cadastral")}, 0) AS status,
+           coalesce({code("cod_municipio")}, 0) AS city,
+           [{name("logradouro")}, {name("numero")}, {name("cep")}] AS address
+    FROM {table} t WHERE t.cnpj_basico IS NOT NULL AND t.cnpj_ordem IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY ltrim(t.cnpj_basico, '0'), ltrim(t.cnpj_ordem, '0')
+                               ORDER BY shard DESC, record_no DESC) = 1"""
+
+
+PRIOR_GOLD = f"""
+    SELECT cnpj_basico, razao_social, capital_social, data_abertura, cnae_fiscal, cod_municipio
+    FROM ({_companies("raw_companies_prior")})
+    JOIN ({_establishments("raw_establishments_prior")}) USING (cnpj_basico)"""
+
 CLEANED = f"""
 WITH RECURSIVE
 companies AS ({_companies("raw_companies")}),
 latest AS ({_latest("raw_companies")}),
 latest_prior AS ({_latest("raw_companies_prior")}),
-establishments AS (
-    SELECT ltrim(cnpj_basico, '0') AS cnpj_basico, {day("data_abertura")} AS data_abertura,
-           coalesce({code("cnae_fiscal")}, 0) AS cnae_fiscal,
-           coalesce({code("cod_municipio")}, 0) AS cod_municipio
-    FROM raw_establishments),
+establishments AS ({_establishments("raw_establishments")}),
 sectors AS (SELECT {code("codigo")} AS codigo, descricao FROM raw_sectors),
 cities AS (SELECT {code("codigo")} AS codigo, descricao FROM raw_cities),
 natures AS (SELECT {code("codigo")} AS codigo, descricao FROM raw_natures),

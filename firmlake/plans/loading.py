@@ -11,7 +11,7 @@ from firmlake.operators.audits import infer_field_types
 from firmlake.operators.cleaning import union_shards
 from firmlake.plans.inputs import MONTH, Landed, empty_if_missing
 from firmlake.sources import downloads
-from firmlake.sources.archives import check_archives
+from firmlake.sources.archives import read_archives_tolerant
 from firmlake.sources.tables import load_counts, no_rows
 from firmlake.workspace import new_folder
 
@@ -28,8 +28,9 @@ def head_sample(
     spark: SparkSession, data_dir: str, month: str = MONTH, records: int = ingest.SAMPLE_RECORDS
 ) -> DataFrame:
     """The first records of every sound company archive as text, for a look at a new delivery."""
-    archives = check_archives(Landed(spark, data_dir).snapshot(month).archives("companies"))
-    return archives.records(schemas.COMPANY_FIELDS, max_records=records).drop("inner_path")
+    files = Landed(spark, data_dir).snapshot(month).archives("companies")
+    heads, _ = read_archives_tolerant(files, schemas.COMPANY_FIELDS, records)
+    return heads.drop("inner_path")
 
 
 def land_snapshot(
@@ -170,8 +171,8 @@ def archive_load_report(
 
 def read_unpacked_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the company shards that were unpacked to CSV, keeping the four fields in use as text."""
-    records = ingest.read_unpacked_companies(spark, Landed(spark, data_dir).snapshot(UNPACKED))
-    return records.select("file_path", "cnpj_basico", *schemas.COMPANY_VALUES)
+    folder = Landed(spark, data_dir).snapshot(UNPACKED)
+    return ingest.read_unpacked_companies(spark, folder, only_used_fields=True).drop("record_no")
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:

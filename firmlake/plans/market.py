@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from firmlake.jobs import board as serving
 from firmlake.operators import board, leaders, segments
 from firmlake.operators.board import Segment
-from firmlake.plans.inputs import EXAMPLE_CITY, EXAMPLE_SECTOR, Landed
+from firmlake.plans.inputs import EXAMPLE_CITY, EXAMPLE_SECTOR, MONTH, Landed
 from firmlake.sources.filesystem import modified_at
 from firmlake.sources.landed import landed_path
 from firmlake.sources.tables import write_replace
@@ -23,15 +23,26 @@ def market_board(
     spark: SparkSession, data_dir: str, sector: str = EXAMPLE_SECTOR, city: str = EXAMPLE_CITY
 ) -> DataFrame:
     """The board's four panels for a sector, for a city, and for both together."""
-    selections = {
-        "sector": Segment(sector=sector),
-        "city": Segment(city=city),
-        "both": Segment(sector, city),
-    }
+    selections = _selections(sector, city)
     rows = Landed(spark, data_dir).market().rows(board.in_any(selections.values()))
     return serving.serve_selections(rows, selections)
 
 
+def serve_board_from_gold(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    sector: str = EXAMPLE_SECTOR,
+    city: str = EXAMPLE_CITY,
+    month: str = MONTH,
+) -> DataFrame:
+    """Publish gold from the archives once, then serve the market and three segments from it."""
+    root = output or new_folder(spark, "board")
+    serving.publish_board_tables(spark, Landed(spark, data_dir).snapshot(month), root)
+    selections = {"all": Segment(), **_selections(sector, city)}
+    return serving.serve_from_gold(*serving.read_board_tables(spark, root), selections)
+
+
 def board_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board's sorted sector and city choices, kept for an hour or until a list is reloaded."""
     lists = [landed_path(data_dir, table) for table in ("raw_sectors", "raw_cities")]
@@ -76,13 +87,13 @@ def export_board_csv(
     city: str | None = None,
 ) -> DataFrame:
     """Export the board rows as CSV with display-ready amounts, and read them back."""
-    rows = Landed(spark, data_dir).market().rows()
-    return serving.export_board(rows, output or new_folder(spark, "export"), sector, city)
+    market = Landed(spark, data_dir).market()
+    return serving.export_board(market, output or new_folder(spark, "export"), sector, city)
 
 
 def segment_kpi_cube(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the headline figures for every possible choice of sector and city."""
-    cube = segments.kpi_cube(Landed(spark, data_dir).market().weighted())
+    cube = segments.kpi_cube(Landed(spark, data_dir).market())
     return write_replace(cube, output or new_folder(spark, "kpi-cube")).frame
 
 
@@ -132,6 +143,10 @@ def sector_reach_with_secondary(spark: SparkSession, data_dir: str) -> DataFrame
     return segments.sector_reach(landed.raw("raw_establishments"), landed.codes("sectors"))
 
 
+def _selections(sector: str, city: str) -> dict[str, Segment]:
+    return {"sector": Segment(sector), "city": Segment(city=city), "both": Segment(sector, city)}
+
+
 @lru_cache(maxsize=8)
 def _kept_options(spark: SparkSession, data_dir: str, *_loaded_at: int) -> serving.FilterOptions:
     landed = Landed(spark, data_dir)

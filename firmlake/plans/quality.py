@@ -1,13 +1,16 @@
 """Checks of the landed data, and audits of what the warehouse does to it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firmlake import functions as fn
 from firmlake.jobs.companies import audit_join, quarantine_companies
 from firmlake.operators import audits
 from firmlake.operators.cleaning import positive_capital, union_shards
 from firmlake.operators.gold import weighted_gold
+from firmlake.operators.months import field_drift
 from firmlake.plans.inputs import Landed
+from firmlake.schemas import LAYOUTS
 from firmlake.workspace import new_folder
 
 COMPANY_PARSERS = {
@@ -76,3 +79,14 @@ def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the report, the band chart and the board show different counts and totals."""
     landed = Landed(spark, data_dir)
     return audits.reconcile_stages(landed.market(), landed.codes("natures"))
+
+
+def snapshot_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare every landed field with the month before, to spot a short or shifted delivery."""
+    landed = Landed(spark, data_dir)
+
+    def drift(table: str) -> DataFrame:
+        fields = field_drift(*landed.both_months(table), LAYOUTS[table])
+        return fields.select(F.lit(table).alias("tabela"), "*")
+
+    return union_shards(drift("companies"), drift("establishments"))

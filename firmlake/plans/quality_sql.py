@@ -1,6 +1,7 @@
 """The checks and audits in DuckDB SQL."""
 
 from firmlake.plans.inputs_sql import CLEANED, amount, code, day
+from firmlake.schemas import LAYOUTS
 
 CHECK_COMPANY_CONSTRAINTS = r"""
 SELECT shard, record_no, cnpj_basico, natureza_juridica, broken = '' AS valido,
@@ -102,3 +103,24 @@ REPORT_RECONCILIATION = CLEANED + " UNION ALL ".join(
         ("board", "board"),
     )
 )
+
+
+def _drift(table: str, field: str) -> str:
+    return f"""
+    SELECT '{table}' AS tabela, '{field}' AS campo,
+           coalesce(sum(a), 0)::BIGINT AS qtd_antes, coalesce(sum(b), 0)::BIGINT AS qtd_depois,
+           coalesce(max(a) FILTER (v IS NULL), 0) AS nulos_antes,
+           coalesce(max(b) FILTER (v IS NULL), 0) AS nulos_depois,
+           count(v) FILTER (a > 0) AS distintos_antes, count(v) FILTER (b > 0) AS distintos_depois,
+           count(v) FILTER (a = 0) AS novos, sum(gap) / 2 AS distancia
+    FROM (
+        SELECT *, abs(a / nullif(sum(a) OVER (), 0) - b / nullif(sum(b) OVER (), 0)) AS gap
+        FROM (SELECT v, count(*) FILTER (NOT now) AS a, count(*) FILTER (now) AS b
+              FROM (SELECT {field} AS v, false AS now FROM raw_{table}_prior
+                    UNION ALL SELECT {field}, true FROM raw_{table})
+              GROUP BY v))"""
+
+
+SNAPSHOT_DRIFT_REPORT = " UNION ALL ".join(
+    _drift(table, field) for table in ("companies", "establishments") for field in LAYOUTS[table]
+)

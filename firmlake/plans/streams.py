@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from firmlake import schemas
 from firmlake.plans.inputs import MONTH, PRIOR_MONTH, Landed
 from firmlake.sources.landed import stream_landed
-from firmlake.sources.tables import read_partitions
+from firmlake.sources.tables import read_partitions, read_table
 from firmlake.streaming import accounts, companies, establishments
 from firmlake.workspace import new_folder
 
@@ -73,7 +73,10 @@ def stream_account_state(
     """Keep the accounts right while sign-ups and erasures arrive late, twice or out of order."""
     requests = stream_landed(spark, data_dir, "account_requests")
     job = partial(accounts.keep_accounts, requests, Landed(spark, data_dir).raw("accounts"))
-    return _catch_up(spark, job, accounts.STREAMED_ACCOUNTS, output)
+    root = output or new_folder(spark, "stream")
+    _catch_up(spark, job, accounts.STREAMED_ACCOUNTS, root)
+    accounts.purge_erased(spark, f"{root}/table")
+    return read_table(spark, f"{root}/table", accounts.STREAMED_ACCOUNTS).drop("digest")
 
 
 def stream_request_activity(

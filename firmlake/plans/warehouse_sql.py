@@ -1,6 +1,6 @@
 """The warehouse queries in DuckDB SQL."""
 
-from firmlake.plans.inputs_sql import CLEANED, band
+from firmlake.plans.inputs_sql import CLEANED, PRIOR_GOLD, band, latest_branches
 
 CLEAN_COMPANIES = f"{CLEANED} SELECT * EXCLUDE (shard, record_no) FROM companies"
 
@@ -74,6 +74,55 @@ SELECT c.cnpj_basico, c.razao_social, c.capital_social, data_abertura, cnae_fisc
 FROM {_BOTH_MONTHS} JOIN establishments e ON e.cnpj_basico = c.cnpj_basico
 """
 
+ROLL_GOLD_FORWARD = f"""{CLEANED}
+SELECT * EXCLUDE (now), count(*) FILTER (NOT now) AS qtd_antes, count(*) FILTER (now) AS qtd_depois
+FROM (SELECT *, false AS now FROM ({PRIOR_GOLD}) UNION ALL SELECT *, true FROM gold)
+WHERE EXISTS (FROM gold)
+GROUP BY ALL HAVING qtd_antes != qtd_depois
+"""
+
+_BRANCHES = f"""{CLEANED},
+branches_prior AS ({latest_branches("raw_establishments_prior")}),
+branches AS ({latest_branches("raw_establishments")})"""
+
+ESTABLISHMENT_SNAPSHOT_DIFF = f"""{_BRANCHES}
+SELECT cnpj_basico, cnpj_ordem,
+       CASE WHEN p.status IS NULL THEN 'opened' WHEN c.status IS NULL THEN 'removed'
+            WHEN p.status = 2 AND c.status != 2 THEN 'closed'
+            WHEN p.status != 2 AND c.status = 2 THEN 'reopened'
+            WHEN p.city != c.city OR p.address IS DISTINCT FROM c.address THEN 'moved'
+       END AS mudanca,
+       p.status IS NOT NULL AND c.status IS NOT NULL
+           AND (p.city != c.city OR p.address IS DISTINCT FROM c.address) AS mudou_local,
+       p.status AS situacao_antes, c.status AS situacao_depois,
+       p.city AS municipio_antes, c.city AS municipio_depois
+FROM branches_prior p FULL JOIN branches c USING (cnpj_basico, cnpj_ordem)
+WHERE mudanca IS NOT NULL
+"""
+
+CITY_CAPITAL_BRIDGE = f"""{_BRANCHES},
+p AS (FROM branches_prior JOIN latest_prior USING (cnpj_basico) WHERE capital_social > 0),
+c AS (FROM branches JOIN latest USING (cnpj_basico) WHERE capital_social > 0),
+stayed AS (
+    SELECT p.city AS old_city, c.city AS new_city, p.capital_social AS held,
+           c.capital_social AS holds
+    FROM p JOIN c USING (cnpj_basico, cnpj_ordem)),
+entries (city, kind, amount) AS (
+    SELECT city, 'before', capital_social::DECIMAL(38,2) FROM p
+    UNION ALL SELECT city, 'after', capital_social FROM c
+    UNION ALL SELECT city, 'in', capital_social FROM c ANTI JOIN p USING (cnpj_basico, cnpj_ordem)
+    UNION ALL SELECT city, 'out', capital_social FROM p ANTI JOIN c USING (cnpj_basico, cnpj_ordem)
+    UNION ALL SELECT new_city, 'came', held FROM stayed WHERE old_city != new_city
+    UNION ALL SELECT old_city, 'went', held FROM stayed WHERE old_city != new_city
+    UNION ALL SELECT new_city, 'change', holds - held FROM stayed)
+SELECT city AS cod_municipio, sum(if(kind = 'before', amount, 0)) AS capital_antes,
+       sum(if(kind = 'in', amount, 0)) AS entradas, sum(if(kind = 'out', amount, 0)) AS saidas,
+       sum(if(kind = 'came', amount, 0)) AS chegadas, sum(if(kind = 'went', amount, 0)) AS partidas,
+       sum(if(kind = 'change', amount, 0)) AS ajustes,
+       sum(if(kind = 'after', amount, 0)) AS capital_depois
+FROM entries GROUP BY ALL
+"""
+
 QUERY_GOLD_CATALOG = f"""{CLEANED}
 SELECT * EXCLUDE (cnpj_basico, ano) FROM board WHERE cidade = 'PORTO D''ALVURIM'
 """

@@ -1,6 +1,6 @@
 """File layouts and table schemas. Column names are the registry's own, in Portuguese."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 # The fields of each kind of registry file, in file order.
 COMPANY_FIELDS = (
@@ -55,9 +55,22 @@ LAYOUTS = {
 
 # The company fields that the warehouse uses besides the key.
 COMPANY_VALUES = ("razao_social", "natureza_juridica", "capital_social")
+# The same for establishments.
+ESTABLISHMENT_VALUES = ("data_abertura", "cnae_fiscal", "cod_municipio")
 
 
-def text_schema(fields: Sequence[str]) -> str:
+def project_layout(fields: Sequence[str], *wanted: str) -> tuple[str | None, ...]:
+    """A file layout in which only the wanted fields have a name, so readers skip the others."""
+    return tuple(field if field in wanted else None for field in fields)
+
+
+COMPANY_FIELDS_IN_USE = project_layout(COMPANY_FIELDS, "cnpj_basico", *COMPANY_VALUES)
+ESTABLISHMENT_FIELDS_IN_USE = project_layout(
+    ESTABLISHMENT_FIELDS, "cnpj_basico", *ESTABLISHMENT_VALUES
+)
+
+
+def text_schema(fields: Iterable[str]) -> str:
     """A schema that reads every field as text."""
     return ", ".join(f"{field} STRING" for field in fields)
 

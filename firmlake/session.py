@@ -12,13 +12,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Repeats of a company multiply its branches, so a partition is worth splitting early.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Enough for a task to keep one sketch per sector and city in memory, instead of sorting rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
-    # The streams that drop repeated records keep every record's id, too much for the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

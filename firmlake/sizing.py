@@ -1,28 +1,13 @@
-"""Size checks that decide between a direct plan and one that is built for large inputs."""
+"""Size estimates and settings that the plans are scaled by."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Per task, measured as compressed Parquet; in memory this is several times as much.
-HASH_TABLE_BYTES = 16 << 20
-
 
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's estimate of the size of `df`, from file sizes. No job runs."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
-    """Whether `df` is within `limit` bytes, by default the session's broadcast threshold."""
-    if limit is None:
-        limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(df) <= limit
-
-
-def fits_hash_tables(df: DataFrame) -> bool:
-    """Whether each task of a shuffle could hold its even share of `df` in memory."""
-    return estimated_bytes(df) <= HASH_TABLE_BYTES * shuffle_width(df.sparkSession)
-
-
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that a large shuffle is spread over."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

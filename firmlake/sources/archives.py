@@ -1,14 +1,14 @@
 """Read zipped registry CSV on the executors.
 
 Archives are read in two passes. The first only inflates them, so that a damaged one is known
-before any of its rows is used. The second cuts the text into blocks of whole records, which
-Spark parses. A deflate stream cannot be split, but blocks can be dealt out: when one archive
-is larger than a task's fair share, parsing and writing it are spread over the whole cluster.
+before any of its rows is used. The second cuts the text into blocks of whole records, and takes
+the wanted fields from each. A deflate stream cannot be split, but blocks can be dealt out: when one
+archive is larger than a task's fair share, parsing and writing it are spread over the cluster.
 """
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -20,28 +20,30 @@ from pyspark.sql.types import StructType
 
 from firmlake.errors import MissingInput
 from firmlake.schemas import text_schema
-from firmlake.sources import unzip
-from firmlake.sources.csv import REGISTRY_DIALECT
+from firmlake.sources import records, unzip
 from firmlake.sources.downloads import Files
 from firmlake.sources.tables import Written, write_replace
 from firmlake.workspace import Staged, run_together, stage
 
 log = logging.getLogger(__name__)
 
+cloudpickle.register_pickle_by_value(records)
 cloudpickle.register_pickle_by_value(unzip)
 
 MANIFEST = (
     "file_path STRING, inner_path STRING, role STRING, "
     "text_bytes BIGINT, records BIGINT, error STRING"
 )
-BLOCKS = "file_path STRING, inner_path STRING, records_before BIGINT, records ARRAY<STRING>"
+BLOCKS = "file_path STRING, inner_path STRING, records_before BIGINT, text BINARY"
 
 # Text below the first size is parsed where it is inflated; no task should get more than the second.
 SMALL_TEXT_BYTES = 4 << 20
 TASK_TEXT_BYTES = 256 << 20
 
 LOGGED_FAILURES = 20
-PARSER_MAX_FIELDS = 20_480
+
+# The names of a file's fields in order, with None for a field that is not wanted.
+Layout = Sequence[str | None]
 
 
 @dataclass(frozen=True)
@@ -106,7 +108,7 @@ class Archives:
         return self
 
     def records(
-        self, fields: Sequence[str], role: str | None = None, max_records: int | None = None
+        self, fields: Layout, role: str | None = None, max_records: int | None = None
     ) -> DataFrame:
         """The records of the sound archives, optionally only the first ones of each.
 
@@ -118,8 +120,7 @@ class Archives:
             same = F.expr("file_path = path AND inner_path <=> inner")
             files = replace(files, frame=files.frame.join(damaged, same, "left_anti"))
         sizes = self.manifest.metrics
-        blocks = _blocks(files, zipped=True, max_records=max_records)
-        return _parse(_even_out(blocks, sizes["text_bytes"], sizes["largest"]), fields)
+        return _read(files, fields, True, sizes["text_bytes"], sizes["largest"], max_records)
 
 
 def check_archives(files: Files, count_records: bool = False) -> Archives:
@@ -142,31 +143,35 @@ def open_bundles(bundles: Files, pattern: str) -> Files:
     return replace(bundles, frame=bundles.spread().mapInArrow(members, bundles.frame.schema))
 
 
-def read_zip_csv(files: Files, fields: Sequence[str], max_records: int | None = None) -> DataFrame:
-    """The records of each archive's first member. A damaged archive stops the read."""
-    archives = check_archives(files).require_sound("an archive")
+def read_zip_csv(
+    files: Files, fields: Layout, max_records: int | None = None, description: str = "an archive"
+) -> DataFrame:
+    """The records of each archive's first member. A missing or damaged archive stops the read."""
+    archives = check_archives(files).require_sound(description)
+    archives.manifest.discard()
     return archives.records(fields, max_records=max_records)
 
 
 def read_nested_zip_csv(
-    bundle: Files, inner_path: str, fields: Sequence[str], max_records: int | None = None
+    bundle: Files, inner_path: str, fields: Layout, max_records: int | None = None
 ) -> DataFrame:
     """The records of the archive `inner_path` in a bundle. It must be there and sound."""
     inner = open_bundles(bundle, rf"\A{re.escape(inner_path)}\Z")
-    archives = check_archives(inner).require_sound(f"the bundle or its member {inner_path}")
-    return archives.records(fields, max_records=max_records)
+    return read_zip_csv(inner, fields, max_records, f"the bundle or its member {inner_path}")
 
 
-def read_archives_tolerant(files: Files, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def read_archives_tolerant(
+    files: Files, fields: Layout, max_records: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The records of the sound archives, and the list of the damaged ones."""
     archives = check_archives(files)
-    return archives.records(fields), archives.failures()
+    return archives.records(fields, max_records=max_records), archives.failures()
 
 
-def read_plain_csv(files: Files, fields: Sequence[str]) -> DataFrame:
+def read_registry_csv(files: Files, fields: Layout) -> DataFrame:
     """The records of unpacked files. Unlike a multi-line CSV scan, this splits large ones."""
     total, largest = files.frame.selectExpr("sum(size)", "max(size)").first()
-    return _parse(_even_out(_blocks(files, zipped=False), total, largest), fields)
+    return _read(files, fields, False, total, largest)
 
 
 def failures_of(table: str) -> str:
@@ -174,30 +179,29 @@ def failures_of(table: str) -> str:
     return f"{table}_failures"
 
 
-def _blocks(files: Files, zipped: bool, max_records: int | None = None) -> DataFrame:
-    schema = StructType.fromDDL(BLOCKS)
-    cut = partial(
-        unzip.cut_blocks, schema=to_arrow_schema(schema), zipped=zipped, max_records=max_records
-    )
-    return files.spread().mapInArrow(cut, schema)
-
-
-def _even_out(blocks: DataFrame, total: int | None, largest: int | None) -> DataFrame:
-    """Shuffle the blocks if, and only if, one file is too much for a single task."""
-    cores = blocks.sparkSession.sparkContext.defaultParallelism
-    share = min(max((total or 0) // cores, SMALL_TEXT_BYTES), TASK_TEXT_BYTES)
-    if (largest or 0) <= share:
-        return blocks
-    tasks = max(cores, total // share)
+def _read(
+    files: Files,
+    fields: Layout,
+    zipped: bool,
+    total_bytes: int | None,
+    largest_bytes: int | None,
+    max_records: int | None = None,
+) -> DataFrame:
+    """Cut and split the files. Blocks are shuffled only if one file is too much for a task."""
+    positions = {name: position for position, name in enumerate(fields) if name}
+    source = files.spread()
+    blocks = partial(unzip.cut_blocks, zipped=zipped, max_records=max_records)
+    cores = source.sparkSession.sparkContext.defaultParallelism
+    share = min(max((total_bytes or 0) // cores, SMALL_TEXT_BYTES), TASK_TEXT_BYTES)
+    if (largest_bytes or 0) > share:
+        source = _deal_out(source, blocks, max(cores, total_bytes // share))
+        blocks = unzip.receive_blocks
+    schema = f"file_path STRING, inner_path STRING, record_no BIGINT, {text_schema(positions)}"
+    rows = source.mapInArrow(lambda batches: unzip.split_fields(blocks(batches), positions), schema)
+    return rows if max_records is None else rows.where(F.col("record_no") <= max_records)
+
+
+def _deal_out(files: DataFrame, cut: Callable, tasks: int) -> DataFrame:
+    schema = to_arrow_schema(StructType.fromDDL(BLOCKS))
+    blocks = files.mapInArrow(lambda batches: unzip.send_blocks(cut(batches), schema), BLOCKS)
     return blocks.repartition(tasks, "file_path", "inner_path", "records_before")
-
-
-def _parse(blocks: DataFrame, fields: Sequence[str]) -> DataFrame:
-    records = blocks.selectExpr("*", "posexplode(records) AS (position, record)")
-    # Surplus fields are ignored anyway, but thousands of them would stop the parser.
-    declared = f"""regexp_extract(record, '^(?:(?:"[^"]*+")*+[^;]*+;?){{{len(fields)}}}', 0)"""
-    text = F.expr(f"if(octet_length(record) < {PARSER_MAX_FIELDS}, record, {declared})")
-    parsed = records.withColumn("fields", F.from_csv(text, text_schema(fields), REGISTRY_DIALECT))
-    return parsed.selectExpr(
-        "file_path", "inner_path", "records_before + position + 1 AS record_no", "fields.*"
-    )

@@ -1,14 +1,13 @@
-"""Plain CSV: the registry's dialect for reading, and a lossless UTF-8 dialect for exports."""
+"""CSV exports in a lossless UTF-8 dialect."""
 
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from firmlake.schemas import text_schema
 from firmlake.sources.tables import measure_write
 from firmlake.workspace import run_together
 
@@ -17,8 +16,6 @@ log = logging.getLogger(__name__)
 # Quotes are doubled and a backslash is ordinary. Unless the last option is given, the parser
 # takes NUL for an escape character and drops it.
 DOUBLED_QUOTES = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
-REGISTRY_DIALECT = {"sep": ";", **DOUBLED_QUOTES}
-REGISTRY_ENCODING = "ISO-8859-1"
 EXPORT_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -32,23 +29,6 @@ EXPORT_DIALECT = {
 EXPORT_ROWS_PER_FILE = 1_000_000
 
 
-def read_registry_csv(
-    spark: SparkSession, path: str, fields: Sequence[str], multi_line: bool = True
-) -> DataFrame:
-    """Registry CSV as text, through Spark's own reader.
-
-    Pass `multi_line=False` when no field holds a line break, so that Spark can split the files.
-    """
-    reader = spark.read.schema(text_schema(fields)).options(**REGISTRY_DIALECT)
-    return reader.csv(path, encoding=REGISTRY_ENCODING, multiLine=multi_line)
-
-
-def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Registry CSV with types inferred from all records; numeric keys lose their leading zeros."""
-    reader = spark.read.options(**REGISTRY_DIALECT)
-    return reader.csv(path, encoding=REGISTRY_ENCODING, multiLine=True, inferSchema=True)
-
-
 def export_csv(df: DataFrame, path: str) -> int:
     """Write `df` as CSV files with a header, replacing an earlier export; returns the rows."""
 

@@ -8,12 +8,11 @@ from __future__ import annotations
 
 import posixpath
 import re
-from collections.abc import Collection
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmlake.errors import MissingInput
@@ -26,15 +25,17 @@ CODE_ARCHIVES = {"sectors": "Cnaes.zip", "cities": "Municipios.zip", "natures":
 
 CSV_PATTERN = r"(?is)\.csv(?!.)"
 BYTES_PER_TASK = 64 << 20
+TASKS_PER_LOT = 1024
 # Spark gives a source of unknown size an estimate of exabytes.
 LARGEST_CREDIBLE_BYTES = 1 << 50
 
 
 @dataclass(frozen=True)
 class Files:
-    """Files chosen from the folder `prefix`, and the number of tasks to read them with.
+    """Files chosen from the folder `prefix`, and the number of tasks to deal them out to.
 
-    `frame` has `file_path`, `inner_path`, `role`, `size`, `error`, and `uri` or `content`.
+    `frame` has `file_path`, `inner_path`, `role`, `size`, `error`, and `uri` or `content`. With
+    `tasks` at 1, the files stay in the tasks that list them.
     """
 
     frame: DataFrame
@@ -60,16 +61,18 @@ class Files:
         paths = [self.prefix + CODE_ARCHIVES[role] for role in roles]
         return replace(self, frame=self.frame.where(F.col("file_path").isin(paths)), tasks=1)
 
-    def numbered(self, shards: Collection[int]) -> Files:
-        """Only the shards whose name ends in one of these numbers, like 'Empresas0.zip'."""
-        number = F.regexp_extract("file_path", r"(\d+)\.[^.]*$", 1)
-        return replace(self, frame=self.frame.where(number.isin(*map(str, shards))))
-
     def spread(self) -> DataFrame:
-        """The files dealt out over their tasks, since one row can be minutes of work."""
+        """The files dealt out over their tasks, largest first, since one can be minutes of work.
+
+        They are ranked in lots, each with tasks of its own, so no task ranks all files.
+        """
         if self.tasks == 1:
             return self.frame
-        return self.frame.repartition(self.tasks, "file_path", "inner_path")
+        lots = -(-self.tasks // TASKS_PER_LOT)
+        lot, width = F.expr(f"pmod(hash(file_path, inner_path), {lots})"), self.tasks // lots
+        by_size = Window.partitionBy(lot).orderBy(F.desc("size"), "file_path", "inner_path")
+        dealt = self.frame.withColumn("_task", lot * width + F.row_number().over(by_size) % width)
+        return dealt.repartitionById(self.tasks, "_task").drop("_task")
 
 
 @dataclass(frozen=True)
@@ -107,7 +110,8 @@ class Folder:
             "CAST(NULL AS STRING) AS uri",
             "content",
         )
-        return cls(listing, _tasks_for(table))
+        # The scan of a table is already split by size, and a shuffle would move every byte.
+        return cls(listing, tasks=1)
 
     def subfolder(self, name: str) -> Folder:
         return replace(self, name=name, prefix=f"{self.prefix}{name}/")

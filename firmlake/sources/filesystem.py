@@ -30,6 +30,12 @@ def modified_at(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getModificationTime()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or under `path`."""
+    system, location = hadoop_path(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The names directly in a folder that match a glob pattern; none if the folder is absent."""
     system, location = hadoop_path(spark, folder)

@@ -10,6 +10,7 @@ LANDED_SCHEMAS = {
     "raw_companies": schemas.RAW_COMPANIES,
     "raw_companies_prior": schemas.RAW_COMPANIES,
     "raw_establishments": schemas.RAW_ESTABLISHMENTS,
+    "raw_establishments_prior": schemas.RAW_ESTABLISHMENTS,
     "raw_sectors": schemas.RAW_CODES,
     "raw_cities": schemas.RAW_CODES,
     "raw_natures": schemas.RAW_CODES,

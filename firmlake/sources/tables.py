@@ -4,12 +4,14 @@ A table is a folder with one partition, `edition=current`. Replacing it is a dyn
 overwrite: Spark writes the new files beside the old ones and swaps the partition only when every
 task has succeeded. A stopped run therefore leaves the old table whole, and a job may read the
 table that it replaces. Each table has one writer at a time.
+
+Small changes lie in layers inside that partition (see `changes`), and go when it is replaced.
 """
 
 import logging
 import re
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from typing import Any
@@ -17,11 +19,13 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from firmlake.operators.joins import split_join
 from firmlake.sources import filesystem
 
 log = logging.getLogger(__name__)
 
 EDITION, CURRENT = "edition", "current"
+LAYER, LAYERS_BY = "layer", "_layers-by-"
 # How Spark names the hidden folder of a write in progress.
 STAGING = ".spark-staging-"
 
@@ -43,6 +47,36 @@ class Written:
         return self.source.sparkSession.read.schema(self.source.schema).parquet(self.path)
 
 
+@dataclass(frozen=True)
+class Layers:
+    """The folder of a table's layers, the columns they are keyed by, and how many there are."""
+
+    path: str
+    key: list[str]
+    count: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, target: str, key: Sequence[str] = ()) -> "Layers":
+        """The layers of `target`; if it has none, where layers by `key` would go."""
+        edition = current_edition(target)
+        for name in filesystem.names_in(spark, edition, f"{LAYERS_BY}*"):
+            if count := len(filesystem.names_in(spark, f"{edition}/{name}", f"{LAYER}=*")):
+                return cls(f"{edition}/{name}", name.removeprefix(LAYERS_BY).split("-"), count)
+        return cls(f"{edition}/{LAYERS_BY}{'-'.join(key)}", list(key), 0)
+
+    def over(self, base: DataFrame) -> DataFrame:
+        """`base` with the rows of each changed key taken from its newest layer."""
+        if not self.count:
+            return base
+        schema = f"{base.schema.toDDL()}, _is_row BOOLEAN, {LAYER} INT"
+        reader = base.sparkSession.read.schema(schema).option("basePath", self.path)
+        layers, key = reader.parquet(f"{self.path}/{LAYER}=*"), F.struct(*self.key).alias("_key")
+        newest = layers.where("NOT _is_row").groupBy(key).agg(F.max(LAYER).alias("_newest"))
+        rows = base.unionByName(layers.where("_is_row"), allowMissingColumns=True)
+        dated = split_join(rows.select("*", key), newest, "_key", "left")
+        return dated.where(f"{LAYER} <=> _newest").select(*base.columns)
+
+
 def measure_write(
     df: DataFrame, save: Callable[[DataFrame], None], **metrics: Column
 ) -> tuple[int, dict[str, Any]]:
@@ -114,7 +148,7 @@ def write_append(df: DataFrame, target: str) -> int:
 def read_table(spark: SparkSession, target: str, schema: str | None = None) -> DataFrame:
     """The rows of the table `target`."""
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(current_edition(target))
+    return Layers.of(spark, target).over(reader.parquet(current_edition(target)))
 
 
 def read_partitions(spark: SparkSession, target: str, schema: str) -> DataFrame:
@@ -122,7 +156,8 @@ def read_partitions(spark: SparkSession, target: str, schema: str) -> DataFrame:
     empty = no_rows(spark, schema)
     if not filesystem.exists(spark, target):
         return empty
-    return spark.read.schema(schema).parquet(target).select(*empty.columns)
+    stored = spark.read.schema(schema).parquet(target).select(*empty.columns)
+    return Layers.of(spark, target).over(stored)
 
 
 def table_exists(spark: SparkSession, target: str) -> bool:

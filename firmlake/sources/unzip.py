@@ -1,7 +1,6 @@
 """The part of reading archives that Spark has no built-in for: inflating them in a task.
 
-Tasks only inflate and cut the text into records; fields are parsed by Spark. Nothing here
-imports the rest of the package, so the module can be shipped to executors by value.
+This module and `records` import nothing else of the package, so they can be shipped by value.
 """
 
 import io
@@ -10,16 +9,17 @@ import re
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import ExitStack
-from itertools import islice
 from typing import BinaryIO
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
+from firmlake.sources.records import Block, read_blocks
+
 CHUNK_BYTES = 1 << 20
-BLOCK_RECORDS = 4096
 
 # What the standard library raises on bytes that are no sound ZIP.
 DAMAGE = (
@@ -34,9 +34,6 @@ DAMAGE = (
     ValueError,
 )
 
-# A line whose last field opens a quote and does not close it.
-ENDS_INSIDE_QUOTES = re.compile(r'(?:(?:"[^"]*+")*+(?!")[^;]*+;)*+(?:"[^"]*+")*+"[^"]*+\Z')
-
 
 class StorageFailure(Exception):
     """The storage failed, not the archive: the task must be retried, not the file condemned."""
@@ -102,19 +99,6 @@ def open_text(source: dict, stack: ExitStack, zipped: bool) -> BinaryIO:
     return stack.enter_context(archive.open(archive.infolist()[0]))
 
 
-def split_records(stream: BinaryIO) -> Iterator[str]:
-    """The non-empty records of Latin-1 CSV; a line break inside quotes ends none."""
-    lines = io.TextIOWrapper(io.BufferedReader(stream, CHUNK_BYTES), "latin-1", newline="\n")
-    for record in lines:
-        if record.count('"') % 2 and ENDS_INSIDE_QUOTES.match(record):
-            for line in lines:
-                record += line
-                if not ENDS_INSIDE_QUOTES.match('"' + line):
-                    break
-        if record := record.removesuffix("\n").removesuffix("\r"):
-            yield record
-
-
 def list_members(batches: Iterator[pa.RecordBatch], pattern: str) -> Iterator[pa.RecordBatch]:
     """Replace each bundle by its members whose name matches `pattern`."""
     for batch in batches:
@@ -140,24 +124,48 @@ def verify(
 
 
 def cut_blocks(
-    batches: Iterator[pa.RecordBatch], schema: pa.Schema, zipped: bool, max_records: int | None
-) -> Iterator[pa.RecordBatch]:
-    """Stream each source as blocks of whole records, with the number of records before each."""
+    batches: Iterator[pa.RecordBatch], zipped: bool, max_records: int | None
+) -> Iterator[tuple[dict, Block]]:
+    """Stream each source as blocks, each with its file and the number of records before it."""
     for source in _rows(batches):
         with ExitStack() as stack:
-            records = islice(split_records(open_text(source, stack, zipped)), max_records)
-            before = 0
-            while block := list(islice(records, BLOCK_RECORDS)):
-                row = {**source, "records_before": before, "records": block}
-                yield pa.RecordBatch.from_pylist([row], schema)
+            origin, before = {name: source[name] for name in ("file_path", "inner_path")}, 0
+            for block in read_blocks(open_text(source, stack, zipped)):
+                yield {**origin, "records_before": before}, block
                 before += len(block)
+                if max_records is not None and before >= max_records:
+                    break
+
+
+def send_blocks(
+    blocks: Iterable[tuple[dict, Block]], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    for origin, block in blocks:
+        yield pa.RecordBatch.from_pylist([{**origin, "text": block.text}], schema)
+
+
+def receive_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Block]]:
+    return ((row, Block(row["text"])) for row in _rows(batches))
+
+
+def split_fields(
+    blocks: Iterable[tuple[dict, Block]], positions: Mapping[str, int]
+) -> Iterator[pa.RecordBatch]:
+    """The origin, the number and the named fields of every record."""
+    for origin, block in blocks:
+        columns = {
+            name: pa.repeat(pa.scalar(origin[name], pa.string()), len(block))
+            for name in ("file_path", "inner_path")
+        }
+        columns["record_no"] = origin["records_before"] + 1 + np.arange(len(block))
+        yield pa.record_batch(columns | {name: block.field(at) for name, at in positions.items()})
 
 
 def _measure(source: dict, count_records: bool) -> dict:
     with ExitStack() as stack:
         text = open_text(source, stack, zipped=True)
         if count_records:
-            return {"records": sum(1 for _ in split_records(text))}
+            return {"records": sum(map(len, read_blocks(text)))}
         return {"text_bytes": sum(map(len, iter(lambda: text.read(CHUNK_BYTES), b"")))}
 
 

@@ -1,18 +1,21 @@
 """Accounts and their traffic, kept right while requests arrive late, twice or out of order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firmlake import functions as fn
+from firmlake.jobs.accounts import require_no_leftovers
 from firmlake.operators.accounts import MOMENT, REQUEST_ORDER, VALID_SIGNUP, one_per_email
-from firmlake.operators.joins import lookup_join
-from firmlake.sources.buckets import BucketedTable
+from firmlake.operators.joins import split_join
+from firmlake.sources import changes
+from firmlake.sources.tables import read_table, table_exists, write_replace
 from firmlake.streaming.batches import add_to_totals, drop_copies, start
+from firmlake.workspace import measured
 
 STREAMED_ACCOUNTS = (
-    "email STRING, nome_completo STRING, hashed_password STRING, is_active BOOLEAN, "
-    "request_id BIGINT"
+    "digest STRING, email STRING, nome_completo STRING, hashed_password STRING, "
+    "is_active BOOLEAN, request_id BIGINT"
 )
 HOURLY_REQUESTS = "hora TIMESTAMP_NTZ, kind STRING, qtd BIGINT, sem_conta BIGINT"
 
@@ -21,28 +24,35 @@ EMAIL_DIGEST = "sha2(email, 256)"
 
 
 def keep_accounts(
-    requests: DataFrame,
-    accounts: DataFrame,
-    target: str,
-    checkpoint: str,
-    every: str | None = None,
-    buckets: int | None = None,
+    requests: DataFrame, accounts: DataFrame, target: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep `target`, which starts as `accounts`, as if requests had arrived in time order.
 
     Beside it lies a table of the events that can still matter. Each batch is merged into that,
-    and the accounts of the buckets it touched are derived afresh.
+    and only the accounts that it names are derived afresh and written. An erased account leaves
+    the table at once, and its files when the layers are next folded in or by `purge_erased`.
     """
-    events = BucketedTable.ensure(f"{target}_events", "digest", _opening_events(accounts), buckets)
-    table = BucketedTable.ensure(target, EMAIL_DIGEST, _accounts(events.read()), events.buckets)
+    spark, events = accounts.sparkSession, _events_of(target)
+    if not table_exists(spark, events):
+        write_replace(_opening_events(accounts), events)
+    if not table_exists(spark, target):
+        write_replace(_accounts(read_table(spark, events)), target)
 
     def handle(batch: DataFrame, _: int) -> None:
-        if touched := events.merge(batch, _compact):
-            table.rewrite(_accounts(events.read(touched)), touched)
+        with measured(batch.select("digest").distinct()) as named:
+            changes.merge(batch, named, events, _compact)
+            changes.replace_keys(_accounts(changes.rows_of(named, events)), named, target)
 
     return start(_request_events(requests), handle, checkpoint, every)
 
 
+def purge_erased(spark: SparkSession, target: str) -> None:
+    """Rid the files of `keep_accounts` of erased accounts now. The stream must not be running."""
+    for table in (_events_of(target), target):
+        changes.compact(spark, table)
+    require_no_leftovers(spark, _events_of(target), target)
+
+
 def keep_hourly_requests(
     requests: DataFrame, accounts: DataFrame, target: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
@@ -65,6 +75,10 @@ def keep_hourly_requests(
     return start(drop_copies(hourly, ["request_id"]), handle, checkpoint, every)
 
 
+def _events_of(target: str) -> str:
+    return f"{target}_events"
+
+
 def _opening_events(accounts: DataFrame) -> DataFrame:
     """Stored accounts as sign-ups without a time, which sort before every request."""
     return one_per_email(accounts, "nome_completo", "hashed_password", "is_active").selectExpr(
@@ -93,7 +107,7 @@ def _compact(events: DataFrame) -> DataFrame:
     erasures = events.where("signup IS NULL")
     erased = erasures.groupBy("digest").agg(F.expr(f"max({MOMENT}) AS erased"))
     return (
-        lookup_join(events, erased, "digest", "left")
+        split_join(events, erased, "digest", "left")
         .where(f"erased IS NULL OR {MOMENT} >= erased")
         .drop("erased")
         .distinct()
@@ -103,4 +117,5 @@ def _compact(events: DataFrame) -> DataFrame:
 def _accounts(compacted: DataFrame) -> DataFrame:
     """The first remaining sign-up of each e-mail."""
     first = F.expr(f"min_by(struct(signup.*, request_id), {MOMENT}) AS first")
-    return compacted.where("signup IS NOT NULL").groupBy("digest").agg(first).select("first.*")
+    signups = compacted.where("signup IS NOT NULL")
+    return signups.groupBy("digest").agg(first).select("digest", "first.*")

@@ -8,12 +8,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firmlake.errors import JobStopped
+from firmlake.session import scoped_settings
 from firmlake.sources.tables import read_table, table_exists, write_replace
 
 log = logging.getLogger(__name__)
 
 BATCH = "batch"
 
+# The streams that drop repeated records keep every record's id, too much for the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start(
     stream: DataFrame,
@@ -27,13 +36,14 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    return writer.trigger(**trigger).start()
+    with scoped_settings(stream.sparkSession, STATE_ON_DISK):
+        return writer.trigger(**trigger).start()
 
 
 def drop_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first row of each key, however late its exact copies come.
 
-    There is no watermark, so the state holds every key; use the RocksDB state store at scale.
+    There is no watermark, so the state holds every key, and `start` keeps it in RocksDB.
     Spark shuffles all copies of a key to one task, so each task first folds the ones it has.
     """
 

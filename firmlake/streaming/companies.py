@@ -8,13 +8,13 @@ from firmlake import schemas
 from firmlake.operators.cleaning import clean_companies
 from firmlake.operators.companies import POSITION, keep_last, latest_companies
 from firmlake.operators.gold import KEY
-from firmlake.sources import filesystem
+from firmlake.sources import changes, filesystem
 from firmlake.sources.archives import check_archives, failures_of
-from firmlake.sources.buckets import BucketedTable
 from firmlake.sources.downloads import Folder, listing_of_scan
 from firmlake.sources.landed import file_stream_options
-from firmlake.sources.tables import write_partition
+from firmlake.sources.tables import table_exists, write_partition, write_replace
 from firmlake.streaming.batches import BATCH, start
+from firmlake.workspace import measured
 
 ARRIVED_COMPANIES = f"file_path STRING, record_no BIGINT, {schemas.COMPANIES}"
 UPSERTED_COMPANIES = f"{schemas.COMPANIES}, shard INT, record_no BIGINT, origem STRING"
@@ -42,7 +42,7 @@ def load_arriving_archives(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         archives = check_archives(Folder.from_table(batch).subfolder(month).archives("companies"))
-        records = archives.records(schemas.COMPANY_FIELDS)
+        records = archives.records(schemas.COMPANY_FIELDS_IN_USE)
         companies = clean_companies(records, "file_path", "record_no")
         write_partition(companies, target, BATCH, batch_id, keep_if_empty=True)
         if archives.failed:
@@ -61,18 +61,22 @@ def upsert_companies(
     target: str,
     checkpoint: str,
     every: str | None = None,
-    buckets: int | None = None,
 ) -> StreamingQuery:
     """Keep each key's latest record in `target`, which starts as the prior month.
 
     A record's month and position decide, not its arrival, so repeats and order change nothing.
     """
     values = (*schemas.COMPANY_VALUES, *POSITION)
-    prior = latest_companies(raw_prior, values).withColumn("origem", F.lit(prior_month))
-    table = BucketedTable.ensure(target, KEY, prior, buckets)
+    if not table_exists(raw_prior.sparkSession, target):
+        prior = latest_companies(raw_prior, values).withColumn("origem", F.lit(prior_month))
+        write_replace(prior, target)
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return keep_last(rows, ("origem", *POSITION), (*values, "origem"))
 
     def handle(batch: DataFrame, _: int) -> None:
-        table.merge(batch, lambda rows: keep_last(rows, ("origem", *POSITION), (*values, "origem")))
+        with measured(batch.select(KEY).dropna().distinct()) as keys:
+            changes.merge(batch, keys, target, latest)
 
     arriving = clean_companies(raw_stream, *POSITION).withColumn("origem", F.lit(month))
     return start(arriving, handle, checkpoint, every)

@@ -1,7 +1,8 @@
 """Gold and its figures, kept current while establishment records arrive.
 
-Companies are joined per micro-batch rather than by a stream-static join, which would send all
-arriving branches of a large company to one task.
+Companies are cleaned and stored once, when a stream starts. They are joined per micro-batch rather
+than by a stream-static join, which would send all arriving branches of a large company to one task,
+and only those that the batch names are shuffled.
 """
 
 from pyspark.sql import DataFrame
@@ -12,11 +13,13 @@ from firmlake.operators.board import summed_weights, with_mean
 from firmlake.operators.cleaning import clean_establishments, positive_capital
 from firmlake.operators.codes import enrich_city
 from firmlake.operators.companies import POSITION
-from firmlake.operators.gold import KEY, join_establishments, weighted_gold
-from firmlake.operators.keyed import erase_by_key
+from firmlake.operators.gold import COMPANY_SIDE, KEY, company_weights
+from firmlake.operators.joins import split_join
+from firmlake.operators.keyed import lookup_by_key
+from firmlake.schemas import ESTABLISHMENT_VALUES
 from firmlake.sources.tables import write_partition
 from firmlake.streaming.batches import BATCH, add_to_totals, drop_copies, start
-from firmlake.workspace import run_together
+from firmlake.workspace import measured, run_together, stage
 
 CITY_FIGURES = (
     "cidade STRING, qtd BIGINT, capital_total DECIMAL(38,2), capital_medio DOUBLE, "
@@ -38,16 +41,23 @@ def append_to_gold(
     every: str | None = None,
 ) -> StreamingQuery:
     """Append each arriving establishment to gold, and set aside those without a company."""
+    prepared = stage(companies.select(*COMPANY_SIDE)).frame
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         def store(rows: DataFrame, table: str) -> None:
             write_partition(rows, table, BATCH, batch_id, keep_if_empty=True)
 
+        with measured(batch.select(KEY).distinct()) as keys:
+            named = lookup_by_key(prepared, keys, KEY).withColumn("found", F.lit(True))
+            paired = stage(split_join(batch, named, KEY, "left"))
+        matches = paired.frame.where("found").select(*COMPANY_SIDE, *ESTABLISHMENT_VALUES)
+        orphans = paired.frame.where("found IS NULL").select(*batch.columns)
         run_together(
             batch.sparkSession,
-            lambda: store(join_establishments(companies, batch), target),
-            lambda: store(erase_by_key(batch, companies, KEY), orphans_of(target)),
+            lambda: store(matches, target),
+            lambda: store(orphans, orphans_of(target)),
         )
+        paired.discard()
 
     return start(clean_establishments(raw_stream), handle, checkpoint, every)
 
@@ -61,15 +71,17 @@ def keep_city_figures(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep each city's rows, capital and latest opening current in `target`."""
+    weights = stage(company_weights(positive_capital(companies))).frame
 
     def add_up(figures: DataFrame) -> DataFrame:
         latest = F.expr("max(ultima_abertura) AS ultima_abertura")
         return with_mean(figures.groupBy("cidade").agg(*summed_weights(), latest))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = enrich_city(weighted_gold(positive_capital(companies), batch), cities)
-        named = rows.where("cidade IS NOT NULL").selectExpr("*", "data_abertura AS ultima_abertura")
-        add_to_totals(add_up(named), batch_id, target, add_up)
+        with measured(batch.select(KEY).distinct()) as keys:
+            rows = enrich_city(split_join(batch, lookup_by_key(weights, keys, KEY), KEY), cities)
+            dated = rows.withColumnRenamed("data_abertura", "ultima_abertura")
+            add_to_totals(add_up(dated.where("cidade IS NOT NULL")), batch_id, target, add_up)
 
     return start(clean_establishments(raw_stream).drop("cnae_fiscal"), handle, checkpoint, every)
 

@@ -2,12 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firmlake.session import runs_locally, scoped_settings
 from firmlake.sources import filesystem
@@ -69,6 +71,19 @@ def discard(*tables: Staged) -> None:
         table.discard()
 
 
+@contextmanager
+def measured(df: DataFrame) -> Iterator[DataFrame]:
+    """A flat `df`, staged for the block, and marked for broadcast if its counted bytes allow it."""
+    texts = [f"zeroifnull(octet_length({name}))" for name, kind in df.dtypes if kind == "string"]
+    row_bytes = " + ".join([f"{16 * len(df.columns)}L", *texts])
+    staged = stage(df, size=F.expr(f"zeroifnull(sum({row_bytes}))"))
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    try:
+        yield F.broadcast(staged.frame) if staged.metrics["size"] <= limit else staged.frame
+    finally:
+        staged.discard()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that small ones do not idle the cluster."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

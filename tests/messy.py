@@ -188,6 +188,13 @@ def write_messy_tables(folder, seed: int = 1) -> str:
         "account_requests": request_rows(rng, 400),
         "snapshot_files": file_rows(download_files(rng)),
     }
+    branches = tables["raw_establishments"]
+    unchanged = [{**row, "shard": row["shard"] + 10} for row in branches[:1200]]
+    tables["raw_establishments_prior"] = establishment_rows(rng, 600) + unchanged
+    for row in branches + tables["raw_establishments_prior"]:
+        own = random.Random(row["record_no"])
+        row["cnpj_ordem"] = own.choice([None, "0000", "1", "0001", "1 ", str(own.randrange(300))])
+        row["logradouro"] = own.choice([None, " rua a", "RUA A", "Rua B"])
     for table, rows in tables.items():
         for part in range(3):
             write_table(folder, table, rows[part::3], f"part-{part}")

@@ -89,6 +89,10 @@ def write_files(root, files: dict[str, bytes]) -> str:
     return str(root)
 
 
+def data_files(table) -> set[Path]:
+    return set(Path(table).rglob("*.parquet"))
+
+
 @contextmanager
 def settings(spark, changes: dict[str, str]):
     before = {key: spark.conf.get(key, None) for key in changes}

@@ -1,25 +1,29 @@
 """Account upkeep. All e-mails and password hashes are made up for the tests."""
 
+import shutil
 from datetime import datetime
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from firmlake import schemas
+from firmlake.errors import IncompleteErasure
 from firmlake.jobs import accounts as jobs
 from firmlake.operators import keyed
 from firmlake.operators.accounts import login_accounts
 from firmlake.plans import accounts
-from firmlake.sources.tables import read_table
+from firmlake.sources.tables import read_table, write_replace
 from tests.by_hand import apply_requests
 from tests.support import assert_same_rows, read_rows
 
 PROFILE = ("nome_completo", "email", "hashed_password", "is_active")
 
 
-def requests(spark, *kinds_and_emails):
+def requests(spark, *kinds_and_emails, first: int = 0):
     moment = datetime(2026, 2, 1)
-    rows = [(n, moment, moment, *pair, None, "$mock$") for n, pair in enumerate(kinds_and_emails)]
+    numbered = enumerate(kinds_and_emails, first)
+    rows = [(number, moment, moment, *pair, None, "$mock$") for number, pair in numbered]
     return spark.createDataFrame(rows, schemas.ACCOUNT_REQUESTS)
 
 
@@ -46,8 +50,34 @@ def test_register_accounts_and_replay_the_batch(spark, data_dir, tmp_path):
     refused = [(request,) for request, outcome in outcomes.items() if outcome[2] != "created"]
     assert_same_rows(read_table(spark, f"{target}_rejected").select("request_id"), refused)
 
+    rejects = read_table(spark, f"{target}_rejected").collect()
     again = accounts.register_accounts(spark, data_dir, target)
     assert_same_rows(again, [(*row[:-1], False) for row in rows])
+    assert_same_rows(read_table(spark, f"{target}_rejected"), rejects)
+
+
+def test_a_batch_that_was_stopped_after_appending_decides_alike(spark, tmp_path, monkeypatch):
+    target, rejected = str(tmp_path / "accounts"), str(tmp_path / "rejected")
+    batch = requests(spark, *[("signup", f"{name}@example.com") for name in "aab"])
+    append = jobs.write_append
+
+    def append_some_and_stop(rows, table):
+        append(rows.where("email = 'a@example.com'"), table)
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(jobs, "write_append", append_some_and_stop)
+        jobs.register(batch, target, rejected)
+    assert jobs.register(batch, target, rejected) == jobs.Registration(2, 1, 1)
+    late = requests(spark, ("signup", "b@example.com"), first=9)
+    jobs.register(batch.union(late), target, rejected)
+
+    stored = read_table(spark, target).collect()
+    assert sorted(row.email[0] for row in stored) == ["a", "b"] and stored[0].id != stored[1].id
+    assert_same_rows(
+        read_table(spark, rejected).select("request_id", "motivo", "aceito_id"),
+        [(1, "duplicate_in_batch", 0), (9, "already_registered", None)],
+    )
 
 
 def test_replay_equals_applying_requests_one_by_one(spark, as_if_large, data_dir, tmp_path):
@@ -74,14 +104,46 @@ def test_an_erased_id_is_not_given_out_again(spark, tmp_path):
     erasures = requests(spark, *[("erase", email) for email in ("a@example.com", "unknown", None)])
     assert jobs.register(signup, target, rejected).accepted == 1
     assert (jobs.erase(erasures, target), jobs.erase(erasures, target)) == (1, 0)
-    jobs.register(signup, target, rejected)
+    assert jobs.register(signup, target, rejected).accepted == 0
+    jobs.register(requests(spark, ("signup", "a@example.com"), first=1), target, rejected)
     assert_same_rows(read_table(spark, target).select("id"), [(2,)])
 
 
-def test_erasure_points_out_what_a_killed_run_left(spark, tmp_path, caplog):
-    (tmp_path / ".spark-staging-killed").mkdir()
-    jobs.erase(requests(spark, ("erase", "a@example.com")), str(tmp_path))
-    assert ".spark-staging-killed" in caplog.text
+def test_erasure_reports_no_success_while_a_killed_run_s_copy_is_readable(spark, tmp_path):
+    target, erasure = str(tmp_path / "accounts"), requests(spark, ("erase", "a@example.com"))
+    jobs.register(requests(spark, ("signup", "a@example.com")), target, f"{target}_rejected")
+    leftover = tmp_path / "accounts/.spark-staging-killed"
+    read_table(spark, target).write.parquet(str(leftover / "edition=current"))
+    for _ in range(2):
+        with pytest.raises(IncompleteErasure, match=leftover.name):
+            jobs.erase(erasure, target)
+    assert read_table(spark, target).isEmpty()
+    shutil.rmtree(leftover)
+    assert jobs.erase(erasure, target) == 0
+
+
+def test_the_audit_names_every_broken_rule(spark, tmp_path, caplog):
+    rows = [
+        (1, "", "a@example.com", "$mock$", True),
+        (2, None, "a@example.com", None, False),
+        (3, "Ana", " A@example.com ", "", None),
+        (4, "Ana", "a@example.com\t", "", None),
+        *[(number, "Ana", None, "", True) for number in (5, 6)],
+        (7, "Ana", "É", "", True),
+        (8, "Ana", "é", "", True),
+    ]
+    write_replace(spark.createDataFrame(rows, schemas.ACCOUNTS), str(tmp_path))
+    assert_same_rows(
+        jobs.audit_accounts(spark, str(tmp_path)).drop("email"),
+        [
+            (1, 1, 1, False, "email_repeated"),
+            (2, 1, 1, False, "email_repeated,password_null,name_null"),
+            (3, 0, 2, True, None),
+            *[(number, 0, 0, False, "email_null") for number in (5, 6)],
+            *[(number, 0, 0, True, None) for number in (4, 7, 8)],
+        ],
+    )
+    assert "email_repeated: 2 accounts" in caplog.text
 
 
 def test_a_login_finds_one_account_even_if_its_email_is_stored_twice(spark):

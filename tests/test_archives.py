@@ -3,6 +3,7 @@
 import io
 import random
 from contextlib import ExitStack
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given
@@ -13,11 +14,12 @@ from pyspark.sql import functions as F
 from firmlake.errors import MissingInput
 from firmlake.jobs import ingest
 from firmlake.operators.audits import infer_field_types
-from firmlake.operators.cleaning import project_layout
 from firmlake.plans import loading
+from firmlake.schemas import project_layout
 from firmlake.sources import archives, unzip
-from firmlake.sources.csv import export_csv, read_export, read_inferred_csv, read_registry_csv
+from firmlake.sources.csv import export_csv, read_export
 from firmlake.sources.downloads import CSV_PATTERN, Files, Folder, discover_archives
+from firmlake.sources.records import read_blocks
 from firmlake.sources.tables import read_table
 from tests import by_hand
 from tests.support import assert_same_rows, registry_csv, write_files, zipped
@@ -30,18 +32,42 @@ def odd_field(rng: random.Random) -> str:
     return "".join(rng.choices(PIECES, k=rng.choice([0, 1, 2, 5])))
 
 
-@hypothesis_settings(database=None, derandomize=True)
+def split(text: bytes, width: int = 3, block_bytes: int = 7) -> list[tuple]:
+    with patch("firmlake.sources.records.BLOCK_BYTES", block_bytes):
+        blocks = list(read_blocks(io.BytesIO(text)))
+    columns = ([block.field(at).to_pylist() for at in range(width)] for block in blocks)
+    return [record for fields in columns for record in zip(*fields)]
+
+
+@hypothesis_settings(database=None, derandomize=True, deadline=None)
 @given(
     st.lists(st.lists(st.text('a";\n\r\\', max_size=4), min_size=1, max_size=3), max_size=5),
     st.sampled_from(["\n", "\r\n", "\n\n"]),
 )
 def test_records_are_cut_only_outside_quotes(records, line_end):
-    expected = [registry_csv([record], "").decode() for record in records]
-    assert list(unzip.split_records(io.BytesIO(registry_csv(records, line_end)))) == expected
+    text = registry_csv(records, line_end)
+    assert split(text) == by_hand.csv_records(text, 3)
+
+
+@hypothesis_settings(database=None, derandomize=True, deadline=None, max_examples=500)
+@given(st.text('a";\n', max_size=30), st.integers(1, 40))
+def test_malformed_quoting_gives_the_records_of_the_csv_module(text, block_bytes):
+    def without_quotes(records):
+        return [[(field or "").replace('"', "") for field in record] for record in records]
+
+    expected = by_hand.csv_records(text.encode(), 3)
+    assert without_quotes(split(text.encode(), 3, block_bytes)) == without_quotes(expected)
+
 
+def test_a_stray_quote_neither_swallows_nor_splits_a_record():
+    assert split(b'1;12" DISC\n2;B\n', 2) == [("1", '12" DISC'), ("2", "B")]
+    assert split(b'1;TUBO 1/2" LTDA;"a\nb";5,00', 4) == [("1", 'TUBO 1/2" LTDA', "a\nb", "5,00")]
 
-def test_a_stray_quote_swallows_no_other_record():
-    assert list(unzip.split_records(io.BytesIO(b'1;12" DISC\n2;B\n'))) == ['1;12" DISC', "2;B"]
+
+def test_an_unclosed_quote_cannot_gather_a_whole_file(monkeypatch):
+    monkeypatch.setattr("firmlake.sources.records.MAX_RECORD_BYTES", 1000)
+    with pytest.raises(ValueError, match="a record is longer"):
+        split(b'1;"open\n' + b"2;b\n" * 1000)
 
 
 def test_any_damage_is_recognised_as_such():
@@ -70,13 +96,14 @@ def test_odd_fields_are_read_like_the_csv_module_reads_them(spark, tmp_path):
     expected = [(n, *fields) for n, fields in enumerate(by_hand.csv_records(text, 3), 1)]
     for records in (
         archives.read_zip_csv(folder.file("a.zip"), FIELDS),
-        archives.read_plain_csv(folder.matching(CSV_PATTERN), FIELDS),
+        archives.read_registry_csv(folder.matching(CSV_PATTERN), FIELDS),
     ):
         assert_same_rows(records.select("record_no", *FIELDS), expected)
 
 
 def test_one_large_archive_is_parsed_by_many_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(archives, "TASK_TEXT_BYTES", 100_000)
+    monkeypatch.setattr("firmlake.sources.records.BLOCK_BYTES", 80_000)
     text = registry_csv([(str(n), "two\nlines") for n in range(1, 100_001)])
     path = write_files(tmp_path, {"a.zip": zipped({"a": text})}) + "/a.zip"
     records = archives.read_zip_csv(Files.at(spark, path), FIELDS)
@@ -111,7 +138,7 @@ def test_bundles_in_a_real_folder(spark, messy_dir, tmp_path):
 def test_very_long_fields_and_records(spark, tmp_path):
     records = [("1", '"long"\n' * 400_000, "3"), ("1", "2", *["3"] * 50_000), ("4", "5", "6")]
     folder = Folder.at(spark, write_files(tmp_path, {"a.csv": registry_csv(records)}))
-    read = archives.read_plain_csv(folder.file("a.csv"), FIELDS).select(*FIELDS)
+    read = archives.read_registry_csv(folder.file("a.csv"), FIELDS).select(*FIELDS)
     assert_same_rows(read, [record[:3] for record in records])
 
 
@@ -135,13 +162,20 @@ def test_nested_archives_give_their_first_records_in_file_order(spark, tmp_path)
         Files.at(spark, f"{path}/other.zip")
 
 
-def test_spark_s_own_reader_in_the_registry_dialect(spark, tmp_path):
+def test_only_the_wanted_fields_are_produced(spark, tmp_path):
     records = [("0191", 'São; "J"\nfim\\', "1000,00"), ("0272", None, "5,00")]
-    path = write_files(tmp_path, {"a.csv": registry_csv(records, "\n")})
-    assert_same_rows(read_registry_csv(spark, path, FIELDS), records)
-    inferred = project_layout(read_inferred_csv(spark, path), {0: "key", 2: "capital"})
-    assert inferred.columns == ["key", "capital"]
-    assert_same_rows(inferred, [(191, "1000,00"), (272, "5,00")])
+    folder = Folder.at(spark, write_files(tmp_path, {"a.csv": registry_csv(records, "\n")}))
+    read = archives.read_registry_csv(folder.file("a.csv"), project_layout(FIELDS, "a", "c"))
+    assert read.columns[2:] == ["record_no", "a", "c"]
+    assert_same_rows(read.select("a", "c"), [("0191", "1000,00"), ("0272", "5,00")])
+
+
+def test_large_files_go_to_different_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    files = {f"{n}.csv": b"x" * (5000 if n < cores else 5) for n in range(5 * cores)}
+    dealt = Folder.at(spark, write_files(tmp_path, files)).matching(CSV_PATTERN).spread()
+    tasks = dealt.select("size", F.spark_partition_id()).collect()
+    assert len({task for size, task in tasks if size == 5000}) == cores
 
 
 def test_a_type_must_hold_every_value(spark):
@@ -159,6 +193,11 @@ def test_a_type_must_hold_every_value(spark):
     )
 
 
+def test_numbers_beyond_a_double_stay_distinct(spark):
+    records = spark.createDataFrame([(str(2**63 + n),) for n in range(3)], "a STRING")
+    assert_same_rows(infer_field_types(records, ["a"]), [(0, "number", 3, 3)])
+
+
 def test_an_export_comes_back_unchanged_and_replaces_the_last(spark, tmp_path):
     rng = random.Random(4)
     rows = [(rng.choice([None, odd_field(rng)]), n, odd_field(rng) + "😀") for n in range(3000)]

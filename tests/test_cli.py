@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from firmlake import cli
-from firmlake.jobs.board import serve_lake_board
+from firmlake.jobs.board import serve_lake_board, serve_stored_board
 from firmlake.jobs.medallion import Lake
 from firmlake.operators.board import Segment
 from tests.support import assert_same_rows, registry_csv, write_files, zipped
@@ -86,13 +86,12 @@ def test_the_whole_market(spark, lake):
     assert_same_rows(serve_lake_board(spark, lake), rows)
 
 
-def test_filters_and_the_optional_cap(spark, lake, caplog):
+def test_filters(spark, lake, caplog):
     def count(**choice) -> list[tuple]:
         return panel(serve_lake_board(spark, lake, **choice).collect(), "kpis", "qtd")
 
     assert count(city="D'OESTE") == [(1,)]
     assert count(city="BOM JESUS") == [(2,)]
-    assert count(city="BOM JESUS", max_rows=1) == [(1,)]
     assert count(sector="Bancos", city="' OR ''='") == []
     assert "try other filters" in caplog.text
 
@@ -100,10 +99,17 @@ def test_filters_and_the_optional_cap(spark, lake, caplog):
 def test_a_chosen_city_reaches_the_scan_of_gold(spark, lake, capsys):
     tables = Lake(spark, lake)
     code_lists = tables.silver("sectors"), tables.silver("cities")
-    Segment(city="BOM JESUS").narrow(tables.gold(), *code_lists).explain("formatted")
+    tables.gold().where(Segment(city="BOM JESUS").by_codes(*code_lists)).explain("formatted")
     assert "PushedFilters: [In(cod_municipio, [1001,1002])]" in capsys.readouterr().out
 
 
+def test_the_board_is_served_from_the_published_tables_alone(spark, snapshot, lake, tmp_path):
+    assert cli.main(["job", "publish_board_tables", snapshot, str(tmp_path)]) == 0
+    for city in ("Todas", "D'OESTE"):
+        served = serve_stored_board(spark, str(tmp_path), city=city).collect()
+        assert served and served == serve_lake_board(spark, lake, city=city).collect()
+
+
 def test_land_then_query_and_export(spark, snapshot, tmp_path, capsys):
     landed = str(tmp_path / "landed")
     assert cli.main(["job", "land_snapshot", snapshot, landed]) == 0
@@ -121,5 +127,5 @@ def test_land_then_query_and_export(spark, snapshot, tmp_path, capsys):
 
 def test_a_stopped_job_fails_the_command(spark, tmp_path, capsys):
     arguments = ["job", "build_gold", str(tmp_path / "absent"), str(tmp_path / "gold")]
-    assert cli.main([*arguments, "--shards", "0", "1"]) == 1
+    assert cli.main(arguments) == 1
     assert "there is no folder" in capsys.readouterr().err

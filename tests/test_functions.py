@@ -3,7 +3,6 @@ from datetime import date, datetime
 from decimal import Decimal
 from fractions import Fraction
 
-import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
@@ -81,9 +80,24 @@ def test_keys(spark):
 def test_strict_integers(spark):
     texts = [" +12\t", "2603.0", "2147483648", "", None]
     assert apply(spark, fn.strict_int_or_null, texts) == [12, None, None, None, None]
-    assert apply(spark, fn.strict_int, ["-7", None]) == [-7, None]
-    with pytest.raises(Exception, match="not an integer: 2603.0"):
-        apply(spark, fn.strict_int, ["2603.0"])
+
+
+def test_numbers_of_one_value_have_one_spelling(spark):
+    values = [
+        ["1.50", " +15e-1\t", "001.5", ".15E1"],
+        ["-1.5"],
+        ["150", "1.5e2", "150."],
+        ["0", "-0.0", "0e99"],
+        ["9223372036854775808"],
+        ["9223372036854775809", "9.223372036854775809e18"],
+        ["1e400"],
+        ["1e" + "9" * 50],
+    ]
+    spellings = iter(apply(spark, fn.canonical_number, [text for same in values for text in same]))
+    groups = [{next(spellings) for _ in same} for same in values]
+    assert all(len(group) == 1 for group in groups)
+    assert len(set().union(*groups) - {None}) == len(values)
+    assert apply(spark, fn.canonical_number, ["1,5", "inf", None]) == [None] * 3
 
 
 def test_an_edge_belongs_to_the_lower_band(spark):

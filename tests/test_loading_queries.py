@@ -2,12 +2,14 @@
 
 import re
 from collections import defaultdict
+from decimal import Decimal
 
-from firmlake.plans import loading, streams
+from firmlake.plans import loading, market, market_sql, streams
+from firmlake.schemas import LAYOUTS
 from firmlake.sources.landed import read_landed
 from tests import by_hand
 from tests.by_hand import Download
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, run_duckdb, write_table
 
 
 def test_land_company_records(spark, data_dir):
@@ -144,13 +146,22 @@ def test_infer_csv_types(spark, data_dir):
         if values and all(re.fullmatch(r"[+-]?\d{1,18}", value) for value in values):
             kind, read = "integer", int
         elif values and all(by_hand.NUMBER.fullmatch(value) for value in values):
-            kind, read = "number", float
+            kind, read = "number", Decimal
         else:
             kind, read = "text", str
         expected.append((field, kind, len(values), len(set(map(read, values)))))
     assert_same_rows(loading.infer_csv_types(spark, data_dir), expected)
 
 
+def test_serve_board_from_gold(spark, data_dir, tmp_path):
+    for role, fields in LAYOUTS.items():
+        records = Download(data_dir).records(role)
+        write_table(tmp_path, f"raw_{role}", [dict(zip(fields, record)) for record in records])
+    with_market = "chosen AS (SELECT 'all' AS selecao, * FROM board UNION ALL"
+    _, expected = run_duckdb(tmp_path, market_sql.MARKET_BOARD.replace("chosen AS (", with_market))
+    assert_same_rows(market.serve_board_from_gold(spark, data_dir), expected)
+
+
 def test_head_sample(spark, data_dir):
     expected = [row for row in Download(data_dir).landed("companies") if row[1] <= 7]
     assert_same_rows(loading.head_sample(spark, data_dir, records=7), expected)

@@ -8,18 +8,33 @@ from pyspark.sql import functions as F
 
 from firmlake.operators import board, joins, leaders, ordering
 from firmlake.plans import capital, market
+from firmlake.sources.csv import export_csv
 from firmlake.sources.tables import no_rows
-from tests.support import assert_same_rows
+from firmlake.workspace import measured
+from tests.support import assert_same_rows, settings
 
 ROWS = 60_000
+# Sizes at which Spark splits a partition, scaled down to these inputs.
+SMALL_PARTITIONS = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+}
+
+
+@pytest.fixture
+def small_partitions(spark, as_if_large):
+    with settings(spark, SMALL_PARTITIONS):
+        yield
 
 
 def skewed(spark, hot: str = "7"):
-    return spark.range(0, ROWS, 1, 32).selectExpr(f"if(id % 3 = 0, {hot}, id) AS key")
+    return spark.range(0, ROWS, 1, 32).selectExpr(f"if(id % 3 = 0, {hot}, id) AS key", "sin(id)")
 
 
 def largest_task_share(df) -> float:
-    counts = [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
+    per_task = df.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash("*")))
+    counts = [count for _, count, _ in per_task.collect()]
     return max(counts) / sum(counts)
 
 
@@ -30,25 +45,56 @@ def plan_of(df, capsys) -> str:
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("hot", ["7", "8", "NULL"])
-def test_a_lookup_join_gives_the_plain_result_from_even_tasks(spark, as_if_large, how, hot):
+def test_a_join_gives_the_plain_result_from_even_tasks(spark, small_partitions, how, hot):
     facts = skewed(spark, hot)
     lookup = spark.range(1, ROWS, 2).union(spark.range(7, 8)).selectExpr("id AS key", "id AS value")
-    joined = joins.lookup_join(facts, lookup, "key", how)
+    joined = joins.split_join(facts, lookup, "key", how)
     assert_same_rows(joined, facts.join(lookup, "key", how).collect())
     assert largest_task_share(joined) < 0.25
 
 
-def test_a_pair_join_spreads_hot_keys_of_either_side(spark, as_if_large):
-    left, right = skewed(spark, "7"), skewed(spark, "8")
-    joined = joins.pair_join(left, right, "key")
+def test_hot_keys_of_either_side_are_spread(spark, small_partitions):
+    left, right = skewed(spark, "7"), skewed(spark, "8").toDF("key", "other")
+    joined = joins.split_join(left, right, "key")
     assert_same_rows(joined, left.join(right, "key").collect())
-    assert largest_task_share(joined) < 0.2 < largest_task_share(left.join(right, "key"))
+    assert largest_task_share(joined) < 0.2
+
+
+def test_a_join_to_an_aggregate_is_spread_too(spark, small_partitions):
+    facts, totals = skewed(spark), skewed(spark).groupBy("key").count().where("count > 0")
+    joined, plain = joins.split_join(facts, totals, "key"), facts.join(totals, "key")
+    assert largest_task_share(joined) < 0.2 < largest_task_share(plain)
+
+
+def test_a_key_that_is_hot_on_both_sides_is_split_on_both(spark, small_partitions):
+    side = spark.range(0, 3000, 1, 4).selectExpr("if(id % 2 = 0, 0, id)", "sha2(string(id), 512)")
+    joined = joins.split_join(side.toDF("key", "a"), side.toDF("key", "b"), "key")
+    assert joined.count() == 1500**2 + 1500
+    # Split on one side only, its four input partitions could make no more than four tasks.
+    assert largest_task_share(joined) < 0.1
+
+
+def test_a_small_file_of_many_rows_is_not_broadcast(spark, tmp_path, capsys):
+    rows = spark.range(300_000).selectExpr("7L AS key", "repeat('x', 100) AS name")
+    rows.write.parquet(path := str(tmp_path / "repetitive"))
+    repetitive = spark.read.parquet(path)
+    assert "Broadcast" in plan_of(skewed(spark).join(repetitive, "key", "left"), capsys)
+    assert "Broadcast" not in plan_of(joins.split_join(skewed(spark), repetitive, "key"), capsys)
+    for side, is_small in ((repetitive, False), (repetitive.limit(10), True)):
+        with measured(side) as sized:
+            plan = plan_of(joins.split_join(skewed(spark), sized, "key"), capsys)
+        assert ("Broadcast" in plan) == is_small
+
 
+def test_an_export_filters_before_the_large_join(spark, sample_dir, monkeypatch, capsys):
+    def explain_and_export(df, path):
+        df.explain()
+        return export_csv(df, path)
 
-def test_a_key_that_is_hot_on_both_sides_pairs_exactly_once(spark, as_if_large):
-    side = spark.range(0, 3000, 1, 8).selectExpr("if(id % 2 = 0, 0, id) AS key")
-    assert joins.hot_keys(side, ["key"])
-    assert joins.pair_join(side, side, "key").count() == 1500**2 + 1500
+    monkeypatch.setattr("firmlake.jobs.board.export_csv", explain_and_export)
+    market.export_board_csv(spark, sample_dir, city="NOWHERE")
+    above, below = capsys.readouterr().out.split("SortMergeJoin")
+    assert "Join" not in above and "NOWHERE" not in above and "NOWHERE" in below
 
 
 def test_figures_never_pair_the_repeats_of_a_key(spark, as_if_large):
@@ -76,7 +122,7 @@ def test_running_totals_split_a_large_group(spark, as_if_large):
 
 
 def test_the_cut_may_fall_among_identical_rows(spark, as_if_large):
-    first = ordering.take_first(skewed(spark), 100, ["key"])
+    first = ordering.take_first(skewed(spark).select("key"), 100, ["key"])
     assert_same_rows(first, [(1,), (2,), (4,), (5,)] + [(7,)] * 96)
 
 
@@ -105,11 +151,12 @@ def test_shortlists_grow_until_the_first_rows_are_exact(spark, as_if_large, bran
     codes = no_rows(spark, "codigo INT, descricao STRING")
     inputs = board.Market(companies, establishments, codes, codes)
     assert_same_rows(leaders.largest_rows(inputs), board.top_companies(inputs.rows()).collect())
-    sorted_whole = board.cap_rows(inputs.rows(), 30, small=True)
+    order = map(F.asc_nulls_last, board.BOARD_COLUMNS)
+    sorted_whole = inputs.rows().select(*board.BOARD_COLUMNS).orderBy(*order).limit(30)
     assert_same_rows(leaders.preview_rows(inputs, 30), sorted_whole.collect())
 
 
-def test_companies_are_broadcast_only_behind_the_size_check(spark, as_if_large, sample_dir, capsys):
+def test_only_the_code_lists_are_broadcast(spark, sample_dir, capsys):
     tree = plan_of(market.board_rows(spark, sample_dir), capsys).split("\n\n")[0]
     assert tree.count("BroadcastHashJoin") == 2
     assert tree.count("SortMergeJoin") + tree.count("ShuffledHashJoin") == 1

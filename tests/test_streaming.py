@@ -10,14 +10,22 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from firmlake.plans import streams, streams_sql
 from firmlake.sources.archives import failures_of
-from firmlake.sources.landed import LANDED_SCHEMAS, stream_landed
-from firmlake.sources.tables import read_partitions
+from firmlake.sources.landed import LANDED_SCHEMAS, read_landed, stream_landed
+from firmlake.sources.tables import read_partitions, read_table
 from firmlake.streaming import accounts, batches, companies, establishments
 from tests import by_hand
-from tests.support import assert_same_rows, read_rows, run_duckdb, write_files, write_table
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    read_rows,
+    run_duckdb,
+    write_files,
+    write_table,
+)
 
 STREAMED_TABLE = {
     "stream_gold_append": "raw_establishments",
@@ -52,7 +60,7 @@ def test_a_stop_loses_and_doubles_nothing(spark, messy_dir, tmp_path, monkeypatc
     for table in LANDED_SCHEMAS.keys() - {streamed}:
         write_table(data_dir, table, read_rows(messy_dir, table))
     rows = read_rows(messy_dir, streamed)
-    monkeypatch.setattr("firmlake.sources.buckets.BUCKET_BYTES", 4000)
+    monkeypatch.setattr("firmlake.sources.changes.MAX_LAYER_SHARE", 1)
 
     write_table(data_dir, streamed, rows[0::3], "first")
     query(spark, data_dir, output)
@@ -100,6 +108,55 @@ def test_a_late_erasure_revives_the_sign_up_after_it(spark, tmp_path):
     assert "a@example.com" not in json.dumps(stored, default=str)
 
 
+def test_a_small_batch_of_companies_leaves_the_stored_files_alone(spark, sample_dir, tmp_path):
+    data_dir, output = str(tmp_path / "landed"), str(tmp_path / "out")
+    write_table(data_dir, "raw_companies_prior", read_rows(sample_dir, "raw_companies_prior"))
+
+    def upsert(name: str, record_no: int):
+        row = {"cnpj_basico": "7", "razao_social": name, "shard": 0, "record_no": record_no}
+        write_table(data_dir, "raw_companies", [row], name)
+        return streams.stream_company_upsert(spark, data_dir, output).where("cnpj_basico = '7'")
+
+    upsert("OLD", 1)
+    before = data_files(output)
+    assert_same_rows(upsert("NEW", 2).select("razao_social"), [("NEW",)])
+    assert before < data_files(output)
+    assert sum(pq.read_metadata(path).num_rows for path in data_files(output) - before) == 2
+
+
+def test_a_small_batch_of_requests_leaves_the_stored_files_alone(spark, sample_dir, tmp_path):
+    target, stored = str(tmp_path / "out/accounts"), read_landed(spark, sample_dir, "accounts")
+
+    def emails_after(number: int, kind: str, email: str) -> set[str]:
+        row = {"request_id": number, "requested_at": datetime(2026, 2, 1), "hashed_password": "$0"}
+        write_table(tmp_path, "account_requests", [row | {"kind": kind, "email": email}], kind)
+        requests = stream_landed(spark, str(tmp_path), "account_requests")
+        accounts.keep_accounts(requests, stored, target, f"{target}_checkpoint").awaitTermination()
+        return {row.email for row in read_table(spark, target).collect()}
+
+    leaving = stored.first().email
+    emails, before = emails_after(1, "signup", "new@example.com"), data_files(tmp_path / "out")
+    assert {"new@example.com", leaving} < emails
+    assert emails_after(2, "erase", leaving) == emails - {leaving}
+    assert before < data_files(tmp_path / "out")
+
+
+def test_companies_are_read_once_however_many_batches_come(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("firmlake.sources.landed.BATCH_BYTES_PER_CORE", 1)
+    for key in "123":
+        write_table(tmp_path, "raw_establishments", [{"cnpj_basico": key}], key)
+    reads, target = spark.sparkContext.accumulator(0), str(tmp_path / "gold")
+    counted_key = F.udf(lambda number: reads.add(1) or str(number))("id").alias("cnpj_basico")
+    known = spark.range(1, 3).select(counted_key)
+    known = known.selectExpr("*", "'A' AS razao_social", "1 AS capital_social")
+    arriving = stream_landed(spark, str(tmp_path), "raw_establishments")
+    query = establishments.append_to_gold(arriving, known, target, str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert (query.lastProgress.batchId, reads.value) == (2, 2)
+    orphans = read_partitions(spark, establishments.orphans_of(target), "cnpj_basico STRING")
+    assert_same_rows(orphans, [("3",)])
+
+
 def test_totals_refuse_a_checkpoint_that_is_behind_them(spark, tmp_path):
     batches.add_to_totals(spark.range(1), 3, str(tmp_path), lambda rows: rows)
     with pytest.raises(Exception, match="ahead of this checkpoint"):
@@ -136,4 +193,6 @@ def test_a_running_query_takes_files_as_they_come(spark, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    assert "RocksDBStateStoreProvider" in Path(checkpoint, "offsets/0").read_text()
     assert_same_rows(read_partitions(spark, target, "ano INT, mes INT, qtd BIGINT"), [(2020, 1, 3)])

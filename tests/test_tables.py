@@ -5,10 +5,9 @@ import pytest
 
 from firmlake import workspace
 from firmlake.errors import IncompleteLoad
-from firmlake.sources import database, tables
-from firmlake.sources.buckets import BucketedTable
+from firmlake.sources import changes, database, tables
 from firmlake.sources.catalog import NamedTables
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, data_files, settings
 
 
 def ids(df) -> list[int]:
@@ -63,17 +62,37 @@ def test_load_counts(spark):
     assert_same_rows(counted, [("some", 3), ("none", 0)])
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
-    table = BucketedTable.ensure(str(tmp_path), "id", spark.range(100), buckets=4)
-    before = set(tmp_path.glob("*/*.parquet"))
-    (touched,) = table.merge(spark.range(100, 101), lambda rows: rows)
-    replaced = before - set(tmp_path.glob("*/*.parquet"))
-    assert {path.parent.name for path in replaced} == {f"bucket={touched}"}
+def test_changes_leave_the_files_alone_until_they_are_folded_in(spark, tmp_path, monkeypatch):
+    def replace(keys: list, rows: list, by: str = "key") -> None:
+        changed = spark.createDataFrame([(key,) for key in keys], f"{by} BIGINT")
+        changes.replace_keys(spark.createDataFrame(rows, "key LONG, value LONG"), changed, target)
 
-    reopened = BucketedTable.ensure(str(tmp_path), "id", spark.range(0))
-    assert (reopened.buckets, ids(reopened.read())) == (4, list(range(101)))
-    reopened.merge(spark.range(100, 101), lambda rows: rows.where("false"))
-    assert reopened.read([touched]).isEmpty() and not reopened.read().isEmpty()
+    def low_keys() -> set:
+        return set(tables.read_table(spark, target).where("key IS NULL OR key < 3").collect())
+
+    monkeypatch.setattr(changes, "MAX_LAYERS", 3)
+    target = str(tmp_path)
+    tables.write_replace(spark.range(50_000).selectExpr("id AS key", "id AS value"), target)
+    before = data_files(target)
+    replace([0, 1, None], [(1, -1), (1, -2), (None, -3)])
+    assert low_keys() == {(1, -1), (1, -2), (2, 2), (None, -3)}
+    replace([0, None], [(0, -4)])
+    assert low_keys() == {(0, -4), (1, -1), (1, -2), (2, 2)}
+    assert before < data_files(target)
+
+    replace([2], [])
+    assert not before & data_files(target) and tables.Layers.of(spark, target).count == 0
+    replace([0], [(0, -5)])
+    replace([-1], [], by="value")
+    assert low_keys() == {(0, -5), (1, -2)}
+    assert tables.read_table(spark, target).count() == 49_999
+
+
+def test_a_stopped_change_leaves_the_table_whole(spark, tmp_path):
+    tables.write_replace(spark.range(3), str(tmp_path))
+    with pytest.raises(Exception, match="stopped"):
+        changes.replace_keys(failing_late(spark), spark.range(100), str(tmp_path))
+    assert ids(tables.read_table(spark, str(tmp_path))) == [0, 1, 2]
 
 
 def test_staged_tables_lie_in_the_shared_folder(spark):

@@ -1,15 +1,18 @@
 """The side outputs of the table jobs, and what repeating them does."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from firmlake.errors import BrokenConstraint
 from firmlake.jobs import companies, gold
 from firmlake.jobs.board import FilterOptions
-from firmlake.plans import market, quality, warehouse
+from firmlake.operators.companies import snapshot_diff
+from firmlake.plans import market, quality, warehouse, warehouse_sql
 from firmlake.plans.inputs import Landed
+from firmlake.plans.inputs_sql import PRIOR_GOLD
 from firmlake.sources.database import Database, read_jdbc
 from firmlake.sources.tables import read_table
-from tests.support import assert_same_rows, run_duckdb, write_table
+from tests.support import assert_same_rows, data_files, run_duckdb, write_table
 
 
 def test_quarantine_and_strict_mode(spark, messy_dir, tmp_path):
@@ -68,6 +71,38 @@ def test_applying_the_same_changes_again_changes_nothing(spark, messy_dir, tmp_p
     assert_same_rows(warehouse.refresh_gold_incremental(spark, messy_dir, str(tmp_path)), once)
 
 
+def test_a_refresh_writes_only_the_changed_companies(spark, sample_dir, tmp_path):
+    landed, target = Landed(spark, sample_dir), str(tmp_path)
+    stored = gold.publish_gold(landed.unique_companies(), landed.establishments(), target)
+    key, before = stored.frame.first().cnpj_basico, data_files(target)
+    renamed = landed.unique_companies().where(F.col("cnpj_basico") == key)
+    change = snapshot_diff(renamed, renamed.withColumn("razao_social", F.lit("NEW")))
+    rows = gold.refresh_gold(change, landed.establishments(), target).collect()
+    assert len(rows) == stored.rows and before < data_files(target)
+    assert all(r.atualizado == (r.razao_social == "NEW") == (r.cnpj_basico == key) for r in rows)
+
+
+def test_rolling_gold_survives_a_stop_a_repeat_and_an_empty_month(
+    spark, sample_dir, empty_dir, tmp_path, monkeypatch, caplog
+):
+    def stop(*_):
+        raise InterruptedError
+
+    target = str(tmp_path / "gold")
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(gold, "replace_keys", stop)
+        warehouse.roll_gold_forward(spark, sample_dir, target)
+    assert_same_rows(read_table(spark, target), run_duckdb(sample_dir, PRIOR_GOLD)[1])
+
+    before, (_, feed) = data_files(target), run_duckdb(sample_dir, warehouse_sql.ROLL_GOLD_FORWARD)
+    assert_same_rows(warehouse.roll_gold_forward(spark, sample_dir, target), feed)
+    rolled = data_files(tmp_path)
+    assert_same_rows(warehouse.roll_gold_forward(spark, sample_dir, target), feed)
+    assert warehouse.roll_gold_forward(spark, empty_dir, target, "2026-03").isEmpty()
+    assert before < rolled == data_files(tmp_path) and "stays as it was" in caplog.text
+    assert_same_rows(read_table(spark, target), run_duckdb(sample_dir, warehouse_sql.JOIN_GOLD)[1])
+
+
 def test_the_database_gets_gold_unchanged_and_keeps_it_over_none(spark, messy_dir, empty_dir):
     database, rows = Database.from_settings(spark), Landed(spark, messy_dir).gold()
     gold.publish_to_database(rows, database, "kept")
