@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.llm.expressions import let, or_empty
+from firmlake.llm.expressions import or_empty
 
 TURNS_PER_PART = 256
 ESCAPE = "\\"
@@ -47,7 +47,8 @@ class ChatTemplate:
         marks = self.controls[1:]
         if len(marks) > 9 or any(not mark or ESCAPE in mark or mark[0].isdigit() for mark in marks):
             raise ValueError("up to nine marks, none blank, with a backslash or led by a digit")
-        if {to for moves in self.transitions.values() for to in moves.values()} - {*self.transitions}:
+        targets = {target for moves in self.transitions.values() for target in moves.values()}
+        if targets - self.transitions.keys():
             raise ValueError("every transition must lead to a listed state")
 
     @property
@@ -94,7 +95,8 @@ class ChatTemplate:
             return F.struct(self.unescape(role).alias("role"), self.unescape(pair[1]).alias("text"))
 
         turns = F.array_remove(F.split(formatted, rf"\Q{self.after_text}\E"), "")
-        return F.transform(turns, lambda turn: let(F.split(turn, rf"\Q{self.before_text}\E", 2), restore))
+        pairs = F.transform(turns, lambda turn: F.split(turn, rf"\Q{self.before_text}\E", 2))
+        return F.transform(pairs, restore)
 
 
 def format_chats(
@@ -119,10 +121,7 @@ def format_chats(
     def run_part(state: Column, part: Column) -> Column:
         return F.coalesce(F.get(part.ends, F.array_position(states, state).cast("int") - 1), state)
 
-    ends = F.transform(
-        states,
-        lambda first: F.aggregate("roles", first, lambda state, role: template.advance(state, role)),
-    )
+    ends = F.transform(states, lambda first: F.aggregate("roles", first, template.advance))
     state = F.col("state")
     unfinished = F.when(F.array_contains(states, state), F.concat(F.lit("ends in state "), state))
     verdicts = (
@@ -136,7 +135,7 @@ def format_chats(
         .withColumn("problem", F.when(~F.col("valid"), F.coalesce(unfinished, state)))
     )
     gathered = in_order(*place, or_empty("text").alias("text"))
-    segments = F.flatten(F.transform("turns", lambda turn: template.segments(turn)))
+    segments = F.flatten(F.transform("turns", template.segments))
     return (
         by_part.agg(gathered.alias("turns"))
         .join(verdicts, "key")
@@ -149,6 +148,7 @@ def whole_chats(parts: DataFrame) -> DataFrame:
 
     Only conversations of several parts are shuffled again.
     """
-    joined = F.expr("flatten(sort_array(collect_list(struct(part, segments))).segments) AS segments")
+    in_order = F.sort_array(F.collect_list(F.struct("part", "segments")))
+    joined = F.flatten(in_order.segments).alias("segments")
     long = parts.where("n_parts > 1").groupBy("conv_id", "valid", "problem").agg(joined)
     return parts.where("n_parts = 1").drop("part", "n_parts").unionByName(long)

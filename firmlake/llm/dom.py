@@ -16,13 +16,14 @@ OVERLONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = HEADINGS | frozenset(
     """address article aside blockquote button caption center dd details dialog div dl dt fieldset
-    figcaption figure footer form header hgroup legend li main menu nav ol p pre search section
-    summary table tbody td tfoot th thead tr ul""".split()
+    figcaption figure footer form header hgroup label legend li main menu nav ol p pre search
+    section summary table tbody td tfoot th thead tr ul""".split()
 )
 # Elements whose inside is never text of the page, each with the tag that ends it.
 OPAQUE = {
     tag: re.compile(rf"</{tag}(?![\w-])[^>]*+>?", re.IGNORECASE)
-    for tag in "audio canvas iframe noscript script select style svg template textarea title video".split()
+    for tag in """audio canvas iframe noscript script select style svg template textarea title
+    video""".split()
 }
 # The open elements that a start tag ends, besides a paragraph.
 ENDS = {

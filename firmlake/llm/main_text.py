@@ -26,7 +26,7 @@ def extract_main_text(pages: DataFrame, model: TreeModel) -> DataFrame:
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
     joined in page order by a line break. Null, empty and all-clutter pages give an empty text.
-    Broken markup is read as far as a browser would, and each row alone.
+    Unclosed and stray tags are forgiven, and each row is read alone.
     """
 
     def texts_of(markups: pa.Array) -> Iterator[str]:
@@ -93,7 +93,7 @@ def train_page_model(
             yield pa.record_batch([[v] for v in values], ["parent", "depth", "features", "labels"])
 
     sample = sample_pages(labelled.select("html", "main_text"), max_pages, max_bytes)
-    schema = "parent ARRAY<BIGINT>, depth ARRAY<BIGINT>, features ARRAY<FLOAT>, labels ARRAY<BIGINT>"
+    schema = "parent ARRAY<LONG>, depth ARRAY<LONG>, features ARRAY<FLOAT>, labels ARRAY<LONG>"
     table = sample.mapInArrow(trees, schema).toArrow()
     if not len(table):
         return TreeModel.prior()

@@ -55,14 +55,15 @@ def pack_documents(
         )
 
     # Equal pieces are numbered, so that even they spread over the pools.
+    last_of_lot = F.least(F.col("lot") + pool_pieces, "count") - 1
     numbered = (
         pieces.frame.groupBy(*pieces.frame.columns)
         .count()
         .withColumn("lot", F.expr(f"explode(sequence(0, count - 1, {pool_pieces}))"))
-        .withColumn("copy", F.expr(f"explode(sequence(lot, least(lot + {pool_pieces}, count) - 1))"))
+        .withColumn("copy", F.explode(F.sequence("lot", last_of_lot)))
     )
     pools = max(-(-pieces.rows // pool_pieces), 1)
-    placed = StructType.fromDDL("sequence_id BIGINT, sequence_length BIGINT, sequence_offset BIGINT")
+    placed = StructType.fromDDL("sequence_id LONG, sequence_length LONG, sequence_offset LONG")
     return (
         numbered.withColumn("pool", F.expr(f"pmod(xxhash64(doc_id, doc_offset, copy), {pools})"))
         .groupBy("pool")

@@ -1,6 +1,7 @@
 """What the tree model knows of each node: its markup, its links, and where the prose gathers."""
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
@@ -11,7 +12,7 @@ from firmlake.llm.dom import HEADINGS, TEXT, Page
 ARTICLE_TAGS = frozenset("article main articlebody".split())
 ARTICLE_NAMES = frozenset("article body content entry main post story text".split())
 CLUTTER_TAGS = frozenset(
-    """aside button dialog footer form header menu nav search
+    """aside button dialog footer form header label menu nav search
     alert alertdialog banner complementary contentinfo menubar navigation""".split()
 )
 CLUTTER_NAMES = frozenset(
@@ -25,9 +26,13 @@ CLUTTER_NAMES = frozenset(
 DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 INVISIBLE = re.compile(r"display:\s*none|visibility:\s*hidden", re.IGNORECASE)
-NOTICE = re.compile(r"©|\b(?:copyright|rights reserved|cookies?|advertisement|sponsored|subscribe)\b")
+NOTICE = re.compile(
+    r"©|\b(?:advertisement|cookies?|copyright|rights reserved|sponsored|subscribe)\b"
+)
 # Elements that are pieces of running text, and so cannot be its container.
-PARAGRAPHS = HEADINGS | frozenset([TEXT, *"blockquote dd dl dt figcaption figure li ol p pre ul".split()])
+PARAGRAPHS = HEADINGS | {TEXT, *"blockquote dd dl dt figcaption figure li ol p pre ul".split()}
+# Elements that may hold a whole page, whatever they are called.
+WRAPPERS = frozenset("article div form main section table td".split())
 
 FEATURES = (
     "clutter_mark",
@@ -67,6 +72,7 @@ class Outline:
         is_core = [node == core for node in range(len(page.tag))]
         in_core, holds_core = self.in_core, self._totals(is_core)
         links, all_prose = self._totals(page.links), max(sum(self.prose), 1)
+        has_headline = any(inside and tag == "h1" for inside, tag in zip(in_core, page.tag))
         for node, (parent, tag, text) in enumerate(zip(page.parent, page.tag, page.text)):
             beside = parent == page.parent[core] and node != core and not self.in_clutter[node]
             linked = 2 * self.link_chars[node] > self.chars[node] and not holds_core[node]
@@ -79,7 +85,7 @@ class Outline:
                     is_core[node],
                     holds_core[node] and not is_core[node],
                     beside and self._resembles_core(node),
-                    beside and tag == "h1",
+                    beside and tag == "h1" and not has_headline,
                     in_core[node] and self.prose[node] > 0 and not linked,
                     self.prose[node] / all_prose,
                     linked and not in_heading,
@@ -90,31 +96,34 @@ class Outline:
         return np.array(rows, np.float32)
 
     def _without_wrappers(self, marked: Sequence[bool]) -> list[bool]:
-        """Marks of clutter, except on an element around most of the text and its headline."""
+        """Marks of clutter, but not on what holds nearly all text, or most and the headline."""
         landmarks = [tag in ("h1", "main") for tag in self.page.tag]
         landmarks = self._totals(landmarks if any(landmarks) else self.article)
-        return [
-            mark and not (2 * chars > self.chars[0] and held and tag in ("div", "form", "section"))
-            for mark, chars, held, tag in zip(marked, self.chars, landmarks, self.page.tag)
-        ]
+
+        def wraps_page(node: int) -> bool:
+            share = 0.5 if landmarks[node] else 1 if landmarks[0] else 0.9
+            return self.page.tag[node] in WRAPPERS and self.chars[node] > share * self.chars[0]
+
+        return [mark and not wraps_page(node) for node, mark in enumerate(marked)]
 
     def _find_core(self) -> int:
         """The container with the most prose of its own, widened to the article mark around it."""
-        page = self.page
-        container, score = list(range(len(page.tag))), [0.0] * len(page.tag)
-        titled = set()
+        page, children, titled = self.page, Counter(self.page.parent), set()
+        container, own, nested = list(range(len(page.tag))), Counter(), Counter()
         for node, (parent, tag) in enumerate(zip(page.parent, page.tag)):
-            if tag in PARAGRAPHS and not self.article[node]:
+            bare = tag == "div" and not page.attributes[node] and children[node] == 1
+            if (bare and page.text[node + 1]) or (tag in PARAGRAPHS and not self.article[node]):
                 holder = container[node] = container[parent]
-                score[holder] += self.prose[node]
+                own[holder] += self.prose[node]
                 if holder:
-                    score[container[page.parent[holder]]] += self.prose[node] / 3
+                    nested[container[page.parent[holder]]] += self.prose[node]
                 if tag == "h1" and not self.in_clutter[node]:
                     titled.add(holder)
 
         def promise(node: int) -> float:
             near_title = 6 if node in titled else 2 if page.parent[node] in titled else 1
-            return score[node] * near_title * (1 + 30 * self.in_article[node] + 2 * self.named[node])
+            prose = own[node] * near_title + nested[node] * min(near_title, 2) / 3
+            return prose * (1 + 30 * self.in_article[node] + 2 * self.named[node])
 
         core = max(dict.fromkeys(container), key=promise)
         while self.in_article[core] and not self.article[core]:

@@ -42,7 +42,8 @@ def _words_in_repeated_triples(text: Column, words: Column) -> Column:
         return F.sort_array(F.filter(triples, has_twin).at)
 
     def cover(starts: Column) -> Column:
-        return total(F.transform(starts, lambda at, i: F.least(F.get(starts, i + 1) - at, F.lit(3))))
+        gaps = F.transform(starts, lambda at, i: F.get(starts, i + 1) - at)
+        return total(gaps, lambda gap: F.least(gap, F.lit(3)))
 
     return let(let(F.sort_array(F.transform(indexes(F.size(words) - 2), triple)), repeated), cover)
 

@@ -48,7 +48,7 @@ def attach(
 
 
 def with_text(docs: DataFrame, text: Column) -> DataFrame:
-    """Replace `text`, and bring `n_chars` up to date where the table has it and the text changed."""
+    """Replace `text`, and update `n_chars` where the table has it and the text changed."""
     new = unused_name(docs, "new_text")
     updates = {"text": F.col(new)}
     if "n_chars" in docs.columns:

@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 from firmlake.llm.fm_index import FMIndex
 from firmlake.llm.rows import attach, row_key
 from firmlake.llm.words import Words, byte_strings, gram_hashes, offsets, text_slices
+from firmlake.operators.joins import split_join
 from firmlake.workspace import Staged, discard, stage
 
 SHARD_WORDS = 1 << 18
@@ -94,7 +95,8 @@ def _matches(texts: DataFrame, window: int, anchor_sizes: Sequence[int], crowd:
         )
     )
     if passages.metrics["crowded"]:
-        again = passages.frame.where("crowded").selectExpr("passage AS key", "first", "last", "text")
+        again = passages.frame.where("crowded")
+        again = again.selectExpr("passage AS key", "first", "last", "text")
         spent.append(_matches(again, window, anchor_sizes[1:], crowd))
         found = found.union(spent[-1].frame.select("key", "start", "end", "source"))
     result = stage(
@@ -116,7 +118,7 @@ def _distinct_passages(texts: DataFrame, copies: DataFrame) -> DataFrame:
         .groupBy("first", "key")
         .agg(F.expr("collect_list(struct(passage, anchor, crowded, last, offset, size)) AS wanted"))
     )
-    holders = texts.drop("last").join(wanted, ["first", "key"])
+    holders = split_join(texts.drop("last"), wanted, ["first", "key"])
     schema = "passage BINARY, anchor BIGINT, crowded BOOLEAN, last BIGINT, size INT"
     return holders.mapInArrow(_excerpts, f"{schema}, first BIGINT, text STRING")
 

@@ -66,7 +66,7 @@ class TreeModel:
         return self.weights[0] - _log_sum(self.weights[0])[:, None]
 
     def potentials(self, forest: Forest) -> np.ndarray:
-        """For each node, the log potential of every state of its parent with every one of its own."""
+        """For each node, the log potential of each state of its parent with each of its own."""
         return self.transitions + np.tensordot(forest.features, self.weights[1:], 1)
 
     def content_marginals(self, forest: Forest) -> np.ndarray:
@@ -83,7 +83,8 @@ class TreeModel:
         model, squares = self, 1e-2
         for _ in range(steps):
             potentials = model.potentials(forest)
-            gap = edge_marginals(forest, potentials + ruled_out) - edge_marginals(forest, potentials)
+            gap = edge_marginals(forest, potentials + ruled_out)
+            gap -= edge_marginals(forest, potentials)
             moves = gap.sum(axis=0)
             moves -= np.exp(model.transitions) * moves.sum(axis=1, keepdims=True)
             gradient = np.concatenate([[moves], np.tensordot(forest.features.T, gap, 1)])

@@ -176,7 +176,7 @@ def _entropy(text: Column) -> Column:
             return F.when(~char.eqNullSafe(F.get(chars, i + 1)), (i + 1) / F.size(chars))
 
         def of_run_ends(ends: Column) -> Column:
-            shares = F.transform(ends, lambda end, i: end - F.coalesce(F.get(ends, i - 1), F.lit(0)))
+            shares = F.transform(ends, lambda end, i: end - F.zeroifnull(F.get(ends, i - 1)))
             return total(shares, lambda share: -share * F.log2(share))
 
         return let(F.filter(F.transform(chars, run_end), lambda end: end.isNotNull()), of_run_ends)

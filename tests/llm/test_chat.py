@@ -39,7 +39,8 @@ def test_any_text_survives_the_round_trip(spark, sample_dir):
     rows += [(-502, 0, "assistant", prose(1, 200_000))]
     rows += [tuple(row.values()) for row in read_rows(sample_dir, "conversations")]
     draw.shuffle(rows)
-    report = chat_round_trip(with_clashing_columns(frame(spark, rows, TURNS), "key", "part", "turns"))
+    turns = with_clashing_columns(frame(spark, rows, TURNS), "key", "part", "turns")
+    report = chat_round_trip(turns)
     assert_same_rows([row[:5] for row in report.collect()], brute_force(rows))
     assert_native(report)
 

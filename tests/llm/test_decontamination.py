@@ -45,7 +45,7 @@ def test_odd_rows_short_items_and_an_item_in_a_third_of_the_documents(spark, as_
     item = prose("item", 30)
     items = [(2, item), (2, item), (10, item[:100]), (3, "Zebra"), (4, "É, b-52!"), (5, None)]
     items += [(6, "?!"), (None, prose("no id", 12)), (7, "la " * 15), (8, prose("seven", 7))]
-    rows = [(i, f"{prose(i, i % 13)} {item if i % 3 == 0 else ''} {prose(-i, i % 7)}") for i in range(90)]
+    rows = [(i, f"{prose(i, i % 13)} {item * (i % 3 == 0)} {prose(-i, i % 7)}") for i in range(90)]
     texts = [None, "", "zebra", "zebras", "É B 52", "é b 52", "la " * 9, "la " * 30_000]
     texts += [" ".join(item.split()[3:12]), ", ".join(item.upper().split()[3:13])]
     texts += [prose("no id", 40), prose("seven", 7), f"{prose('long', 100_000)} {item}"]
@@ -67,7 +67,8 @@ def test_the_prefix_filter_loses_no_occurrence(spark, shingle, containment):
 
     items = [(seed, prose(seed, 5 + seed, vocabulary=4)) for seed in range(6)]
     rows = [(seed, prose(-seed, seed, vocabulary=4 + seed % 3)) for seed in range(80)]
-    found = find_contamination(frame(spark, rows), frame(spark, items, ITEMS), 6, shingle, containment)
+    benchmark = frame(spark, items, ITEMS)
+    found = find_contamination(frame(spark, rows), benchmark, 6, shingle, containment)
     assert_same_rows(found.select(*COLUMNS), brute_force(rows, items, 6, similar))
 
 

@@ -32,6 +32,10 @@ LAYOUTS = [
     """<div>{links}</div>{first}{rest}<div>Copyright {a}</div><div hidden>{b}</div>""",
     """<nav>{links}</nav><div><div class=part>{first}</div><div class=advert>{b}</div>
     <div class=part>{rest}</div></div><footer>{b}</footer>""",
+    """<h1>{a}</h1><div class=k1>{links}</div><div class=k2>{first}{rest}</div>
+    <div class=k3><p>{b}<p>{b}</div><div class=k4>{a}</div>""",
+    """<form><div><div class=k1>{links}</div><div class=k2>{bare}</div><div class=k3>{b}</div>
+    <label>{a}</label></div></form>""",
 ]
 
 
@@ -41,11 +45,13 @@ def made_up_page(seed):
     def texts(count, least, most):
         return [prose(draw.random(), draw.randint(least, most)) for _ in range(count)]
 
-    [title], paragraphs, replies = texts(1, 3, 8), texts(draw.randint(3, 9), 25, 90), texts(3, 9, 40)
+    [title], paragraphs = texts(1, 3, 8), texts(draw.randint(3, 9), 25, 90)
+    replies = texts(3, 9, 40)
     links = [f'<a href="/{word}">{word}</a>' for word in texts(5, 1, 2)]
     markup = LAYOUTS[seed % len(LAYOUTS)].format(
         first=f"<h1>{title}</h1><p>{paragraphs[0]}</p><p>{paragraphs[1]}</p>",
         rest="".join(f"<p>{text}</p>" for text in paragraphs[2:]),
+        bare="".join(f"<div>{text}</div>" for text in (title, *paragraphs)),
         links=" | ".join(links),
         items="".join(f"<li>{link}" for link in links),
         articles="".join(f"<article><p>{text}</p></article>" for text in replies * 9),
@@ -110,7 +116,7 @@ def test_odd_rows(spark):
     assert_same_rows(extract_main_text(pages, TreeModel.prior()).select("html", "text"), rows)
 
 
-def test_report_on_the_sample_and_on_layouts_that_markup_does_not_label(spark, tmp_path, sample_dir):
+def test_report_on_the_sample_and_on_unlabelled_layouts(spark, tmp_path, sample_dir):
     def article_of(markup):
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", markup, re.DOTALL)[1])
         return "\n".join(filter(None, (" ".join(html.unescape(text).split()) for text in blocks)))

@@ -20,7 +20,7 @@ LENGTHS = "doc_id BIGINT, n_tokens BIGINT"
 def encoder():
     lines = Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def token_counts(rows):
@@ -68,7 +68,8 @@ def test_with_one_length_it_is_plain_best_fit(pieces):
 def test_odd_rows_in_many_pools_whatever_the_partitioning(spark):
     draw = random.Random(0)
     rows = [(doc_id, int(draw.lognormvariate(6, 1))) for doc_id in range(2000)]
-    rows += [(None, 5), (-1, None), (-2, 0), (-3, -4), (-4, 8192), (-5, 100_000), *[(7, 300)] * 1000]
+    rows += [(None, 5), (-1, None), (-2, 0), (-3, -4), (-4, 8192), (-5, 100_000)]
+    rows += [(7, 300)] * 1000
     lengths = with_clashing_columns(frame(spark, rows, LENGTHS), "pool", "count", "doc_offset")
     placed = pack_documents(lengths, pool_pieces=300).collect()
     assert fill_of_valid_packing(placed, rows) > 0.97

@@ -55,8 +55,8 @@ def test_each_rule_catches_its_junk(spark):
 
 
 def test_signals_of_odd_rows(spark, tmp_path):
-    texts = [None, "", " \n\n", "a", "a a", "a a a a", "a b c\na b c\na b c \n\x0b\n\x0b", "é😀\xa0x"]
-    texts += ["<a> & $1 | 5% *#", prose(1, 150_000, 40), "x " * 100_000]
+    texts = [None, "", " \n\n", "a", "a a", "a a a a", "a b c\na b c\na b c \n\x0b\n\x0b"]
+    texts += ["é😀\xa0x", "<a> & $1 | 5% *#", prose(1, 150_000, 40), "x " * 100_000]
     rows = [*enumerate(texts), (None, GOOD), (3, "a")]
     folder = write_tables(tmp_path, documents=with_clashing_columns(frame(spark, rows), "n_words"))
     judged = queries.quality_verdicts(spark, folder)

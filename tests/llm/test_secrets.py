@@ -24,7 +24,11 @@ from tests.support import assert_same_rows
 
 BASE62 = string.digits + string.ascii_uppercase + string.ascii_lowercase
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-SHAPES = [("assign", ASSIGN, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+SHAPES = [
+    ("assign", ASSIGN, 2, 12),
+    ("access", "AKIA[A-Z0-9]+", 0, 18),
+    ("hex", "[0-9a-f]+", 0, 16),
+]
 TERMS = """get set user account service request handler factory manager connection default buffer
     stream reader index table version config update message result value builder context""".split()
 
@@ -98,7 +102,8 @@ def test_the_tests_follow_their_distributions_on_random_tokens(spark):
     uniformity, *standard = zip(*scores.collect())
     assert statistics.mean(uniformity) == pytest.approx(61, abs=1.5)
     for column in standard:
-        assert (statistics.mean(column), statistics.stdev(column)) == pytest.approx((0, 1), abs=0.12)
+        moments = statistics.mean(column), statistics.stdev(column)
+        assert moments == pytest.approx((0, 1), abs=0.12)
 
 
 def test_a_flood_of_words_raises_the_bar_only_for_its_own_kind(spark):

@@ -46,8 +46,8 @@ def assert_exact(docs, rows, window, **options):
 
 @given(st.lists(st.integers(0, 9), min_size=1, max_size=200), st.integers(0, 9))
 def test_wavelet_tree_ranks(symbols, symbol):
-    positions = np.arange(len(symbols) + 1)
-    ranks = WaveletTree(np.array(symbols), 10).sorted_rank(np.full(len(positions), symbol), positions)
+    tree, positions = WaveletTree(np.array(symbols), 10), np.arange(len(symbols) + 1)
+    ranks = tree.sorted_rank(np.full(len(positions), symbol), positions)
     smaller = sum(other < symbol for other in symbols)
     assert list(ranks) == [smaller + symbols[:end].count(symbol) for end in positions]
 
