@@ -8,6 +8,8 @@ the logarithm of the graph however long its chains, and they go on until no link
 Links are never grouped by node: a node with a third of all links costs one row per batch.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,15 +26,17 @@ def connected_components(pairs: DataFrame) -> Staged:
     links, passes = pairs.toDF("a", "b").where("a != b"), []
     while not passes or passes[-1].metrics["ties"]:
         choices = _merge_batches(links, seed=len(passes)).groupBy("node")
-        merged = choices.agg(F.sort_array(F.collect_set("root")).alias("roots"))
+        merged = choices.agg(F.min("root").alias("component"), F.collect_set("root").alias("roots"))
         passes.append(stage(merged, ties=F.count_if(F.size("roots") > 1)))
-        ties = passes[-1].frame.selectExpr("roots[0] AS a", "explode(roots) AS b").where("a != b")
-        links = ties.distinct()
+        ties = passes[-1].frame.selectExpr("component AS a", "explode(roots) AS b")
+        links = ties.where("a != b").distinct()
 
-    merges = [done.frame.selectExpr("node", "roots[0] AS component") for done in passes]
-    components = merges.pop()
-    for merge in reversed(merges):
-        followed = merge.join(components.toDF("component", "later"), "component", "left")
+    *earlier, last = [replace(done, source=done.source.drop("roots")) for done in passes]
+    if not earlier:
+        return last
+    components = last.frame
+    for merge in reversed(earlier):
+        followed = merge.frame.join(components.toDF("component", "later"), "component", "left")
         components = followed.select("node", F.coalesce("later", "component").alias("component"))
     result = stage(components)
     discard(*passes)
@@ -74,4 +78,5 @@ def _merge_batches(links: DataFrame, seed: int) -> DataFrame:
 
     kind = links.schema["a"].dataType.simpleString()
     hashed = links.withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
-    return hashed.mapInArrow(merge, f"node {kind}, root {kind}")
+    # Sorted, a task that is run again forms the same batches, and so makes the same choices.
+    return hashed.sortWithinPartitions("a", "b").mapInArrow(merge, f"node {kind}, root {kind}")

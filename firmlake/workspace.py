@@ -15,8 +15,12 @@ from firmlake.session import runs_locally, scoped_settings
 from firmlake.sources import filesystem
 from firmlake.sources.tables import Written, measure_write
 
-# Without this, shuffle files stay on the executors until a garbage collection happens to find them.
-FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+STAGING_SETTINGS = {
+    # Otherwise shuffle files stay on the executors until a garbage collection happens to find them.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and a Python worker hold several copies of a batch, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "9m",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,7 +62,7 @@ def stage(df: DataFrame, **metrics: Column) -> Staged:
     `metrics` are aggregates to be measured in the same pass.
     """
     path = new_folder(df.sparkSession, "staged")
-    with scoped_settings(df.sparkSession, FREE_SHUFFLES):
+    with scoped_settings(df.sparkSession, STAGING_SETTINGS):
         rows, measured = measure_write(df, lambda observed: observed.write.parquet(path), **metrics)
     system, location = filesystem.hadoop_path(df.sparkSession, path)
     system.deleteOnExit(location)
