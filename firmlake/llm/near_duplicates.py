@@ -1,13 +1,14 @@
 """Groups of near-duplicate documents: ProbMinHash, banding, and exact verification.
 
 Exact copies are merged first and go on as one text. Texts that share a band form a bucket, and
-buckets are resolved in sweeps rather than pair by pair. In a sweep, a few pivots of each bucket are
-compared with the members that are not yet in their group, and then leave it. A bucket is finished
-when its remaining members are all in one group. So n near copies take about n comparisons, spread
-over the cluster, and yet no link that could join two groups goes unchecked.
-
-Boilerplate makes large buckets of texts that are not alike. Before every further sweep, a text
-leaves if too much of it occurs in no other remaining text; that bound is exact.
+each is verified against its bucket's most central text only. So n near copies take about n
+comparisons, spread over the cluster, and most buckets end up in one class.
+
+Boilerplate and heavily edited copies leave buckets of several classes, in which any two texts could
+still be alike. These are settled exactly, without listing their pairs. Two similar texts have a
+rarest shingle in common, and nearly all their weight lies in that one and commoner ones. So the
+texts are put into new buckets by such shingles, where bounds rule out most of them, and a few
+pivots at a time are compared with the members of other classes until no link can remain.
 """
 
 from collections.abc import Iterable, Iterator
@@ -23,10 +24,11 @@ from firmlake.llm.probminhash import band_keys, probability_jaccard, shingle_bag
 from firmlake.llm.rows import LAST_ID, attach, ordered_id, unused_name
 from firmlake.llm.words import text_slices
 from firmlake.operators.components import connected_components
+from firmlake.operators.joins import split_join
 from firmlake.workspace import Staged, discard, stage
 
-# Pivots per bucket and sweep grow by this factor, up to what Spark still ranks before the shuffle.
-PIVOT_GROWTH, MAX_PIVOTS = 32, 1000
+# Pivots per bucket in the first sweep, and in later ones: what Spark still ranks before a shuffle.
+FIRST_PIVOTS, LATER_PIVOTS = 32, 1000
 # A similarity of exactly the threshold must not be lost to rounding.
 TOLERANCE = 1e-9
 
@@ -55,20 +57,29 @@ class Similarity:
             yield rest.append_column("buckets", buckets.cast(pa.list_(pa.int64())))
 
     def shingles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each `shingle` of a batch with its `node` and `share` of it; no share if several have it."""
+        """Replace `text` by each distinct `shingle`, its `weight`, and the text's `total`."""
         for batch in text_slices(batches):
             bags = shingle_bags(batch["text"], self.shingle_words)
-            node = np.repeat(batch["node"].to_numpy(), [len(counts) for _, counts in bags])
-            share = np.concatenate([counts / counts.sum() for _, counts in bags])
-            shingle, first, holders = np.unique(
-                np.concatenate([shingles for shingles, _ in bags]).view(np.int64),
-                return_index=True,
-                return_counts=True,
-            )
-            yield pa.record_batch(
-                {"shingle": shingle, "node": node[first], "share": share[first] * (holders == 1)}
+            shingle, weight = map(np.concatenate, zip(*bags))
+            row = np.repeat(np.arange(len(bags)), [len(counts) for _, counts in bags])
+            yield (
+                batch.drop_columns("text")
+                .take(row)
+                .append_column("shingle", pa.array(shingle.view(np.int64)))
+                .append_column("weight", pa.array(weight))
+                .append_column("total", pa.array(np.bincount(row, weight)[row]))
             )
 
+    @property
+    def leading_share(self) -> float:
+        """Of two similar texts, one has at least this share of its weight in common."""
+        return 2 * self.threshold / (1 + self.threshold) - 4 * TOLERANCE
+
+    def within_reach(self, share: Column, other_share: Column) -> Column:
+        """Whether texts can be similar that have at most these shares of their weight in common."""
+        both = share * other_share
+        return both > (self.threshold - 2 * TOLERANCE) * (share + other_share - both)
+
     def verify(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The pairs `a`, `b` whose texts reach the threshold."""
         for part in text_slices(text_slices(batches, "text_a"), "text_b"):
@@ -87,14 +98,12 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     shorter than a shingle is one shingle, so texts without words, null included, form one group.
     Repeated rows each count, and a group with none but null ids has a null `class_id`.
     """
-    texts = _classify(docs, similarity)
-    classes = stage(_classes(texts.frame))
-    labelled = stage(texts.frame.select("digest", "class").join(classes.frame, "class"))
-    discard(texts, classes)
+    texts = _classify(docs, similarity).frame
+    labelled = split_join(texts.select("digest", "class"), _classes(texts), "class")
     return attach(
         docs.select("doc_id", "text"),
         {"digest": _digest()},
-        labelled.frame.select("digest", "first.doc", "size"),
+        labelled.select("digest", "first.doc", "size"),
         lambda found: {"class_id": F.nullif(found.doc, F.lit(LAST_ID)), "class_size": found.size},
     ).drop("text")
 
@@ -104,13 +113,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of rows that tie in id and text, any one stays.
     """
-    texts = _classify(docs, similarity)
-    keepers = stage(_classes(texts.frame).select("first.*"))
-    texts.discard()
+    keepers = _classes(_classify(docs, similarity).frame).select("first.*")
     names = {key: unused_name(docs, key) for key in ("doc", "digest")}
     keyed = docs.withColumns({names["doc"]: ordered_id(), names["digest"]: _digest()})
     keys = list(names.values())
-    kept = keyed.join(keepers.frame.withColumnsRenamed(names), keys, "left_semi")
+    kept = keyed.join(keepers.withColumnsRenamed(names), keys, "left_semi")
     return kept.dropDuplicates(keys).drop(*keys)
 
 
@@ -135,100 +142,142 @@ def _classify(docs: DataFrame, similarity: Similarity) -> Staged:
         .agg(*map(F.expr, ["min(doc) AS doc", "count(*) AS copies", "first(buckets) AS buckets"]))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    entries = distinct.frame.select(F.explode("buckets").alias("bucket"), "node")
-    shared = stage(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
-    members = stage(
-        entries.join(shared.frame, "bucket", "left_semi").withColumn("class", F.col("node"))
-    )
-    candidates = distinct.frame.select("doc", "digest", "node").join(
-        members.frame.select("node").distinct(), "node"
+    entries = _entries(distinct.frame, "node")
+    shared = entries.groupBy("bucket").count().where("count > 1")
+    # The text that others were edited from meets more of them than any other does.
+    candidates = (
+        split_join(entries, shared, "bucket")
+        .groupBy("node")
+        .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality"))
+        .join(distinct.frame.select("node", "doc", "digest"), "node")
     )
     texts = stage(
-        keyed.join(candidates, ["doc", "digest"]).select("node", "text").dropDuplicates(["node"])
+        split_join(keyed, candidates, ["doc", "digest"])
+        .selectExpr("node", "node AS class", "buckets", "centrality", "text")
+        .dropDuplicates(["node"])
     )
 
-    merges = _resolve_buckets(members, texts, similarity)
+    merges = [_merge_with_hubs(texts.frame, similarity)]
+    undecided = _undecided_texts(texts.frame, merges[0].frame)
+    texts.discard()
+    if undecided.rows:
+        merges += _settle(undecided.frame, similarity)
+
     classified = distinct.frame.select("digest", "doc", "copies", F.col("node").alias("class"))
     for merged in merges:
         classified = _merge_classes(classified, merged.frame)
     result = stage(classified)
-    discard(distinct, shared, *merges)
+    discard(distinct, undecided, *merges)
     return result
 
 
-def _resolve_buckets(members: Staged, texts: Staged, similarity: Similarity) -> list[Staged]:
-    """Sweep until no bucket is left, using up both tables. Returns each sweep's merged classes."""
-    merges, n_pivots = [], 1
-    while members.rows:
-        contested = stage(_contested_buckets(members.frame))
-        spent = [members, contested]
-        if not contested.rows:
-            contested.discard()
-            break
-        remaining = members.frame.join(contested.frame, "bucket")
-        if merges:
-            spent.append(texts)
-            texts = _texts_with_company(texts.frame, remaining, similarity)
-            remaining = remaining.join(texts.frame.select("node"), "node")
-        spent.append(stage(remaining))
-        remaining = spent[-1].frame
-
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
-        outsiders = remaining.where("class != majority").withColumn("place", place)
-        pivots = stage(outsiders.where(F.col("place") <= n_pivots))
-        links = _verified_links(pivots.frame, remaining, texts.frame, similarity)
-        merges.append(connected_components(links))
-        others = remaining.join(pivots.frame, ["bucket", "node"], "left_anti").drop("majority")
-        members = stage(_merge_classes(others, merges[-1].frame))
-        discard(*spent, pivots)
-        n_pivots = min(n_pivots * PIVOT_GROWTH, MAX_PIVOTS)
-    discard(members, texts)
-    return merges
-
-
-def _contested_buckets(members: DataFrame) -> DataFrame:
-    """The buckets that hold several classes, each with its largest class as `majority`."""
-    return (
-        members.groupBy("bucket", "class")
-        .count()
-        .groupBy("bucket")
-        .agg(F.expr("max(struct(count, class)).class AS majority"), F.expr("count(*) AS classes"))
-        .where("classes > 1")
-        .drop("classes")
+def _entries(texts: DataFrame, *columns: str) -> DataFrame:
+    return texts.select(F.explode("buckets").alias("bucket"), *columns)
+
+
+def _merge_with_hubs(texts: DataFrame, similarity: Similarity) -> Staged:
+    members = _entries(texts, "node", "class", "centrality")
+    hub = F.max(F.struct("centrality", "node", "class")).alias("hub")
+    hubs = members.groupBy("bucket").agg(hub).select("bucket", "hub.*")
+    return _merge_similar(hubs, members, F.lit(True), texts, similarity)
+
+
+def _undecided_texts(texts: DataFrame, merged: DataFrame) -> Staged:
+    """`node`, `class` and `text` of the texts that share a bucket with another class."""
+    classified = _merge_classes(texts.select("node", "class", "buckets"), merged)
+    members = _entries(classified, "node", "class")
+    mixed = members.groupBy("bucket").agg(F.expr("min(class) < max(class) AS mixed"))
+    nodes = split_join(members, mixed.where("mixed"), "bucket", "left_semi").drop("bucket")
+    return stage(texts.select("node", "text").hint("merge").join(nodes.distinct(), "node"))
+
+
+def _settle(texts: DataFrame, similarity: Similarity) -> Iterator[Staged]:
+    """Sweep the buckets of rare shingles until none can hold a link; gives each sweep's merges."""
+    members, n_pivots = _bucket_by_rare_shingles(texts, similarity), FIRST_PIVOTS
+    # Of the kinds of shingle that one text has beyond the other's number, each weighs 1 or more.
+    pair_shares = [
+        F.expr(f"({a}.weight - greatest({a}.kinds - {b}.kinds, 0)) / {a}.total")
+        for a, b in (("pivot", "member"), ("member", "pivot"))
+    ]
+    place = F.row_number().over(Window.partitionBy("bucket", "outsider").orderBy("needs", "node"))
+    spent, members = [members], members.frame
+    while (remaining := stage(_contested_members(members))).rows:
+        discard(*spent)
+        leaders = remaining.frame.where("needs IS NOT NULL").withColumn("place", place)
+        pivots = leaders.where(F.col("place") <= n_pivots)
+        in_reach = similarity.within_reach(*pair_shares)
+        yield (merged := _merge_similar(pivots, remaining.frame, in_reach, texts, similarity))
+        others = remaining.frame.join(pivots, ["bucket", "node"], "left_anti").drop("outsider")
+        spent, members, n_pivots = [remaining], _merge_classes(others, merged.frame), LATER_PIVOTS
+    discard(*spent, remaining)
+
+
+def _bucket_by_rare_shingles(texts: DataFrame, similarity: Similarity) -> Staged:
+    """Each text in the `bucket` of every shingle that could be the rarest it shares with a match.
+
+    `weight` and `kinds` measure that shingle and all commoner ones. A text may lead a pair if these
+    make up the leading share, and then `needs` so many kinds in common. Another text can follow it
+    only if it `offers` as many: its own kinds, less what it has to make up for its smaller share.
+    """
+    schema = "node BIGINT, class BIGINT, shingle BIGINT, weight BIGINT, total DOUBLE"
+    shingles = texts.select("node", "class", "text").mapInArrow(similarity.shingles, schema)
+    holders = shingles.groupBy("shingle").count().where("count > 1")
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+    so_far = commonest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spare = F.col("weight") - similarity.leading_share * F.col("total")
+    slack = 1 + 1 / similarity.threshold + 8 * TOLERANCE - F.expr("total / weight")
+    return stage(
+        split_join(shingles, holders, "shingle")
+        .withColumns({"kinds": F.count("*").over(so_far), "weight": F.sum("weight").over(so_far)})
+        .where(similarity.within_reach(F.expr("weight / total"), F.lit(1)))
+        .withColumn("needs", F.when(spare >= 0, F.col("kinds") - spare))
+        .withColumn("offers", similarity.leading_share * slack * F.col("kinds"))
+        .withColumnRenamed("shingle", "bucket")
+        .drop("count")
     )
 
 
-def _texts_with_company(texts: DataFrame, members: DataFrame, similarity: Similarity) -> Staged:
-    """The members' texts that share enough of their weight with others to be similar to one."""
-    present = stage(texts.join(members.select("node").distinct(), "node"))
-    lonely = (
-        present.frame.mapInArrow(similarity.shingles, "shingle BIGINT, node BIGINT, share DOUBLE")
-        .groupBy("shingle")
-        .agg(F.expr("min(node) AS node"), F.expr("if(count(*) = 1, min(share), 0) AS share"))
-        .groupBy("node")
-        .agg(F.sum("share").alias("own"))
-        .where(F.col("own") > 1 - similarity.threshold + 2 * TOLERANCE)
+def _contested_members(members: DataFrame) -> DataFrame:
+    """Those who may lead or follow in a bucket where one class may lead another.
+
+    An `outsider` is not in the bucket's largest class.
+    """
+    contested = (
+        members.groupBy("bucket", "class")
+        .agg(*map(F.expr, ["count(*) AS members", "min(needs) AS needs", "max(offers) AS offers"]))
+        .groupBy("bucket")
+        .agg(
+            F.expr("max(struct(members, class)).class AS majority"),
+            F.expr("min(needs) AS easiest"),
+            F.expr("count(needs) AS leading_classes"),
+            F.expr("max(offers) FILTER (WHERE needs IS NULL) AS best_offer"),
+        )
+        .where("leading_classes > 1 OR best_offer >= easiest")
+    )
+    return (
+        split_join(members, contested, "bucket")
+        .where("needs IS NOT NULL OR offers >= easiest")
+        .select(*members.columns, F.expr("class != majority AS outsider"))
     )
-    result = stage(present.frame.join(lonely, "node", "left_anti"))
-    present.discard()
-    return result
 
 
-def _verified_links(
-    pivots: DataFrame, members: DataFrame, texts: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Pairs of classes in which a pivot is similar to another member of its bucket."""
+def _merge_similar(
+    pivots: DataFrame, members: DataFrame, worth: Column, texts: DataFrame, similarity: Similarity
+) -> Staged:
+    """Merge the classes in which a pivot is similar to a member of its bucket."""
+    ends = "struct(pivot.node, pivot.class), struct(member.node, member.class)"
+    pivots = pivots.selectExpr("bucket", "struct(*) AS pivot")
     pairs = (
-        pivots.selectExpr("bucket", "struct(node, class) AS pivot")
-        .join(members.selectExpr("bucket", "struct(node, class) AS member"), "bucket")
-        .where("pivot.class != member.class")
-        .selectExpr("least(pivot, member) AS a", "greatest(pivot, member) AS b")
+        split_join(members.selectExpr("bucket", "struct(*) AS member"), pivots, "bucket")
+        .where(F.expr("pivot.class != member.class") & worth)
+        .selectExpr(f"least({ends}) AS a", f"greatest({ends}) AS b")
         .selectExpr("a.node AS node_a", "b.node AS node_b", "a.class AS a", "b.class AS b")
         .distinct()
     )
-    for side in "ba":
-        pairs = pairs.join(texts.toDF(f"node_{side}", f"text_{side}"), f"node_{side}")
-    return pairs.mapInArrow(similarity.verify, "a BIGINT, b BIGINT")
+    for end in "ab":
+        named = texts.selectExpr(f"node AS node_{end}", f"text AS text_{end}")
+        pairs = split_join(pairs, named, f"node_{end}")
+    return connected_components(pairs.mapInArrow(similarity.verify, "a BIGINT, b BIGINT"))
 
 
 def _merge_classes(df: DataFrame, merged: DataFrame) -> DataFrame:
