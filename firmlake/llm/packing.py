@@ -2,7 +2,7 @@
 
 Only a document that exceeds the longest length is cut (Ding et al., 2024). The pieces are dealt by
 hash into pools of bounded size, each a fair sample of all lengths, and every pool is packed on its
-own. Only ids and lengths are shuffled, never text.
+own. Only ids and lengths are shuffled for that; tokens move once the places are known.
 """
 
 from bisect import bisect_left, insort
@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from firmlake.llm.tokens import encode_documents
+from firmlake.operators.joins import split_join
 from firmlake.workspace import stage
 
 # The cost of a sequence in tokens: a fixed overhead, its length, and attention, which is quadratic.
@@ -71,6 +73,30 @@ def pack_documents(
     )
 
 
+def training_sequences(
+    docs: DataFrame, ranks_file: str | None = None, costs: Mapping[int, float] = SEQUENCE_COSTS
+) -> DataFrame:
+    """Tokenize and pack documents: one row per sequence, with its `tokens` before any padding.
+
+    `pieces` lists `doc_id`, `doc_offset` and `n_tokens` in order, for the attention mask.
+    """
+    identity = F.struct("doc_id", F.xxhash64("text").alias("version")).alias("doc_id")
+    encoded = stage(encode_documents(docs.select(identity, "text"), ranks_file)).frame
+    placed = pack_documents(encoded.withColumn("n_tokens", F.size("tokens")), costs)
+    piece = F.struct(
+        "sequence_offset",
+        F.expr("struct(doc_id.doc_id, doc_offset, n_tokens) AS source"),
+        F.expr("slice(tokens, doc_offset + 1, n_tokens) AS tokens"),
+    )
+    return (
+        split_join(placed, encoded.dropDuplicates(["doc_id"]), "doc_id")
+        .select("sequence_id", "sequence_length", piece.alias("piece"))
+        .groupBy("sequence_id", "sequence_length")
+        .agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
+        .withColumns({"tokens": F.flatten("pieces.tokens"), "pieces": F.col("pieces.source")})
+    )
+
+
 def best_fit(
     pieces: Sequence[int], costs: Mapping[int, float]
 ) -> tuple[list[int], list[int], list[int]]:

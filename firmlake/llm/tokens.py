@@ -1,8 +1,13 @@
-"""Counting the tokens of a byte-level BPE vocabulary, which is given as a file of ranks."""
+"""The tokens of texts under a byte-level BPE vocabulary, which is given as a file of ranks.
+
+`ranks_file` is a .tiktoken file where the job is submitted, by default the 50k vocabulary in the
+folder that TOKENIZER_DIR names. Every text gets one more token that ends it, so a null or empty one
+has just that. A run of over 10,000 characters with no break between words is encoded in stretches.
+"""
 
 import base64
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,60 +20,80 @@ from firmlake.llm.words import byte_strings, is_blank, offsets, text_slices, utf
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 # How these vocabularies split a text before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_CHUNKS = 400_000
+REMEMBERED_CHUNKS, REMEMBERED_CHARS = 400_000, 100
 # The encoder takes quadratic time and deep recursion on an unbroken run, so runs are cut to this.
 MAX_RUN_CHARS = 10_000
 
 
 def count_tokens(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
-    """`doc_id` and `n_tokens` of each row: its whole text, and one token that ends it.
+    """`doc_id` and `n_tokens` of each row."""
+    return _map_texts(docs, ranks_file, _Tokenizer.count, "n_tokens BIGINT")
 
-    `ranks_file` is a .tiktoken file where the job is submitted, by default the 50k vocabulary in
-    the folder that TOKENIZER_DIR names. A null text is empty, so it has one token. A run of over
-    10,000 characters without a break between words is encoded in stretches of that length.
-    """
+
+def encode_documents(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
+    """`doc_id` and `tokens` of each row. The token that ends a text is the first free id."""
+    return _map_texts(docs, ranks_file, _Tokenizer.encode, "tokens ARRAY<INT>")
+
+
+def _map_texts(docs: DataFrame, ranks_file: str | None, method: Callable, column: str) -> DataFrame:
     with open(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS), "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    schema = StructType([docs.schema["doc_id"], *StructType.fromDDL(column)])
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes = _ChunkSizes(shared.value)
-        for batch in text_slices(batches, max_bytes=8 << 20):
-            n_tokens = sizes.of_texts(batch["text"]) + 1
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": n_tokens})
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = _Tokenizer(shared.value)
+        for batch in text_slices(batches, max_bytes=4 << 20):
+            yield pa.record_batch([batch["doc_id"], method(tokenizer, batch["text"])], schema.names)
 
-    schema = StructType([docs.schema["doc_id"]]).add("n_tokens", "long")
-    return docs.select("doc_id", "text").mapInArrow(count, schema)
+    return docs.select("doc_id", "text").mapInArrow(apply, schema)
 
 
-class _ChunkSizes(dict):
-    """Tokens per chunk, a word with the white space before it; each is encoded only once.
+class _Tokenizer:
+    """Encodes each distinct chunk, a word with the white space before it, only once.
 
     No token reaches from a visible character into the white space after it, so the chunks of a
     text add up to the text.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
+        self._end, self._sizes = len(ranks), {}
         self._encode = tiktoken.Encoding(
             "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
         ).encode_ordinary
 
-    def __missing__(self, chunk: str) -> int:
-        if len(chunk) > 100:
-            starts = range(0, len(chunk), MAX_RUN_CHARS)
-            return sum(len(self._encode(chunk[at : at + MAX_RUN_CHARS])) for at in starts)
-        size = len(self._encode(chunk))
-        if len(self) < REMEMBERED_CHUNKS:
-            self[chunk] = size
+    def count(self, texts: pa.Array) -> np.ndarray:
+        distinct, chunks, bounds = _chunks(texts)
+        sizes = [self._sizes.get(chunk) or self._measure(chunk) for chunk in distinct]
+        return np.diff(offsets(np.array(sizes, np.int64)[chunks])[bounds]) + 1
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        distinct, chunks, bounds = _chunks(texts)
+        encoded = pa.array(map(self._tokens, distinct), pa.list_(pa.int32())).take(chunks)
+        bounds = encoded.offsets.to_numpy()[bounds]
+        tokens = np.insert(encoded.values.to_numpy(), bounds[1:], self._end)
+        return pa.ListArray.from_arrays(bounds + np.arange(len(bounds), dtype=np.int32), tokens)
+
+    def _tokens(self, chunk: str) -> list[int]:
+        if len(chunk) <= MAX_RUN_CHARS:
+            return self._encode(chunk)
+        starts = range(0, len(chunk), MAX_RUN_CHARS)
+        return [token for at in starts for token in self._encode(chunk[at : at + MAX_RUN_CHARS])]
+
+    def _measure(self, chunk: str) -> int:
+        size = len(self._tokens(chunk))
+        if len(self._sizes) < REMEMBERED_CHUNKS and len(chunk) <= REMEMBERED_CHARS:
+            self._sizes[chunk] = size
         return size
 
-    def of_texts(self, texts: pa.Array) -> np.ndarray:
-        data, bounds = utf8_bytes(texts)
-        cuts = np.zeros(len(data) + 1, bool)
-        cuts[1:-1] = is_blank(data[1:]) & (data[:-1] > ord(" ")) & (data[:-1] < 0x7F)
-        cuts[bounds] = True
-        cuts = np.flatnonzero(cuts)
-        chunks = byte_strings(data, cuts).view(pa.large_string()).dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-        sizes = np.fromiter(map(self.__getitem__, distinct), np.int64, len(distinct))
-        return np.diff(offsets(sizes[chunks.indices.to_numpy()])[np.searchsorted(cuts, bounds)])
+
+def _chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct chunks, the number of every chunk among them, and where each text begins."""
+    data, bounds = utf8_bytes(texts)
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[1:-1] = is_blank(data[1:]) & (data[:-1] > ord(" ")) & (data[:-1] < 0x7F)
+    cuts[bounds] = True
+    cuts = np.flatnonzero(cuts)
+    chunks = byte_strings(data, cuts).view(pa.large_string()).dictionary_encode()
+    distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
+    return distinct, chunks.indices.to_numpy(), np.searchsorted(cuts, bounds)

@@ -2,6 +2,7 @@ import base64
 import os
 import random
 from collections import Counter, defaultdict
+from itertools import islice
 from pathlib import Path
 
 import tiktoken
@@ -9,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from firmlake.llm import queries
-from firmlake.llm.packing import SEQUENCE_COSTS, best_fit, pack_documents
+from firmlake.llm.packing import SEQUENCE_COSTS, best_fit, pack_documents, training_sequences
 from firmlake.llm.tokens import DEFAULT_RANKS, SPLIT_PATTERN, count_tokens
 from tests.llm.corpus import frame, prose, sample_documents, with_clashing_columns
 from tests.support import assert_same_rows
@@ -85,6 +86,20 @@ def test_counts_equal_those_of_whole_texts(spark):
     assert_same_rows(counted, token_counts(rows))
 
 
+def test_every_text_can_be_read_back_from_its_sequences(spark):
+    rows = [(seed, prose(seed, 7 * seed) + " é\n") for seed in range(40)]
+    rows += [(None, "no id"), (50, None), (51, ""), (52, "twice"), (52, "twice"), (52, "same id")]
+    pieces = []
+    for row in training_sequences(frame(spark, rows), costs={64: 70, 256: 260}).collect():
+        tokens = iter(row.tokens)
+        pieces += [(*piece[:2], list(islice(tokens, piece.n_tokens))) for piece in row.pieces]
+        assert len(row.tokens) <= row.sequence_length and not list(tokens)
+    encode = encoder().encode_ordinary
+    whole = [(doc_id, [*encode(text or ""), 50_256]) for doc_id, text in rows]
+    expected = [(i, at, ids[at : at + 256]) for i, ids in whole for at in range(0, len(ids), 256)]
+    assert_same_rows(pieces, expected)
+
+
 def test_an_endless_word_is_counted(spark):
     [row] = count_tokens(frame(spark, [(1, "a" * 2_000_000)])).collect()
     assert row.n_tokens == 500_001
