@@ -1,11 +1,12 @@
 """Quick estimates from mergeable sketches, which shuffle summaries instead of rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.operators.board import ALL_SECTORS
+from firmlake.operators.board import ALL_SECTORS, Market
 from firmlake.operators.frequent import frequent_values
 from firmlake.operators.gold import KEY
+from firmlake.operators.joins import split_join
 
 # 2^14 registers: a standard error of 0.8%, and small sets are counted all but exactly.
 DISTINCT_SKETCH_BITS = 14
@@ -39,20 +40,41 @@ def companies_per_segment(weighted: DataFrame) -> DataFrame:
     )
 
 
-def capital_quantiles_by_sector(rows: DataFrame) -> DataFrame:
-    """Exact rows and estimated capital quantiles per sector, from board rows.
+def capital_quantiles_by_sector(market: Market) -> DataFrame:
+    """Exact board rows and estimated capital quantiles per sector, without making the rows.
 
-    The sketch holds whole cents, so even the largest amounts come back exactly as declared.
+    Each company amount comes with its number of rows in the sector. A sketch takes no weights, so
+    there is one for each binary digit of that number, and they are doubled and merged in turn.
+    They hold whole cents, so even the largest amounts come back exactly as declared.
     """
+    amounts = market.funded_companies().groupBy(KEY, "capital_social").agg(F.expr("count(*) AS n"))
+    branches = market.labelled(market.establishments).groupBy(KEY, "setor").count()
+    digits = (
+        split_join(branches.where("setor IS NOT NULL"), amounts, KEY)
+        .withColumn("digit", F.expr("explode(sequence(0, length(bin(n * count)) - 1))"))
+        .where("getbit(n * count, digit) = 1")
+    )
+
+    def double_and_add(merged: Column, digit: Column) -> Column:
+        doubled = F.kll_sketch_merge_bigint(merged, merged)
+        added = F.try_element_at("by_digit", digit)
+        return F.coalesce(F.kll_sketch_merge_bigint(doubled, added), doubled, added)
+
+    highest_first = F.sequence(F.array_max(F.map_keys("by_digit")), F.lit(0))
     sketch = f"kll_sketch_agg_bigint(CAST(capital_social * 100 AS BIGINT), {QUANTILE_SKETCH_SIZE})"
     quantiles = [
         f"CAST(kll_sketch_get_quantile_bigint(sketch, {rank}D) * 0.01 AS DECIMAL(18,2)) AS {name}"
         for name, rank in QUANTILES.items()
     ]
     return (
-        rows.where("setor IS NOT NULL")
+        digits.groupBy("setor", "digit")
+        .agg(F.expr("shiftleft(count(*), digit) AS qtd"), F.expr(f"{sketch} AS sketch"))
         .groupBy("setor")
-        .agg(F.expr("count(*) AS qtd"), F.expr(f"{sketch} AS sketch"))
+        .agg(
+            F.expr("sum(qtd) AS qtd"),
+            F.expr("map_from_entries(collect_list(struct(digit, sketch))) AS by_digit"),
+        )
+        .withColumn("sketch", F.aggregate(highest_first, F.expr("binary(NULL)"), double_and_add))
         .selectExpr("setor", "qtd", *quantiles)
     )
 
