@@ -32,6 +32,7 @@ JOBS = (
     board.serve_lake_board,
     board.publish_board_tables,
     board.serve_stored_board,
+    board.serve_headline,
     accounts.audit_accounts,
     changes.compact,
     reports.report_from_download,

@@ -48,6 +48,13 @@ class Segment:
             condition &= F.col("cidade") == self.city
         return condition
 
+    def cube_cell(self) -> Column:
+        """True for this segment's row of the precomputed headline figures."""
+        sector = ALL_SECTORS if self.sector is None else self.sector
+        city = ALL_CITIES if self.city is None else self.city
+        level = [["all", "city"], ["sector", "both"]][sector != ALL_SECTORS][city != ALL_CITIES]
+        return (F.col("nivel") == level) & (F.col("setor") == sector) & (F.col("cidade") == city)
+
     def by_codes(self, sectors: DataFrame, cities: DataFrame) -> Column:
         """False for gold rows that cannot be in the segment, by a test that reaches the files."""
         possible = F.lit(True)

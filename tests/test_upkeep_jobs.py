@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from firmlake.errors import BrokenConstraint
 from firmlake.jobs import companies, gold
-from firmlake.jobs.board import FilterOptions
+from firmlake.jobs.board import FilterOptions, serve_headline
 from firmlake.operators.companies import snapshot_diff
 from firmlake.plans import market, quality, warehouse, warehouse_sql
 from firmlake.plans.inputs import Landed
@@ -115,6 +115,16 @@ def test_an_export_of_one_city(spark, messy_dir):
     assert_same_rows(exported.select("cidade").distinct(), [("BOM JESUS",)])
 
 
+def test_headline_figures_are_looked_up_in_the_cube(spark, messy_dir, tmp_path):
+    market.segment_kpi_cube(spark, messy_dir, str(tmp_path))
+    rows = market.board_rows(spark, messy_dir).collect()
+    for sector, city in (("Todos", None), ("Arroz", "Todas"), (None, ""), ("Arroz", "BOM JESUS")):
+        in_sector = [row for row in rows if sector in (None, "Todos", row.setor)]
+        expected = sum(city in (None, "Todas", row.cidade) for row in in_sector)
+        headline = serve_headline(spark, str(tmp_path), sector, city)
+        assert_same_rows(headline.select("qtd"), [(expected,)])
+
+
 def test_filter_options_are_kept_for_an_hour(spark):
     now, label = 0, "old"
 
