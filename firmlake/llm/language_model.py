@@ -13,7 +13,7 @@ told apart by 64-bit hashes, and longer n-grams by 56 bits.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from firmlake.llm.automaton import END, BackoffAutomaton, Grams, Smoothing, list_grams
 from firmlake.llm.words import Words, offsets, text_slices
 from firmlake.sizing import shuffle_width
-from firmlake.workspace import discard, stage
+from firmlake.workspace import Staged, discard, stage
 
 # No word holds white space, so this hash is no word's.
 END_HASH = np.uint64(xxhash.xxh3_64_intdigest(b"\n"))
@@ -71,28 +71,35 @@ def score_documents(
     )
 
     shards = max(-(-blocks.metrics["tokens"] // shard_tokens), shuffle_width(docs.sparkSession))
-    requests = blocks.frame.mapInArrow(
-        partial(_request_counts, order=order, shards=shards),
-        "level INT, shard BIGINT, block BIGINT, keys BINARY, counts BINARY",
-    )
-    answers = stage(
-        requests.groupBy("level", "shard").applyInArrow(
-            _answer_requests, "level INT, shard BIGINT, block BIGINT, totals BINARY, kinds BIGINT"
-        ),
-        words=F.expr("coalesce(sum(if(level = 0, kinds, 0)), 0)"),
-    )
-
-    train_tokens, train_words = blocks.metrics["trained"], answers.metrics["words"]
+    # One length at a time, so that only its entries are on disk.
+    answers = [_count_level(blocks.frame, level, shards) for level in range(order)]
+    train_tokens, train_words = blocks.metrics["trained"], answers[0].metrics["kinds"]
 
     def score_block(block: pa.Table, totals: pa.Table) -> pa.Table:
         return _score_block(block, totals, order, smoothing, train_tokens, train_words)
 
-    answered = blocks.frame.groupBy("block").cogroup(answers.frame.groupBy("block"))
-    scores = stage(answered.applyInArrow(score_block, SCORES))
-    discard(blocks, answers)
+    sides = blocks.frame, reduce(DataFrame.union, (answer.frame for answer in answers))
+    asking, answered = (side.repartition(blocks.rows or 1, "block") for side in sides)
+    together = asking.groupBy("block").cogroup(answered.groupBy("block"))
+    scores = stage(together.applyInArrow(score_block, SCORES))
+    discard(blocks, *answers)
     return scores.frame.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
+def _count_level(blocks: DataFrame, level: int, shards: int) -> Staged:
+    """For each block and shard, the corpus counts of the n-grams with `level` tokens of context."""
+    requests = blocks.mapInArrow(
+        partial(_request_counts, level=level, shards=shards),
+        "shard BIGINT, block BIGINT, keys BINARY, counts BINARY",
+    )
+    answers = (
+        requests.repartition(shards, "shard")
+        .groupBy("shard")
+        .applyInArrow(_answer_requests, "shard BIGINT, block BIGINT, totals BINARY, kinds BIGINT")
+    )
+    return stage(answers.withColumn("level", F.lit(level)), kinds=F.expr("zeroifnull(sum(kinds))"))
+
+
 def _encode_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, max_bytes=block_bytes):
         words, whole = Words(batch["text"], lower=True), pa.array([0, len(batch)], pa.int32())
@@ -126,25 +133,24 @@ def _text_bounds(tokens: np.ndarray) -> np.ndarray:
 
 
 def _request_counts(
-    batches: Iterable[pa.RecordBatch], order: int, shards: int
+    batches: Iterable[pa.RecordBatch], level: int, shards: int
 ) -> Iterator[pa.RecordBatch]:
     for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-        for number, level in enumerate(_open_block(block, order)[1]):
-            by_key = np.argsort(level.key)
-            keys, counts = level.key[by_key], level.trained[by_key]
-            shard = (((keys >> 32) * np.uint64(shards)) >> 32).astype(np.int64)
-            heads = np.flatnonzero(np.diff(shard, prepend=-1))
-            gaps = np.diff(keys, prepend=np.uint64(0))
-            gaps[heads] = keys[heads]
-            yield pa.record_batch(
-                {
-                    "level": np.full(len(heads), number, np.int32),
-                    "shard": shard[heads],
-                    "block": pa.repeat(block["block"][0], len(heads)),
-                    "keys": pa.array(map(_pack, np.split(gaps, heads)[1:]), pa.binary()),
-                    "counts": pa.array(map(_pack, np.split(counts, heads)[1:]), pa.binary()),
-                }
-            )
+        grams = _open_block(block, level + 1)[1][level]
+        by_key = np.argsort(grams.key)
+        keys, counts = grams.key[by_key], grams.trained[by_key]
+        shard = (((keys >> 32) * np.uint64(shards)) >> 32).astype(np.int64)
+        heads = np.flatnonzero(np.diff(shard, prepend=-1))
+        gaps = np.diff(keys, prepend=np.uint64(0))
+        gaps[heads] = keys[heads]
+        yield pa.record_batch(
+            {
+                "shard": shard[heads],
+                "block": pa.repeat(block["block"][0], len(heads)),
+                "keys": pa.array(map(_pack, np.split(gaps, heads)[1:]), pa.binary()),
+                "counts": pa.array(map(_pack, np.split(counts, heads)[1:]), pa.binary()),
+            }
+        )
 
 
 def _answer_requests(requests: pa.Table) -> pa.Table:
@@ -157,7 +163,7 @@ def _answer_requests(requests: pa.Table) -> pa.Table:
     kinds = np.zeros(len(keys), np.int64)
     kinds[0] = np.count_nonzero(totals)
     answers = pa.array(map(_pack, np.split(totals[kind], bounds[1:-1])), pa.binary())
-    addressed = requests.select(["level", "shard", "block"])
+    addressed = requests.select(["shard", "block"])
     return addressed.append_column("totals", answers).append_column("kinds", pa.array(kinds))
 
 
