@@ -1,15 +1,18 @@
 """Connected components by repeated contraction.
 
-In each pass, every task merges the nodes that its own batch of links connects into the one with
-the lowest hash. A node that several batches merged differently ties their choices together, and
-those ties are the links of the next pass. The hashes change with every pass, so passes grow with
-the logarithm of the graph however long its chains, and they go on until no link is left.
+In each pass, the links are dealt into batches of bounded size, and the nodes that a batch connects
+merge into the one with the lowest hash. A node that several batches merged differently ties their
+choices together, and those ties are the links of the next pass. The hashes change with every pass,
+so passes grow with the logarithm of the graph however long its chains, until no link is left.
 
 Links are never grouped by node: a node with a third of all links costs one row per batch.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,13 +26,16 @@ def connected_components(pairs: DataFrame) -> Staged:
 
     `pairs` has two columns of one type. Pairs that hold a null link nothing.
     """
-    links, passes = pairs.toDF("a", "b").where("a != b"), []
-    while not passes or passes[-1].metrics["ties"]:
-        choices = _merge_batches(links, seed=len(passes)).groupBy("node")
+    given = stage(pairs.toDF("a", "b").where("a != b"))
+    links, n_links, passes = given.frame, given.rows, []
+    while n_links or not passes:
+        batches = n_links // LINKS_PER_BATCH + 1
+        choices = _merge_batches(links.distinct(), batches, seed=len(passes)).groupBy("node")
         merged = choices.agg(F.min("root").alias("component"), F.collect_set("root").alias("roots"))
-        passes.append(stage(merged, ties=F.count_if(F.size("roots") > 1)))
-        ties = passes[-1].frame.selectExpr("component AS a", "explode(roots) AS b")
-        links = ties.where("a != b").distinct()
+        passes.append(done := stage(merged, ties=F.sum(F.size("roots") - 1)))
+        links = done.frame.selectExpr("component AS a", "explode(roots) AS b").where("a != b")
+        n_links = done.metrics["ties"]
+    given.discard()
 
     *earlier, last = [replace(done, source=done.source.drop("roots")) for done in passes]
     if not earlier:
@@ -43,40 +49,28 @@ def connected_components(pairs: DataFrame) -> Staged:
     return result
 
 
-def _merge_batches(links: DataFrame, seed: int) -> DataFrame:
+def _merge_batches(links: DataFrame, batches: int, seed: int) -> DataFrame:
     """Each `node` of each batch of links, with the `root` that the batch merges it into."""
 
-    def merge(batches):
-        import numpy as np
-        import pyarrow as pa
-
-        def roots_of(gathered):
-            table = pa.Table.from_batches(gathered)
-            ends = pa.concat_arrays(table["a"].chunks + table["b"].chunks).dictionary_encode()
-            codes = ends.indices.to_numpy()
-            hashes = np.empty(len(ends.dictionary), np.int64)
-            hashes[codes] = np.concatenate([table["hash_a"], table["hash_b"]])
-            by_hash = np.argsort(hashes, kind="stable")
-            linked, root = np.argsort(by_hash)[codes].reshape(2, -1), np.arange(len(hashes))
-            while linked.size:
-                np.minimum.at(root, linked.max(axis=0), linked.min(axis=0))
-                while not np.array_equal(root, above := root[root]):
-                    root = above
-                linked = root[linked]
-                linked = linked[:, linked[0] != linked[1]]
-            nodes = ends.dictionary.take(by_hash)
-            return pa.record_batch({"node": nodes, "root": nodes.take(root)})
-
-        gathered = []
-        for batch in batches:
-            gathered.append(batch)
-            if sum(map(len, gathered)) >= LINKS_PER_BATCH:
-                yield roots_of(gathered)
-                gathered = []
-        if gathered:
-            yield roots_of(gathered)
+    def merge(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (parts := list(parts)):
+            return
+        batch = pa.Table.from_batches(parts)
+        ends = pa.concat_arrays(batch["a"].chunks + batch["b"].chunks).dictionary_encode()
+        codes = ends.indices.to_numpy()
+        hashes = np.empty(len(ends.dictionary), np.int64)
+        hashes[codes] = np.concatenate([batch["hash_a"], batch["hash_b"]])
+        by_hash = np.argsort(hashes)
+        linked, root = np.argsort(by_hash)[codes].reshape(2, -1), np.arange(len(hashes))
+        while linked.size:
+            np.minimum.at(root, linked.max(axis=0), linked.min(axis=0))
+            while not np.array_equal(root, above := root[root]):
+                root = above
+            linked = root[linked]
+            linked = linked[:, linked[0] != linked[1]]
+        nodes = ends.dictionary.take(by_hash)
+        yield pa.record_batch({"node": nodes, "root": nodes.take(root)})
 
     kind = links.schema["a"].dataType.simpleString()
     hashed = links.withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
-    # Sorted, a task that is run again forms the same batches, and so makes the same choices.
-    return hashed.sortWithinPartitions("a", "b").mapInArrow(merge, f"node {kind}, root {kind}")
+    return hashed.repartition(batches).mapInArrow(merge, f"node {kind}, root {kind}")
