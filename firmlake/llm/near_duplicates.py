@@ -199,12 +199,14 @@ def _settle(texts: DataFrame, similarity: Similarity) -> Iterator[Staged]:
         F.expr(f"({a}.weight - greatest({a}.kinds - {b}.kinds, 0)) / {a}.total")
         for a, b in (("pivot", "member"), ("member", "pivot"))
     ]
-    place = F.row_number().over(Window.partitionBy("bucket", "outsider").orderBy("needs", "node"))
+    # Pivots come from both sides, so a bucket is done as soon as either side is used up.
+    side = Window.partitionBy("bucket", "outsider").orderBy(F.asc_nulls_last("needs"), "node")
     spent, members = [members], members.frame
     while (remaining := stage(_contested_members(members))).rows:
         discard(*spent)
-        leaders = remaining.frame.where("needs IS NOT NULL").withColumn("place", place)
-        pivots = leaders.where(F.col("place") <= n_pivots)
+        eligible = remaining.frame.where("outsider OR needs IS NOT NULL")
+        ranked = eligible.withColumn("place", F.row_number().over(side))
+        pivots = ranked.where(F.col("place") <= n_pivots)
         in_reach = similarity.within_reach(*pair_shares)
         yield (merged := _merge_similar(pivots, remaining.frame, in_reach, texts, similarity))
         others = remaining.frame.join(pivots, ["bucket", "node"], "left_anti").drop("outsider")
