@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from firmlake import schemas
 from firmlake.errors import IncompleteErasure, MissingInput
 from firmlake.operators import accounts
+from firmlake.operators.joins import split_join
 from firmlake.operators.keyed import assign_ids, erase_by_key, insert_if_absent
 from firmlake.sources import filesystem
 from firmlake.sources.tables import (
@@ -42,7 +43,7 @@ def register(requests: DataFrame, target: str, rejected_target: str) -> Registra
 
     A ledger in the table names every request that was handled, so each is screened once: a replay
     changes neither table, and cannot bring back an account that has been erased since. A batch
-    that was stopped is screened again against the accounts it began with, and so decides alike.
+    that was stopped is screened again without the accounts that it made, and so decides alike.
     """
     spark, ledger = requests.sparkSession, f"{target}/_signups"
     stored = ensure_table(spark, target, schemas.ACCOUNTS)
@@ -55,15 +56,18 @@ def register(requests: DataFrame, target: str, rejected_target: str) -> Registra
     first_id = min(begun, default=last_id + 1)
     filesystem.write_text(spark, f"{ledger}/begun-{batch}-{first_id}", "")
 
-    screened = stage(
-        accounts.screen_signups(stored.where(f"id < {first_id}"), signups),
-        rejected=F.count("motivo"),
-    )
+    others = stored.where(f"id < {first_id}")
+    if resumed := last_id >= first_id:
+        since = stored.where(f"id >= {first_id}")
+        others = others.unionByName(
+            split_join(since, signups, ["email", "hashed_password"], "left_anti")
+        )
+    screened = stage(accounts.screen_signups(others, signups), rejected=F.count("motivo"))
     rejected = screened.metrics["rejected"]
     if screened.rows or begun or not batch:
         winners, ids = screened.frame.where("motivo IS NULL"), screened.frame.select("request_id")
         losers = accounts.rejections(screened.frame)
-        if last_id >= first_id:
+        if resumed:
             winners, _ = insert_if_absent(stored, winners, "email", ["request_id"])
         run_together(
             spark,

@@ -80,6 +80,18 @@ def test_a_batch_that_was_stopped_after_appending_decides_alike(spark, tmp_path,
     )
 
 
+def test_an_account_of_a_stopped_batch_is_taken_for_other_requests(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    target, rejected = str(tmp_path / "accounts"), str(tmp_path / "rejected")
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(jobs, "write_partition", stop)
+        jobs.register(requests(spark, ("signup", "a@example.com")), target, rejected)
+    other = requests(spark, ("signup", "a@example.com"), first=1).replace("$mock$", "$other$")
+    assert jobs.register(other, target, rejected).rejected == 1
+
+
 def test_replay_equals_applying_requests_one_by_one(spark, as_if_large, data_dir, tmp_path):
     before, target = read_rows(data_dir, "accounts"), str(tmp_path / "accounts")
     expected, outcomes = apply_requests(before, read_rows(data_dir, "account_requests"))
