@@ -23,9 +23,13 @@ from firmlake.llm.secrets import KNOWN_SHAPES, find_secrets
 from firmlake.llm.substrings import remove_repeated_passages
 from firmlake.llm.tokens import count_tokens
 from firmlake.llm.urls import ALLOW, BLOCK, UrlRule, apply_url_rules, judge_urls, train_url_model
+from firmlake.sizing import estimated_bytes
 from firmlake.sources.landed import landed_path
 from firmlake.workspace import stage
 
+# Text is slow enough to be worth a task per megabyte, but a scan cannot split a row group.
+MIN_TASK_BYTES, ROW_GROUP_BYTES = 1 << 20, 128 << 20
+
 URL_RULES = (
     UrlRule(BLOCK, "net"),
     UrlRule(ALLOW, "example.net", "/en/"),
@@ -35,7 +39,13 @@ URL_RULES = (
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(landed_path(data_dir, table))
+    """A table of the folder, spread over the cores if it is too few row groups to occupy them."""
+    rows = spark.read.parquet(landed_path(data_dir, table))
+    cores, size = spark.sparkContext.defaultParallelism, estimated_bytes(rows)
+    tasks = min(cores, size // MIN_TASK_BYTES)
+    if size // ROW_GROUP_BYTES < tasks and len(rows.inputFiles()) < tasks:
+        return rows.repartition(tasks)
+    return rows
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
