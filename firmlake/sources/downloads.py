@@ -71,7 +71,9 @@ class Files:
         lots = -(-self.tasks // TASKS_PER_LOT)
         lot, width = F.expr(f"pmod(hash(file_path, inner_path), {lots})"), self.tasks // lots
         by_size = Window.partitionBy(lot).orderBy(F.desc("size"), "file_path", "inner_path")
-        dealt = self.frame.withColumn("_task", lot * width + F.row_number().over(by_size) % width)
+        # Dealing back and forth gives the task with the largest file the smallest next one.
+        turn = (F.row_number().over(by_size) - 1) % (2 * width)
+        dealt = self.frame.withColumn("_task", lot * width + F.least(turn, 2 * width - 1 - turn))
         return dealt.repartitionById(self.tasks, "_task").drop("_task")
 
 

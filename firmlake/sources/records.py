@@ -6,6 +6,7 @@ Nothing here imports the rest of the package, so the module can be shipped to ex
 """
 
 from collections.abc import Iterator
+from functools import cached_property
 from typing import BinaryIO
 
 import numpy as np
@@ -19,45 +20,47 @@ QUOTE, SEPARATOR, LINE_FEED, RETURN = b'";\n\r'
 
 
 class Block:
-    """The non-empty records that a line feed closes in some UTF-8 text; they fill `text`."""
+    """The non-empty records that a line feed closes in some Latin-1 text; they fill `text`."""
 
     def __init__(self, text: bytes):
         self._data = np.frombuffer(text, np.uint8)
-        # Field i lies between the delimiters i - 1 and i.
-        self._delimiters = np.append(-1, _unquoted_delimiters(self._data))
-        last = np.flatnonzero(self._data[self._delimiters[1:]] == LINE_FEED)
-        first = np.append(0, last[:-1] + 1)[: len(last)]
-        starts, ends = self._delimiters[first] + 1, self._delimiters[last + 1]
-        self.text = text[: ends[-1] + 1] if len(ends) else b""
-        ends = ends - (self._data[ends - 1] == RETURN)
-        filled = ends > starts
-        self._first, self._last, self._ends = first[filled], last[filled], ends[filled]
+        self._is_delimiter = _unquoted_delimiters(self._data)
+        self._breaks = np.flatnonzero(self._is_delimiter & (self._data == LINE_FEED))
+        starts = np.append(0, self._breaks + 1)
+        self.text = text[: starts[-1]]
+        ends = self._breaks - (self._data[self._breaks - 1] == RETURN)
+        self._filled = np.flatnonzero(ends > starts[:-1])
+        self._ends = ends[self._filled]
 
     def __len__(self) -> int:
-        return len(self._first)
+        return len(self._filled)
+
+    @cached_property
+    def _fields(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where every field starts, and the numbers of each record's first and last field."""
+        starts = np.append(0, np.flatnonzero(self._is_delimiter) + 1)
+        firsts = np.append(0, np.searchsorted(starts, self._breaks + 1))
+        return starts, firsts[self._filled], firsts[self._filled + 1] - 1
 
     def field(self, position: int) -> pa.Array:
         """The field at this position from 0 in every record; null if it is empty or missing."""
-        field = np.minimum(self._first + position, self._last)
-        start = self._delimiters[field] + 1
-        end = np.minimum(self._delimiters[field + 1], self._ends)
+        starts, first, last = self._fields
+        field = np.minimum(first + position, last)
+        start, end = starts[field], np.minimum(starts[field + 1] - 1, self._ends)
         quoted = (end - start > 1) & (self._data[start] == QUOTE) & (self._data[end - 1] == QUOTE)
         start, end = start + quoted, end - quoted
         bounds = np.column_stack([start, end]).astype(np.int32)
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(self._data)]
-        with_gaps = pa.Array.from_buffers(pa.string(), bounds.size - 1, buffers)
-        absent = (start == end) | (self._first + position > self._last)
-        values = with_gaps.take(pa.array(np.arange(0, bounds.size, 2), mask=absent))
-        if b'""' in values.buffers()[2].to_pybytes():
-            values = pc.replace_substring(values, '""', '"')
-        return values
+        with_gaps = pa.Array.from_buffers(pa.binary(), bounds.size - 1, buffers)
+        absent = (start == end) | (first + position > last)
+        return _decoded(with_gaps.take(pa.array(np.arange(0, bounds.size, 2), mask=absent)))
 
 
 def read_blocks(stream: BinaryIO) -> Iterator[Block]:
     """The records of Latin-1 CSV in file order. An unclosed quote ends with the file."""
     rest = b""
     while chunk := stream.read(max(BLOCK_BYTES, len(rest))):
-        rest += chunk.decode("latin-1").encode()
+        rest += chunk
         if block := Block(rest):
             yield block
         if len(rest := rest[len(block.text) :]) > MAX_RECORD_BYTES:
@@ -68,18 +71,48 @@ def read_blocks(stream: BinaryIO) -> Iterator[Block]:
             yield block
 
 
+def _decoded(values: pa.Array) -> pa.Array:
+    """Latin-1 bytes as text, with doubled quotes made single."""
+    validity, bounds, data = values.buffers()
+    bounds, data = np.frombuffer(bounds, np.int32, len(values) + 1), data.to_pybytes()
+    widened = np.flatnonzero(np.frombuffer(data, np.uint8) > 0x7F)
+    bounds = bounds + np.searchsorted(widened, bounds).astype(np.int32)
+    buffers = [validity, pa.py_buffer(bounds), pa.py_buffer(data.decode("latin-1").encode())]
+    texts = pa.Array.from_buffers(pa.string(), len(values), buffers)
+    return pc.replace_substring(texts, '""', '"') if b'""' in data else texts
+
+
 def _unquoted_delimiters(data: np.ndarray) -> np.ndarray:
-    """Where separators and line feeds stand outside quotes.
+    """Which bytes are separators or line feeds outside quotes."""
+    is_delimiter, is_quote = (data == SEPARATOR) | (data == LINE_FEED), data == QUOTE
+    inside = _running_parity(is_quote)
+    # Counting quotes is enough unless one would open in the middle of a field.
+    if (is_quote[1:] & inside[1:] & ~(is_delimiter | is_quote)[:-1]).any():
+        inside = _running_parity(_without_strays(is_quote, is_delimiter))
+    return is_delimiter & ~inside
+
+
+def _without_strays(is_quote: np.ndarray, is_delimiter: np.ndarray) -> np.ndarray:
+    """The quotes that really open or close a field.
 
     An even run of quotes changes nothing. An odd run opens or closes quotes if it follows a
     delimiter. Anywhere else it closes them or is a stray, and leaves the text unquoted either way.
     """
-    is_delimiter, is_quote = (data == SEPARATOR) | (data == LINE_FEED), data == QUOTE
     runs = np.flatnonzero(np.diff(is_quote, prepend=False, append=False))
     odd = runs[::2][((runs[1::2] - runs[::2]) & 1).astype(bool)]
     toggles = is_delimiter[odd - 1] | (odd == 0)
     number = np.arange(1, len(odd) + 1, dtype=np.int32)
     inside = (number - np.maximum.accumulate(number * ~toggles)) & 1 == 1
-    changes = np.zeros(len(data), bool)
+    changes = np.zeros(len(is_quote), bool)
     changes[odd] = np.diff(inside, prepend=False)
-    return np.flatnonzero(is_delimiter & ~np.logical_xor.accumulate(changes))
+    return changes
+
+
+def _running_parity(flags: np.ndarray) -> np.ndarray:
+    """Whether an odd number of the flags so far are set, worked out for 64 at a time."""
+    packed = np.packbits(flags, bitorder="little")
+    words = np.append(packed, np.zeros(-len(packed) % 8, np.uint8)).view("<i8")
+    for shift in (1, 2, 4, 8, 16, 32):
+        words ^= words << shift
+    words[1:] ^= np.bitwise_xor.accumulate(words >> 63)[:-1]
+    return np.unpackbits(words.view(np.uint8), count=len(flags), bitorder="little").view(bool)

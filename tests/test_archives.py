@@ -50,7 +50,7 @@ def test_records_are_cut_only_outside_quotes(records, line_end):
 
 
 @hypothesis_settings(database=None, derandomize=True, deadline=None, max_examples=500)
-@given(st.text('a";\n', max_size=30), st.integers(1, 40))
+@given(st.text('a";\n', max_size=200), st.integers(1, 200))
 def test_malformed_quoting_gives_the_records_of_the_csv_module(text, block_bytes):
     def without_quotes(records):
         return [[(field or "").replace('"', "") for field in record] for record in records]
