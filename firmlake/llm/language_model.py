@@ -3,13 +3,11 @@
 The model keeps every n-gram, so it outgrows any one machine and is never gathered or broadcast:
 
 1. Texts are stored as blocks of token codes.
-2. Each block sends its distinct n-grams, with their counts in its training texts, to shards by
-   hash. The commonest word thus costs one entry per block.
-3. Each shard sums the counts, and answers every block with the totals, in the order it asked.
-4. Each block builds the states and arcs that its texts can reach, and reads the texts through them.
+2. Each block sends out its distinct n-grams with their counts in its training texts, and gets back
+   their counts in the whole corpus; see `key_totals`.
+3. Each block builds the states and arcs that its texts can reach, and reads the texts through them.
 
-Entries travel as sorted, packed arrays rather than rows, at about five bytes an n-gram. Words are
-told apart by 64-bit hashes, and longer n-grams by 56 bits.
+Words are told apart by 64-bit hashes, and longer n-grams by 56 bits.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,14 +16,14 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.llm.automaton import END, BackoffAutomaton, Grams, Smoothing, list_grams
+from firmlake.llm.key_totals import REQUESTS, Route, answer_requests, grouped, pack, unpack
 from firmlake.llm.words import Words, offsets, text_slices
 from firmlake.sizing import shuffle_width
-from firmlake.workspace import Staged, discard, stage
+from firmlake.workspace import discard, stage
 
 # No word holds white space, so this hash is no word's.
 END_HASH = np.uint64(xxhash.xxh3_64_intdigest(b"\n"))
@@ -42,6 +40,7 @@ def score_documents(
     smoothing: Smoothing = Smoothing(),
     block_bytes: int = 5 << 20,
     shard_tokens: int = 1_500_000,
+    max_fan: int = 4096,
 ) -> DataFrame:
     """Learn a model from the rows where `train` is true, and score every row with it.
 
@@ -52,7 +51,8 @@ def score_documents(
 
     A null text is empty, so it has one token. A null `train` is false. Repeated rows are learnt
     and scored as often as they occur. With nothing to learn from, every score is 0.
-    `block_bytes` and `shard_tokens` bound the memory of a task and do not change the result.
+    `block_bytes` and `shard_tokens` bound the memory of a task, and `max_fan` the messages that a
+    block sends. None of them changes the result.
     """
     if order < 1:
         raise ValueError("the order of a model is at least 1")
@@ -70,36 +70,27 @@ def score_documents(
         trained=F.coalesce(F.sum("n_trained"), F.lit(0)),
     )
 
-    shards = max(-(-blocks.metrics["tokens"] // shard_tokens), shuffle_width(docs.sparkSession))
+    shards = -(-blocks.metrics["tokens"] // shard_tokens)
+    route = Route.to(max(shards, min(shuffle_width(docs.sparkSession), max_fan)), max_fan)
     # One length at a time, so that only its entries are on disk.
-    answers = [_count_level(blocks.frame, level, shards) for level in range(order)]
+    askers = (partial(_request_counts, level=level, route=route) for level in range(order))
+    answers = [answer_requests(blocks.frame.mapInArrow(ask, REQUESTS), route) for ask in askers]
     train_tokens, train_words = blocks.metrics["trained"], answers[0].metrics["kinds"]
 
     def score_block(block: pa.Table, totals: pa.Table) -> pa.Table:
         return _score_block(block, totals, order, smoothing, train_tokens, train_words)
 
-    sides = blocks.frame, reduce(DataFrame.union, (answer.frame for answer in answers))
-    asking, answered = (side.repartition(blocks.rows or 1, "block") for side in sides)
-    together = asking.groupBy("block").cogroup(answered.groupBy("block"))
+    levels = (
+        answer.frame.selectExpr("sender AS block", f"{level} AS level", "shard", "totals")
+        for level, answer in enumerate(answers)
+    )
+    answered = grouped(reduce(DataFrame.union, levels), blocks.rows, "block")
+    together = grouped(blocks.frame, blocks.rows, "block").cogroup(answered)
     scores = stage(together.applyInArrow(score_block, SCORES))
     discard(blocks, *answers)
     return scores.frame.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
-def _count_level(blocks: DataFrame, level: int, shards: int) -> Staged:
-    """For each block and shard, the corpus counts of the n-grams with `level` tokens of context."""
-    requests = blocks.mapInArrow(
-        partial(_request_counts, level=level, shards=shards),
-        "shard BIGINT, block BIGINT, keys BINARY, counts BINARY",
-    )
-    answers = (
-        requests.repartition(shards, "shard")
-        .groupBy("shard")
-        .applyInArrow(_answer_requests, "shard BIGINT, block BIGINT, totals BINARY, kinds BIGINT")
-    )
-    return stage(answers.withColumn("level", F.lit(level)), kinds=F.expr("zeroifnull(sum(kinds))"))
-
-
 def _encode_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, max_bytes=block_bytes):
         words, whole = Words(batch["text"], lower=True), pa.array([0, len(batch)], pa.int32())
@@ -109,8 +100,8 @@ def _encode_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Itera
             {
                 "doc_ids": pa.ListArray.from_arrays(whole, batch["doc_id"]),
                 "trained": pa.ListArray.from_arrays(whole, batch["trained"]),
-                "tokens": [_pack(tokens)],
-                "vocabulary": [_pack(np.append(END_HASH, words.vocabulary))],
+                "tokens": [pack(tokens)],
+                "vocabulary": [pack(np.append(END_HASH, words.vocabulary))],
                 "n_tokens": [len(tokens)],
                 "n_trained": [int((words.counts + 1)[trained].sum())],
             }
@@ -119,10 +110,10 @@ def _encode_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Itera
 
 def _open_block(block: pa.Table | pa.RecordBatch, order: int) -> tuple[np.ndarray, list[Grams]]:
     """The tokens and the n-grams of the one block in `block`."""
-    tokens = _unpack(block["tokens"][0]).astype(np.int32)
+    tokens = unpack(block["tokens"][0]).astype(np.int32)
     trained = block["trained"][0].values.to_numpy(zero_copy_only=False)
     training = np.repeat(trained, np.diff(_text_bounds(tokens)))
-    levels = list_grams(tokens, training, _unpack(block["vocabulary"][0]), order)
+    levels = list_grams(tokens, training, unpack(block["vocabulary"][0]), order)
     for level in levels[1:]:
         level.key &= ~np.uint64(0xFF)
     return tokens, levels
@@ -133,38 +124,12 @@ def _text_bounds(tokens: np.ndarray) -> np.ndarray:
 
 
 def _request_counts(
-    batches: Iterable[pa.RecordBatch], level: int, shards: int
+    batches: Iterable[pa.RecordBatch], level: int, route: Route
 ) -> Iterator[pa.RecordBatch]:
     for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
         grams = _open_block(block, level + 1)[1][level]
         by_key = np.argsort(grams.key)
-        keys, counts = grams.key[by_key], grams.trained[by_key]
-        shard = (((keys >> 32) * np.uint64(shards)) >> 32).astype(np.int64)
-        heads = np.flatnonzero(np.diff(shard, prepend=-1))
-        gaps = np.diff(keys, prepend=np.uint64(0))
-        gaps[heads] = keys[heads]
-        yield pa.record_batch(
-            {
-                "shard": shard[heads],
-                "block": pa.repeat(block["block"][0], len(heads)),
-                "keys": pa.array(map(_pack, np.split(gaps, heads)[1:]), pa.binary()),
-                "counts": pa.array(map(_pack, np.split(counts, heads)[1:]), pa.binary()),
-            }
-        )
-
-
-def _answer_requests(requests: pa.Table) -> pa.Table:
-    """Corpus counts for each request. The first answer also tells how many kinds were counted."""
-    keys = [np.cumsum(_unpack(gaps)) for gaps in requests["keys"]]
-    bounds = offsets([len(asked) for asked in keys])
-    kind = np.unique(np.concatenate(keys), return_inverse=True)[1]
-    counts = np.concatenate([_unpack(counts) for counts in requests["counts"]])
-    totals = np.bincount(kind, counts).astype(np.int64)
-    kinds = np.zeros(len(keys), np.int64)
-    kinds[0] = np.count_nonzero(totals)
-    answers = pa.array(map(_pack, np.split(totals[kind], bounds[1:-1])), pa.binary())
-    addressed = requests.select(["shard", "block"])
-    return addressed.append_column("totals", answers).append_column("kinds", pa.array(kinds))
+        yield route.requests(block["block"][0].as_py(), grams.key[by_key], grams.trained[by_key])
 
 
 def _score_block(
@@ -177,7 +142,7 @@ def _score_block(
 ) -> pa.Table:
     tokens, levels = _open_block(block, order)
     answers = answers.sort_by([("level", "ascending"), ("shard", "ascending")])
-    totals = np.concatenate([_unpack(packed) for packed in answers["totals"]]).view(np.int64)
+    totals = np.concatenate([unpack(packed) for packed in answers["totals"]]).view(np.int64)
     counts = np.split(totals, offsets([len(level.key) for level in levels])[1:-1])
     for level, answered in zip(levels, counts):
         answered[np.argsort(level.key)] = answered.copy()
@@ -195,19 +160,3 @@ def _score_block(
             "score": np.add.reduceat(weights, bounds[:-1]),
         }
     )
-
-
-def _pack(values: np.ndarray) -> bytes:
-    """Unsigned numbers as compressed byte planes, after a byte that says how many planes."""
-    width = max((int(values.max()).bit_length() + 7) // 8, 1)
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
-    return bytes([width]) + zstandard.compress(np.ascontiguousarray(planes), 1)
-
-
-def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
-    data = packed.as_py()
-    planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
-    values = np.zeros((planes.shape[1], 8), np.uint8)
-    for place, plane in enumerate(planes):
-        values[:, place] = plane
-    return values.view("<u8").ravel()
