@@ -1,40 +1,14 @@
 """The index of one shard of passages, and the search that streams texts through it.
 
 An FM-index (Ferragina and Manzini, 2000) over words. It keeps neither the text nor its suffix
-array, only the Burrows-Wheeler transform as bit planes of a wavelet tree. Matching statistics
-follow Ohlebusch, Gog and Kügel (2010): extend the match to the left by backward search, and when
-that fails, shorten it on the right by stepping to the enclosing suffix interval.
+array, only the Burrows-Wheeler transform, compressed in a Huffman-shaped wavelet tree. Matching
+statistics follow Ohlebusch, Gog and Kügel (2010): extend the match to the left by backward search,
+and when that fails, shorten it on the right by stepping to the enclosing suffix interval.
 """
 
 import numpy as np
 
-from firmlake.llm.words import offsets
-
-LOWER_BITS = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
-
-
-class WaveletTree:
-    """A sequence in log2(alphabet) bits per symbol, stored level by level, with rank support."""
-
-    def __init__(self, symbols: np.ndarray, alphabet: int):
-        self._levels = []
-        for level in range((alphabet - 1).bit_length()):
-            bits = (symbols & (1 << level)) != 0
-            packed = np.zeros(len(bits) // 64 + 1, "<u8")
-            packed.view(np.uint8)[: (len(bits) + 7) // 8] = np.packbits(bits, bitorder="little")
-            ones_before = offsets(np.bitwise_count(packed)).astype(np.int32)
-            self._levels.append((packed, ones_before, len(bits) - int(ones_before[-1])))
-            symbols = np.concatenate([symbols.compress(~bits), symbols.compress(bits)])
-
-    def sorted_rank(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """How many entries are smaller than each symbol, or equal to it and before its position."""
-        for level, (packed, ones_before, zeros) in enumerate(self._levels):
-            block = positions >> 6
-            within = packed.take(block) & LOWER_BITS.take(positions & 63)
-            ones = ones_before.take(block) + np.bitwise_count(within)
-            positions = positions - ones
-            positions += ((symbols >> level) & 1) * (zeros + ones - positions)
-        return positions
+from firmlake.llm.wavelet import WaveletTree
 
 
 class FMIndex:
@@ -44,11 +18,14 @@ class FMIndex:
     """
 
     def __init__(self, codes: np.ndarray, bounds: np.ndarray, owners: np.ndarray, longest: int):
-        # Symbol 0 ends a passage, and the last symbol stands for any word that is not indexed.
-        text = np.insert(codes.astype(np.int32) + 1, bounds[1:], 0)
-        self._size, self._longest, self._unknown = len(text), longest, int(text.max()) + 1
+        # Kind 0 ends a passage, and the last kind stands for any word that is not indexed.
+        kinds = np.insert(codes.astype(np.int32) + 1, bounds[1:], 0)
+        rarest_first = np.argsort(np.append(np.bincount(kinds), 0), kind="stable")
+        self._symbols = np.argsort(rarest_first).astype(np.int32)
+        text = self._symbols[kinds]
+        self._size, self._longest = len(text), longest
         suffixes, shared = _sort_suffixes(text)
-        self._transform = WaveletTree(text[suffixes - 1], self._unknown + 1)
+        self._transform = WaveletTree(text[suffixes - 1], len(self._symbols))
         self._shared = np.concatenate([[-1], np.minimum(shared, longest), [-1]])
         self._shared = self._shared.astype(np.min_scalar_type(-longest - 1))
 
@@ -72,7 +49,7 @@ class FMIndex:
         Text `i` is matched only with passages whose owner is below `before[i]`. A match that is
         longer than `longest` counts as that long. All texts advance together, from right to left.
         """
-        symbols = np.minimum(codes.astype(np.int64) + 1, self._unknown)
+        symbols = self._symbols.take(codes.astype(np.int64) + 1, mode="clip")
         lengths, sources = np.zeros(len(codes), np.int32), np.zeros(len(codes), np.int64)
         at, first = bounds[1:] - 1, bounds[:-1]
         span, length = np.tile([[0], [self._size]], len(at)), np.zeros(len(at), np.int64)
@@ -106,9 +83,13 @@ class FMIndex:
 
 
 def _sort_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The suffix array by prefix doubling, and the words each suffix shares with the next."""
-    size, ends = len(text), text == 0
-    ranks = [np.where(ends, np.cumsum(ends), text + ends.sum()).astype(np.int32)]
+    """The suffix array by prefix doubling, and the words each suffix shares with the next.
+
+    The last symbol of `text` is the one that ends a passage, and no two ends count as equal.
+    """
+    size, ends = len(text), text == text[-1]
+    ends_below = np.where(ends, np.cumsum(ends), (text > text[-1]) * ends.sum())
+    ranks = [(text + ends_below).astype(np.int32)]
     distinct = 0
     while distinct < size:
         reach = 1 << (len(ranks) - 1)

@@ -1,11 +1,14 @@
+import heapq
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from firmlake.llm import queries, substrings
-from firmlake.llm.fm_index import FMIndex, WaveletTree
+from firmlake.llm.fm_index import FMIndex
 from firmlake.llm.substrings import remove_repeated_passages
+from firmlake.llm.wavelet import WaveletTree, code_lengths
 from firmlake.llm.words import offsets
 from tests.llm.corpus import (
     LAST,
@@ -52,6 +55,25 @@ def test_wavelet_tree_ranks(symbols, symbol):
     assert list(ranks) == [smaller + symbols[:end].count(symbol) for end in positions]
 
 
+@given(st.lists(st.integers(0, 1000), min_size=1, max_size=60))
+def test_code_lengths_equal_merging_one_pair_at_a_time(counts):
+    counts = sorted(counts)
+    heap, bits = list(counts), 0
+    while len(heap) > 1:
+        merged = heapq.heappop(heap) + heapq.heappop(heap)
+        heapq.heappush(heap, merged)
+        bits += merged
+    lengths = code_lengths(np.array(counts))
+    assert lengths @ counts == bits and (0.5**lengths).sum() == 1
+
+
+def test_wavelet_tree_takes_about_the_entropy_of_its_symbols():
+    counts = 50_000 // np.arange(20_000, 0, -1)
+    symbols = np.random.default_rng(0).permutation(np.repeat(np.arange(len(counts)), counts))
+    entropy = -counts @ np.log2(counts / counts.sum())
+    assert entropy <= WaveletTree(symbols, len(counts)).n_bits < 1.01 * entropy
+
+
 def owned_texts(alphabet: int, min_size: int):
     words = st.lists(st.integers(0, alphabet - 1), min_size=min_size, max_size=25)
     return st.lists(st.tuples(st.integers(-2, 4), words), min_size=1, max_size=6)
