@@ -12,6 +12,8 @@ TAG = re.compile(
 ATTRIBUTE = re.compile(r"""([^\s=/]++)\s*+(?:=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 # A numeric character reference with more digits than any character needs.
 OVERLONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
+INVISIBLE = re.compile(r"display:\s*none|visibility:\s*hidden", re.IGNORECASE)
+MAY_HIDE = re.compile("hidden|none", re.IGNORECASE)
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = HEADINGS | frozenset(
@@ -19,11 +21,12 @@ BLOCKS = HEADINGS | frozenset(
     figcaption figure footer form header hgroup label legend li main menu nav ol p pre search
     section summary table tbody td tfoot th thead tr ul""".split()
 )
+INLINE = frozenset("a b cite code em font i ins small span strong sub sup time u".split())
 # Elements whose inside is never text of the page, each with the tag that ends it.
 OPAQUE = {
     tag: re.compile(rf"</{tag}(?![\w-])[^>]*+>?", re.IGNORECASE)
-    for tag in """audio canvas iframe noscript script select style svg template textarea title
-    video""".split()
+    for tag in """audio canvas iframe noscript object script select style svg template textarea
+    title video""".split()
 }
 # The open elements that a start tag ends, besides a paragraph.
 ENDS = {
@@ -44,7 +47,8 @@ class Page:
     """The nodes of a page in page order, as parallel lists. Node 0 is the page, with parent -1.
 
     A leaf has the tag `TEXT` and holds a block's text, decoded and with single spaces. One line
-    break is white space, and two in a row end a block.
+    break is white space, and two in a row end a block. The text of a hidden inline element is left
+    out, and an inline element that holds a whole block lends the leaf its attributes.
     """
 
     def __init__(self, markup: str | None):
@@ -52,6 +56,7 @@ class Page:
         self.text, self.link_chars, self.links = [""], [0], [0]
         self._open, self._open_tags = [0], Counter()
         self._pieces, self._linked, self._in_link = [], [], False
+        self._spans, self._last_span = [], (0, 0, "")
         self._read(markup or "")
 
     def _read(self, markup: str) -> None:
@@ -68,8 +73,10 @@ class Page:
             if tag in BLOCKS or "-" in tag:
                 self._end_block()
                 self._close(tag) if closing else self._start(tag, attributes)
-            elif tag == "a":
-                self._in_link = not closing and "href" in attributes.lower()
+            elif tag in INLINE:
+                self._close_span(tag) if closing else self._start_span(tag, attributes)
+                if tag == "a":
+                    self._in_link = not closing and "href" in attributes.lower()
             elif tag in ("br", "hr"):
                 self._end_block() if after_break or tag == "hr" else self._pieces.append(" ")
                 after_break = True
@@ -82,8 +89,7 @@ class Page:
     def _start(self, tag: str, attributes: str) -> None:
         while (inner := self.tag[self._open[-1]]) == "p" or inner in ENDS.get(tag, ()):
             self._close(inner)
-        named = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
-        self._add(tag, named)
+        self._add(tag, _named(attributes))
         self._open.append(len(self.tag) - 1)
         self._open_tags[tag] += 1
 
@@ -92,11 +98,26 @@ class Page:
         while self._open_tags[tag] > remaining:
             self._open_tags[self.tag[self._open.pop()]] -= 1
 
+    def _start_span(self, tag: str, attributes: str) -> None:
+        self._spans.append((tag, attributes, len(self._pieces), len(self._linked)))
+
+    def _close_span(self, tag: str) -> None:
+        if not self._spans or self._spans[-1][0] != tag:
+            return
+        _, attributes, first, first_linked = self._spans.pop()
+        if MAY_HIDE.search(attributes) and is_hidden(_named(attributes)):
+            del self._pieces[first:], self._linked[first_linked:]
+            self._last_span = 0, 0, ""
+        elif attributes:
+            self._last_span = first, len(self._pieces), attributes
+
     def _end_block(self) -> None:
-        if self._pieces:
-            if text := _plain(self._pieces):
-                self._add(TEXT, {}, text, len(_plain(self._linked)), len(self._linked))
-            self._pieces, self._linked = [], []
+        if self._pieces and (text := _plain(self._pieces)):
+            first, end, attributes = self._last_span
+            whole = attributes and not "".join(self._pieces[:first] + self._pieces[end:]).strip()
+            named = _named(attributes) if whole else {}
+            self._add(TEXT, named, text, len(_plain(self._linked)), len(self._linked))
+        self._pieces, self._linked, self._spans, self._last_span = [], [], [], (0, 0, "")
 
     def _add(self, tag: str, attributes: dict, text: str = "", link_chars=0, links=0) -> None:
         parent = self._open[min(len(self._open), MAX_DEPTH) - 1]
@@ -109,6 +130,14 @@ class Page:
         self.links.append(links)
 
 
+def is_hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or bool(INVISIBLE.search(attributes.get("style", "")))
+
+
+def _named(attributes: str) -> dict[str, str]:
+    return {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
+
+
 def _plain(pieces: list[str]) -> str:
     decoded = [
         html.unescape(OVERLONG_REFERENCE.sub(r"&#\1", piece)) if "&" in piece else piece

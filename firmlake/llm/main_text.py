@@ -55,13 +55,14 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
     """Add `main_text` where a page's own markup names its article, and null elsewhere.
 
     This stands in for labels made by hand: it is the text inside <article> or <main>, less what
-    is marked as clutter or is mostly links.
+    is marked as clutter, is another article or is mostly links.
     """
 
     def declared(markup: str | None) -> str | None:
         page = Page(markup)
         outline = Outline(page)
-        blocks = zip(page.text, outline.prose, outline.in_article, outline.in_core)
+        own = (not other for other in outline.in_other_article)
+        blocks = zip(page.text, outline.prose, outline.in_article, outline.in_core, own)
         kept = [text for text, prose, *inside in blocks if 2 * prose > len(text) and all(inside)]
         return "\n".join(kept) or None
 

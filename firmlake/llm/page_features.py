@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from firmlake.llm.dom import HEADINGS, TEXT, Page
+from firmlake.llm.dom import HEADINGS, TEXT, Page, is_hidden
 
 # Tags, ARIA roles, and words of class names and ids, by what they usually mark.
 ARTICLE_TAGS = frozenset("article main articlebody".split())
@@ -16,16 +16,21 @@ CLUTTER_TAGS = frozenset(
     alert alertdialog banner complementary contentinfo menubar navigation""".split()
 )
 CLUTTER_NAMES = frozenset(
-    """ad ads adsbygoogle advert adverts advertisement advertising alert aside banner breadcrumb
-    breadcrumbs comment comments commentlist consent cookie cookies copyright discussion foot
-    footer gdpr header legal login masthead menu modal nav navbar navigation newsletter notice
-    pager pagination popup promo recommended related replies reply respond share sharing side
-    sidebar signup skip social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad adbox ads adsbygoogle adslot advert adverts advertisement advertising alert aside banner
+    breadcrumb breadcrumbs comment comments commentlist consent cookie cookies copyright discussion
+    foot footer gdpr header legal login logo masthead menu modal nav navbar navigation newsletter
+    notice overlay pager pagination popup promo recommended related replies reply respond responses
+    share sharing side sidebar signup skip social sponsor sponsored subscribe toolbar topbar widget
+    anzeige kommentar kommentare werbung
+    commentaire commentaires publicite
+    anuncio comentario comentarios publicidad""".split()
 )
-# Class names such as 'has-sidebar' or 'category-ads' describe a page, not the element.
-DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
+# Class names such as 'has-sidebar' or 'comments-open' describe a page, not the element.
+DESCRIPTIVE_NAME = re.compile(
+    r"(?<!\S)(?:(?:has|no|with|without|tag|category)[-_]\S*|comments[-_](?:open|closed)\b)"
+)
+TITLE_BLOCK = re.compile(r"\b(?:article|entry|post|story)[-_]*header", re.IGNORECASE)
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-INVISIBLE = re.compile(r"display:\s*none|visibility:\s*hidden", re.IGNORECASE)
 NOTICE = re.compile(
     r"©|\b(?:advertisement|cookies?|copyright|rights reserved|sponsored|subscribe)\b"
 )
@@ -33,18 +38,24 @@ NOTICE = re.compile(
 PARAGRAPHS = HEADINGS | {TEXT, *"blockquote dd dl dt figcaption figure li ol p pre ul".split()}
 # Elements that may hold a whole page, whatever they are called.
 WRAPPERS = frozenset("article div form main section table td".split())
+BOXES = frozenset(("div", "section"))
+# A box of links has less prose than this, and a lead paragraph at least that.
+CAPTION_CHARS, LEAD_CHARS = 150, 80
 
 FEATURES = (
     "clutter_mark",
     "article_mark",
+    "other_article",
     "core",
     "above_core",
     "like_core",
-    "headline",
+    "opening",
     "core_prose",
     "prose_share",
     "mostly_links",
+    "stray_link",
     "row_of_links",
+    "box_of_links",
     "notice",
 )
 
@@ -57,7 +68,7 @@ class Outline:
         self.article, self.named, marked = zip(*map(_marks, page.tag, page.attributes))
         self.chars = self._totals([len(text) for text in page.text])
         self.link_chars = self._totals(page.link_chars)
-        self.clutter = self._without_wrappers(marked)
+        self.clutter = self._without_title_block(self._without_wrappers(marked))
         self.in_clutter, self.in_article = self._within(self.clutter), self._within(self.article)
         self.prose = [
             0 if hidden else len(text) - linked
@@ -65,54 +76,92 @@ class Outline:
         ]
         self.core = self._find_core()
         self.in_core = self._within([node == self.core for node in range(len(page.tag))])
+        self.holds_core = self._totals([node == self.core for node in range(len(page.tag))])
+        self.other_article = self._other_articles()
+        self.in_other_article = self._within(self.other_article)
 
     def features(self) -> np.ndarray:
         """One row per node, with the columns of `FEATURES`."""
         page, core, rows = self.page, self.core, []
-        is_core = [node == core for node in range(len(page.tag))]
-        in_core, holds_core = self.in_core, self._totals(is_core)
-        links, all_prose = self._totals(page.links), max(sum(self.prose), 1)
-        has_headline = any(inside and tag == "h1" for inside, tag in zip(in_core, page.tag))
+        in_core, holds_core, opening = self.in_core, self.holds_core, self._opening()
+        links, prose = self._totals(page.links), self._totals(self.prose)
         for node, (parent, tag, text) in enumerate(zip(page.parent, page.tag, page.text)):
             beside = parent == page.parent[core] and node != core and not self.in_clutter[node]
             linked = 2 * self.link_chars[node] > self.chars[node] and not holds_core[node]
             in_heading = tag in HEADINGS or page.tag[parent] in HEADINGS
             running = in_core[node] and (self.in_article[node] or page.tag[parent] in PARAGRAPHS)
+            own_prose = in_core[node] and self.prose[node] > 0 and not self.in_other_article[node]
+            captioned = 4 * self.link_chars[node] > self.chars[node] and prose[node] < CAPTION_CHARS
             rows.append(
                 (
                     self.clutter[node],
                     self.article[node] and not self.in_clutter[node] and not holds_core[node],
-                    is_core[node],
-                    holds_core[node] and not is_core[node],
+                    self.other_article[node],
+                    node == core,
+                    holds_core[node] and node != core,
                     beside and self._resembles_core(node),
-                    beside and tag == "h1" and not has_headline,
-                    in_core[node] and self.prose[node] > 0 and not linked,
-                    self.prose[node] / all_prose,
+                    node in opening,
+                    own_prose and not linked,
+                    self.prose[node] / max(prose[0], 1),
                     linked and not in_heading,
+                    linked and not in_heading and tag == TEXT and not self.in_article[node],
                     linked and links[node] >= 3,
+                    captioned and links[node] >= 3 and tag in BOXES and not holds_core[node],
                     0 < len(text) < 300 and not running and bool(NOTICE.search(text.lower())),
                 )
             )
         return np.array(rows, np.float32)
 
     def _without_wrappers(self, marked: Sequence[bool]) -> list[bool]:
-        """Marks of clutter, but not on what holds nearly all text, or most and the headline."""
-        landmarks = [tag in ("h1", "main") for tag in self.page.tag]
-        landmarks = self._totals(landmarks if any(landmarks) else self.article)
+        """Marks of clutter, but not on what holds nearly all text, or most and the headline.
+
+        Around a headline, text under other marks counts for neither side.
+        """
+        page = self.page
+        landmarks = self._totals([tag in ("h1", "main") for tag in page.tag])
+        anywhere = landmarks[0] or any(self.article)
+        if not landmarks[0]:
+            # Several articles in one element are replies or teasers.
+            landmarks = [count == 1 for count in self._totals(self.article)]
+        unmarked = [len(text) for text in page.text]
+        for node in range(len(unmarked) - 1, 0, -1):
+            unmarked[page.parent[node]] += 0 if marked[node] else unmarked[node]
 
         def wraps_page(node: int) -> bool:
-            share = 0.5 if landmarks[node] else 1 if landmarks[0] else 0.9
-            return self.page.tag[node] in WRAPPERS and self.chars[node] > share * self.chars[0]
+            if not landmarks[node]:
+                return not anywhere and self.chars[node] > 0.9 * self.chars[0]
+            return 2 * self.chars[node] > self.chars[0] or unmarked[node] > 9 * unmarked[0]
+
+        return [
+            mark and not (tag in WRAPPERS and wraps_page(node))
+            for node, (mark, tag) in enumerate(zip(marked, page.tag))
+        ]
+
+    def _without_title_block(self, marked: Sequence[bool]) -> Sequence[bool]:
+        """An article's own header passes its mark on to what it holds beside the headline."""
+        page, enclosed = self.page, self._within([tag == "article" for tag in self.page.tag])
 
-        return [mark and not wraps_page(node) for node, mark in enumerate(marked)]
+        def is_header(node: int) -> bool:
+            named = TITLE_BLOCK.search(page.attributes[node].get("class", ""))
+            return bool(named) or (page.tag[node] == "header" and enclosed[node])
+
+        blocks = [node for node, mark in enumerate(marked) if mark and is_header(node)]
+        if not blocks:
+            return marked
+        headings = self._totals([tag in HEADINGS for tag in page.tag])
+        h1 = self._totals([tag == "h1" for tag in page.tag])
+        blocks = {node for node in blocks if headings[node] and h1[node] == h1[page.parent[node]]}
+        return [
+            (mark and node not in blocks) or (parent in blocks and not headings[node])
+            for node, (mark, parent) in enumerate(zip(marked, page.parent))
+        ]
 
     def _find_core(self) -> int:
         """The container with the most prose of its own, widened to the article mark around it."""
-        page, children, titled = self.page, Counter(self.page.parent), set()
+        page, wrappings, titled = self.page, self._wrappings(), set()
         container, own, nested = list(range(len(page.tag))), Counter(), Counter()
         for node, (parent, tag) in enumerate(zip(page.parent, page.tag)):
-            bare = tag == "div" and not page.attributes[node] and children[node] == 1
-            if (bare and page.text[node + 1]) or (tag in PARAGRAPHS and not self.article[node]):
+            if (node in wrappings or tag in PARAGRAPHS) and not self.article[node]:
                 holder = container[node] = container[parent]
                 own[holder] += self.prose[node]
                 if holder:
@@ -130,6 +179,44 @@ class Outline:
             core = page.parent[core]
         return core
 
+    def _wrappings(self) -> set[int]:
+        """Elements around a single block that serve as a paragraph: bare, or one of a series."""
+        page, found = self.page, set()
+        blocks = self._totals([bool(text) for text in page.text])
+        styles = list(zip(page.parent, page.tag, (named.get("class") for named in page.attributes)))
+        single = [n for n in range(1, len(blocks)) if blocks[n] == 1 and page.tag[n] != TEXT]
+        series = Counter(styles[node] for node in single)
+        for node in single:
+            bare = page.tag[node] == "div" and not page.attributes[node] and page.text[node + 1]
+            if bare or series[styles[node]] > 1 or page.parent[node] in found:
+                found.add(node)
+        return found
+
+    def _other_articles(self) -> list[bool]:
+        """Where the core is an <article>, those inside it or away from it: replies and teasers."""
+        page, core = self.page, self.core
+        return [
+            tag == page.tag[core] == "article" and parent != page.parent[core] and not holds
+            for tag, parent, holds in zip(page.tag, page.parent, self.holds_core)
+        ]
+
+    def _opening(self) -> set[int]:
+        """The headline and lead paragraphs that stand before a core which has no <h1> itself."""
+        page, core = self.page, self.core
+        if not core or any(inside and tag == "h1" for inside, tag in zip(self.in_core, page.tag)):
+            return set()
+        before = range(page.parent[core] + 1, core)
+        titles = [node for node in before if page.tag[node] == "h1" and not self.in_clutter[node]]
+        if not titles:
+            return set()
+        between = range(titles[-1], core)
+        first_text = next((node for node in range(core, len(page.tag)) if page.text[node]), core)
+        titled = page.tag[page.parent[first_text]] in HEADINGS
+        if titled or sum(page.links[node] for node in between) >= 3:
+            return {titles[-1]} if page.parent[titles[-1]] == page.parent[core] else set()
+        leads = (page.parent[node] for node in between if self.prose[node] >= LEAD_CHARS)
+        return {titles[-1], *(node for node in leads if not self.holds_core[node])}
+
     def _resembles_core(self, node: int) -> bool:
         tag, attributes = self.page.tag, self.page.attributes
         style = attributes[node].get("class")
@@ -153,12 +240,18 @@ class Outline:
 
 def _marks(tag: str, attributes: dict[str, str]) -> tuple[bool, bool, bool]:
     """Whether an element is marked as the article, is named like it, and is marked as clutter."""
-    if not attributes:
+    if not attributes and "-" not in tag:
         return tag in ARTICLE_TAGS, False, tag in CLUTTER_TAGS
     roles = {tag, attributes.get("role", "").lower(), attributes.get("itemprop", "").lower()}
-    naming = DESCRIPTIVE_NAME.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
+    # An id on a heading or of many words is made from a title, and says nothing of the element.
+    anchor = attributes.get("id", "")
+    if tag == TEXT or tag in HEADINGS or len(NAME_WORD.findall(anchor)) > 4:
+        anchor = ""
+    custom = tag if "-" in tag else ""
+    naming = DESCRIPTIVE_NAME.sub("", f"{attributes.get('class', '')} {anchor} {custom}")
     names = {word.lower() for word in NAME_WORD.findall(naming)}
-    hidden = "hidden" in attributes or INVISIBLE.search(attributes.get("style", ""))
-    if hidden or roles & CLUTTER_TAGS or names & CLUTTER_NAMES:
+    if tag in HEADINGS:
+        names.discard("header")
+    if is_hidden(attributes) or roles & CLUTTER_TAGS or names & CLUTTER_NAMES:
         return False, False, True
     return bool(roles & ARTICLE_TAGS), bool(names & ARTICLE_NAMES), False

@@ -23,14 +23,17 @@ PRIOR_TRANSITIONS = [[0.48, 0.02, 0.5], [1e-5, 0.98, 0.02], [1e-5, 1e-5, 1.0]]
 PRIOR_WEIGHTS = {
     "clutter_mark": (-12, -16, 0, 4),
     "article_mark": (0, 2, 0, 0),
+    "other_article": (-8, -12, 0, 4),
     "core": (0, 40, 0, 0),
     "above_core": (0, -8, -8, 0),
     "like_core": (0, 5, 0, 0),
-    "headline": (0, 7, 0, 0),
+    "opening": (0, 7, 0, 0),
     "core_prose": (0, 1, 0, 0),
     "prose_share": (0, 3, 0, 0),
     "mostly_links": (0, -1.5, 0, 0),
+    "stray_link": (0, -3, 0, 0),
     "row_of_links": (0, -6, 0, 2),
+    "box_of_links": (0, -6, 0, 2),
     "notice": (0, -9, 0, 2),
 }
 
@@ -76,11 +79,12 @@ class TreeModel:
         """The most probable weights under a Gaussian prior of precision `stiffness` around these.
 
         `labels` is 1 for content, 0 for other text, and -1 where nothing is known. The gradient is
-        the expected features with the labels held fixed, less those without.
+        the expected features with the labels held fixed, less those without. Steps are those of
+        resilient propagation: each weight speeds up while its gradient keeps its sign.
         """
         ruled_out = np.zeros((len(labels), 1, 3))
         ruled_out[labels == 1], ruled_out[labels == 0] = [-1e3, 0, -1e3], [0, -1e3, 0]
-        model, squares = self, 1e-2
+        model, stride, previous = self, 0.1, 0.0
         for _ in range(steps):
             potentials = model.potentials(forest)
             gap = edge_marginals(forest, potentials + ruled_out)
@@ -89,8 +93,8 @@ class TreeModel:
             moves -= np.exp(model.transitions) * moves.sum(axis=1, keepdims=True)
             gradient = np.concatenate([[moves], np.tensordot(forest.features.T, gap, 1)])
             gradient -= stiffness * (model.weights - self.weights)
-            squares += gradient**2
-            model = TreeModel(model.weights + 0.5 * gradient / np.sqrt(squares))
+            stride = np.minimum(stride * np.where(gradient * previous < 0, 0.5, 1.2), 1)
+            model, previous = TreeModel(model.weights + stride * np.sign(gradient)), gradient
         return model
 
 

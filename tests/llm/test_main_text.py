@@ -14,6 +14,7 @@ from firmlake.llm.main_text import extract_main_text, train_page_model
 from firmlake.llm.page_features import FEATURES
 from firmlake.llm.tree_model import FRAME, Forest, TreeModel, edge_marginals
 from tests.llm.corpus import frame, prose, with_clashing_columns, write_tables
+from tests.llm.sites import SITES, site_page
 from tests.support import assert_same_rows, read_rows
 
 LABELLED = "html STRING, main_text STRING"
@@ -74,6 +75,7 @@ def share_exact(spark, model, seeds):
         ("&lt;p&gt; &amp;amp; &#233;&#x1F600; &am 1 < 2", ["<p> &amp; é😀 &am 1 < 2"]),
         ('<title>t</title><script>"</p><p>x"</SCRIPT >a<!-- <p>b --><style>c', ["a"]),
         ("<p title='a>b' it's=\"<p>\">c</div></p><svg/>d<a href", ["c", "d"]),
+        ("<p>a<span hidden>b<span>c</span>d</span> e<i hidden>f<p>g</i>", ["a ef", "g"]),
         ("&#" + "9" * 5000 + ";", ["\ufffd"]),
     ],
 )
@@ -123,6 +125,7 @@ def test_report_on_the_sample_and_on_unlabelled_layouts(spark, tmp_path, sample_
 
     known = [(row["html"], article_of(row["html"])) for row in read_rows(sample_dir, "pages")]
     known += map(made_up_page, range(210))
+    known += [site_page(site, seed) for site in SITES for seed in range(10)]
     rows = [(page_id, None, markup) for page_id, (markup, _) in enumerate(known)]
     pages = frame(spark, rows, "page_id BIGINT, url STRING, html STRING")
     assert_same_rows(
