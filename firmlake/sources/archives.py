@@ -20,13 +20,14 @@ from pyspark.sql.types import StructType
 
 from firmlake.errors import MissingInput
 from firmlake.schemas import text_schema
-from firmlake.sources import records, unzip
+from firmlake.sources import ranges, records, unzip
 from firmlake.sources.downloads import Files
 from firmlake.sources.tables import Written, write_replace
 from firmlake.workspace import Staged, run_together, stage
 
 log = logging.getLogger(__name__)
 
+cloudpickle.register_pickle_by_value(ranges)
 cloudpickle.register_pickle_by_value(records)
 cloudpickle.register_pickle_by_value(unzip)
 
@@ -35,6 +36,7 @@ MANIFEST = (
     "text_bytes BIGINT, records BIGINT, error STRING"
 )
 BLOCKS = "file_path STRING, inner_path STRING, records_before BIGINT, text BINARY"
+OUTCOMES = "outcomes ARRAY<STRUCT<quoted: BOOLEAN, records: BIGINT, end: BIGINT>>"
 
 # Text below the first size is parsed where it is inflated; no task should get more than the second.
 SMALL_TEXT_BYTES = 4 << 20
@@ -169,9 +171,27 @@ def read_archives_tolerant(
 
 
 def read_registry_csv(files: Files, fields: Layout) -> DataFrame:
-    """The records of unpacked files. Unlike a multi-line CSV scan, this splits large ones."""
-    total, largest = files.frame.selectExpr("sum(size)", "max(size)").first()
-    return _read(files, fields, False, total, largest)
+    """The records of unpacked files. Unlike a multi-line CSV scan, this splits large ones.
+
+    Files on storage are read in byte ranges, so that no task reads the whole of a large one.
+    """
+    total, largest, enclosed = files.frame.selectExpr(
+        "zeroifnull(sum(size))", "max(size)", "any(uri IS NULL OR inner_path IS NOT NULL)"
+    ).first()
+    if enclosed:
+        return _read(files, fields, False, total, largest)
+    share, tasks = _fair_share(files, total)
+    spans = (
+        files.frame.where("size > 0")
+        .withColumn("start", F.expr(f"explode(sequence(0L, size - 1, {share}))"))
+        .withColumns({"end": F.col("start") + share, "records_before": F.lit(0).cast("long")})
+    )
+    outcomes = StructType.fromDDL(OUTCOMES)
+    scanned = spans.repartition(tasks).mapInArrow(
+        ranges.scan_ranges, StructType([*spans.schema, *outcomes])
+    )
+    pieces = scanned.groupBy("uri").applyInArrow(ranges.list_pieces, spans.schema)
+    return _split(pieces.repartition(tasks), ranges.cut_pieces, fields)
 
 
 def failures_of(table: str) -> str:
@@ -188,19 +208,28 @@ def _read(
     max_records: int | None = None,
 ) -> DataFrame:
     """Cut and split the files. Blocks are shuffled only if one file is too much for a task."""
-    positions = {name: position for position, name in enumerate(fields) if name}
     source = files.spread()
     blocks = partial(unzip.cut_blocks, zipped=zipped, max_records=max_records)
-    cores = source.sparkSession.sparkContext.defaultParallelism
-    share = min(max((total_bytes or 0) // cores, SMALL_TEXT_BYTES), TASK_TEXT_BYTES)
+    share, tasks = _fair_share(files, total_bytes or 0)
     if (largest_bytes or 0) > share:
-        source = _deal_out(source, blocks, max(cores, total_bytes // share))
-        blocks = unzip.receive_blocks
-    schema = f"file_path STRING, inner_path STRING, record_no BIGINT, {text_schema(positions)}"
-    rows = source.mapInArrow(lambda batches: unzip.split_fields(blocks(batches), positions), schema)
+        source, blocks = _deal_out(source, blocks, tasks), unzip.receive_blocks
+    rows = _split(source, blocks, fields)
     return rows if max_records is None else rows.where(F.col("record_no") <= max_records)
 
 
+def _fair_share(files: Files, total_bytes: int) -> tuple[int, int]:
+    """The bytes of text for one task, and the number of tasks."""
+    cores = files.frame.sparkSession.sparkContext.defaultParallelism
+    share = min(max(total_bytes // cores, SMALL_TEXT_BYTES), TASK_TEXT_BYTES)
+    return share, max(cores, total_bytes // share)
+
+
+def _split(source: DataFrame, blocks: Callable, fields: Layout) -> DataFrame:
+    positions = {name: position for position, name in enumerate(fields) if name}
+    schema = f"file_path STRING, inner_path STRING, record_no BIGINT, {text_schema(positions)}"
+    return source.mapInArrow(lambda batches: unzip.split_fields(blocks(batches), positions), schema)
+
+
 def _deal_out(files: DataFrame, cut: Callable, tasks: int) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(BLOCKS))
     blocks = files.mapInArrow(lambda batches: unzip.send_blocks(cut(batches), schema), BLOCKS)

@@ -5,6 +5,7 @@ breaks. Here a block's separators are found all at once, and only the wanted fie
 Nothing here imports the rest of the package, so the module can be shipped to executors by value.
 """
 
+import math
 from collections.abc import Iterator
 from functools import cached_property
 from typing import BinaryIO
@@ -56,11 +57,11 @@ class Block:
         return _decoded(with_gaps.take(pa.array(np.arange(0, bounds.size, 2), mask=absent)))
 
 
-def read_blocks(stream: BinaryIO) -> Iterator[Block]:
-    """The records of Latin-1 CSV in file order. An unclosed quote ends with the file."""
+def read_blocks(stream: BinaryIO, size: float = math.inf) -> Iterator[Block]:
+    """The records in the next `size` bytes of Latin-1 CSV. An unclosed quote ends with them."""
     rest = b""
-    while chunk := stream.read(max(BLOCK_BYTES, len(rest))):
-        rest += chunk
+    while chunk := stream.read(min(max(BLOCK_BYTES, len(rest)), size)):
+        rest, size = rest + chunk, size - len(chunk)
         if block := Block(rest):
             yield block
         if len(rest := rest[len(block.text) :]) > MAX_RECORD_BYTES:

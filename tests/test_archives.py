@@ -16,7 +16,7 @@ from firmlake.jobs import ingest
 from firmlake.operators.audits import infer_field_types
 from firmlake.plans import loading
 from firmlake.schemas import project_layout
-from firmlake.sources import archives, unzip
+from firmlake.sources import archives, ranges, unzip
 from firmlake.sources.csv import export_csv, read_export
 from firmlake.sources.downloads import CSV_PATTERN, Files, Folder, discover_archives
 from firmlake.sources.records import read_blocks
@@ -59,6 +59,19 @@ def test_malformed_quoting_gives_the_records_of_the_csv_module(text, block_bytes
     assert without_quotes(split(text.encode(), 3, block_bytes)) == without_quotes(expected)
 
 
+@hypothesis_settings(database=None, derandomize=True, deadline=None, max_examples=500)
+@given(st.text('a";\n\r', max_size=120), st.integers(1, 30), st.integers(1, 9))
+def test_byte_ranges_give_the_records_of_one_pass(text, share, block_bytes):
+    data, found = text.encode(), []
+    with patch.object(ranges, "BLOCK_BYTES", block_bytes):
+        starts = range(0, len(data) - share, share)
+        scans = [ranges.scan_range(io.BytesIO(data), start, start + share) for start in starts]
+    for piece in ranges.chain_ranges(scans, len(data)):
+        assert piece["records_before"] == len(found)
+        found += split(data[piece["start"] : piece["end"]])
+    assert found == split(data)
+
+
 def test_a_stray_quote_neither_swallows_nor_splits_a_record():
     assert split(b'1;12" DISC\n2;B\n', 2) == [("1", '12" DISC'), ("2", "B")]
     assert split(b'1;TUBO 1/2" LTDA;"a\nb";5,00', 4) == [("1", 'TUBO 1/2" LTDA', "a\nb", "5,00")]
@@ -112,6 +125,19 @@ def test_one_large_archive_is_parsed_by_many_tasks(spark, tmp_path, monkeypatch)
     assert max(row["count"] for row in per_task) < 30_000
 
 
+def test_one_large_plain_file_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "TASK_TEXT_BYTES", 200_000)
+    text = registry_csv([(str(n), '\n"2";"looks like a record"\n') for n in range(1, 50_001)])
+    folder = Folder.at(spark, write_files(tmp_path, {"a.csv": text, "b.csv": b"", "c.csv": b"1"}))
+    records = archives.read_registry_csv(folder.matching(CSV_PATTERN), FIELDS)
+    assert "text#" not in records._jdf.queryExecution().executedPlan().toString()
+    per_task = records.groupBy(F.spark_partition_id(), F.expr("record_no = a")).count().collect()
+    assert all(numbered_right for _, numbered_right, _ in per_task)
+    assert sum(row["count"] for row in per_task) == 50_001
+    assert max(row["count"] for row in per_task) < 15_000
+    assert archives.read_registry_csv(folder.file("missing.csv"), FIELDS).collect() == []
+
+
 def test_a_real_folder_reads_like_a_table_of_its_files(spark, messy_dir, tmp_path):
     download = by_hand.Download(messy_dir)
     folder = Folder.at(spark, write_files(tmp_path / "my downloads", download.files))
