@@ -139,7 +139,7 @@ class Outline:
 
     def _without_title_block(self, marked: Sequence[bool]) -> Sequence[bool]:
         """An article's own header passes its mark on to what it holds beside the headline."""
-        page, enclosed = self.page, self._within([tag == "article" for tag in self.page.tag])
+        page, enclosed = self.page, self._within([tag in ARTICLE_TAGS for tag in self.page.tag])
 
         def is_header(node: int) -> bool:
             named = TITLE_BLOCK.search(page.attributes[node].get("class", ""))

@@ -88,6 +88,8 @@ SITES = {
     "deep_article": """<div role=dialog><p>{b}</div><div><div><article><div
     class=inner><header><h1>{h}
     </h1></header><div><p>{p}<aside><p>{b}</aside><p>{p}</div></div></article></div></div>""",
+    "header_in_main": """<nav>{menu}</nav><main><header><h1>{h}</h1></header><p>{p}<p>{p}</main>
+    <footer>{a}</footer>""",
     "plain": """<h1>{h}</h1><p>{p}<h2>{h}</h2><p>{p}<hr><p><a href=/>{a}</a>""",
 }
 WORDS = {"h": (3, 8), "p": (25, 90), "s": (2, 9), "a": (3, 8), "b": (15, 40)}
