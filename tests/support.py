@@ -45,13 +45,11 @@ def read_rows(folder, table: str) -> list[dict]:
 
 
 def run_duckdb(folder, sql: str) -> tuple[list[str], list[tuple]]:
-    """Column names and rows of a statement over the landed tables of a folder."""
+    """Column names and rows of a statement over the tables of a folder."""
     with duckdb.connect() as connection:
-        for table in LANDED_SCHEMAS:
-            path = Path(folder) / f"{table}.parquet"
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            if path.exists():
-                connection.sql(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
