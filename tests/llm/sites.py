@@ -40,7 +40,8 @@ SITES = {
     style="display:none">{a} <span>{a}</span> {a}</span></p><object
     data=x>{a}</object></article>""",
     "replies_inside": """<nav>{menu}</nav><article><h1>{h}</h1><p>{p}<p>{p}<section><article><p>{b}
-    <footer>{a}</footer></article><article><p>{b}<footer>{a}</footer></article></section></article>""",
+    <footer>{a}</footer></article><article><p>{b}<footer>{a}</footer></article>
+    </section></article>""",
     "short_note": """<header><h1>{a}</h1>{menu}</header><div class=cookie-bar>{b}</div><div
     class=post><h2>{h}</h2><p>{s}</div><div
     class=comments><p>{b}<p>{b}<p>{b}<p>{b}<p>{b}<p>{b}<p>{b}
