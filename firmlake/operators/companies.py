Shuffle establishments once in company_footprint

Symptom: company_footprint shuffled twice the size of its input.
Evidence: Grouping sets doubled every establishment, and a second shuffle regrouped them by company. On 0.044 GB of input these two took 35 and 29 of the 88 MB shuffled.
Fix: One aggregate per company, with sets of codes and a deterministic mode. A large company sends one row per task, which grows only with its distinct codes. A merge hint keeps the totals from being broadcast on a size estimate.
Effect: at 1 GB of input CPU 331 -> 339 s, shuffle 0.91 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 268 -> 134 MB; at 6 GB of input CPU 1064 -> 813 s, shuffle 5.50 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.18 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 604 -> 235 MB; with hot keys, at 1 GB of input CPU 351 -> 341 s, shuffle 0.91 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 268 -> 134 MB.

@@ -99,26 +99,25 @@ def merge_snapshot(stored: DataFrame, current: DataFrame, month: str) -> DataFra
 
 
 def footprint(companies: DataFrame, establishments: DataFrame) -> DataFrame:
-    """Per company: its branches, cities and sectors, first and last opening, and main city."""
-    per_code = establishments.groupingSets(
-        [[KEY, "cod_municipio"], [KEY, "cnae_fiscal"]], KEY, "cod_municipio", "cnae_fiscal"
-    ).agg(
-        F.expr("count(cod_municipio) AS branches"),
-        F.expr("min(data_abertura) AS first_day"),
-        F.expr("max(data_abertura) AS last_day"),
-    )
-    main_city = "min_by(cod_municipio, struct(-branches, cod_municipio))"
-    per_company = per_code.groupBy(KEY).agg(
-        F.expr("sum(branches) FILTER (WHERE cod_municipio IS NOT NULL) AS estabelecimentos"),
-        F.expr("count_if(cod_municipio != 0) AS cidades"),
-        F.expr("count_if(cnae_fiscal != 0) AS setores"),
-        F.expr("min(first_day) AS primeira_abertura"),
-        F.expr("max(last_day) AS ultima_abertura"),
-        F.expr(f"{main_city} FILTER (WHERE cod_municipio != 0) AS municipio_principal"),
+    """Per company: its branches, cities and sectors, first and last opening, and main city.
+
+    Branches are summed up before their only shuffle. What is kept for a company grows with its
+    distinct city and sector codes, not with its branches.
+    """
+    city, sector = (F.nullif(code, F.lit(0)) for code in ("cod_municipio", "cnae_fiscal"))
+    per_company = establishments.groupBy(KEY).agg(
+        F.count("cod_municipio").alias("estabelecimentos"),
+        F.size(F.collect_set(city)).cast("long").alias("cidades"),
+        F.size(F.collect_set(sector)).cast("long").alias("setores"),
+        F.min("data_abertura").alias("primeira_abertura"),
+        F.max("data_abertura").alias("ultima_abertura"),
+        # A deterministic mode is the smallest of the most frequent values.
+        F.mode(city, deterministic=True).alias("municipio_principal"),
     )
+    # Both sides grow with the registry, so neither may be broadcast on an estimate.
     return (
         companies.select(KEY, "razao_social", "capital_social")
-        .join(per_company, KEY, "left")
+        .join(per_company.hint("merge"), KEY, "left")
         .fillna(0, ["estabelecimentos", "cidades", "setores"])
     )
 

@@ -106,6 +106,18 @@ def settings(spark, changes: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+def shuffled(df, metric: str = "shuffleRecordsWritten") -> list[int]:
+    """Run `df` and give a metric of each of its shuffles: rows, or 'dataSize' for raw bytes."""
+    with settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fresh = df.select("*")
+        fresh.collect()
+    nodes = [fresh._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        children = node.children()
+        nodes.extend(children.apply(n) for n in range(children.size()))
+    return [node.metrics().apply(metric).value() for node in nodes if node.nodeName() == "Exchange"]
+
+
 def _key(row: tuple):
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
