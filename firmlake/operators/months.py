@@ -23,9 +23,10 @@ COPIES_PER_RUN = 100_000
 def establishment_changes(raw_prior: DataFrame, raw_current: DataFrame) -> DataFrame:
     """The establishments opened, removed, closed, reopened or moved, by the first that fits."""
     was_active, is_active = (f"{side}.situacao = {ACTIVE_STATUS}" for side in ("before", "after"))
+    moved = "before.city != after.city OR before.address != after.address"
     return (
-        _branches(raw_prior, raw_current, "situacao", "place")
-        .withColumn("moved", F.expr("coalesce(before.place != after.place, false)"))
+        _branches(raw_prior, raw_current, "situacao", "city", "address")
+        .withColumn("moved", F.expr(f"coalesce({moved}, false)"))
         .selectExpr(
             *BRANCH,
             f"""CASE WHEN before IS NULL THEN 'opened' WHEN after IS NULL THEN 'removed'
@@ -35,8 +36,8 @@ def establishment_changes(raw_prior: DataFrame, raw_current: DataFrame) -> DataF
             "moved AS mudou_local",
             "before.situacao AS situacao_antes",
             "after.situacao AS situacao_depois",
-            "before.place.city AS municipio_antes",
-            "after.place.city AS municipio_depois",
+            "before.city AS municipio_antes",
+            "after.city AS municipio_depois",
         )
         .where("mudanca IS NOT NULL")
     )
@@ -57,11 +58,14 @@ def capital_bridge(
         "if(before.capital_social > 0, before.capital_social, NULL) AS held",
         "if(after.capital_social > 0, after.capital_social, NULL) AS holds",
     )
-    branches = split_join(_branches(*raw_establishments, "city"), capital, KEY).selectExpr(
+    cities = _branches(*raw_establishments, "city").selectExpr(
+        KEY, "before.city AS old_city", "after.city AS new_city"
+    )
+    branches = split_join(cities, capital, KEY).selectExpr(
         "held",
         "holds",
-        "if(held IS NULL, NULL, before.city) AS origin",
-        "if(holds IS NULL, NULL, after.city) AS destination",
+        "if(held IS NULL, NULL, old_city) AS origin",
+        "if(holds IS NULL, NULL, new_city) AS destination",
     )
     # Each figure: the city it is booked in, the establishments it covers, and their amount.
     figures = {
@@ -133,8 +137,11 @@ def _stacked(prior: DataFrame, current: DataFrame) -> DataFrame:
 def _last_of_each_month(
     prior: DataFrame, current: DataFrame, keys: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
-    """Each complete key with the `values` of its last record as `before` and `after`, or null."""
-    last = f"max_by(struct({', '.join(values)}), struct({', '.join(POSITION)}))"
+    """Each complete key with its last record of either month as `before` and `after`, or null.
+
+    A record is its position followed by its `values`, so the greatest is the last.
+    """
+    last = f"max(struct({', '.join([*POSITION, *values])}))"
     sides = [
         f"{last} FILTER (WHERE NOT _current) AS before",
         f"{last} FILTER (WHERE _current) AS after",
@@ -144,12 +151,15 @@ def _last_of_each_month(
 
 def _branches(raw_prior: DataFrame, raw_current: DataFrame, *values: str) -> DataFrame:
     city = fn.parse_code("cod_municipio").alias("city")
+    # The address is only compared, and one text shuffles smaller than three. Its parts are
+    # upper-cased, so none can be mistaken for the lower-case separator or mark of a null.
+    address = [F.coalesce(fn.normalize_name(name), F.lit("null")) for name in ADDRESS]
     columns = [
         *(fn.normalize_key(name).alias(name) for name in BRANCH),
         *POSITION,
         city,
         fn.parse_code("situacao_cadastral").alias("situacao"),
-        F.struct(city, *(fn.normalize_name(name).alias(name) for name in ADDRESS)).alias("place"),
+        F.concat_ws("x", *address).alias("address"),
     ]
     months = raw_prior.select(*columns), raw_current.select(*columns)
     return _last_of_each_month(*months, BRANCH, values)
