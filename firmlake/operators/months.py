@@ -53,19 +53,24 @@ def capital_bridge(
     of capital is booked in the current city.
     """
     cleaned = [clean_companies(raw, *POSITION) for raw in raw_companies]
-    capital = _last_of_each_month(*cleaned, [KEY], ["capital_social"]).selectExpr(
-        KEY,
-        "if(before.capital_social > 0, before.capital_social, NULL) AS held",
-        "if(after.capital_social > 0, after.capital_social, NULL) AS holds",
+    held, holds = (f"greatest({side}.capital_social, 0)" for side in ("before", "after"))
+    # The join gets only the companies that can count, and of the current month only what changed.
+    capital = (
+        _last_of_each_month(*cleaned, [KEY], ["capital_social"])
+        .where(f"{held} > 0 OR {holds} > 0")
+        .selectExpr(KEY, f"{held} AS held", f"CAST({holds} - {held} AS DECIMAL(18,2)) AS change")
     )
     cities = _branches(*raw_establishments, "city").selectExpr(
-        KEY, "before.city AS old_city", "after.city AS new_city"
+        KEY,
+        "before.city AS old_city",
+        "nullif(after.city, before.city) AS new_city",
+        "before.city <=> after.city AS stayed",
     )
     branches = split_join(cities, capital, KEY).selectExpr(
         "held",
-        "holds",
-        "if(held IS NULL, NULL, old_city) AS origin",
-        "if(holds IS NULL, NULL, new_city) AS destination",
+        "held + change AS holds",
+        "if(held > 0, old_city, NULL) AS origin",
+        "if(held + change > 0, if(stayed, old_city, new_city), NULL) AS destination",
     )
     # Each figure: the city it is booked in, the establishments it covers, and their amount.
     figures = {
